@@ -8,15 +8,12 @@ row count once, and an animal row goes before a parcel with the same ``seq``.
 and, if the animal is already present, its ``max_calories`` and ``cap_seq``, the ``seq`` that set them.
 """
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.folds import Fold, fold
+from paddock.operators.capped_fill import fill_to_cap
 from paddock.operators.scans import EARLIEST, IS_PROBE, Scan, interleave, latest, lowest, scan
-from paddock.operators.slicing import SLICE, Slicing
+from paddock.operators.slicing import MARKS, Slicing
 
 PAIR = ("zoo_id", "animal_id")
 
@@ -27,60 +24,6 @@ NO_MEMBER = "no_member"
 NOBODY = -1
 
 
-class CappedFill(Fold):
-    """Take each parcel whole if the total stays within the cap of the moment; a null cap takes nothing.
-
-    A refused parcel uses no room, so this is not a running sum: under a cap of 5, parcels of 3, 3 and 2 give
-    3, a refusal and 5. The state is the fill and the number of parcels taken.
-    """
-
-    inputs = ("calories", "max_calories")
-    outputs = "accepted boolean, fill bigint, n_accepted bigint"
-
-    def run(self, state: tuple, calories: list, caps: list) -> Iterator[tuple]:
-        fill, n_accepted = state
-        for amount, cap in zip(calories, caps):
-            accepted = cap is not None and fill + amount <= cap
-            if accepted:
-                fill += amount
-                n_accepted += 1
-            yield accepted, fill, n_accepted
-
-    def rehearse(self, guess: tuple, calories: list, caps: list) -> tuple:
-        """What the slice takes, and the range of opening fills for which every decision stays the same."""
-        opening, gained, n_taken = guess[0], 0, 0
-        low, high = -math.inf, math.inf
-        for amount, cap in zip(calories, caps):
-            if cap is None:
-                continue
-            limit = cap - amount - gained
-            if opening <= limit:
-                gained += amount
-                n_taken += 1
-                if limit < high:
-                    high = limit
-            elif limit >= low:
-                low = limit + 1
-        return low, high, gained, n_taken, math.gcd(*set(calories)) or 1
-
-    def carry(self, summary: tuple, state: tuple) -> tuple[tuple, bool]:
-        low, high, gained, n_taken, unit = summary
-        fill, n_accepted = state
-        certain = low <= fill <= high
-        # Running into the cap evens out different openings, except for what whole parcels cannot change.
-        if fill > high:
-            fill = high - (high - fill) % unit
-        elif fill < low:
-            fill = low + (fill - low) % unit
-        return (fill + gained, n_accepted + n_taken), certain
-
-
-def fill_to_cap(offers: DataFrame, slicing: Slicing, opening: str = "0", within: tuple = ()) -> DataFrame:
-    """Run ``CappedFill`` over arranged offers, from the fill that the SQL expression ``opening`` gives."""
-    start = F.expr(f"named_struct('fill', bigint({opening}), 'n_accepted', 0L)")
-    return fold(offers, slicing, CappedFill(), start, within)
-
-
 def offer_to_first(
     parcels: DataFrame,
     animals: DataFrame,
@@ -116,7 +59,7 @@ def _candidates(animals: DataFrame, known: DataFrame | None, clock: list[str], r
     if known is None:
         return logged.withColumn("fill", F.expr("0L"))
     by_pair = Slicing.plan(logged, PAIR)
-    logged = by_pair.lookup(by_pair.arrange(logged), known.select(*PAIR, "fill")).drop(SLICE)
+    logged = by_pair.lookup(by_pair.arrange(logged), known.select(*PAIR, "fill")).drop(*MARKS)
     incumbents = (
         known.where("max_calories IS NOT NULL")
         .groupBy("zoo_id")
@@ -138,11 +81,11 @@ def offer_to_leads(parcels: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def _offer(parcels: DataFrame, leads: DataFrame, slicing: Slicing, choice: Scan) -> DataFrame:
-    led = scan(slicing.arrange(interleave(leads, parcels)), slicing, _lead=choice).where(IS_PROBE)
+    led = scan(interleave(leads, parcels), slicing, _lead=choice).where(IS_PROBE)
     lead = [f"_lead.{name}" for name in ("animal_id", "max_calories", "cap_seq", "fill")]
-    offers = led.select(*parcels.columns, SLICE, IS_PROBE, *lead)
-    decided = fill_to_cap(offers, slicing, "coalesce(fill, 0)", within=("animal_id",))
-    return decided.drop(IS_PROBE, "n_accepted")
+    offers = led.select(*parcels.columns, *MARKS, IS_PROBE, *lead)
+    decided = fill_to_cap(offers, slicing, "coalesce(fill, 0)", within=["animal_id"], drop=[IS_PROBE])
+    return decided.drop("n_accepted")
 
 
 def outcomes_of(offers: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.scans import BEFORE, WHOLE_KEY, highest, latest, scan, total
-from paddock.operators.slicing import SLICE, Slicing
+from paddock.operators.scans import BEFORE, WHOLE_KEY, highest, latest, scan, scan_arranged, total
+from paddock.operators.slicing import MARKS, Slicing
 
 
 def once(log: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ def changes(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataF
 
     Only the key's previous row is compared, so A, B, A is three changes. Further columns are kept.
     """
-    return _changes(log, Slicing.plan(log, keys), values).drop(SLICE)
+    return _changes(log, Slicing.plan(log, keys), values).drop(*MARKS)
 
 
 def _changes(log: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFrame:
-    rows = slicing.arrange(log).withColumn("new", F.when(~F.col("deleted"), F.struct(*values)))
+    rows = log.withColumn("new", F.when(~F.col("deleted"), F.struct(*values)))
     compared = scan(rows.drop("deleted", *values), slicing, old=latest("struct(new)", BEFORE))
     return compared.withColumn("old", F.col("old.new")).where("NOT old <=> new")
 
@@ -46,7 +46,7 @@ def deltas(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
     pairs a removal with its addition. Further columns are those of the row that caused the delta.
     """
     slicing = Slicing.plan(log, keys)
-    changed = scan(_changes(log, slicing, values), slicing, _previous=latest("seq", BEFORE))
+    changed = scan_arranged(_changes(log, slicing, values), slicing, _previous=latest("seq", BEFORE))
     both = """inline(array(
         named_struct('sign', -1, 'since', _previous, '_record', old),
         named_struct('sign', 1, 'since', seq, '_record', new)))"""
@@ -58,7 +58,7 @@ def deltas(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
 def versions(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """A row for each record that a key has had, valid from ``valid_from`` up to but excluding ``valid_to``."""
     slicing = Slicing.plan(log, keys)
-    changed = scan(
+    changed = scan_arranged(
         _changes(log.select(*keys, *values, "seq", "deleted"), slicing, values),
         slicing,
         _previous=latest("seq", BEFORE),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.groups import to_list
-from paddock.operators.slicing import Slicing, slice_rows
+from paddock.operators.slicing import WHOLE_UP_TO, Slicing, slice_rows
 from paddock.sources.scratch import materialize
 
 
@@ -14,13 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     An edge from a node to itself lists that node without linking it. In each pass every node merges into the
     neighbour with the least hash, which shrinks the graph by a constant factor whatever its shape, so even a
-    long chain takes a logarithmic number of passes. What is left once it fits in one slice is finished there.
+    long chain takes a logarithmic number of passes. Once what is left is small, one task finishes it.
     """
     edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     labels = edges.selectExpr("explode(array(a, b)) AS node").distinct().withColumn("label", F.col("node"))
     links = edges.where("a != b")
     n_links = links.count()
-    small_enough = slice_rows(edges.sparkSession, n_links)
+    small_enough = WHOLE_UP_TO * slice_rows(edges.sparkSession, n_links)
     n_passes = 0
     while n_links > small_enough:
         n_passes += 1

@@ -1,45 +1,50 @@
 """Give each parcel to the lowest-numbered animal of its zoo that has room for it.
 
 Inputs are as in ``allocation``. Every decision depends on the exact room of all animals, which no guess would
-hit, so an oversized zoo is not rehearsed. It is tiled in two directions instead, and the tiles run in turn:
+hit, so an oversized zoo is not rehearsed. It is cut in two directions instead.
 
-* Its rows are cut into slices by ``seq``. Each slice starts from the animals as the one before left them.
+* Its rows are cut into slices, which are sorted and packed in parallel. A relay of short tasks then carries
+  just the animals' caps and totals from slice to slice. With those, all slices are fed in parallel.
 * Its animals are cut into shelves by id. A shelf is offered the parcels that all lower shelves refused.
 
-No task holds more than one slice and one shelf, and a lost executor costs one tile. All ordinary zoos are
-done, in parallel, with the first tile.
+So the sequential part is a loop over bare numbers, and no task holds more than a few slices and one shelf.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from paddock.operators.allocation import PAIR, label_outcomes
-from paddock.operators.groups import map_groups
+from paddock.operators.groups import PACKED, map_groups, pack_groups, to_list, unpack
 from paddock.operators.scans import EARLIEST, IS_PROBE, interleave
-from paddock.operators.slicing import LAST_SLICE, SLICE, Slicing
+from paddock.operators.slicing import LAST_SLICE, MARKS, SLICE, Slicing
 from paddock.sources.scratch import materialize
 
-# Tiles of one zoo run one after another, so they are as few as memory allows, whatever the cluster's size.
-_TIME_SHARES = 8
-_SHELF_SHARES = 1
+# How many slices of a zoo one task of the relay goes through before it saves the animals and hands them on.
+SLICES_PER_LEG = 16
 
 _ORDER = ("seq", IS_PROBE, "animal_id")
+_ANIMAL = ("animal_id", "max_calories", "fill")
+_INPUTS = (*_ANIMAL, "calories")
+_OPENINGS = pa.schema({"zoo_id": pa.int64(), SLICE: pa.int32(), **dict.fromkeys(_ANIMAL, pa.int64())})
 
 
 def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each parcel with ``animal_id``, ``fill`` and ``status``; it is discarded only if no animal has room."""
-    animals = animals.selectExpr("seq", *PAIR, "bigint(max_calories) AS max_calories", "bigint(NULL) AS fill")
+    animals = animals.selectExpr("seq", *PAIR, "max_calories", "bigint(NULL) AS fill")
     if known is not None:
-        animals = animals.unionByName(known.select(F.lit(EARLIEST).alias("seq"), *PAIR, "max_calories", "fill"))
-    shelves = Slicing.plan(animals, ["zoo_id"], ["animal_id"], _SHELF_SHARES)
+        animals = animals.unionByName(known.select(F.lit(EARLIEST).alias("seq"), "zoo_id", *_ANIMAL))
+    shelves = Slicing.plan(animals, ["zoo_id"], ["animal_id"], coarse=True)
     shelved = shelves.assign(animals)
 
     decided, waiting = [], parcels.withColumn("_had_animal", F.lit(False))
     for shelf in range(1, max(shelves.depth, 1) + 1):
-        offered = _feed_shelf(waiting, shelved.where(f"greatest({SLICE}, 1) = {shelf}").drop(SLICE))
+        offered = _feed_shelf(waiting, shelved.where(f"greatest({SLICE}, 1) = {shelf}").drop(*MARKS))
         if shelf < shelves.depth:
             offered = shelves.with_last_slice(materialize(offered))
             passes_on = f"animal_id IS NULL AND {LAST_SLICE} > {shelf}"
@@ -53,51 +58,84 @@ def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None =
 def _feed_shelf(parcels: DataFrame, animals: DataFrame) -> DataFrame:
     """The parcels with the ``animal_id`` and ``fill`` of the one of these animals that takes them, if any."""
     rows = interleave(animals, parcels)
-    slicing = Slicing.plan(rows, ["zoo_id"], _ORDER, _TIME_SHARES)
-    rows = slicing.arrange(rows)
-    fed = _feed_slices(materialize(rows, SLICE), slicing) if slicing.splits else _feed_tile(rows)
-    had_animal = F.expr("_had_animal OR _any_present")
-    return fed.where(IS_PROBE).withColumn("_had_animal", had_animal).select(*parcels.columns, "animal_id", "fill")
-
-
-def _feed_slices(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    done = [materialize(_feed_tile(rows.where(f"{SLICE} <= 1")))]
-    for number in range(2, slicing.depth + 1):
-        animals = slicing.with_last_slice(done[-1].where(f"NOT {IS_PROBE}")).where(f"{LAST_SLICE} >= {number}")
-        carried = animals.dropDuplicates(list(PAIR)).select(*rows.columns)
-        done.append(materialize(_feed_tile(rows.where(f"{SLICE} = {number}").unionByName(carried))))
-    return reduce(DataFrame.unionByName, done)
-
-
-def _feed_tile(rows: DataFrame) -> DataFrame:
-    return map_groups(
-        rows.repartition("zoo_id"),
-        ["zoo_id"],
+    slicing = Slicing.plan(rows, ["zoo_id"], _ORDER)
+    rows = slicing.assign(rows)
+    if slicing.splits:
+        # Having no seq, the animals with which a slice opens sort before all its own rows.
+        rows = rows.unionByName(_openings(rows.where(f"{SLICE} > 0"), slicing), allowMissingColumns=True)
+    fed = map_groups(
+        slicing.gather_once(rows),
+        slicing.groups,
         _ORDER,
-        _feed_zoo,
-        inputs=["animal_id", "max_calories", "fill", "calories"],
-        outputs="animal_id bigint, max_calories bigint, fill bigint, _any_present boolean",
+        lambda *columns: _feed({}, {}, *columns),
+        inputs=_INPUTS,
+        outputs="animal_id bigint, fill bigint, _any_present boolean",
+        drop=[*MARKS, "max_calories"],
     )
+    fed = fed.where(IS_PROBE).withColumn("_had_animal", F.expr("_had_animal OR _any_present"))
+    return fed.select(*parcels.columns, "animal_id", "fill")
 
 
-def _feed_zoo(animal_ids: list, caps: list, opening_fills: list, calories: list) -> list[tuple]:
-    """For a parcel, who took it and their new fill. For an animal row, how that animal stands at the end."""
-    fill = {animal: 0 for animal in animal_ids if animal is not None}
-    fill.update((animal, opening) for animal, opening in zip(animal_ids, opening_fills) if opening is not None)
-    rooms, cap, results = _Rooms(sorted(fill)), {}, []
-    for animal, new_cap, amount in zip(animal_ids, caps, calories):
+def _openings(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """For every slice but a zoo's first, the animals as the slices before it left them."""
+    packed = pack_groups(
+        slicing.gather_once(rows), slicing.groups, _ORDER, constants=slicing.partition, inputs=_INPUTS
+    )
+    packed = materialize(packed.withColumn("zoo_id", F.expr("bigint(zoo_id)")))
+    schema = from_arrow_schema(_OPENINGS)
+    legs = [rows.sparkSession.createDataFrame(_OPENINGS.empty_table())]
+    for first in range(1, slicing.depth, SLICES_PER_LEG):
+        numbers = range(first, min(first + SLICES_PER_LEG, slicing.depth))
+        slices = packed.where(f"{SLICE} BETWEEN {numbers[0]} AND {numbers[-1]}")
+        handed_on = slicing.with_last_slice(legs[-1]).where(f"{SLICE} = {first} AND {SLICE} < {LAST_SLICE}")
+        by_zoo = slices.groupBy("zoo_id").cogroup(handed_on.groupBy("zoo_id"))
+        legs.append(materialize(by_zoo.applyInArrow(_leg(numbers), schema)))
+    return reduce(DataFrame.union, legs)
+
+
+def _leg(numbers: range):
+    """The task that takes one zoo's animals through the slices with these numbers."""
+
+    def relay(key: tuple, slices: pa.Table, animals: pa.Table) -> pa.Table:
+        ids, handed_caps, handed_fills = (to_list(animals[name]) for name in _ANIMAL)
+        caps = {animal: cap for animal, cap in zip(ids, handed_caps) if cap is not None}
+        fills = dict(zip(ids, handed_fills))
+        packed, openings = dict(zip(slices[SLICE].to_pylist(), slices[PACKED].to_pylist())), []
+        for number in numbers:
+            if number in packed:
+                for _ in _feed(caps, fills, *unpack(packed[number])):
+                    pass
+            place = [key[0].as_py()] * len(fills), [number + 1] * len(fills)
+            columns = [*place, list(fills), list(map(caps.get, fills)), list(fills.values())]
+            openings.append(pa.table(columns, schema=_OPENINGS))
+        return pa.concat_tables(openings)
+
+    return relay
+
+
+def _feed(
+    caps: dict, fills: dict, animal_ids: list, new_caps: list, opening_fills: list, calories: list
+) -> Iterator[tuple]:
+    """Go through a zoo's rows, updating its ``caps`` and ``fills``.
+
+    Each row gives the animal that took it, that animal's new fill, and whether any animal was present.
+    """
+    rooms = _Rooms(sorted({*caps, *animal_ids} - {None}))
+    for animal, cap in caps.items():
+        rooms.set(animal, cap - fills[animal])
+    for animal, cap, opening_fill, amount in zip(animal_ids, new_caps, opening_fills, calories):
         if animal is not None:
-            if new_cap is not None:
-                cap[animal] = new_cap
-                rooms.set(animal, new_cap - fill[animal])
-            results.append(None)
+            fills.setdefault(animal, opening_fill or 0)
+            if cap is not None:
+                caps[animal] = cap
+                rooms.set(animal, cap - fills[animal])
+            yield None, None, None
         elif (taker := rooms.first_with(amount)) is None:
-            results.append((None, None, None, bool(cap)))
+            yield None, None, bool(caps)
         else:
-            fill[taker] += amount
-            rooms.set(taker, cap[taker] - fill[taker])
-            results.append((taker, None, fill[taker], True))
-    return [row or (animal, cap.get(animal), fill[animal], None) for row, animal in zip(results, animal_ids)]
+            fills[taker] += amount
+            rooms.set(taker, caps[taker] - fills[taker])
+            yield taker, fills[taker], True
 
 
 class _Rooms:

@@ -14,18 +14,24 @@ that soon forgets how it started settles in a few passes however many slices the
 """
 
 import pickle
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from paddock.operators.groups import map_groups, to_list
-from paddock.operators.slicing import SLICE, Slicing
+from paddock.operators.groups import PACKED, map_groups, pack_groups, unpack
+from paddock.operators.slicing import MARKS, SLICE, TASK, Slicing
 from paddock.sources.scratch import materialize
 
+# The state before a key's first row, and the pickled state in which a row's slice opens if that is another.
+_STATES = ("_start", "_opening")
+
+# A ledger up to this size is broadcast; a larger one is joined by a shuffle.
+_BROADCAST_BYTES = 128 * 2**20
+_LEDGER_ROW_BYTES = 64
+
 
 class Fold(ABC):
     """A rule that goes through rows in order, keeping a tuple as its state."""
@@ -47,82 +53,89 @@ class Fold(ABC):
         """The state in which the slice closes if it opens in ``state``, and whether that is certain."""
 
 
-def fold(rows: DataFrame, slicing: Slicing, rule: Fold, start: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Add the rule's outputs to rows that ``slicing`` has arranged.
+def fold(
+    rows: DataFrame,
+    slicing: Slicing,
+    rule: Fold,
+    start: Column,
+    *,
+    within: Sequence[str] = (),
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Add the rule's outputs to rows that ``slicing`` has arranged, and leave out the columns ``drop``.
 
     ``start`` is a struct with the state before a key's first row. The columns ``within`` divide a key into
     parts that each have a state of their own.
     """
-    keys = [*slicing.keys, *within]
     rows = rows.withColumn("_start", start)
+    if slicing.splits:
+        ledger = _settle(rows.where(f"{SLICE} > 0"), slicing, within, rule)
+        rows = _with_openings(rows, ledger, [*slicing.partition, *within], "left")
+    else:
+        rows = rows.withColumn("_opening", F.expr("binary(NULL)"))
 
     def run(first: dict, opening: bytes | None, *columns: list) -> Iterable[tuple]:
         return rule.run(_state(first, opening), *columns)
 
-    def folded(slices: DataFrame) -> DataFrame:
-        groups = [*slicing.partition, *within]
-        shape = {"constants": ["_start", "_opening"], "inputs": rule.inputs, "outputs": rule.outputs}
-        return map_groups(slices, groups, slicing.order, run, **shape).drop(SLICE)
-
-    whole = folded(_without_opening(rows.where(f"{SLICE} = 0")).repartition(*slicing.partition))
-    if not slicing.splits:
-        return whole
-    cut = materialize(rows.where(f"{SLICE} > 0"), SLICE)
-    opened = _with_openings(cut, _settle(cut, keys, slicing, rule), keys)
-    return whole.unionByName(folded(opened.repartition(*slicing.partition)))
+    return map_groups(
+        rows,
+        [*slicing.groups, *within],
+        slicing.order,
+        run,
+        constants=_STATES,
+        inputs=rule.inputs,
+        outputs=rule.outputs,
+        drop=[*MARKS, *_STATES, *drop],
+    )
 
 
 def _state(start: dict, opening: bytes | None) -> tuple:
     return tuple(start.values()) if opening is None else pickle.loads(opening)
 
 
-def _without_opening(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_opening", F.expr("binary(NULL)"))
+def _with_openings(rows: DataFrame, ledger: DataFrame, labels: Sequence[str], how: str) -> DataFrame:
+    place = F.struct(*labels)
+    openings = ledger.select(place.alias("_place"), "_opening")
+    return rows.join(openings, place == F.col("_place"), how).drop("_place")
 
 
-def _with_openings(rows: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the slices in ``ledger``, with the state in which their slice opens."""
-    place = F.struct(*keys, SLICE)
-    openings = ledger.select(place.alias("_place"), "_opening")
-    return rows.join(openings, place == F.col("_place")).drop("_place")
+def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold) -> DataFrame:
+    """The ledger: a row for each slice, with the state in which it truly opens."""
+    labels, groups = [*slicing.partition, *within], [*slicing.groups, *within]
 
+    def rehearse(first: dict, opening: bytes | None, packed: list[bytes]) -> list[tuple[bytes, bytes]]:
+        guess = _state(first, opening)
+        summary = rule.rehearse(guess, *unpack(*packed))
+        return [(pickle.dumps(guess), zlib.compress(pickle.dumps(summary)))]
 
-def _settle(rows: DataFrame, keys: Sequence[str], slicing: Slicing, rule: Fold) -> DataFrame:
-    """A row for each slice, with its true opening state."""
-    summaries = _rehearse(_without_opening(rows), keys, slicing.order, rule)
+    def rehearsed(slices: DataFrame) -> DataFrame:
+        shape = {"constants": _STATES, "inputs": [PACKED], "outputs": "_opening binary, _summary binary"}
+        return map_groups(slicing.gather(slices), groups, [SLICE], rehearse, **shape, drop=[TASK])
+
+    packed = pack_groups(rows, groups, slicing.order, constants=[*labels, "_start"], inputs=rule.inputs)
+    packed = materialize(rehearsed(packed.withColumn("_opening", F.expr("binary(NULL)"))))
+    summaries = packed.drop("_start", PACKED)
     reach, n_before = slicing.depth, None
     while True:
-        ledger = materialize(_chain(summaries, keys, rule))
+        ledger = materialize(_chain(summaries, [*slicing.keys, *within], rule))
         chosen = f"_doubt BETWEEN 1 AND {reach}"
-        n_doubtful, first, last = ledger.selectExpr(
-            "count_if(_doubt > 0)", f"min(IF({chosen}, {SLICE}, NULL))", f"max(IF({chosen}, {SLICE}, NULL))"
+        n_doubtful, first, last, n_bytes = ledger.selectExpr(
+            "count_if(_doubt > 0)",
+            f"min({SLICE}) FILTER (WHERE {chosen})",
+            f"max({SLICE}) FILTER (WHERE {chosen})",
+            f"coalesce(sum(length(_opening) + {_LEDGER_ROW_BYTES}), 0)",
         ).first()
         if not n_doubtful:
-            return ledger
-        again = _with_openings(rows.where(f"{SLICE} BETWEEN {first} AND {last}"), ledger.where(chosen), keys)
-        unchanged = ledger.where(f"NOT ({chosen})").drop("_doubt")
-        summaries = _rehearse(again, keys, slicing.order, rule).unionByName(unchanged)
+            return F.broadcast(ledger) if n_bytes <= _BROADCAST_BYTES else ledger
+        nearby = packed.where(f"{SLICE} BETWEEN {first} AND {last}").drop("_opening", "_summary")
+        again = rehearsed(_with_openings(nearby, ledger.where(chosen), labels, "inner")).drop("_start", PACKED)
+        summaries = again.unionByName(ledger.where(f"NOT ({chosen})").drop("_doubt"))
         # Guessing is scaled back while it does not pay, which keeps the total work linear in the slices.
         if n_before is not None:
             reach = max(2 * (n_before - n_doubtful), reach // 2, 1)
         n_before = n_doubtful
 
 
-def _rehearse(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: Fold) -> DataFrame:
-    groups = [*keys, SLICE]
-
-    def rehearse(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        guess = _state(table["_start"][0].as_py(), table["_opening"][0].as_py())
-        summary = rule.rehearse(guess, *(to_list(table[name]) for name in rule.inputs))
-        result = table.select(groups)[:1].append_column("_opening", pa.array([pickle.dumps(guess)]))
-        return result.append_column("_summary", pa.array([pickle.dumps(summary)]))
-
-    schema = StructType([rows.schema[name] for name in groups]).add("_opening", "binary").add("_summary", "binary")
-    needed = dict.fromkeys([*groups, *order, *rule.inputs, "_start", "_opening"])
-    return rows.select(*needed).groupBy(*groups).applyInArrow(rehearse, schema)
-
-
 def _chain(summaries: DataFrame, keys: Sequence[str], rule: Fold) -> DataFrame:
     """Give each slice the state that reaches it, and number a key's doubtful slices from 1 in ``_doubt``."""
 
@@ -130,11 +143,11 @@ def _chain(summaries: DataFrame, keys: Sequence[str], rule: Fold) -> DataFrame:
         state, n_doubts = pickle.loads(openings[0]), 0
         for summary in packed[:-1]:
             opening = pickle.dumps(state)
-            state, certain = rule.carry(pickle.loads(summary), state)
+            state, certain = rule.carry(pickle.loads(zlib.decompress(summary)), state)
             n_doubts += not certain
             yield opening, 0 if certain else n_doubts
         # Nothing depends on how the last slice closes.
         yield pickle.dumps(state), 0
 
     shape = {"inputs": ["_opening", "_summary"], "outputs": "_opening binary, _doubt int"}
-    return map_groups(summaries.repartition(*keys), keys, [SLICE], chain, **shape)
+    return map_groups(summaries, keys, [SLICE], chain, **shape)

@@ -1,51 +1,88 @@
-"""Run a small Python loop over each group of sorted rows, for the few rules that no window can express."""
+"""Run a small Python loop over each group of sorted rows, for the few rules that no window can express.
+
+A group is held in memory, so these functions are given slices rather than whole keys. Thousands of small
+groups share one Arrow batch, where ``applyInArrow`` would send each on its own.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+PACKED = "_packed"
+
+_OPENS_GROUP = "_opens_group"
+
 
 def map_groups(
     rows: DataFrame,
-    keys: Sequence[str],
+    groups: Sequence[str],
     order: Sequence[str],
     kernel: Callable[..., Iterable[tuple]],
     *,
     constants: Sequence[str] = (),
     inputs: Sequence[str],
     outputs: str,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add, or replace, the ``outputs`` columns (as DDL) with what ``kernel`` gives for each row.
 
-    The kernel is called once for each group with the first row's ``constants``, which are then dropped,
-    followed by a list for each of ``inputs``. It returns a tuple for each row. The rows of a group must
-    already share a partition, and a group must fit in memory: give it slices rather than whole keys.
-
-    Thousands of small groups share one Arrow batch, where ``applyInArrow`` would send each on its own.
+    The kernel is called once for each group with the first row's ``constants``, followed by a list for each
+    of ``inputs``. It returns a tuple for each row. Spark cannot prune columns on their way through Python,
+    so name those that are no longer needed in ``drop``.
     """
     added = StructType.fromDDL(outputs)
-    kept = [field for field in rows.schema if field.name not in {*added.names, *constants}]
-    kept_names = [field.name for field in kept]
     added_types = {field.name: to_arrow_type(field.dataType) for field in added}
+    kept = StructType([field for field in rows.schema if field.name not in {*added.names, *drop}])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, keys):
+        for table, starts in _whole_groups(batches):
             firsts = [table[name].take(starts).to_pylist() for name in constants]
             columns = [to_list(table[name]) for name in inputs]
             results = []
-            for start, end, *shared in zip(starts, [*starts[1:], len(table)], *firsts):
+            for (start, end), *shared in zip(pairwise([*starts, len(table)]), *firsts):
                 results.extend(kernel(*shared, *(column[start:end] for column in columns)))
-            table = table.select(kept_names)
             for index, (name, kind) in enumerate(added_types.items()):
-                table = table.append_column(name, pa.array([result[index] for result in results], kind))
-            yield from table.to_batches()
+                column = pa.array([result[index] for result in results], kind)
+                table = table.drop_columns({name} & set(table.column_names)).append_column(name, column)
+            yield from table.select([*kept.names, *added.names]).to_batches()
+
+    sent = _in_groups(rows, groups, order, [*kept.names, *constants, *inputs])
+    return sent.mapInArrow(apply, StructType(kept.fields + added.fields))
+
+
+def pack_groups(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    *,
+    constants: Sequence[str],
+    inputs: Sequence[str],
+) -> DataFrame:
+    """One row for each group, with its first row's ``constants`` and its sorted ``inputs`` in ``PACKED``.
 
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(apply, StructType(kept + added.fields))
+    A loop that goes over the groups again then pays for no further sort or row conversion.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_groups(batches):
+            values = table.select(inputs)
+            packed = [_to_bytes(values[start:end]) for start, end in pairwise([*starts, len(table)])]
+            yield from table.select(constants).take(starts).append_column(PACKED, [packed]).to_batches()
+
+    schema = StructType([rows.schema[name] for name in constants]).add(PACKED, "binary")
+    return _in_groups(rows, groups, order, [*constants, *inputs]).mapInArrow(pack, schema)
+
+
+def unpack(packed: bytes) -> list[list]:
+    """A list for each of the columns in a ``PACKED`` value."""
+    return [to_list(column) for column in pa.ipc.open_stream(packed).read_all().columns]
 
 
 def to_list(column: pa.ChunkedArray) -> list:
@@ -57,27 +94,36 @@ def to_list(column: pa.ChunkedArray) -> list:
     return np.ma.array(column.fill_null(0).to_numpy(), mask=column.is_null().to_numpy()).tolist()
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, list]]:
-    """Regroup sorted batches into tables that end where a group ends, each with its groups' first rows."""
-    open_group, n_open = [], 0
-    for batch in filter(len, batches):
-        previous = open_group[-1][-1:] if open_group else batch[:1]
-        changes = _key_changes(pa.Table.from_batches([previous, batch]), keys)
-        if len(changes):
-            done = pa.Table.from_batches([*open_group, batch[: changes[-1]]])
-            yield done, [0, *(changes[:-1] + n_open).tolist()]
-            open_group, n_open, batch = [], 0, batch[changes[-1] :]
-        open_group.append(batch)
-        n_open += len(batch)
-    if open_group:
-        yield pa.Table.from_batches(open_group), [0]
-
-
-def _key_changes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    """The indexes i at which row i + 1 has another key than row i. Nulls equal each other."""
-    changed = np.zeros(len(table) - 1, bool)
-    for key in keys:
-        this, following = table[key][:-1], table[key][1:]
-        differs = pc.coalesce(pc.not_equal(this, following), pc.xor(this.is_null(), following.is_null()))
-        changed |= differs.to_numpy()
-    return np.flatnonzero(changed)
+def _to_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _in_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The columns, group by group in order. The window shuffles only if the groups are not together yet."""
+    opens = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1
+    ordered = rows.withColumn(_OPENS_GROUP, opens).sortWithinPartitions(*groups, *order)
+    return ordered.select(_OPENS_GROUP, *dict.fromkeys(columns))
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Regroup batches into tables that end where a group ends, each with the first rows of its groups."""
+
+    def finished(parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+        if any(map(len, parts)):
+            table = pa.Table.from_batches(parts)
+            yield table, pc.indices_nonzero(table[_OPENS_GROUP]).to_pylist()
+
+    unfinished = []
+    for batch in batches:
+        starts = pc.indices_nonzero(batch[_OPENS_GROUP])
+        if len(starts):
+            last = starts[-1].as_py()
+            yield from finished([*unfinished, batch[:last]])
+            unfinished, batch = [], batch[last:]
+        unfinished.append(batch)
+    yield from finished(unfinished)

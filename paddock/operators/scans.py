@@ -6,11 +6,13 @@ then combined with what the key's other slices add up to.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.slicing import KEY, SLICE, Slicing
+from paddock.operators.slicing import KEY, MARKS, SLICE, Slicing
 from paddock.sources.scratch import materialize
 
 # Which rows of its key an aggregate covers.
@@ -33,6 +35,7 @@ class Scan:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     needs_order: bool = False
+    counts_copies: bool = False
 
     def of_slice(self, order: Column) -> Column:
         if self.needs_order:
@@ -49,7 +52,13 @@ def _column(value: Column | str) -> Column:
 
 def total(value: Column | str, frame: tuple[int, int] = SO_FAR) -> Scan:
     """The sum, or 0 if there is nothing to add."""
-    return Scan(_column(value), frame, F.sum, lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later))
+    return Scan(
+        _column(value),
+        frame,
+        F.sum,
+        lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
+        counts_copies=True,
+    )
 
 
 def lowest(value: Column | str, frame: tuple[int, int] = SO_FAR) -> Scan:
@@ -73,19 +82,30 @@ def latest(value: Column | str, frame: tuple[int, int] = SO_FAR) -> Scan:
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan) -> DataFrame:
     """Add a column for each scan, over each key's rows in order. Rows equal in key and order count once."""
-    slicing = Slicing.plan(rows, keys, order)
-    return scan(slicing.arrange(rows), slicing, **scans).drop(SLICE)
+    return scan(rows, Slicing.plan(rows, keys, order), **scans).drop(*MARKS)
 
 
 def scan(rows: DataFrame, slicing: Slicing, /, **scans: Scan) -> DataFrame:
-    """``running`` for rows that ``slicing`` has arranged; they are not shuffled again."""
-    window = Window.partitionBy(*slicing.partition).orderBy(*slicing.order)
+    """``running`` with given cuts. The result is left arranged by them, for further scans or a fold."""
+    arranged = slicing.arrange(rows)
+    # Unless copies would distort them, the slices are summed up on the map side, ahead of any shuffle.
+    summed_from = arranged if any(s.counts_copies for s in scans.values()) else slicing.assign(rows)
+    return _scan(arranged, summed_from, slicing, scans)
+
+
+def scan_arranged(rows: DataFrame, slicing: Slicing, /, **scans: Scan) -> DataFrame:
+    """``scan`` for rows that are arranged already; they are not shuffled again."""
+    return _scan(rows, rows, slicing, scans)
+
+
+def _scan(rows: DataFrame, summed_from: DataFrame, slicing: Slicing, scans: dict[str, Scan]) -> DataFrame:
+    window = slicing.window
     local = rows.withColumns(
         {name: s.aggregate(s.value).over(window.rowsBetween(*s.frame)) for name, s in scans.items()}
     )
     carry = {name: F.col(f"_carry_{name}") if slicing.splits else F.lit(None) for name in scans}
     if slicing.splits:
-        local = slicing.attach(local, _carries(rows, slicing, scans))
+        local = slicing.attach(local, _carries(summed_from, slicing, scans))
     combined = local.withColumns({name: s.with_carry(carry[name], F.col(name)) for name, s in scans.items()})
     return combined.drop(*(f"_carry_{name}" for name in scans))
 
@@ -93,19 +113,21 @@ def scan(rows: DataFrame, slicing: Slicing, /, **scans: Scan) -> DataFrame:
 def _carries(rows: DataFrame, slicing: Slicing, scans: dict[str, Scan]) -> DataFrame:
     """For each slice of a cut key, every scan over the slices before it (or over all of them)."""
     order = F.struct(*slicing.order)
+    contributing = rows.where(reduce(or_, (s.value.isNotNull() for s in scans.values()))).where(f"{SLICE} > 0")
+    own = {name: f"_own_{name}" for name in scans}
     summaries = (
-        rows.where(f"{SLICE} > 0")
-        .groupBy(*slicing.partition)
-        .agg(*(s.of_slice(order).alias(f"_own_{name}") for name, s in scans.items()))
+        contributing.groupBy(*slicing.partition)
+        .agg(*(s.of_slice(order).alias(own[name]) for name, s in scans.items()))
+        .select(slicing.key.alias(KEY), SLICE, *own.values())
     )
-    slices = Window.partitionBy(*slicing.keys).orderBy(SLICE)
-    carried = (
-        s.aggregate(F.col(f"_own_{name}"))
-        .over(slices.rowsBetween(*(WHOLE_KEY if s.frame == WHOLE_KEY else BEFORE)))
-        .alias(f"_carry_{name}")
+    # A slice that contributes nothing still needs a carry, so the carries are read off at a row for every slice.
+    timeline = interleave(summaries, slicing.slices())
+    in_order = Window.partitionBy(KEY).orderBy(SLICE, F.desc(IS_PROBE))
+    carries = {
+        f"_carry_{name}": s.aggregate(F.col(own[name])).over(in_order.rowsBetween(*s.frame))
         for name, s in scans.items()
-    )
-    return materialize(summaries.select(slicing.key.alias(KEY), SLICE, *carried))
+    }
+    return materialize(timeline.withColumns(carries).where(IS_PROBE).select(KEY, SLICE, *carries))
 
 
 def interleave(events: DataFrame, probes: DataFrame) -> DataFrame:

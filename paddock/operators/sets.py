@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.groups import map_groups
 from paddock.operators.scans import BEFORE, IS_PROBE, WHOLE_KEY, interleave, running, total
-from paddock.operators.slicing import KEY, LAST_SLICE, SLICE, Slicing
+from paddock.operators.slicing import KEY, LAST_SLICE, MARKS, SLICE, Slicing
 from paddock.session import parallelism
 from paddock.sources.scratch import materialize
 
@@ -90,14 +90,15 @@ def running_least(deltas: DataFrame, slicing: Slicing, values: Sequence[str]) ->
     else:
         rows = deltas.withColumn("_throughout", F.when(F.lit(False), F.struct(*values)))
     return map_groups(
-        rows.repartition(*slicing.partition),
-        slicing.partition,
+        rows,
+        slicing.groups,
         slicing.order,
         _sweep,
         constants=["_throughout"],
         inputs=["sign", "since", *values],
         outputs=", ".join(f"least_{name} {deltas.schema[name].dataType.simpleString()}" for name in values),
-    ).drop(SLICE)
+        drop=[*MARKS, "since", "_throughout"],
+    )
 
 
 def _sweep(throughout: dict | None, signs: list, since: list, *values: list) -> Iterator[tuple]:

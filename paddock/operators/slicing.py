@@ -14,13 +14,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paddock.session import parallelism
 
 # A row's slice: 0 if its key is whole, else from 1 in the order of the key's rows.
 SLICE = "_slice"
+# The task that a row's slice is dealt to.
+TASK = "_task"
+# The columns that slicing adds to rows.
+MARKS = (SLICE, TASK)
 # The highest slice number of a row's key.
 LAST_SLICE = "_last_slice"
 # The key columns as one struct, which joins on nulls too.
@@ -28,12 +32,16 @@ KEY = "_key"
 
 # The session setting that fixes the rows in a slice. If it is unset they follow from the input's size.
 SLICE_ROWS_SETTING = "spark.paddock.sliceRows"
-MIN_SLICE_ROWS = 30_000
-MAX_SLICE_ROWS = 1_000_000
+MIN_SLICE_ROWS = 12_500
+MAX_SLICE_ROWS = 500_000
 # Slices grow rather than become more numerous than about this. It bounds every table with a row per slice.
-MAX_SLICES = 500_000
+MAX_SLICES = 1_000_000
+# A key stays whole up to this many slices' worth of rows.
+WHOLE_UP_TO = 4
 
-_SAMPLED_PER_SLICE = 64
+# With this many slices in a task's fair share, a key that has a third of all rows keeps every task busy.
+_SLICES_PER_TASK = 3
+_SAMPLED_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -48,17 +56,17 @@ class Slicing:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), shares: int | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), coarse: bool = False
     ) -> Slicing:
-        """Find the keys that hold more than one of ``shares`` equal parts of ``rows``, and cut them.
+        """Find the keys that hold more than one task's share of ``rows``, and cut them.
 
         This counts the rows and samples their key and order columns, so give it rows that are cheap to read
-        again. ``shares`` defaults to the number of shuffle tasks.
+        again. With ``coarse``, keys are cut only as far as a task's memory requires.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         n_rows = rows.count()
-        size = slice_rows(spark, n_rows, shares)
-        if n_rows <= size:
+        size = slice_rows(spark, n_rows, coarse)
+        if n_rows <= WHOLE_UP_TO * size:
             return cls(keys, order)
         sampled = _sample_cuts(rows, keys, order, size)
         found = sampled.toArrow()
@@ -85,6 +93,19 @@ class Slicing:
         """The columns that identify the rows which one task must see together."""
         return [*self.keys, SLICE] if self.splits else list(self.keys)
 
+    @property
+    def groups(self) -> list[str]:
+        """``partition`` for gathered rows, in a form that tells Spark that they need no further shuffle."""
+        return [*self.keys, *MARKS] if self.splits else list(self.keys)
+
+    @property
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*self.groups).orderBy(*self.order)
+
+    def slices(self) -> DataFrame:
+        """The ``KEY`` and ``SLICE`` of every slice of the keys that are cut."""
+        return self.cuts.selectExpr(KEY, f"explode(sequence(1, size(_cuts) + 1)) AS {SLICE}")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``, by binary search in its key's cuts."""
         rows = rows.withColumn(SLICE, F.lit(0))
@@ -100,12 +121,25 @@ class Slicing:
         return rows.withColumn(SLICE, numbered).drop("_cuts", "_at")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each slice together and keep one of the rows that agree in key and order, in one shuffle."""
+        """Slice the rows, bring each slice together and drop copies, all in one shuffle."""
+        return self.gather_once(self.assign(rows))
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice together. A key's slices are dealt to the tasks in turn, so they do not collide."""
+        if not self.splits:
+            return rows.repartition(*self.keys).withColumn(TASK, F.lit(0))
+        n_tasks = parallelism(rows.sparkSession)
+        dealt = rows.withColumn(TASK, F.pmod(F.hash(*self.keys), n_tasks) + F.col(SLICE))
+        return dealt.repartitionById(n_tasks, TASK)
+
+    def gather_once(self, rows: DataFrame) -> DataFrame:
+        """``gather``, keeping one of the rows that agree in key and order."""
         if self.has_heavy_copies:
             # No cut can part the copies of one row, so they are merged on the map side first.
-            rows = rows.dropDuplicates([*self.keys, *self.order])
-        together = self.assign(rows).repartition(*self.partition)
-        return together.dropDuplicates([*self.keys, SLICE, *self.order])
+            rows = rows.dropDuplicates([*self.partition, *self.order])
+        position = F.struct(*self.order)
+        marked = self.gather(rows).withColumn("_is_copy", F.lag(position).over(self.window).eqNullSafe(position))
+        return marked.where("NOT _is_copy").drop("_is_copy")
 
     def with_last_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``LAST_SLICE`` to any rows that have the key columns."""
@@ -134,15 +168,15 @@ class Slicing:
         return rows.join(F.broadcast(self.cuts), self.key == F.col(KEY), "left").drop(KEY)
 
 
-def slice_rows(spark: SparkSession, n_rows: int, shares: int | None = None) -> int:
-    """The most rows of one key that a task should take, out of a dataset of ``n_rows``."""
-    fair_share = n_rows // (shares or parallelism(spark))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+def slice_rows(spark: SparkSession, n_rows: int, coarse: bool = False) -> int:
+    """The rows in a slice, for a dataset of ``n_rows``."""
+    even = MAX_SLICE_ROWS if coarse else n_rows // (_SLICES_PER_TASK * parallelism(spark))
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """For each key with at least one and a half slices of rows, the positions at which new slices start."""
+    """For each key that is too large to stay whole, the positions at which new slices start."""
     step = min(size, _SAMPLED_PER_SLICE)
     sample = rows.select(F.struct(*keys).alias(KEY), F.struct(*order).alias("_at")).sample(step / size, seed=1)
     ranked = sample.selectExpr(
@@ -151,7 +185,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], siz
         f"count(*) OVER (PARTITION BY {KEY}) AS _sampled",
     )
     return (
-        ranked.where(f"_before > 0 AND _before % {step} = 0 AND 2 * (_sampled - _before) >= {step}")
+        ranked.where(f"_sampled > {WHOLE_UP_TO * step} AND _before > 0 AND _before % {step} = 0")
         .groupBy(KEY)
         .agg(
             F.expr("sort_array(collect_set(_at)) AS _cuts"),

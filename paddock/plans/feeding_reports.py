@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.allocation import (
-    ACCEPTED,
-    NO_MEMBER,
-    OVER_CAPACITY,
-    PAIR,
-    closing_state,
-    fill_to_cap,
-    first_only,
-)
+from paddock.operators.allocation import ACCEPTED, NO_MEMBER, OVER_CAPACITY, PAIR, closing_state, first_only
+from paddock.operators.capped_fill import fill_to_cap
 from paddock.operators.first_fit import first_fit
 from paddock.operators.scans import WHOLE_KEY, scan, total
 from paddock.operators.slicing import Slicing
@@ -69,7 +62,7 @@ def cap_for_waste_target(spark: SparkSession, data_dir: str, waste_percent: int
     """
     parcels = inputs.load_parcels(spark, data_dir).where("calories > 0")
     slicing = Slicing.plan(parcels, ["zoo_id"])
-    summed = scan(slicing.arrange(parcels), slicing, offered_calories=total("calories", WHOLE_KEY))
+    summed = scan(parcels, slicing, offered_calories=total("calories", WHOLE_KEY))
     target = F.expr(f"offered_calories - CAST(offered_calories AS decimal(19)) * {waste_percent} div 100")
     offers = fill_to_cap(summed.withColumn("max_calories", target), slicing)
     exact_fit = """CASE WHEN NOT accepted THEN struct(fill + calories AS cap, n_accepted + 1 AS n_eaten)

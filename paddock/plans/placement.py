@@ -15,7 +15,7 @@ from paddock.operators.balancing import balance
 from paddock.operators.changelog import once
 from paddock.operators.components import connected_components
 from paddock.operators.scans import lowest, running
-from paddock.operators.slicing import SLICE, Slicing
+from paddock.operators.slicing import MARKS, Slicing
 from paddock.plans import inputs
 from paddock.sources.outputs import TableSet, publish
 from paddock.sources.scratch import scratch_path
@@ -32,7 +32,7 @@ def run_copartition(
 
     def laid_out(log: DataFrame) -> DataFrame:
         rows = log.where("zoo_id IS NOT NULL")
-        arranged = Slicing.plan(rows, ["zoo_id"]).arrange(rows).drop(SLICE)
+        arranged = Slicing.plan(rows, ["zoo_id"]).arrange(rows).drop(*MARKS)
         placed = with_log_partition(arranged, "zoo_id", n_partitions)
         return placed.sortWithinPartitions("log_partition", "zoo_id", "seq")
 

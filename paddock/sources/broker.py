@@ -11,7 +11,7 @@ class Broker:
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """The topics as one stream, from their first records. A broker gives them no ``seq``."""
+        """The topics as one stream, from their first records. ``seq`` orders only within a partition."""
         options = {"startingOffsets": "earliest", **self._options, "subscribe": ",".join(topics)}
         return from_broker(self._spark.readStream.format("kafka").options(**options).load())
 
@@ -22,6 +22,7 @@ class Broker:
 
 def from_broker(consumed: DataFrame) -> DataFrame:
     return consumed.selectExpr(
+        "offset AS seq",
         "topic",
         "partition AS log_partition",
         "offset AS log_offset",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.allocation import first_only
 from paddock.operators.scans import EARLIEST
-from paddock.operators.slicing import SLICE, Slicing
+from paddock.operators.slicing import MARKS, Slicing
 from paddock.plans import inputs
 from paddock.plans.feeding import outcome_records, status_records
 from paddock.plans.incremental import FEEDER_REJECTS, OUTCOME_RECORDS, STATUS_RECORDS, FeederState
@@ -63,7 +63,7 @@ def _with_opening(parcels: DataFrame, logged: DataFrame, known: DataFrame | None
         sightings = sightings.union(known.select("zoo_id", F.lit(EARLIEST)))
     opened = sightings.groupBy("zoo_id").agg(F.min("seq").alias("opened_seq"))
     by_zoo = Slicing.plan(parcels, ["zoo_id"])
-    return materialize(by_zoo.lookup(by_zoo.arrange(parcels), opened).drop(SLICE))
+    return materialize(by_zoo.lookup(by_zoo.arrange(parcels), opened).drop(*MARKS))
 
 
 def feed_hold_until_animal_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,11 @@ _COUNT_BITS = 40
 
 
 def number_arrivals(records: DataFrame, batch: int) -> DataFrame:
-    """Give a batch's records a ``seq`` above all earlier ones: by time, but never against their offsets."""
-    partition, offset = ["topic", "log_partition"], ["log_offset"]
+    """Give a batch's records one common ``seq``, above all earlier ones: by time, but never against their offsets."""
+    partition, offset = ["topic", "log_partition"], ["log_offset", "seq"]
     timed = materialize(running(records, partition, offset, _time=highest("record_ts")).selectExpr("*", "0 AS _all"))
     counted = running(timed, ["_all"], ["_time", *partition, *offset], _count=total("1"))
-    return counted.selectExpr(f"{batch << _COUNT_BITS}L + _count AS seq", *records.columns)
+    return counted.selectExpr(f"{batch << _COUNT_BITS}L + _count AS seq", *records.drop("seq").columns)
 
 
 def stream_topics(
@@ -95,7 +95,7 @@ def run_mirrored_jobs(
 ) -> BatchLog:
     """Run both jobs on topics that are mirrored to a growing dump, with a folder for each output topic."""
     sink = PartitionedLog(spark, f"{output}/records", framed.SIGNED_FRAMES, "topic")
-    mirror = TOPIC_DUMP.stream(spark, dump).drop("seq")
+    mirror = TOPIC_DUMP.stream(spark, dump)
     stream_topics(mirror.where(mirror["topic"].isin(*INPUT_TOPICS)), sink, registry, output, state, prefix, every)
     return sink
 

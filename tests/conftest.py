@@ -1,12 +1,17 @@
 """The shared session and input tables."""
 
 import os
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from paddock.operators.slicing import SLICE_ROWS_SETTING
+from paddock.sources.files import Location
 from tests.odd_tables import write_odd_tables
+from tests.support import Crash
 
 
 @pytest.fixture(scope="session")
@@ -26,10 +31,46 @@ def spark():
 
 
 @pytest.fixture
-def slice_rows(spark):
+def configure(spark):
+    """Call it with a setting and a value, which then holds for the rest of the test."""
+    with ExitStack() as undo:
+
+        def set_value(name, value):
+            spark.conf.set(name, str(value))
+            undo.callback(spark.conf.unset, name)
+
+        yield set_value
+
+
+@pytest.fixture
+def slice_rows(configure):
     """Call it with a number of rows to make slices that small for the rest of the test."""
-    yield lambda n_rows: spark.conf.set(SLICE_ROWS_SETTING, str(n_rows))
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    return partial(configure, SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def places(tmp_path):
+    """Paths for a job's inputs, output and state; ``feeder`` lists those that a feeder takes."""
+    paths = {name: str(tmp_path / name) for name in ("parcels", "animals", "output", "state", "totals", "dump")}
+    return SimpleNamespace(**paths, feeder=list(paths.values())[:4])
+
+
+@pytest.fixture
+def crash_before(monkeypatch):
+    """A context in which a job fails just before it publishes a batch in a folder of the given name."""
+
+    @contextmanager
+    def crashing(folder):
+        def publish_or_crash(staged, target, publish=Location.publish_as):
+            if f"/{folder}/batch=" in target.path:
+                raise Crash(target.path)
+            return publish(staged, target)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "publish_as", publish_or_crash)
+            yield
+
+    return crashing
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +81,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_tables(str(tmp_path_factory.mktemp("odd")), seed=7)
+
+
+@pytest.fixture(scope="session")
+def registry_path(odd_dir):
+    return f"{odd_dir}/schema_registry.parquet"

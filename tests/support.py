@@ -41,6 +41,10 @@ SCHEMAS = {
 NOON = datetime(2025, 3, 3, 12)
 
 
+class Crash(Exception):
+    """Stands for a job that is killed."""
+
+
 def write_table(path, name, rows):
     """Write tuples as one Parquet file with the columns of the input table ``name``."""
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -51,7 +55,7 @@ def write_table(path, name, rows):
 
 def deliver(folder, name, rows):
     """Add a file of rows to the folder that a stream follows."""
-    write_table(f"{folder}/{uuid.uuid4().hex}.parquet", name, rows)
+    os.rename(write_table(f"{folder}/_writing", name, rows), f"{folder}/{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -17,5 +17,5 @@ def test_query_on_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_odd_tables_in_slices(spark, odd_dir, slice_rows, name):
-    slice_rows(80)
+    slice_rows(20)
     assert_right(name, QUERIES[name](spark, odd_dir).toArrow(), odd_dir)
