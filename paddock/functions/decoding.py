@@ -1,6 +1,6 @@
 """Decode a column of frames, a whole Arrow batch at a time. No input makes the decoder fail."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -131,14 +131,24 @@ class _Cursors:
             self._numbers(unfinished[counts < 0])
             counts = self._within_frame(unfinished, np.abs(counts))
             unfinished, counts = unfinished[counts > 0], counts[counts > 0]
-            if pa.types.is_integer(kind.value_type):
-                owners.append(np.repeat(unfinished, counts))
-                items.append(pa.array(self._number_runs(unfinished, counts)))
-                continue
-            for index in range(counts.max(initial=0)):
-                owners.append(unfinished[counts > index])
-                items.append(self.read(kind.value_type, owners[-1]))
+            for item_rows, values in self._block(kind.value_type, unfinished, counts):
+                owners.append(item_rows)
+                items.append(values)
         owner = np.concatenate(owners)
         order = np.argsort(owner, kind="stable")
         offsets = np.append(np.searchsorted(owner[order], rows), len(owner)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(items).take(order), type=kind)
+
+    def _block(self, item: pa.DataType, rows: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The next ``counts`` items of each row, with the rows that they belong to.
+
+        Items that consist of numbers are read all at once. Others can be found only one after another.
+        """
+        if pa.types.is_integer(item):
+            yield np.repeat(rows, counts), pa.array(self._number_runs(rows, counts))
+        elif pa.types.is_struct(item) and all(pa.types.is_integer(field.type) for field in item):
+            numbers = self._number_runs(rows, counts * len(item)).reshape(-1, len(item))
+            yield np.repeat(rows, counts), pa.StructArray.from_arrays(list(numbers.T), fields=list(item))
+        else:
+            for index in range(counts.max(initial=0)):
+                yield rows[counts > index], self.read(item, rows[counts > index])

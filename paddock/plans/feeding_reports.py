@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.allocation import ACCEPTED, NO_MEMBER, OVER_CAPACITY, PAIR, closing_state, first_only
+from paddock.operators.allocation import (
+    ACCEPTED,
+    NO_MEMBER,
+    OVER_CAPACITY,
+    PAIR,
+    closing_state,
+    first_only,
+    offer_to_first,
+)
 from paddock.operators.capped_fill import fill_to_cap
 from paddock.operators.first_fit import first_fit
 from paddock.operators.scans import WHOLE_KEY, scan, total
@@ -69,3 +77,17 @@ def cap_for_waste_target(spark: SparkSession, data_dir: str, waste_percent: int
         WHEN fill = max_calories THEN struct(fill AS cap, n_accepted AS n_eaten) END"""
     zoos = offers.groupBy("zoo_id", "offered_calories").agg(F.expr(f"min({exact_fit}) AS best"), F.expr("count(*) AS n"))
     return zoos.selectExpr("zoo_id", "offered_calories", "best.cap AS min_cap", "n - best.n_eaten AS n_discarded")
+
+
+def fill_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each animal, the first parcel on which a feeder with 32-bit totals would part from this one.
+
+    There a huge parcel wraps the sum around to ``wrapped_fill``, and is eaten if that is within the cap. From
+    that ``seq`` on, such a feeder's outcomes and saved total for the animal cannot be trusted in a migration.
+    """
+    offers = offer_to_first(inputs.load_parcels(spark, data_dir), inputs.load_feeder_animals(spark, data_dir))
+    summed = offers.selectExpr("*", "IF(accepted, fill, fill + calories) AS true_sum")
+    wrapped = summed.selectExpr("*", "shiftright(shiftleft(true_sum, 32), 32) AS wrapped_fill")
+    parting = wrapped.where("wrapped_fill != true_sum AND (accepted OR wrapped_fill <= max_calories)")
+    details = ("seq", "calories", "max_calories", "true_sum", "wrapped_fill")
+    return parting.groupBy(*PAIR).agg(*(F.min_by(name, "seq").alias(name) for name in details))

@@ -125,6 +125,25 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.where("fault IS NOT NULL").distinct()
 
 
+def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dumped frames name each schema of each subject, and when: an old one can go once its writers have.
+
+    Only headers are read. ``is_latest`` is null for an id that is not registered under the subject.
+    """
+    headers = (f"struct(concat(topic, '-{side}') AS subject, left({side}_bytes, 5) AS header)" for side in SIDES)
+    frames = TOPIC_DUMP.load(spark, data_dir).selectExpr("seq", "record_ts", f"inline(array({', '.join(headers)}))")
+    used = (
+        frames.where("length(header) = 5 AND left(header, 1) = X'00'")
+        .distinct()
+        .groupBy("subject", "header")
+        .agg(F.expr("count(*) AS n_frames"), F.expr("max(seq) AS last_seq"), F.expr("max(record_ts) AS last_sent"))
+        .withColumn("schema_id", F.expr("int(shiftright(shiftleft(bigint(conv(hex(header), 16, 10)), 32), 32))"))
+    )
+    is_latest = "schema_id = max(schema_id) OVER (PARTITION BY subject) AS is_latest"
+    registered = SCHEMA_REGISTRY.load(spark, data_dir).selectExpr("subject", "schema_id", is_latest)
+    return used.join(registered, ["subject", "schema_id"], "left").drop("header")
+
+
 def dump_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that each topic partition lacks between its first and its last."""
     offsets = TOPIC_DUMP.load(spark, data_dir).select("topic", "log_partition", "log_offset")

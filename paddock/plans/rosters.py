@@ -150,6 +150,18 @@ def roster_commit_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(rosters, "zoo_id", "commit_day", "n_steps", "last_seq")
 
 
+def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored roster entries that the changelog has made wrong: ``deleted``, ``moved`` or ``cap_changed``."""
+    stored = _cleaned(STORED_ROSTERS.load(spark, data_dir)).select(F.inline("animals")).distinct()
+    newest = latest_per_key(inputs.load_changelog(spark, data_dir), ANIMAL_KEY).selectExpr(
+        "animal_id", "seq", *(f"IF(deleted, NULL, {name}) AS current_{name}" for name in ANIMAL_VALUES)
+    )
+    drift = """CASE WHEN current_zoo_id IS NULL THEN 'deleted'
+        WHEN current_zoo_id != zoo_id THEN 'moved'
+        WHEN current_max_calories != max_calories THEN 'cap_changed' END"""
+    return stored.join(newest, "animal_id").withColumn("drift", F.expr(drift)).where("drift IS NOT NULL")
+
+
 def roster_apply_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rosters after the log's removals and additions, which match on the whole record.
 

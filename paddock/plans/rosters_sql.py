@@ -86,3 +86,14 @@ SELECT zoo_id, n_animals, animals,
             ELSE 'updated' END AS action
 FROM merged LEFT JOIN previous USING (zoo_id)
 """
+
+ROSTER_DRIFT = f"""
+WITH {RESIDENTS}, {_STORED}
+SELECT animal_id, s.zoo_id, s.max_calories, logged.seq,
+       r.zoo_id AS current_zoo_id, r.max_calories AS current_max_calories,
+       CASE WHEN r.zoo_id IS NULL THEN 'deleted' WHEN r.zoo_id = s.zoo_id THEN 'cap_changed' ELSE 'moved' END AS drift
+FROM stored s
+JOIN (SELECT animal_id, max(seq) AS seq FROM changelog GROUP BY animal_id) logged USING (animal_id)
+LEFT JOIN residents r USING (animal_id)
+WHERE r.zoo_id IS DISTINCT FROM s.zoo_id OR r.max_calories IS DISTINCT FROM s.max_calories
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -20,9 +21,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -39,8 +43,12 @@ class Location:
 
     def names(self, prefix: str) -> list[str]:
         """The entries of this folder whose names start with ``prefix``; none if the folder is missing."""
-        entries = self._system.listStatus(self._handle) if self.exists() else []
-        return [name for name in (entry.getPath().getName() for entry in entries) if name.startswith(prefix)]
+        if not self.exists():
+            return []
+        # The paths cross from the JVM as one text; a call for each would be slow for a stream's many batches.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+        return [name for name in map(posixpath.basename, lines) if name.startswith(prefix)]
 
     def numbers(self, label: str) -> list[int]:
         """The ascending numbers N of this folder's entries named ``label=N``."""

@@ -8,6 +8,7 @@ checkpoint, an output needs a file system with atomic renames and has one writer
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -81,51 +82,65 @@ def publish(spark: SparkSession, output: str, partition_by: str | None = None, *
     return versions.current()
 
 
-class BatchLog:
-    """An append-only table with one folder, ``batch=N``, for each batch. A batch is stored only once."""
+class AppendLog(ABC):
+    """An append-only table, with the given DDL ``columns``, that stores each numbered batch only once."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(f"{columns}, {BATCH} bigint")
         self.columns = self._schema.names[:-1]
 
+    def append(self, rows: DataFrame, batch: int) -> None:
+        # A repeated batch is still evaluated: a stream commits its own state only as its rows are read.
+        with self._root.staging() as staged:
+            self._store(rows.select(*self.columns).to(self._schema[:-1]), staged / "rows", f"{BATCH}={batch}")
+
+    def read(self) -> DataFrame:
+        """All rows, with the number of their ``batch``."""
+        return self._read([self._root] if self._root.exists() else [])
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self._root.spark.read.schema(self._schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self._root.path).parquet(*(folder.path for folder in folders))
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, staged: Location, name: str) -> None:
+        """Write the rows to ``staged`` and publish them under the folder name of their batch."""
+
+
+class BatchLog(AppendLog):
+    """A log with one folder for each batch: ``batch=N``."""
+
     def batches(self, before: int | None = None) -> list[int]:
         return [batch for batch in self._root.numbers(BATCH) if before is None or batch < before]
 
     def has(self, batch: int) -> bool:
         return (self._root / f"{BATCH}={batch}").exists()
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        # A repeated batch is still evaluated: a stream commits its own state only as its rows are read.
-        with self._root.staging() as staged:
-            self._conform(rows).write.parquet((staged / "rows").path)
-            (staged / "rows").publish_as(self._root / f"{BATCH}={batch}")
-
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of the given ones, with their batch number."""
-        reader = self._root.spark.read.schema(self._schema)
-        if not self._root.exists():
-            return reader.parquet()
-        folders = [self._root] if batches is None else [self._root / f"{BATCH}={batch}" for batch in batches]
-        return reader.option("basePath", self._root.path).parquet(*(folder.path for folder in folders))
+        """The rows of all batches, or of the given ones."""
+        if batches is None:
+            return super().read()
+        return self._read([self._root / f"{BATCH}={batch}" for batch in batches])
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(self._schema[:-1])
+    def _store(self, rows: DataFrame, staged: Location, name: str) -> None:
+        rows.write.parquet(staged.path)
+        staged.publish_as(self._root / name)
 
 
-class PartitionedLog(BatchLog):
-    """A batch log with one folder for each value of a column: ``<column>=V/batch=N``."""
+class PartitionedLog(AppendLog):
+    """A log with one folder for each value of a column: ``<column>=V/batch=N``."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str, partition_by: str):
         super().__init__(spark, path, columns)
         self._partition_by = partition_by
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        with self._root.staging() as staged:
-            written = staged / "rows"
-            self._conform(rows).write.partitionBy(self._partition_by).parquet(written.path)
-            for name in written.names(f"{self._partition_by}="):
-                (written / name).publish_as(self._root / name / f"{BATCH}={batch}")
+    def _store(self, rows: DataFrame, staged: Location, name: str) -> None:
+        rows.write.partitionBy(self._partition_by).parquet(staged.path)
+        for value in staged.names(f"{self._partition_by}="):
+            (staged / value).publish_as(self._root / value / name)
 
 
 class KeyedTable:

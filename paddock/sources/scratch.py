@@ -1,11 +1,16 @@
 """Intermediate tables in the folder that the cluster shares, so they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.sources.files import Location
 
+_SCOPE = "paddock.scratchScope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,10 +24,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the current scope."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    if scope:
+        return f"{scope}/{uuid.uuid4().hex}"
     return Location(spark, _shared_folder(spark)).transient_folder("paddock").path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block made when it ends, so a stream does not pile them up."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with Location(spark, _shared_folder(spark)).staging() as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

@@ -100,7 +100,7 @@ def run_feeder_job(
     registry: str,
     totals: str | None = None,
     every: str | None = None,
-) -> BatchLog:
+) -> PartitionedLog:
     """Feed the framed ``food`` and ``animals`` that arrive in ``seq`` order, into ``outcomes`` and ``status``.
 
     ``totals`` is a dump whose ``fills`` topic is loaded before the first parcel. Records that cannot be used go
@@ -132,7 +132,7 @@ def run_roster_job(
     registry: str,
     limit: int = MESSAGE_LIMIT,
     every: str | None = None,
-) -> BatchLog:
+) -> PartitionedLog:
     """Turn the framed ``animals`` changelog, arriving in ``seq`` order, into a framed roster after every change.
 
     Rosters over ``limit`` bytes go to ``oversize`` instead of ``rosters``, and unusable records to ``quarantine``.

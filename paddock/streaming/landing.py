@@ -29,7 +29,7 @@ EXPORT_SCREEN = Screen(no_food_id="food_id IS NULL", **PARCEL_SCREEN.faults)
 
 def run_parcel_landing(
     spark: SparkSession, parcels: str, output: str, state: str, *, every: str | None = None
-) -> tuple[BatchLog, BatchLog]:
+) -> tuple[PartitionedLog, BatchLog]:
     """Append usable parcels to ``parcels``, in a folder for each day of arrival, and the rest to ``quarantine``."""
     landed = PartitionedLog(spark, f"{output}/parcels", LANDED, "arrival_day")
     quarantine = BatchLog(spark, f"{output}/quarantine", f"{LANDED}, verdict string")

@@ -34,7 +34,7 @@ def number_arrivals(records: DataFrame, batch: int) -> DataFrame:
 
 
 def stream_topics(
-    records: DataFrame, sink: Broker | BatchLog, registry: str, output: str, state: str, prefix: str, every: str | None
+    records: DataFrame, sink: Broker | PartitionedLog, registry: str, output: str, state: str, prefix: str, every: str | None
 ) -> None:
     """Read ``records`` once for both jobs, and append their output records to ``sink``.
 
@@ -92,7 +92,7 @@ def run_mirrored_jobs(
     registry: str,
     prefix: str = OUTPUT_PREFIX,
     every: str | None = None,
-) -> BatchLog:
+) -> PartitionedLog:
     """Run both jobs on topics that are mirrored to a growing dump, with a folder for each output topic."""
     sink = PartitionedLog(spark, f"{output}/records", framed.SIGNED_FRAMES, "topic")
     mirror = TOPIC_DUMP.stream(spark, dump)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paddock.session import default_settings, parallelism
 from paddock.sources.files import Location
 from paddock.sources.outputs import BatchLog, Positions
+from paddock.sources.scratch import scratch_scope
 from paddock.sources.tables import Table
 
 # The session setting that limits how much a job takes in one batch, if it can take its input in any order.
@@ -37,7 +38,8 @@ def run_stream(
     def handle(rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
-            step(batch, rows)
+            with scratch_scope(spark):
+                step(batch, rows)
         finally:
             rows.unpersist()
 

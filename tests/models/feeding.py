@@ -244,6 +244,21 @@ def cap_for_waste_target(tables):
         yield zoo, sum(amounts), cap, _under_cap(amounts, cap)[1]
 
 
+def fill_overflow_audit(tables):
+    zoos, first = Zoos(), {}
+    for row in arrivals(tables):
+        if not is_parcel(row):
+            zoos.log(row)
+        elif caps := zoos.caps[row.zoo_id]:
+            pair, cap = (row.zoo_id, min(caps)), caps[min(caps)]
+            before = zoos.fills.get(pair, 0)
+            wrapped = (before + row.calories + 2**31) % 2**32 - 2**31
+            zoos.offer(row)
+            if zoos.fills.get(pair, 0) != (wrapped if wrapped <= cap else before):
+                first.setdefault(pair, (*pair, row.seq, row.calories, cap, before + row.calories, wrapped))
+    return first.values()
+
+
 def zoo_first_animal(tables):
     for zoo, rows in grouped(animals(tables), lambda row: row.zoo_id).items():
         caps = {row.animal_id: row.max_calories for row in rows}

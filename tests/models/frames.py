@@ -38,6 +38,19 @@ def frame_validation(tables):
                 yield row.seq, side, row.topic, *found, len(data)
 
 
+def schema_usage(tables):
+    codec, uses = Codec(tables), defaultdict(list)
+    for row in tables.log("topic_dump"):
+        for subject, data in ((f"{row.topic}-key", row.key_bytes), (f"{row.topic}-value", row.value_bytes)):
+            uses[subject, codec.inspect(subject, data or b"")[1]].append(row)
+    for (subject, schema_id), rows in uses.items():
+        if schema_id is not None:
+            registered = [number for name, number in codec.fields if name == subject]
+            is_latest = schema_id == max(registered) if schema_id in registered else None
+            last_sent = max((row.record_ts for row in rows if row.record_ts), default=None)
+            yield subject, schema_id, len(rows), rows[-1].seq, last_sent, is_latest
+
+
 def ingest_animal_frames(tables):
     codec = Codec(tables)
     for row in topic(tables, "animals"):

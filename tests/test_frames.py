@@ -17,10 +17,11 @@ from tests.support import deliver, tuples
 
 LONGS = st.one_of(st.integers(-(2**63), 2**63 - 1), st.integers(-200, 200))
 ITEMS = st.tuples(st.text(max_size=3), st.lists(LONGS, max_size=3))
-RECORDS = st.tuples(LONGS, st.text(), st.lists(LONGS), st.lists(ITEMS, max_size=3))
+RECORDS = st.tuples(LONGS, st.text(), st.lists(LONGS), st.lists(ITEMS, max_size=3), st.lists(st.tuples(LONGS, LONGS)))
 ITEM = pa.struct({"name": pa.string(), "numbers": pa.list_(pa.int64())})
-RECORD = pa.struct({"id": pa.int64(), "text": pa.string(), "numbers": pa.list_(pa.int64()), "items": pa.list_(ITEM)})
 PAIR = pa.struct({"a": pa.int64(), "b": pa.int64()})
+LISTS = {"numbers": pa.list_(pa.int64()), "items": pa.list_(ITEM), "pairs": pa.list_(PAIR)}
+RECORD = pa.struct({"id": pa.int64(), "text": pa.string(), **LISTS})
 
 # Every number at which a varint or a two's-complement form gets a byte longer, with its neighbours.
 EDGES = sorted({sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)} | {-(2**63)})

@@ -1,15 +1,18 @@
 """Outputs, scratch space and the command line."""
 
 import glob
+import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from paddock import catalog, cli
 from paddock.plans.placement import run_copartition
+from paddock.session import together
 from paddock.sources.outputs import BatchLog, KeyedTable
-from paddock.sources.scratch import materialize, scratch_path
+from paddock.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.models.feeding import grouped
 from tests.support import Tables, assert_same_rows, deliver, parcel, tuples, upsert
 
@@ -41,6 +44,18 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in file
 
 
+def test_a_scope_removes_only_the_intermediate_tables_made_within_it(spark):
+    def files_of_a_new_table():
+        return [urlparse(file).path for file in materialize(spark.range(3)).inputFiles()]
+
+    before, within = files_of_a_new_table(), []
+    with scratch_scope(spark):
+        together(spark, lambda: within.extend(files_of_a_new_table()))
+        assert within and all(map(os.path.exists, within))
+    assert not any(map(os.path.exists, within))
+    assert all(map(os.path.exists, before + files_of_a_new_table()))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
