@@ -13,10 +13,6 @@ from paddock.functions.encoding import HEADER_BYTES
 MESSAGE_LIMIT = 1024 * 1024
 
 
-def varint_size(number: str) -> Column:
-    return F.expr(_varint_size(number))
-
-
 def record_size(rows: DataFrame, *fields: str) -> Column:
     """The bytes of a record made of these columns of ``rows``, without a frame header."""
     return F.expr(" + ".join(_size(f"`{name}`", rows.schema[name].dataType) for name in fields))

@@ -39,20 +39,20 @@ def _changes(log: DataFrame, slicing: Slicing, values: Sequence[str]) -> DataFra
     return compared.withColumn("old", F.col("old.new")).where("NOT old <=> new")
 
 
-def deltas(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def deltas(log: DataFrame, keys: Sequence[str], values: Sequence[str], paired: bool = False) -> DataFrame:
     """Each change as the removal of the old record (``sign`` -1) and the addition of the new one (1).
 
-    Deltas apply in the order ``(seq, sign)``. ``since`` is the ``seq`` at which the record was added, and so
-    pairs a removal with its addition. Further columns are those of the row that caused the delta.
+    Deltas apply in the order ``(seq, sign)``. Further columns are those of the row that caused the delta. With
+    ``paired``, ``since`` is the ``seq`` at which the record was added, which links a removal to its addition.
     """
     slicing = Slicing.plan(log, keys)
-    changed = scan_arranged(_changes(log, slicing, values), slicing, _previous=latest("seq", BEFORE))
-    both = """inline(array(
-        named_struct('sign', -1, 'since', _previous, '_record', old),
-        named_struct('sign', 1, 'since', seq, '_record', new)))"""
+    changed, since = _changes(log, slicing, values), []
+    if paired:
+        changed = scan_arranged(changed, slicing, _previous=highest("seq", BEFORE))
+        since = [F.expr("IF(sign > 0, seq, _previous) AS since")]
+    both = "inline(array(struct(-1 AS sign, old AS _record), struct(1 AS sign, new AS _record)))"
     kept = [name for name in log.columns if name not in ("deleted", *values)]
-    signed = changed.select(*kept, F.expr(both)).where("_record IS NOT NULL")
-    return signed.select(*kept, "sign", "since", "_record.*")
+    return changed.selectExpr("*", both).where("_record IS NOT NULL").select(*kept, "sign", *since, "_record.*")
 
 
 def versions(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -61,7 +61,7 @@ def versions(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
     changed = scan_arranged(
         _changes(log.select(*keys, *values, "seq", "deleted"), slicing, values),
         slicing,
-        _previous=latest("seq", BEFORE),
+        _previous=highest("seq", BEFORE),
         _n_before=total("int(new IS NOT NULL)", BEFORE),
         _last=highest("seq", WHOLE_KEY),
     )

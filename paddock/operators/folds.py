@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.groups import PACKED, map_groups, pack_groups, unpack
-from paddock.operators.slicing import MARKS, SLICE, TASK, Slicing
+from paddock.operators.slicing import MARKS, SLICE, TASK, Slicing, join_with_nulls
 from paddock.sources.scratch import materialize
 
 # The state before a key's first row, and the pickled state in which a row's slice opens if that is another.
@@ -70,7 +70,7 @@ def fold(
     rows = rows.withColumn("_start", start)
     if slicing.splits:
         ledger = _settle(rows.where(f"{SLICE} > 0"), slicing, within, rule)
-        rows = _with_openings(rows, ledger, [*slicing.partition, *within], "left")
+        rows = join_with_nulls(rows, ledger.drop("_summary", "_doubt"), [*slicing.partition, *within])
     else:
         rows = rows.withColumn("_opening", F.expr("binary(NULL)"))
 
@@ -93,12 +93,6 @@ def _state(start: dict, opening: bytes | None) -> tuple:
     return tuple(start.values()) if opening is None else pickle.loads(opening)
 
 
-def _with_openings(rows: DataFrame, ledger: DataFrame, labels: Sequence[str], how: str) -> DataFrame:
-    place = F.struct(*labels)
-    openings = ledger.select(place.alias("_place"), "_opening")
-    return rows.join(openings, place == F.col("_place"), how).drop("_place")
-
-
 def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold) -> DataFrame:
     """The ledger: a row for each slice, with the state in which it truly opens."""
     labels, groups = [*slicing.partition, *within], [*slicing.groups, *within]
@@ -128,7 +122,8 @@ def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold
         if not n_doubtful:
             return F.broadcast(ledger) if n_bytes <= _BROADCAST_BYTES else ledger
         nearby = packed.where(f"{SLICE} BETWEEN {first} AND {last}").drop("_opening", "_summary")
-        again = rehearsed(_with_openings(nearby, ledger.where(chosen), labels, "inner")).drop("_start", PACKED)
+        guesses = ledger.where(chosen).drop("_summary", "_doubt")
+        again = rehearsed(join_with_nulls(nearby, guesses, labels, "inner")).drop("_start", PACKED)
         summaries = again.unionByName(ledger.where(f"NOT ({chosen})").drop("_doubt"))
         # Guessing is scaled back while it does not pay, which keeps the total work linear in the slices.
         if n_before is not None:

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paddock.operators.slicing import KEY, MARKS, SLICE, Slicing
+from paddock.operators.slicing import MARKS, SLICE, Slicing
 from paddock.sources.scratch import materialize
 
 # Which rows of its key an aggregate covers.
@@ -37,6 +37,9 @@ class Scan:
     needs_order: bool = False
     counts_copies: bool = False
 
+    def over(self, window: WindowSpec, values: Column) -> Column:
+        return self.aggregate(values).over(window.rowsBetween(*self.frame))
+
     def of_slice(self, order: Column) -> Column:
         if self.needs_order:
             return F.max_by(self.value, F.when(self.value.isNotNull(), order))
@@ -87,47 +90,41 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **sca
 
 def scan(rows: DataFrame, slicing: Slicing, /, **scans: Scan) -> DataFrame:
     """``running`` with given cuts. The result is left arranged by them, for further scans or a fold."""
-    arranged = slicing.arrange(rows)
     # Unless copies would distort them, the slices are summed up on the map side, ahead of any shuffle.
-    summed_from = arranged if any(s.counts_copies for s in scans.values()) else slicing.assign(rows)
-    return _scan(arranged, summed_from, slicing, scans)
+    prepare = slicing.arrange if any(s.counts_copies for s in scans.values()) else slicing.assign
+    carries = _carries(prepare(_contributing(rows, scans)), slicing, scans) if slicing.splits else None
+    return _scan(slicing.arrange(rows), slicing, scans, carries)
 
 
 def scan_arranged(rows: DataFrame, slicing: Slicing, /, **scans: Scan) -> DataFrame:
     """``scan`` for rows that are arranged already; they are not shuffled again."""
-    return _scan(rows, rows, slicing, scans)
+    carries = _carries(_contributing(rows, scans), slicing, scans) if slicing.splits else None
+    return _scan(rows, slicing, scans, carries)
 
 
-def _scan(rows: DataFrame, summed_from: DataFrame, slicing: Slicing, scans: dict[str, Scan]) -> DataFrame:
+def _scan(rows: DataFrame, slicing: Slicing, scans: dict[str, Scan], carries: DataFrame | None) -> DataFrame:
     window = slicing.window
-    local = rows.withColumns(
-        {name: s.aggregate(s.value).over(window.rowsBetween(*s.frame)) for name, s in scans.items()}
-    )
-    carry = {name: F.col(f"_carry_{name}") if slicing.splits else F.lit(None) for name in scans}
-    if slicing.splits:
-        local = slicing.attach(local, _carries(summed_from, slicing, scans))
-    combined = local.withColumns({name: s.with_carry(carry[name], F.col(name)) for name, s in scans.items()})
-    return combined.drop(*(f"_carry_{name}" for name in scans))
+    local = rows.withColumns({name: s.over(window, s.value) for name, s in scans.items()})
+    if carries is None:
+        return local.withColumns({name: s.with_carry(F.lit(None), F.col(name)) for name, s in scans.items()})
+    combined = {name: s.with_carry(F.col(f"_carry_{name}"), F.col(name)) for name, s in scans.items()}
+    return slicing.attach(local, carries).withColumns(combined).select(*local.columns)
+
+
+def _contributing(rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    return rows.where(reduce(or_, (s.value.isNotNull() for s in scans.values())))
 
 
 def _carries(rows: DataFrame, slicing: Slicing, scans: dict[str, Scan]) -> DataFrame:
     """For each slice of a cut key, every scan over the slices before it (or over all of them)."""
     order = F.struct(*slicing.order)
-    contributing = rows.where(reduce(or_, (s.value.isNotNull() for s in scans.values()))).where(f"{SLICE} > 0")
-    own = {name: f"_own_{name}" for name in scans}
-    summaries = (
-        contributing.groupBy(*slicing.partition)
-        .agg(*(s.of_slice(order).alias(own[name]) for name, s in scans.items()))
-        .select(slicing.key.alias(KEY), SLICE, *own.values())
-    )
+    slices = rows.where(f"{SLICE} > 0").groupBy(*slicing.partition)
+    summaries = slices.agg(*(s.of_slice(order).alias(f"_own_{name}") for name, s in scans.items()))
     # A slice that contributes nothing still needs a carry, so the carries are read off at a row for every slice.
-    timeline = interleave(summaries, slicing.slices())
-    in_order = Window.partitionBy(KEY).orderBy(SLICE, F.desc(IS_PROBE))
-    carries = {
-        f"_carry_{name}": s.aggregate(F.col(own[name])).over(in_order.rowsBetween(*s.frame))
-        for name, s in scans.items()
-    }
-    return materialize(timeline.withColumns(carries).where(IS_PROBE).select(KEY, SLICE, *carries))
+    window = Window.partitionBy(*slicing.keys).orderBy(SLICE, F.desc(IS_PROBE))
+    carries = {f"_carry_{name}": s.over(window, F.col(f"_own_{name}")) for name, s in scans.items()}
+    timeline = interleave(summaries, slicing.slices()).withColumns(carries)
+    return materialize(timeline.where(IS_PROBE).select(*slicing.partition, *carries))
 
 
 def interleave(events: DataFrame, probes: DataFrame) -> DataFrame:

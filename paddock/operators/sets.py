@@ -1,6 +1,6 @@
 """The sets that signed deltas build up in each group: whole, at given points, or just their least element.
 
-Deltas are as ``changelog.deltas`` gives them, with ``seq``, ``sign`` and ``since``.
+Deltas are as ``changelog.deltas`` gives them. ``sets_at`` and ``running_least`` need them ``paired``.
 """
 
 import heapq
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.groups import map_groups
 from paddock.operators.scans import BEFORE, IS_PROBE, WHOLE_KEY, interleave, running, total
-from paddock.operators.slicing import KEY, LAST_SLICE, MARKS, SLICE, Slicing
+from paddock.operators.slicing import LAST_SLICE, MARKS, SLICE, Slicing
 from paddock.session import parallelism
 from paddock.sources.scratch import materialize
 
@@ -126,7 +126,7 @@ def _least_throughout(deltas: DataFrame, slicing: Slicing, values: Sequence[str]
     """
     spans = (
         slicing.with_last_slice(deltas.where(f"{SLICE} > 0"))
-        .groupBy(slicing.key.alias(KEY), "since", F.struct(*values).alias("_throughout"))
+        .groupBy(*slicing.keys, "since", F.struct(*values).alias("_throughout"))
         .agg(
             F.expr(f"min({SLICE}) + 1 AS _first"),
             F.expr(f"min(IF(sign < 0, {SLICE}, {LAST_SLICE} + 1)) AS _end"),
@@ -139,8 +139,8 @@ def _least_throughout(deltas: DataFrame, slicing: Slicing, values: Sequence[str]
         spans.withColumn("_width", F.explode(F.lit(widths)))
         .withColumn("_run", F.expr(outer_runs))
         .where("_run * _width >= _first AND (_run + 1) * _width <= _end")
-        .groupBy(KEY, "_width", "_run")
+        .groupBy(*slicing.keys, "_width", "_run")
         .agg(least)
     )
     covered = F.expr("explode(sequence(int(_run * _width), int((_run + 1) * _width - 1)))")
-    return materialize(runs.withColumn(SLICE, covered).groupBy(KEY, SLICE).agg(least))
+    return materialize(runs.withColumn(SLICE, covered).groupBy(*slicing.partition).agg(least))

@@ -2,8 +2,8 @@
 
 Salting does not help when the order of a key's rows matters. Instead, a key with more than its share of the
 rows is cut into consecutive ranges of that order, each small enough for one task. The scans and folds built
-on this work within slices and pass only a small summary from each slice to the next. All other keys stay
-whole and pay for nothing but the sample that finds the large ones.
+on this work within slices and pass only a small summary from each slice to the next. If no key is that large,
+they cost one shuffle, plus the count and the sample that found this out.
 
 Cuts decide how evenly work is spread. They never affect a result.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paddock.session import parallelism
@@ -23,12 +23,10 @@ from paddock.session import parallelism
 SLICE = "_slice"
 # The task that a row's slice is dealt to.
 TASK = "_task"
-# The columns that slicing adds to rows.
+# The columns that arranged rows carry.
 MARKS = (SLICE, TASK)
 # The highest slice number of a row's key.
 LAST_SLICE = "_last_slice"
-# The key columns as one struct, which joins on nulls too.
-KEY = "_key"
 
 # The session setting that fixes the rows in a slice. If it is unset they follow from the input's size.
 SLICE_ROWS_SETTING = "spark.paddock.sliceRows"
@@ -50,7 +48,11 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    # A row for each key that is cut, with the ascending positions at which its later slices start.
     cuts: DataFrame | None = None
+    # A row's position, as SQL.
+    position: str = ""
+    # The most slices that any key has.
     depth: int = 0
     has_heavy_copies: bool = False
 
@@ -72,22 +74,24 @@ class Slicing:
         found = sampled.toArrow()
         if not found.num_rows:
             return cls(keys, order)
+
+        cuts, position = "_cuts", f"struct({_listed(order)})"
+        if not pc.any(found["_has_ties"]).as_py():
+            # Comparing one column is much cheaper than comparing structs.
+            cuts, position = f"_cuts.`{order[0]}`", f"`{order[0]}`"
         return cls(
             keys,
             order,
-            cuts=spark.createDataFrame(found, sampled.schema).select(KEY, "_cuts"),
+            cuts=spark.createDataFrame(found, sampled.schema).select(*keys, F.col(cuts).alias("_cuts")),
+            position=position,
             depth=pc.max(pc.list_value_length(found["_cuts"])).as_py() + 1,
-            has_heavy_copies=pc.any(found["_repeats"]).as_py(),
+            has_heavy_copies=pc.any(found["_has_copies"]).as_py(),
         )
 
     @property
     def splits(self) -> bool:
         return self.cuts is not None
 
-    @property
-    def key(self) -> Column:
-        return F.struct(*self.keys)
-
     @property
     def partition(self) -> list[str]:
         """The columns that identify the rows which one task must see together."""
@@ -103,33 +107,33 @@ class Slicing:
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
     def slices(self) -> DataFrame:
-        """The ``KEY`` and ``SLICE`` of every slice of the keys that are cut."""
-        return self.cuts.selectExpr(KEY, f"explode(sequence(1, size(_cuts) + 1)) AS {SLICE}")
+        """The key and ``SLICE`` of every slice of the keys that are cut."""
+        return self.cuts.select(*self.keys, F.expr(f"explode(sequence(1, size(_cuts) + 1)) AS {SLICE}"))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Slice the rows, bring each slice together and drop copies, all in one shuffle."""
+        return self.gather_once(self.assign(rows))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``, by binary search in its key's cuts."""
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.splits:
             return rows
-        rows = self._with_cuts(rows).withColumn("_at", F.struct(*self.order))
+        rows = self._with_cuts(rows)
         for power in reversed(range((self.depth - 1).bit_length())):
             step = 1 << power
-            passed = f"get(_cuts, {SLICE} + {step - 1}) <= _at"
+            passed = f"get(_cuts, {SLICE} + {step - 1}) <= {self.position}"
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {step}, 0)"))
         # A filter stops at a generator. Pushed through the search, it would double in size at each step.
         numbered = F.expr(f"explode(array(IF(_cuts IS NULL, 0, {SLICE} + 1)))")
-        return rows.withColumn(SLICE, numbered).drop("_cuts", "_at")
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Slice the rows, bring each slice together and drop copies, all in one shuffle."""
-        return self.gather_once(self.assign(rows))
+        return rows.withColumn(SLICE, numbered).drop("_cuts")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each slice together. A key's slices are dealt to the tasks in turn, so they do not collide."""
         if not self.splits:
             return rows.repartition(*self.keys).withColumn(TASK, F.lit(0))
         n_tasks = parallelism(rows.sparkSession)
-        dealt = rows.withColumn(TASK, F.pmod(F.hash(*self.keys), n_tasks) + F.col(SLICE))
+        dealt = rows.withColumn(TASK, F.expr(f"pmod(hash({_listed(self.keys)}), {n_tasks}) + {SLICE}"))
         return dealt.repartitionById(n_tasks, TASK)
 
     def gather_once(self, rows: DataFrame) -> DataFrame:
@@ -137,8 +141,9 @@ class Slicing:
         if self.has_heavy_copies:
             # No cut can part the copies of one row, so they are merged on the map side first.
             rows = rows.dropDuplicates([*self.partition, *self.order])
-        position = F.struct(*self.order)
-        marked = self.gather(rows).withColumn("_is_copy", F.lag(position).over(self.window).eqNullSafe(position))
+        over = f"OVER (PARTITION BY {_listed(self.groups)} ORDER BY {_listed(self.order)})"
+        is_copy = " AND ".join(f"`{name}` <=> lag(`{name}`) {over}" for name in self.order)
+        marked = self.gather(rows).withColumn("_is_copy", F.expr(f"{is_copy} AND lag(true, 1, false) {over}"))
         return marked.where("NOT _is_copy").drop("_is_copy")
 
     def with_last_slice(self, rows: DataFrame) -> DataFrame:
@@ -156,16 +161,21 @@ class Slicing:
         return rows.join(table, self.partition, how)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Give sliced rows the columns of ``per_slice``, which has one row for a ``KEY`` and ``SLICE``.
+        """Give sliced rows the columns of ``per_slice``, which has at most one small row for each slice.
 
         It must cover cut keys only, so that ``MAX_SLICES`` bounds the broadcast.
         """
-        small = F.broadcast(per_slice.withColumnRenamed(SLICE, "_of_slice"))
-        matches = (self.key == F.col(KEY)) & (F.col(SLICE) == F.col("_of_slice"))
-        return rows.join(small, matches, "left").drop(KEY, "_of_slice")
+        return join_with_nulls(rows, F.broadcast(per_slice), self.partition)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts), self.key == F.col(KEY), "left").drop(KEY)
+        return join_with_nulls(rows, F.broadcast(self.cuts), self.keys)
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on columns of the same name, where null equals null, as it does when rows are grouped."""
+    theirs = {name: f"_their_{index}" for index, name in enumerate(on)}
+    same = F.expr(" AND ".join(f"`{name}` <=> {their}" for name, their in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def slice_rows(spark: SparkSession, n_rows: int, coarse: bool = False) -> int:
@@ -178,17 +188,22 @@ def slice_rows(spark: SparkSession, n_rows: int, coarse: bool = False) -> int:
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """For each key that is too large to stay whole, the positions at which new slices start."""
     step = min(size, _SAMPLED_PER_SLICE)
-    sample = rows.select(F.struct(*keys).alias(KEY), F.struct(*order).alias("_at")).sample(step / size, seed=1)
+    sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(step / size, seed=1)
     ranked = sample.selectExpr(
         "*",
-        f"row_number() OVER (PARTITION BY {KEY} ORDER BY _at) - 1 AS _before",
-        f"count(*) OVER (PARTITION BY {KEY}) AS _sampled",
+        f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY _at) - 1 AS _before",
+        f"count(*) OVER (PARTITION BY {_listed(keys)}) AS _sampled",
     )
     return (
         ranked.where(f"_sampled > {WHOLE_UP_TO * step} AND _before > 0 AND _before % {step} = 0")
-        .groupBy(KEY)
+        .groupBy(*keys)
         .agg(
             F.expr("sort_array(collect_set(_at)) AS _cuts"),
-            F.expr("count(*) > size(collect_set(_at)) AS _repeats"),
+            F.expr(f"size(collect_set(_at)) > size(collect_set(_at.`{order[0]}`)) AS _has_ties"),
+            F.expr("count(*) > size(collect_set(_at)) AS _has_copies"),
         )
     )
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

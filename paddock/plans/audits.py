@@ -19,7 +19,8 @@ def outcome_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published outcomes that were ``republished``, or whose total made a ``jump`` or a ``reset`` to zero."""
     ledger = PAST_OUTCOMES.load(spark, data_dir).select("seq", *OUTCOME_FIELDS)
     marked = running(ledger, OUTCOME_FIELDS, ["seq"], first_seq=lowest("seq"))
-    marked = materialize(marked.selectExpr("seq", *PAIR, "calories", "bigint(fill) AS fill", "seq > first_seq AS again"))
+    again = "seq > first_seq AS again"
+    marked = materialize(marked.selectExpr("seq", *PAIR, "calories", "bigint(fill) AS fill", again))
 
     is_meal = f"NOT again AND animal_id != {NOBODY}"
     meals = running(marked.where(is_meal), PAIR, ["seq"], previous=latest("fill", BEFORE)).selectExpr(

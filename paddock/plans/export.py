@@ -68,8 +68,8 @@ def run_roster_export(
         .withColumn("n_animals", F.expr("bigint(size(animals))"))
     )
     records = keyed(rosters, ["zoo_id"], ["animals"], keep=["zoo_id", "n_animals"])
-    framed = frame(records, Registry(spark, registry), "rosters")
-    framed = materialize(framed.withColumns({"value_sha256": F.sha2("value_bytes", 256), "total_bytes": message_size()}))
+    framed = frame(records, Registry(spark, registry), "rosters").withColumn("total_bytes", message_size())
+    framed = materialize(framed.withColumn("value_sha256", F.sha2("value_bytes", 256)))
     held_back = framed.where(f"total_bytes > {limit}").drop("value_bytes").withColumn("reason", F.lit("too_large"))
     return publish(spark, output, records=framed.where(f"total_bytes <= {limit}"), quarantine=held_back)
 

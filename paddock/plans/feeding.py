@@ -182,7 +182,8 @@ def feed_once_per_food_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_current_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes when the feeder follows the live roster, so that animals stop eating where they have left."""
-    steps = materialize(inputs.roster_steps(inputs.load_changelog(spark, data_dir).where("animal_id >= 0")))
+    log = inputs.load_changelog(spark, data_dir).where("animal_id >= 0")
+    steps = materialize(inputs.roster_steps(log, paired=True))
     slicing = Slicing.plan(steps, ["zoo_id"], DELTA_ORDER)
     firsts = running_least(slicing.arrange(steps), slicing, ["animal_id", "max_calories"])
     # An update is a removal and an addition at one seq, and no parcel comes between them.

@@ -75,7 +75,9 @@ def cap_for_waste_target(spark: SparkSession, data_dir: str, waste_percent: int
     offers = fill_to_cap(summed.withColumn("max_calories", target), slicing)
     exact_fit = """CASE WHEN NOT accepted THEN struct(fill + calories AS cap, n_accepted + 1 AS n_eaten)
         WHEN fill = max_calories THEN struct(fill AS cap, n_accepted AS n_eaten) END"""
-    zoos = offers.groupBy("zoo_id", "offered_calories").agg(F.expr(f"min({exact_fit}) AS best"), F.expr("count(*) AS n"))
+    zoos = offers.groupBy("zoo_id", "offered_calories").agg(
+        F.expr(f"min({exact_fit}) AS best"), F.expr("count(*) AS n")
+    )
     return zoos.selectExpr("zoo_id", "offered_calories", "best.cap AS min_cap", "n - best.n_eaten AS n_discarded")
 
 

@@ -1,12 +1,10 @@
 """The feeder in instalments: numbered batches, each continuing from what the ones before it saved.
 
-Scheduled runs, backfills and the micro-batches of the streaming feeder all go through the same state table,
-so one can hand over to another. The state is a table rather than per-key stream state, because that lets a
-batch share one very busy zoo among many tasks.
+Scheduled runs, backfills and the micro-batches of the streaming feeder are all such batches. Their state is a
+table rather than per-key stream state: that lets a batch share one very busy zoo among many tasks, and lets a
+backfill hand over to a stream.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, SAVED_TOTALS
 # Streams number their batches from 0, so what they start from is saved under lower numbers.
 OPENING_BATCH = -2
 BACKFILL_BATCH = -1
+FIRST_STREAM_BATCH = 0
 
 OUTCOME_RECORDS = """seq bigint, status string, key struct<food_id: bigint>,
     value struct<food_id: bigint, zoo_id: bigint, calories: int, animal_id: bigint, fill: bigint>"""
@@ -76,8 +75,7 @@ class Feeder:
     def __init__(
         self, spark: SparkSession, output: str, state: str, policy: str = "first_only", strict: bool = False
     ):
-        self._spark, self._strict = spark, strict
-        self._policy: Callable[..., DataFrame] = POLICIES[policy]
+        self._spark, self._policy, self._strict = spark, POLICIES[policy], strict
         self.state = FeederState(spark, state)
         self.positions = Positions(spark, state)
         self.outcomes = BatchLog(spark, f"{output}/outcomes", OUTCOME_RECORDS)
@@ -94,15 +92,20 @@ class Feeder:
         usable = inputs.PARCEL_SCREEN.passed(parcels).select("seq", *inputs.PARCEL_FIELDS)
         logged = inputs.feeder_animals(animals)
         known = self.state.recall(batch, usable, logged)
-        outcomes = materialize(self._policy(usable, logged, known))
+        outcomes = self._policy(usable, logged, known)
         if self._strict:
+            outcomes = materialize(outcomes)
             require_animals(outcomes)
         together(
             self._spark,
             lambda: self.outcomes.append(outcome_records(outcomes), batch),
-            lambda: self.status.append(status_records(outcomes), batch),
             lambda: self.quarantine.append(inputs.feeder_rejects(parcels, animals), batch),
-            lambda: self.state.save(batch, known, logged, outcomes),
+        )
+        published = flat_outcomes(self.outcomes.read([batch]))
+        together(
+            self._spark,
+            lambda: self.status.append(status_records(published), batch),
+            lambda: self.state.save(batch, known, logged, published),
         )
 
     def has_finished(self, batch: int) -> bool:
@@ -150,6 +153,8 @@ def run_scheduled_feeding(
     Runs are numbered from 1 without gaps. A run can be repeated, whether it finished or not.
     """
     feeder = Feeder(spark, output, state, policy)
+    if feeder.outcomes.has(BACKFILL_BATCH) or feeder.outcomes.has(FIRST_STREAM_BATCH):
+        raise ValueError(f"{output} belongs to the streaming feeder")
     if run_no < 1 or (run_no > 1 and not feeder.has_finished(run_no - 1)):
         raise ValueError(f"run {run_no} cannot start: runs count from 1, and each must finish before the next")
     feeder.open_from(totals)

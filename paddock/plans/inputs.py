@@ -66,9 +66,9 @@ def feeder_rejects(parcels: DataFrame, log: DataFrame) -> DataFrame:
     return bad_parcels.unionByName(bad_animals, allowMissingColumns=True).distinct()
 
 
-def roster_steps(log: DataFrame) -> DataFrame:
+def roster_steps(log: DataFrame, paired: bool = False) -> DataFrame:
     """An animal changelog as removals from and additions to zoos."""
-    return deltas(log, ANIMAL_KEY, ANIMAL_VALUES)
+    return deltas(log, ANIMAL_KEY, ANIMAL_VALUES, paired)
 
 
 def current_totals(saved: DataFrame) -> DataFrame:

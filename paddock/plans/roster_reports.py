@@ -14,7 +14,7 @@ from paddock.sources.scratch import materialize
 
 def zoo_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A zoo's head count, total cap and largest cap after every removal and addition."""
-    steps = materialize(inputs.roster_steps(inputs.load_changelog(spark, data_dir)).drop("animal_id"))
+    steps = materialize(inputs.roster_steps(inputs.load_changelog(spark, data_dir), paired=True).drop("animal_id"))
     slicing = Slicing.plan(steps, ["zoo_id"], DELTA_ORDER)
     summed = scan(steps, slicing, n_animals=total("sign"), total_max_calories=total("sign * bigint(max_calories)"))
     # Inverting the bits turns the largest cap into the least, and unlike negation cannot overflow.

@@ -30,7 +30,7 @@ def as_text(rosters: DataFrame, *keys: str, count: str = "n_animals") -> DataFra
 def run_roster_history(spark: SparkSession, animals: str, output: str) -> TableSet:
     """Publish ``rosters``, a zoo's whole list of animals after every removal and addition, and ``quarantine``."""
     log = ANIMAL_LOG.read(spark, animals)
-    steps = materialize(inputs.roster_steps(inputs.changelog(log)))
+    steps = materialize(inputs.roster_steps(inputs.changelog(log), paired=True))
     rosters = rosters_at(steps, steps.select("zoo_id", "seq", "sign"))
     return publish(spark, output, rosters=rosters, quarantine=once(CHANGELOG_SCREEN.rejected(log)))
 
@@ -142,7 +142,7 @@ def roster_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_commit_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the last roster of each day on which a zoo changed, as a consumer sees it who commits daily."""
     log = inputs.load_changelog(spark, data_dir, "date(arrived_at) AS commit_day")
-    steps = materialize(inputs.roster_steps(log))
+    steps = materialize(inputs.roster_steps(log, paired=True))
     days = steps.groupBy("zoo_id", "commit_day").agg(
         F.expr("count(*) AS n_steps"), F.expr("max(seq) AS seq"), F.expr("1 AS sign")
     )

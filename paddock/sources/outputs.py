@@ -177,14 +177,16 @@ class KeyedTable:
         ``matching`` has some of the key columns and limits the result to their values.
         """
         snapshot, unmerged = self._parts(before)
-        rows = self.changes.read(unmerged)
+        rows = changes = self.changes.read(unmerged)
+        if len(unmerged) > 1:
+            values = [name for name in self.changes.columns if name not in self.keys]
+            rows = changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
         if snapshot:
-            rows = rows.unionByName(self.snapshots.read(snapshot))
+            unchanged = self.snapshots.read(snapshot).join(changes, self.keys, "left_anti")
+            rows = rows.drop(BATCH).unionByName(unchanged.drop(BATCH))
         if matching is not None:
+            # This join comes last so that adaptive execution is free to split a value with very many rows.
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(snapshot + unmerged) > 1:
-            values = [name for name in self.changes.columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
         return rows.where(self._live).select(*self.changes.columns)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans.feeding import flat_outcomes
-from paddock.plans.incremental import BACKFILL_BATCH, Feeder, middle_seq
+from paddock.plans.incremental import BACKFILL_BATCH, FIRST_STREAM_BATCH, Feeder, middle_seq
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS
 from paddock.streaming.replay import deliveries, replay
@@ -16,6 +16,14 @@ def feeder_streams(spark: SparkSession, parcels: str, animals: str) -> dict[str,
     return {"parcels": FOOD_PARCELS.stream(spark, parcels), "animals": ANIMAL_LOG.stream(spark, animals)}
 
 
+def _open_feeder(spark: SparkSession, output: str, state: str, totals: str | None, *options) -> Feeder:
+    feeder = Feeder(spark, output, state, *options)
+    if feeder.outcomes.has(1) and not feeder.outcomes.has(FIRST_STREAM_BATCH):
+        raise ValueError(f"{output} belongs to scheduled runs, which number their batches differently")
+    feeder.open_from(totals)
+    return feeder
+
+
 def run_feeder_stream(
     spark: SparkSession,
     parcels: str,
@@ -32,8 +40,7 @@ def run_feeder_stream(
 
     The outcomes are those of the batch job. ``totals`` is read before the first parcel and never again.
     """
-    feeder = Feeder(spark, output, state, policy, strict)
-    feeder.open_from(totals)
+    feeder = _open_feeder(spark, output, state, totals, policy, strict)
     run_in_order(feeder_streams(spark, parcels, animals), feeder.feed, output, state, every)
     return feeder
 
@@ -50,10 +57,9 @@ def run_feeder_backfill(
     policy: str = "first_only",
 ) -> Feeder:
     """Feed stored history, up to the ``seq`` ``through``, as one batch that the feeder stream then continues."""
-    feeder = Feeder(spark, output, state, policy)
-    if feeder.state.table.changes.has(0) and not feeder.has_finished(BACKFILL_BATCH):
+    feeder = _open_feeder(spark, output, state, totals, policy)
+    if feeder.outcomes.has(FIRST_STREAM_BATCH) and not feeder.has_finished(BACKFILL_BATCH):
         raise ValueError(f"the stream at {state} has already started, so it is too late for a backfill")
-    feeder.open_from(totals)
     feeder.feed_stored(BACKFILL_BATCH, parcels, animals, through)
     return feeder
 
@@ -74,8 +80,7 @@ def run_live_feeder(
     A parcel meets the animals that have arrived by then, and its outcome is never revised. Within a batch rows
     go by ``seq``. A row counts once, however late its copies come.
     """
-    feeder = Feeder(spark, output, state, policy)
-    feeder.open_from(totals)
+    feeder = _open_feeder(spark, output, state, totals, policy)
     run_inputs(feeder_streams(spark, parcels, animals), feeder.feed, output, state, every, drop_repeats=True)
     return feeder
 

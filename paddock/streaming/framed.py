@@ -72,7 +72,7 @@ def roster_frames(
     residents: RosterState, registry: Registry, batch: int, animals: DataFrame, limit: int, prefix: str = ""
 ) -> Handled:
     """Turn one batch of ``roster_input`` into the topic ``<prefix>rosters``, or ``oversize`` over ``limit`` bytes."""
-    steps = residents.steps(batch, topics.usable(animals).select("seq", "deleted", *ANIMAL_FIELDS))
+    steps = residents.steps(batch, topics.usable(animals).select("seq", "deleted", *ANIMAL_FIELDS), paired=True)
     records = keyed(residents.rosters(batch, steps), ["zoo_id"], ["animals"], keep=["seq", "sign"])
     frames = _to_topic(records, registry, f"{prefix}rosters")
     routed = frames.withColumn("topic", F.when(message_size() > limit, OVERSIZE).otherwise(F.col("topic")))

@@ -34,7 +34,13 @@ def number_arrivals(records: DataFrame, batch: int) -> DataFrame:
 
 
 def stream_topics(
-    records: DataFrame, sink: Broker | PartitionedLog, registry: str, output: str, state: str, prefix: str, every: str | None
+    records: DataFrame,
+    sink: Broker | PartitionedLog,
+    registry: str,
+    output: str,
+    state: str,
+    prefix: str,
+    every: str | None,
 ) -> None:
     """Read ``records`` once for both jobs, and append their output records to ``sink``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paddock.operators.changelog import once
 from paddock.operators.scans import EARLIEST, as_of, total
 from paddock.plans import inputs
-from paddock.plans.inputs import ANIMAL_FIELDS, ANIMAL_KEY, CHANGELOG_SCREEN
+from paddock.plans.inputs import ANIMAL_KEY, CHANGELOG_SCREEN
 from paddock.plans.rosters import as_text, rosters_at
 from paddock.session import together
 from paddock.sources.outputs import BATCH, BatchLog, KeyedTable
@@ -28,23 +28,24 @@ class RosterState:
         columns = "seq bigint, deleted boolean, animal_id bigint, zoo_id bigint, max_calories bigint"
         self._table = KeyedTable(spark, f"{state}/residents", columns, ANIMAL_KEY, live="NOT deleted")
 
-    def steps(self, batch: int, log: DataFrame) -> DataFrame:
+    def steps(self, batch: int, log: DataFrame, paired: bool = False) -> DataFrame:
         """The removals and additions that a batch of the changelog causes."""
         log = log.withColumn("is_new", F.lit(True))
         if not self._table.is_empty(before=batch):
             present = self._table.read(before=batch, matching=log.select(*ANIMAL_KEY))
             log = materialize(log.unionByName(present, allowMissingColumns=True))
-        return materialize(inputs.roster_steps(log).where("is_new").drop("is_new"))
+        return materialize(inputs.roster_steps(log, paired).where("is_new").drop("is_new"))
 
     def after_residents(self, batch: int, steps: DataFrame, zoos: DataFrame) -> DataFrame:
         """The steps, preceded by an addition for every animal that lived in one of ``zoos`` before the batch."""
         if self._table.is_empty(before=batch):
             return steps
         present = self._table.read(before=batch).join(zoos.select("zoo_id").distinct(), "zoo_id", "left_semi")
-        return materialize(steps.unionByName(present.selectExpr("seq", "1 AS sign", "seq AS since", *ANIMAL_FIELDS)))
+        additions = present.selectExpr("*", "1 AS sign", "seq AS since")
+        return materialize(steps.union(additions.select(*steps.columns)))
 
     def rosters(self, batch: int, steps: DataFrame) -> DataFrame:
-        """The zoo's whole list of animals after each of the batch's steps."""
+        """The zoo's whole list of animals after each of the batch's steps, which must be ``paired``."""
         return rosters_at(self.after_residents(batch, steps, steps), steps.select("zoo_id", "seq", "sign"))
 
     def head_counts(self, batch: int, zoos: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def run_roster_stream(
     quarantine = BatchLog(spark, f"{output}/quarantine", f"{ANIMAL_LOG.columns}, reason string")
 
     def step(batch: int, animals: DataFrame) -> None:
-        steps = residents.steps(batch, inputs.changelog(animals))
+        steps = residents.steps(batch, inputs.changelog(animals), paired=True)
         together(
             spark,
             lambda: rosters.append(residents.rosters(batch, steps), batch),

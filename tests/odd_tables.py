@@ -39,7 +39,11 @@ _WIDE = {
 }
 SUBJECTS = {
     "animals-key": {1: _longs("tag"), 2: _longs("animal_id")},
-    "animals-value": {-3: _longs("max_calories", "zoo_id", "animal_id"), 4: _longs("zoo_id", "animal_id"), 300: _ANIMAL},
+    "animals-value": {
+        -3: _longs("max_calories", "zoo_id", "animal_id"),
+        4: _longs("zoo_id", "animal_id"),
+        300: _ANIMAL,
+    },
     "food-key": {5: _longs("food_id")},
     "food-value": {
         6: _longs("food_id", "grams", "zoo_id", "calories"),
@@ -124,7 +128,8 @@ class OddRows(random.Random):
     def past_outcome(self):
         amounts = [0, 100, 200, INT_MAX]
         animal = self.sometimes([-1], self.animal(), 0.3)
-        return self.randrange(2), self.zoo(), self.choice(amounts), animal, self.choice(amounts), self.or_null(self.time())
+        parcel = self.randrange(2), self.zoo(), self.choice(amounts)
+        return *parcel, animal, self.choice(amounts), self.or_null(self.time())
 
     def stored_roster(self, zoo):
         records = [(self.animal(), self.sometimes(ZOOS, zoo), self.cap()) for _ in range(self.choice([0, 3, 12]))]
@@ -140,7 +145,7 @@ class OddRows(random.Random):
         sound, all_but_last = framed(schema_id, *values), framed(schema_id, *values[:-1])
         corrupted = [None, b"", sound[:4], sound[:5], sound[:-1], sound + b"\0", b"\1" + sound[1:], b"plain text"]
         foreign = [framed(other, *values) for other in (14, 999, -999)]
-        last_varints = [b"\x82\x80\0", b"\x80" * 9 + b"\0", b"\x80" * 9 + b"\1", b"\x80" * 9 + b"\2", b"\x80" * 10 + b"\0"]
+        last_varints = [b"\x82\x80\0", *(b"\x80" * 9 + end for end in (b"\0", b"\1", b"\2", b"\x80\0"))]
         return self.sometimes(corrupted + foreign + [all_but_last + last for last in last_varints], sound, 0.15)
 
     def dumped_record(self):

@@ -11,23 +11,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_TIME = pa.timestamp("us")
-_LONG, _INT, _TEXT = pa.int64(), pa.int32(), pa.string()
-_ANIMAL = pa.struct({"animal_id": _LONG, "zoo_id": _LONG, "max_calories": _INT})
+_LONG, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
+_PARCEL = {"seq": _LONG, "food_id": _LONG, "zoo_id": _LONG, "calories": _INT}
+_ANIMAL_VALUES = {"zoo_id": _LONG, "max_calories": _INT}
+_TIMES = {"record_ts": _TIME, "arrived_at": _TIME}
+_FRAMES = {"key_bytes": pa.binary(), "value_bytes": pa.binary()}
 
 SCHEMAS = {
-    "food_parcels": dict(seq=_LONG, food_id=_LONG, zoo_id=_LONG, calories=_INT, record_ts=_TIME, arrived_at=_TIME),
-    "animal_log": dict(
-        seq=_LONG, animal_id=_LONG, deleted=pa.bool_(), zoo_id=_LONG, max_calories=_INT, record_ts=_TIME, arrived_at=_TIME
-    ),
+    "food_parcels": dict(**_PARCEL, **_TIMES),
+    "animal_log": dict(seq=_LONG, animal_id=_LONG, deleted=pa.bool_(), **_ANIMAL_VALUES, **_TIMES),
     "opening_fills": dict(seq=_LONG, zoo_id=_LONG, animal_id=_LONG, fill=_INT, record_ts=_TIME, log_partition=_INT),
-    "stored_rosters": dict(zoo_id=_LONG, animals=pa.list_(_ANIMAL), record_ts=_TIME),
-    "past_outcomes": dict(
-        seq=_LONG, food_id=_LONG, zoo_id=_LONG, calories=_INT, animal_id=_LONG, fill=_INT, record_ts=_TIME
-    ),
-    "topic_dump": dict(
-        seq=_LONG, topic=_TEXT, log_partition=_INT, log_offset=_LONG, record_ts=_TIME, key_bytes=pa.binary(), value_bytes=pa.binary()
+    "stored_rosters": dict(
+        zoo_id=_LONG, animals=pa.list_(pa.struct(dict(animal_id=_LONG, **_ANIMAL_VALUES))), record_ts=_TIME
     ),
+    "past_outcomes": dict(**_PARCEL, animal_id=_LONG, fill=_INT, record_ts=_TIME),
+    "topic_dump": dict(seq=_LONG, topic=_TEXT, log_partition=_INT, log_offset=_LONG, record_ts=_TIME, **_FRAMES),
     "schema_registry": dict(subject=_TEXT, schema_id=_INT, field_names=pa.list_(_TEXT), schema_json=_TEXT),
     "wide_records": dict(
         seq=_LONG,
@@ -88,7 +86,7 @@ class Tables:
         with duckdb.connect() as connection:
             for name in SCHEMAS:
                 connection.read_parquet(f"{self.data_dir}/{name}.parquet").create_view(name)
-            return connection.execute(statement).to_arrow_table()
+            return connection.sql(statement).to_arrow_table()
 
 
 @cache

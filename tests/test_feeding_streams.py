@@ -1,8 +1,11 @@
 """The streaming feeders across batches, stops and crashes."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paddock.plans.incremental import run_scheduled_feeding
 from paddock.streaming.alerts import run_full_alerts
 from paddock.streaming.corrections import run_correcting_feeder
 from paddock.streaming.feeding import run_feeder_backfill, run_feeder_stream, run_live_feeder
@@ -57,6 +60,14 @@ def test_a_backfill_cannot_follow_the_stream(arrive):
         arrive(run_feeder_backfill)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_scheduled_runs_and_streams_refuse_each_others_folders(arrive, order):
+    first, second = [partial(run_scheduled_feeding, run_no=1), run_feeder_stream][::order]
+    arrive(first, [parcel(2, 1)])
+    with pytest.raises(ValueError, match="belongs to"):
+        arrive(second)
+
+
 def test_live_feeder_applies_rows_on_arrival_and_never_revises(arrive):
     arrive(run_live_feeder, [parcel(5, 3)])
     arrive(run_live_feeder, [parcel(5, 3), parcel(6, 3)], [upsert(4, 1, 5)])

@@ -60,12 +60,14 @@ def test_feeder_job_starts_from_saved_frames_and_survives_a_crash(spark, places,
         ("outcomes", 6, framed(5, 100), framed(13, 100, 10, 2, -1, 0)),
         ("status", 5, framed(9, 10, 4), framed(10, 4)),
     ]
-    assert reasons(spark.read.parquet(f"{places.output}/quarantine")) == [(2, "value_bad_header"), (7, "value_bad_body")]
+    quarantine = spark.read.parquet(f"{places.output}/quarantine")
+    assert reasons(quarantine) == [(2, "value_bad_header"), (7, "value_bad_body")]
 
 
 def test_roster_job_diverts_oversize_rosters_and_keyless_records(spark, places, registry_path):
     keyless = dumped(4, "animals", None, framed(300, 3, 10, 5))
-    deliver(places.dump, "topic_dump", [animal_record(1, 1, 5), animal_record(2, 2, 5), animal_record(3, 1, None), keyless])
+    log = [animal_record(1, 1, 5), animal_record(2, 2, 5), animal_record(3, 1, None), keyless]
+    deliver(places.dump, "topic_dump", log)
     one_animal = len(framed(14, 10) + framed(15, [(1, 10, 5)]))
     records = run_roster_job(spark, places.dump, places.output, places.state, registry=registry_path, limit=one_animal)
     assert sorted(tuples(records.read().select("seq", "topic"))) == [(1, "rosters"), (2, "oversize"), (3, "rosters")]
@@ -112,7 +114,7 @@ def test_records_for_the_broker_keep_their_order_within_a_key(spark):
     ("job", "table", "topic"),
     [(ingest.run_animal_ingest, "changelog", "animals"), (ingest.run_outcome_ingest, "outcomes", "outcomes")],
 )
-def test_every_record_of_an_ingested_topic_is_decoded_or_quarantined(spark, odd_dir, registry_path, places, job, table, topic):
+def test_every_ingested_record_is_decoded_or_quarantined(spark, odd_dir, registry_path, places, job, table, topic):
     published = job(spark, f"{odd_dir}/topic_dump.parquet", registry_path, places.output)
     records = {row.seq: tuple(vars(row).values()) for row in model.topic(Tables(odd_dir), topic)}
     set_aside = tuples(published.read("quarantine"))
@@ -165,8 +167,9 @@ def test_wide_export_publishes_nothing_that_decodes_to_something_else(spark, pla
         return frame(records.withColumn("value", F.col("value").withField("str5", F.lit(""))), *arguments)
 
     monkeypatch.setattr(export, "frame", lossy_frame)
+    deliver(places.dump, "wide_records", [wide_record(7)])
     with pytest.raises(export.RoundTripMismatch, match="seq 7"):
-        export.run_wide_export(spark, deliver(places.dump, "wide_records", [wide_record(7)]), registry_path, places.output)
+        export.run_wide_export(spark, places.dump, registry_path, places.output)
     assert not Versions(spark, places.output).exists()
 
 

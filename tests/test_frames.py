@@ -85,7 +85,8 @@ def test_null_keys_and_values_stay_null_and_subjects_are_registered_on_first_wri
 
 def test_fields_are_written_in_the_order_of_the_schema(spark, registry_path):
     records = spark.sql("SELECT struct(2 AS animal_id, 1 AS zoo_id) AS key, struct(3 AS fill) AS value")
-    assert tuples(frame(records, Registry(spark, registry_path), "fills")) == [(wire.framed(9, 1, 2), wire.framed(10, 3))]
+    framed = frame(records, Registry(spark, registry_path), "fills")
+    assert tuples(framed) == [(wire.framed(9, 1, 2), wire.framed(10, 3))]
 
 
 def test_sizes_byte_order_and_hashes_at_every_change_of_length(spark):

@@ -37,7 +37,8 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("busy_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_shared_by_all_tasks(spark, busy_key):
     # One far-off seq would put all other rows in one slice if slices were equal ranges of seq.
-    rows = spark.range(300_000).selectExpr(f"IF(id % 3 = 0, {busy_key}, id % 5000) AS k", "IF(id = 0, 1L << 62, id) AS seq")
+    seq = "IF(id = 0, 1L << 62, id) AS seq"
+    rows = spark.range(300_000).selectExpr(f"IF(id % 3 = 0, {busy_key}, id % 5000) AS k", seq)
     assert largest_task_share(rows.repartition(8, "k")) > 0.33
     assert largest_task_share(Slicing.plan(rows, ["k"]).arrange(rows)) < 0.2
 
@@ -123,8 +124,8 @@ def test_a_hundred_slices_of_one_zoo_settle_in_a_few_passes(spark, slice_rows, m
     calories = [10 * int(rng.lognormvariate(3.7, 0.9)) * (-1 if rng.random() < 0.004 else 1) for _ in range(300_000)]
     caps = {0: 20_000_003, 100_000: 15_000_000, 200_000: 45_000_000}
     parcels = spark.createDataFrame(pa.table({"seq": range(len(calories)), "calories": calories}))
-    animals = spark.createDataFrame(list(caps.items()), "seq bigint, max_calories int")
-    outcomes = first_only(parcels.selectExpr("*", "1 AS zoo_id"), animals.selectExpr("*", "1 AS zoo_id", "1 AS animal_id"))
+    animals = spark.createDataFrame([(*row, 1) for row in caps.items()], "seq bigint, max_calories int, animal_id int")
+    outcomes = first_only(parcels.selectExpr("*", "1 AS zoo_id"), animals.selectExpr("*", "1 AS zoo_id"))
 
     fill, cap, expected = 0, None, []
     for seq, amount in enumerate(calories):
@@ -153,6 +154,9 @@ def test_a_rule_that_never_forgets_is_exact_across_slices_and_arrow_batches(spar
 
 
 def test_a_retracting_rule_may_refuse_guessed_states_but_not_real_ones(spark, slice_rows):
+    def add(state, value):
+        return ([*state[0], value],)
+
     def subtract(state, value):
         rest = list(state[0])
         rest.remove(value)
@@ -161,7 +165,7 @@ def test_a_retracting_rule_may_refuse_guessed_states_but_not_real_ones(spark, sl
     slice_rows(5)
     log = spark.range(16).selectExpr("id AS seq", "id % 3 AS key", "false AS deleted", "0 AS grp", "id AS v")
     steps = deltas(log, ["key"], ["grp", "v"])
-    rule = retracting_rule(lambda state, v: ([*state[0], v],), subtract, inputs=["v"], state="held array<bigint>", initial=([],))
+    rule = retracting_rule(add, subtract, inputs=["v"], state="held array<bigint>", initial=([],))
     assert apply_rule(steps, ["grp"], DELTA_ORDER, rule).where("seq = 15 AND sign = 1").first().held == [13, 14, 15]
     with pytest.raises(PythonException, match="not in list"):
         apply_rule(steps.where("seq > 0"), ["grp"], DELTA_ORDER, rule).collect()

@@ -1,21 +1,43 @@
 """Every query, on the sample tables and on awkward ones whose large keys are cut into slices."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from paddock import catalog
+from paddock.operators.slicing import SLICE_ROWS_SETTING
 from tests.expectations import assert_right
 
 QUERIES = catalog.queries()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir).toArrow()
-    assert result.num_rows > 0
-    assert_right(name, result, sample_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir):
+    return {"sample": sample_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """A future for each selected case. A query on so few rows leaves most cores idle, so several run at once."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set(SLICE_ROWS_SETTING, "20")
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    # The first foreachBatch of a session sets this up, and is not safe against a second doing so at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_odd_tables_in_slices(spark, odd_dir, slice_rows, name):
-    slice_rows(20)
-    assert_right(name, QUERIES[name](spark, odd_dir).toArrow(), odd_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_gives_the_expected_rows(results, folders, tables, name):
+    result = results[name, tables].result()
+    assert result.num_rows > 0
+    assert_right(name, result, folders[tables])
