@@ -2,19 +2,22 @@
 
 import argparse
 import inspect
-import typing
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from paddock import catalog
 from paddock.session import get_session
 
+QueryName = Literal[tuple(sorted(catalog.queries()))]
+
 _PARSERS = {str: str, int: int, date: date.fromisoformat}
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
+def run_query(spark: SparkSession, name: QueryName, data_dir: str, *, output: str | None = None) -> None:
     """Run a query on a folder of input tables, and write its result to a new folder or show its first rows."""
     result = catalog.queries()[name](spark, data_dir)
     if output:
@@ -28,26 +31,31 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in sorted({**catalog.jobs(), "query": run_query}.items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            name.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
-        _add_options(command, job, choices={"name": sorted(catalog.queries())} if job is run_query else {})
+        command = commands.add_parser(_dashed(name), help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            command.add_argument(f"--{_dashed(parameter.name)}", **_option(parameter))
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable, choices: dict[str, list[str]]) -> None:
-    command.set_defaults(job=job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        flag = f"--{name.replace('_', '-')}"
-        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        if kind is bool:
-            command.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=_PARSERS[kind], required=True, choices=choices.get(name))
-        else:
-            command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    """How argparse takes a parameter, going by its annotation and its default."""
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    members = get_args(parameter.annotation) or [parameter.annotation]
+    values = {"choices": members} if get_origin(parameter.annotation) is Literal else {"type": _PARSERS[members[0]]}
+    if parameter.default is parameter.empty:
+        return {**values, "required": True}
+    return {**values, "default": parameter.default, "help": "default: %(default)s"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    options.pop("job")(get_session(), **options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("paddock").setLevel(logging.INFO)
+    job: Callable = options.pop("job")
+    job(get_session(), **options)

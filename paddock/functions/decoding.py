@@ -1,6 +1,7 @@
 """Decode a column of frames, a whole Arrow batch at a time. No input makes the decoder fail."""
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,6 @@ from pyspark.sql.types import IntegerType, StructType
 
 from paddock.functions.encoding import HEADER_BYTES
 
-_MAX_VARINT_BYTES = 10
-
 
 def decode_frame(frame: Column | str, layouts: Mapping[int, StructType], wanted: StructType) -> Column:
     """A struct of each frame's ``schema_id`` and ``record``.
@@ -61,7 +60,6 @@ class _Cursors:
         bounds = np.frombuffer(offsets, np.int64, len(frames) + 1, 8 * frames.offset)
         # The padding lets a read just past the last frame go ahead; its result is discarded.
         self.data = np.concatenate([np.frombuffer(data or b"", np.uint8), np.zeros(HEADER_BYTES, np.uint8)])
-        self.varint_ends = np.flatnonzero(self.data < 0x80)
         self.at, self.end = bounds[:-1].copy(), bounds[1:]
         self.broken = np.zeros(len(frames), bool)
 
@@ -82,25 +80,38 @@ class _Cursors:
         return self._strings(rows)
 
     def _numbers(self, rows: np.ndarray) -> np.ndarray:
-        return self._number_runs(rows, np.ones(len(rows), np.int64))
+        numbers, self.at[rows] = self._varints_at(self.at[rows], rows)
+        return numbers
 
     def _number_runs(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The next ``counts`` (at least one) varints of each row, row after row."""
-        owners = np.repeat(rows, counts)
-        firsts = np.cumsum(counts) - counts
-        nth = np.repeat(np.searchsorted(self.varint_ends, self.at[rows]) - firsts, counts)
-        ends = self.varint_ends.take(nth + np.arange(len(owners)), mode="clip") + 1
-        starts = np.roll(ends, 1)
+        """The next ``counts`` (at least one) numbers of each row, row after row."""
+        owners, firsts = np.repeat(rows, counts), np.cumsum(counts) - counts
+        # A varint starts just after the last byte of the one before, which is the only one without its high bit.
+        nth = np.repeat(np.searchsorted(self._last_bytes, self.at[rows]) - firsts, counts) + np.arange(len(owners))
+        starts = np.minimum(self._last_bytes.take(nth - 1, mode="clip") + 1, self.end[owners])
         starts[firsts] = self.at[rows]
-        sizes = ends - starts
-        overflows = (sizes > _MAX_VARINT_BYTES) | ((sizes == _MAX_VARINT_BYTES) & (self.data[ends - 1] > 1))
-        self.broken[owners[overflows | (ends > self.end[owners])]] = True
-        self.at[rows] = np.minimum(ends[firsts + counts - 1], self.end[rows])
-        zigzag = np.zeros(len(owners), np.uint64)
-        for place in range(min(sizes.max(initial=0), _MAX_VARINT_BYTES)):
-            longer = np.flatnonzero(sizes > place)
-            zigzag[longer] |= (self.data[starts[longer] + place] & 0x7F).astype(np.uint64) << 7 * place
-        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)
+        numbers, ends = self._varints_at(starts, owners)
+        self.at[rows] = ends[firsts + counts - 1]
+        return numbers
+
+    @cached_property
+    def _last_bytes(self) -> np.ndarray:
+        return np.flatnonzero(self.data < 0x80)
+
+    def _varints_at(self, starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers that begin at ``starts``, in the frames ``owners``, and where they end."""
+        zigzag, at, unfinished = np.zeros(len(starts), np.uint64), starts.copy(), np.arange(len(starts))
+        for shift in range(0, 64, 7):
+            byte = self.data[at[unfinished]]
+            zigzag[unfinished] |= (byte & 0x7F).astype(np.uint64) << shift
+            at[unfinished] += 1
+            # The tenth byte has room for one bit only.
+            unfinished = unfinished[byte > (1 if shift == 63 else 0x7F)]
+            if not len(unfinished):
+                break
+        limits = self.end[owners]
+        self.broken[owners[unfinished]] = self.broken[owners[at > limits]] = True
+        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64), np.minimum(at, limits)
 
     def _within_frame(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         self.broken[rows[(lengths < 0) | (lengths > self.end[rows] - self.at[rows])]] = True

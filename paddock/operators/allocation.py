@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paddock.operators.capped_fill import fill_to_cap
 from paddock.operators.scans import EARLIEST, IS_PROBE, Scan, interleave, latest, lowest, scan
 from paddock.operators.slicing import MARKS, Slicing
+from paddock.sources.scratch import materialize
 
 PAIR = ("zoo_id", "animal_id")
 
@@ -50,6 +51,8 @@ def offer_to_first(
     candidate = F.struct(*ranked, "animal_id", *recency, "max_calories", "cap_seq", "fill")
     candidates = _candidates(animals, known, clock, F.struct(*ranked, "animal_id"))
     leads = candidates.select("zoo_id", *clock, candidate.alias("_lead"))
+    if slicing.splits and known is not None:
+        leads = materialize(leads)
     return _offer(parcels, leads, slicing, lowest("_lead"))
 
 

@@ -12,6 +12,8 @@ from paddock.operators.slicing import Slicing
 # A rehearsal tries every possible opening fill this close to its guess, and this many more further away.
 _NEAR = 1024
 _FAR = 128
+# An animal that was offered only a few parcels is not worth as many tries.
+_TRIES_PER_PARCEL = 32
 # How many parcels at a time are checked for being all taken or all refused.
 _CHUNK = 256
 # From this many different fills on, one array operation for each parcel beats a loop for each fill.
@@ -88,10 +90,11 @@ def _openings(guess: int, amounts: np.ndarray, limits: np.ndarray) -> tuple[int,
     # In units from the guess: below the one all parcels are taken, and above the other all are refused.
     low = int(_takes_all_up_to(amounts, limits) - guess) // unit
     high = int(limits.max() - guess) // unit + 1
-    evenly = (low + (high - low) * index // _FAR for index in range(_FAR + 1))
-    widening = (sign * int(_NEAR * 1.25**index) for index in range(_FAR // 2) for sign in (-1, 1))
+    near, far = min(_NEAR, _TRIES_PER_PARCEL * len(amounts)), min(_FAR, _TRIES_PER_PARCEL * len(amounts))
+    evenly = (low + (high - low) * index // far for index in range(far + 1))
+    widening = (sign * int(near * 1.25**index) for index in range(far // 2) for sign in (-1, 1))
     at_caps = (((limits + amounts)[:: len(limits) // _FAR + 1] - guess) // unit).tolist()
-    steps = {*range(-_NEAR, _NEAR), *evenly, *at_caps, *(step for step in widening if low < step < high)}
+    steps = {*range(-near, near), *evenly, *at_caps, *(step for step in widening if low < step < high)}
     return unit, guess + unit * np.array(sorted(steps), amounts.dtype)
 
 

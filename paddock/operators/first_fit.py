@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from paddock.operators.allocation import PAIR, label_outcomes
 from paddock.operators.groups import PACKED, map_groups, pack_groups, to_list, unpack
-from paddock.operators.scans import EARLIEST, IS_PROBE, interleave
-from paddock.operators.slicing import LAST_SLICE, MARKS, SLICE, Slicing
+from paddock.operators.scans import IS_PROBE, interleave
+from paddock.operators.slicing import LAST_SLICE, MARKS, MAX_SLICE_ROWS, SLICE, Slicing
 from paddock.sources.scratch import materialize
 
 # How many slices of a zoo one task of the relay goes through before it saves the animals and hands them on.
@@ -38,8 +38,9 @@ def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None =
     """Each parcel with ``animal_id``, ``fill`` and ``status``; it is discarded only if no animal has room."""
     animals = animals.selectExpr("seq", *PAIR, "max_calories", "bigint(NULL) AS fill")
     if known is not None:
-        animals = animals.unionByName(known.select(F.lit(EARLIEST).alias("seq"), "zoo_id", *_ANIMAL))
-    shelves = Slicing.plan(animals, ["zoo_id"], ["animal_id"], coarse=True)
+        # Here and below, rows that say how animals stand at the start have no seq, and so sort first.
+        animals = animals.unionByName(known.select("zoo_id", *_ANIMAL), allowMissingColumns=True)
+    shelves = Slicing.plan(animals, ["zoo_id"], ["animal_id"], at_least=MAX_SLICE_ROWS)
     shelved = shelves.assign(animals)
 
     decided, waiting = [], parcels.withColumn("_had_animal", F.lit(False))
@@ -58,10 +59,9 @@ def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None =
 def _feed_shelf(parcels: DataFrame, animals: DataFrame) -> DataFrame:
     """The parcels with the ``animal_id`` and ``fill`` of the one of these animals that takes them, if any."""
     rows = interleave(animals, parcels)
-    slicing = Slicing.plan(rows, ["zoo_id"], _ORDER)
+    slicing = _plan_slices(rows, animals)
     rows = slicing.assign(rows)
     if slicing.splits:
-        # Having no seq, the animals with which a slice opens sort before all its own rows.
         rows = rows.unionByName(_openings(rows.where(f"{SLICE} > 0"), slicing), allowMissingColumns=True)
     fed = map_groups(
         slicing.gather_once(rows),
@@ -76,6 +76,16 @@ def _feed_shelf(parcels: DataFrame, animals: DataFrame) -> DataFrame:
     return fed.select(*parcels.columns, "animal_id", "fill")
 
 
+def _plan_slices(rows: DataFrame, animals: DataFrame) -> Slicing:
+    """Every slice gets a copy of its zoo's animals, so slices are made no smaller than the largest herd."""
+    slicing = Slicing.plan(rows, ["zoo_id"], _ORDER)
+    if not slicing.splits:
+        return slicing
+    herds = animals.groupBy("zoo_id").agg(F.approx_count_distinct("animal_id", rsd=0.2).alias("size"))
+    largest = herds.agg(F.max("size")).first()[0] or 0
+    return Slicing.plan(rows, ["zoo_id"], _ORDER, at_least=largest) if largest > slicing.size else slicing
+
+
 def _openings(rows: DataFrame, slicing: Slicing) -> DataFrame:
     """For every slice but a zoo's first, the animals as the slices before it left them."""
     packed = pack_groups(

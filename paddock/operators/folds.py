@@ -13,6 +13,7 @@ The first slice in doubt always has its true opening state, so each pass settles
 that soon forgets how it started settles in a few passes however many slices there are.
 """
 
+import logging
 import pickle
 import zlib
 from abc import ABC, abstractmethod
@@ -25,6 +26,8 @@ from paddock.operators.groups import PACKED, map_groups, pack_groups, unpack
 from paddock.operators.slicing import MARKS, SLICE, TASK, Slicing, join_with_nulls
 from paddock.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The state before a key's first row, and the pickled state in which a row's slice opens if that is another.
 _STATES = ("_start", "_opening")
 
@@ -121,6 +124,7 @@ def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold
         ).first()
         if not n_doubtful:
             return F.broadcast(ledger) if n_bytes <= _BROADCAST_BYTES else ledger
+        logger.info("%s: %d slices are still in doubt", type(rule).__name__, n_doubtful)
         nearby = packed.where(f"{SLICE} BETWEEN {first} AND {last}").drop("_opening", "_summary")
         guesses = ledger.where(chosen).drop("_summary", "_doubt")
         again = rehearsed(join_with_nulls(nearby, guesses, labels, "inner")).drop("_start", PACKED)

@@ -22,9 +22,8 @@ _SETS_PER_BLOCK = 32
 
 
 def collect_sets(rows: DataFrame, group: str, element: str) -> DataFrame:
-    """Gather each group's distinct elements in a sorted array. A null element only keeps its group listed."""
-    gathered = F.sort_array(F.collect_set(element)).alias(element)
-    return rows.groupBy(group).agg(gathered)
+    """Gather a group's elements, given once each, in a sorted array. A null element only keeps its group listed."""
+    return rows.groupBy(group).agg(F.sort_array(F.collect_list(element)).alias(element))
 
 
 def apply_deltas(stored: DataFrame, deltas: DataFrame, group: str, element: str) -> DataFrame:
@@ -32,11 +31,12 @@ def apply_deltas(stored: DataFrame, deltas: DataFrame, group: str, element: str)
 
     Every stored group stays, even if it is or becomes empty.
     """
-    held = stored.select(group, F.explode_outer(element).alias(element), F.lit(1).alias("sign"))
+    held = stored.select(group, F.explode_outer(element).alias(element))
     steps = held.unionByName(deltas.select(group, element, *DELTA_ORDER), allowMissingColumns=True)
-    # A stored element has no seq, which sorts before that of any delta.
-    last = steps.groupBy(group, element).agg(F.max(F.struct(*DELTA_ORDER)).alias("_last"))
-    present = F.when(F.col("_last.sign") > 0, F.col(element))
+    last = steps.groupBy(group, element).agg(
+        F.expr("max(IF(sign > 0, seq, NULL)) AS _added"), F.expr("max(IF(sign < 0, seq, NULL)) AS _removed")
+    )
+    present = F.when(F.expr("_removed IS NULL OR _added >= _removed"), F.col(element))
     return collect_sets(last.withColumn(element, present), group, element)
 
 

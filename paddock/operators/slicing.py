@@ -52,22 +52,21 @@ class Slicing:
     cuts: DataFrame | None = None
     # A row's position, as SQL.
     position: str = ""
-    # The most slices that any key has.
+    # The rows in a slice, and the most slices that any key has.
+    size: int = 0
     depth: int = 0
     has_heavy_copies: bool = False
 
     @classmethod
-    def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), coarse: bool = False
-    ) -> Slicing:
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), at_least: int = 0) -> Slicing:
         """Find the keys that hold more than one task's share of ``rows``, and cut them.
 
         This counts the rows and samples their key and order columns, so give it rows that are cheap to read
-        again. With ``coarse``, keys are cut only as far as a task's memory requires.
+        again. ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
         n_rows = rows.count()
-        size = slice_rows(spark, n_rows, coarse)
+        size = slice_rows(spark, n_rows, at_least)
         if n_rows <= WHOLE_UP_TO * size:
             return cls(keys, order)
         sampled = _sample_cuts(rows, keys, order, size)
@@ -84,6 +83,7 @@ class Slicing:
             order,
             cuts=spark.createDataFrame(found, sampled.schema).select(*keys, F.col(cuts).alias("_cuts")),
             position=position,
+            size=size,
             depth=pc.max(pc.list_value_length(found["_cuts"])).as_py() + 1,
             has_heavy_copies=pc.any(found["_has_copies"]).as_py(),
         )
@@ -154,11 +154,15 @@ class Slicing:
         return self._with_cuts(rows).withColumn(LAST_SLICE, last).drop("_cuts")
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join sliced rows to a table with one row for each key, without gathering a large key in one task."""
-        if self.splits:
-            each_slice = F.expr(f"explode(sequence(least({LAST_SLICE}, 1), {LAST_SLICE}))")
-            table = self.with_last_slice(table).withColumn(SLICE, each_slice).drop(LAST_SLICE)
-        return rows.join(table, self.partition, how)
+        """Join assigned or arranged rows to a table with one row for each key, with a large key's slices as salt."""
+        if not self.splits:
+            return rows.join(table, self.groups, how)
+        # Equal keys go to the same task only if they have the same type.
+        table = table.withColumns({key: table[key].try_cast(rows.schema[key].dataType) for key in self.keys})
+        each_slice = F.expr(f"explode(sequence(least({LAST_SLICE}, 1), {LAST_SLICE}))")
+        repeated = self.with_last_slice(table).withColumn(SLICE, each_slice).drop(LAST_SLICE)
+        gathered = rows if TASK in rows.columns else self.gather(rows)
+        return gathered.join(self.gather(repeated), self.groups, how)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Give sliced rows the columns of ``per_slice``, which has at most one small row for each slice.
@@ -178,10 +182,10 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def slice_rows(spark: SparkSession, n_rows: int, coarse: bool = False) -> int:
+def slice_rows(spark: SparkSession, n_rows: int, at_least: int = 0) -> int:
     """The rows in a slice, for a dataset of ``n_rows``."""
-    even = MAX_SLICE_ROWS if coarse else n_rows // (_SLICES_PER_TASK * parallelism(spark))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    even = n_rows // (_SLICES_PER_TASK * parallelism(spark))
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even, at_least, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 
 

@@ -5,6 +5,8 @@ animal's calorie cap, or is discarded. Every parcel gets an outcome; every accep
 record with the animal's new total.
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from paddock.sources.outputs import TableSet, Versions, publish
 from paddock.sources.scratch import materialize, scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS, SAVED_TOTALS
 
+Policy = Literal["first_only", "first_fit"]
 POLICIES = {"first_only": first_only, "first_fit": first_fit}
 OUTCOME_COLUMNS = ("seq", *OUTCOME_FIELDS, "status")
 
@@ -71,7 +74,7 @@ def run_feeding(
     output: str,
     *,
     totals: str | None = None,
-    policy: str = "first_only",
+    policy: Policy = "first_only",
     strict: bool = False,
 ) -> TableSet:
     """Feed all parcels and publish the tables ``outcomes``, ``status`` and ``quarantine``.
@@ -100,7 +103,7 @@ def run_feeding(
 
 
 def run_closing_totals(
-    spark: SparkSession, parcels: str, animals: str, output: str, *, totals: str, policy: str = "first_only"
+    spark: SparkSession, parcels: str, animals: str, output: str, *, totals: str, policy: Policy = "first_only"
 ) -> TableSet:
     """Feed all parcels from the saved ``totals`` and publish the table ``totals`` for a later run to start from.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.allocation import PAIR, as_known, closing_state
 from paddock.plans import inputs
-from paddock.plans.feeding import POLICIES, flat_outcomes, outcome_records, require_animals, status_records
+from paddock.plans.feeding import POLICIES, Policy, flat_outcomes, outcome_records, require_animals, status_records
 from paddock.session import together
 from paddock.sources.outputs import BatchLog, KeyedTable, Positions
 from paddock.sources.scratch import materialize, scratch_path
@@ -73,7 +73,7 @@ class Feeder:
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, state: str, policy: str = "first_only", strict: bool = False
+        self, spark: SparkSession, output: str, state: str, policy: Policy = "first_only", strict: bool = False
     ):
         self._spark, self._policy, self._strict = spark, POLICIES[policy], strict
         self.state = FeederState(spark, state)
@@ -146,7 +146,7 @@ def run_scheduled_feeding(
     run_no: int,
     through: int | None = None,
     totals: str | None = None,
-    policy: str = "first_only",
+    policy: Policy = "first_only",
 ) -> Feeder:
     """Feed the rows that have come since the previous run, up to the ``seq`` ``through`` if that is given.
 

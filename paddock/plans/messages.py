@@ -59,17 +59,18 @@ def run_split_list_export(
     schemas, table = Registry(spark, registry), WIDE_RECORDS.read(spark, records)
     schemas.require("lists")
     rows = WIDE_SCREEN.passed(table)
-    sizes = rows.select("seq", OWNER, record_size(rows, *WIDE_FIELDS).alias("size"))
-    sizes = materialize(sizes.withColumn("fits", list_message_size(OWNER, "1", "size") <= limit))
+    sized = rows.withColumn("size", record_size(rows, *WIDE_FIELDS))
+    fits_alone = list_message_size(OWNER, "1", "size") <= limit
 
+    # Only the sizes go through the packing; the records join them afterwards.
+    sizes = materialize(sized.select("seq", OWNER, "size")).where(fits_alone)
     array_budget = limit - HEADER_BYTES - frame_size(sizes, OWNER)
-    numbered = once(table).join(pack(sizes.where("fits"), [OWNER], F.col("size"), array_budget), "seq")
-    too_large = once(table).join(sizes.where("NOT fits").select("seq").distinct(), "seq", "left_semi")
+    numbered = once(table).join(pack(sizes, [OWNER], F.col("size"), array_budget), "seq")
     return publish(
         spark,
         output,
         messages=_list_messages(numbered, schemas, OWNER, "message_no"),
-        quarantine=too_large.withColumn("reason", F.lit("too_large")),
+        quarantine=once(sized.where(~fits_alone)).withColumn("reason", F.lit("too_large")),
         incomplete=once(WIDE_SCREEN.rejected(table)),
     )
 

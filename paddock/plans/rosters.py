@@ -4,6 +4,8 @@ A change to an animal is a removal of its old record followed by an addition of
 within a zoo gives two rosters, the first without the animal, and a zoo that is emptied keeps an empty roster.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,7 @@ def run_roster_merge(spark: SparkSession, animals: str, stored: str, output: str
     logged = log.selectExpr("animal_id AS logged_id").distinct()
     listed = _cleaned(previous).select("zoo_id", F.explode("animals").alias("animals"))
     listed = listed.join(logged, F.expr("animals.animal_id = logged_id"), "left")
+    # Each row says whether an element, or with a null element the zoo itself, is there before and after the merge.
     parts = [
         listed.selectExpr("zoo_id", "animals", "true AS before", "logged_id IS NULL AS after"),
         _residents(log).selectExpr("*", "false AS before", "true AS after"),
@@ -68,7 +71,7 @@ def run_roster_merge(spark: SparkSession, animals: str, stored: str, output: str
         _logged_zoos(log).selectExpr("*", "NULL AS animals", "false AS before", "true AS after"),
     ]
     elements = (
-        parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+        reduce(DataFrame.unionByName, parts)
         .groupBy("zoo_id", "animals")
         .agg(F.expr("any(before) AS before"), F.expr("any(after) AS after"))
     )

@@ -8,6 +8,7 @@ checkpoint, an output needs a file system with atomic renames and has one writer
 from __future__ import annotations
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from paddock.session import together
 from paddock.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 BATCH = "batch"
 
 
@@ -65,6 +68,7 @@ class Versions:
             yield TableSet(staged)
             if not staged.publish_as(target):
                 raise FileExistsError(f"another run published {target.path} first")
+        logger.info("published %s", target.path)
 
 
 def publish(spark: SparkSession, output: str, partition_by: str | None = None, **tables: DataFrame) -> TableSet:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans.feeding import flat_outcomes
+from paddock.plans.feeding import Policy, flat_outcomes
 from paddock.plans.incremental import BACKFILL_BATCH, FIRST_STREAM_BATCH, Feeder, middle_seq
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS
 from paddock.streaming.replay import deliveries, replay
-from paddock.streaming.runner import run_in_order, run_inputs
+from paddock.streaming.runner import run_in_order, run_inputs, without_copies
 
 FEEDER_TABLES = (FOOD_PARCELS, ANIMAL_LOG)
 
@@ -32,7 +32,7 @@ def run_feeder_stream(
     state: str,
     *,
     totals: str | None = None,
-    policy: str = "first_only",
+    policy: Policy = "first_only",
     strict: bool = False,
     every: str | None = None,
 ) -> Feeder:
@@ -54,7 +54,7 @@ def run_feeder_backfill(
     *,
     through: int | None = None,
     totals: str | None = None,
-    policy: str = "first_only",
+    policy: Policy = "first_only",
 ) -> Feeder:
     """Feed stored history, up to the ``seq`` ``through``, as one batch that the feeder stream then continues."""
     feeder = _open_feeder(spark, output, state, totals, policy)
@@ -72,7 +72,7 @@ def run_live_feeder(
     state: str,
     *,
     totals: str | None = None,
-    policy: str = "first_only",
+    policy: Policy = "first_only",
     every: str | None = None,
 ) -> Feeder:
     """Feed from two inputs that keep no order, applying each row in the batch in which it arrives.
@@ -81,7 +81,8 @@ def run_live_feeder(
     go by ``seq``. A row counts once, however late its copies come.
     """
     feeder = _open_feeder(spark, output, state, totals, policy)
-    run_inputs(feeder_streams(spark, parcels, animals), feeder.feed, output, state, every, drop_repeats=True)
+    streams = {name: without_copies(log) for name, log in feeder_streams(spark, parcels, animals).items()}
+    run_inputs(streams, feeder.feed, output, state, every)
     return feeder
 
 

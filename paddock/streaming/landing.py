@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.formats import frames_as_hex
-from paddock.operators.changelog import once
 from paddock.operators.records import FRAMED_COLUMNS, frame, keyed
 from paddock.operators.screening import Screen
 from paddock.plans import topics
@@ -19,7 +18,7 @@ from paddock.sources.outputs import BATCH, BatchLog, PartitionedLog
 from paddock.sources.registry import Registry
 from paddock.sources.tables import FOOD_PARCELS, SCHEMA_REGISTRY, TOPIC_DUMP, Table
 from paddock.streaming.replay import drain
-from paddock.streaming.runner import any_order_stream, run_stream
+from paddock.streaming.runner import any_order_stream, run_stream, without_copies
 
 LANDED = f"{FOOD_PARCELS.columns}, arrival_day date"
 DECODED = "seq bigint, record_ts timestamp_ntz, schema_id int, food_id bigint, zoo_id bigint, calories bigint"
@@ -44,7 +43,7 @@ def run_parcel_landing(
 
     stream = any_order_stream(spark, FOOD_PARCELS, parcels)
     dated = stream.selectExpr("*", "date(arrived_at) AS arrival_day", "_metadata.file_path")
-    run_stream(once(dated), step, output, state, every)
+    run_stream(without_copies(dated), step, output, state, every)
     return landed, quarantine
 
 
@@ -66,7 +65,7 @@ def run_food_ingest(
         parcels.append(topics.usable(records), batch)
         quarantine.append(records.where("reason IS NOT NULL"), batch)
 
-    food = once(any_order_stream(spark, TOPIC_DUMP, dump).where("topic = 'food'"))
+    food = without_copies(any_order_stream(spark, TOPIC_DUMP, dump).where("topic = 'food'"))
     run_stream(topics.read_values(food, Registry(spark, registry), "food", *PARCEL_FIELDS), step, output, state, every)
     return parcels
 
@@ -84,7 +83,7 @@ def run_parcel_export(
         records.append(frame(keyed(EXPORT_SCREEN.passed(rows), ["food_id"], PARCEL_FIELDS), schemas, "food"), batch)
         quarantine.append(EXPORT_SCREEN.rejected(rows), batch)
 
-    run_stream(once(any_order_stream(spark, FOOD_PARCELS, parcels)), step, output, state, every)
+    run_stream(without_copies(any_order_stream(spark, FOOD_PARCELS, parcels)), step, output, state, every)
     return records
 
 

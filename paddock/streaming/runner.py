@@ -1,10 +1,15 @@
 """Run streams through ``foreachBatch``, with a checkpoint and with outputs that tolerate a repeated batch."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from paddock.session import default_settings, parallelism
 from paddock.sources.files import Location
@@ -12,6 +17,8 @@ from paddock.sources.outputs import BatchLog, Positions
 from paddock.sources.scratch import scratch_scope
 from paddock.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # The session setting that limits how much a job takes in one batch, if it can take its input in any order.
 BATCH_BYTES_SETTING = "spark.paddock.maxBytesPerBatch"
 
@@ -24,6 +31,18 @@ def any_order_stream(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return table.stream(spark, path, maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(2**40)))
 
 
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Each record of a streaming log once, however late its copies come. Every ``seq`` stays in the state store."""
+
+    @F.arrow_udf(BooleanType())
+    def is_first(seqs: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(seqs, seqs), np.arange(len(seqs)))
+
+    # Unlike its batch form, a streaming dropDuplicates merges nothing before its shuffle, and would send all
+    # copies of a record to one task. So each Arrow batch is thinned first.
+    return stream.where(is_first.asNondeterministic()("seq")).dropDuplicates(["seq"])
+
+
 def run_stream(
     stream: DataFrame,
     step: Callable[[int, DataFrame], None],
@@ -40,6 +59,7 @@ def run_stream(
         try:
             with scratch_scope(spark):
                 step(batch, rows)
+            logger.info("wrote batch %d to %s", batch, output)
         finally:
             rows.unpersist()
 
@@ -75,21 +95,10 @@ def _claim(output: Location, state: Location) -> str:
 
 
 def run_inputs(
-    streams: Mapping[str, DataFrame],
-    step: Callable[..., None],
-    output: str,
-    state: str,
-    every: str | None,
-    drop_repeats: bool = False,
+    streams: Mapping[str, DataFrame], step: Callable[..., None], output: str, state: str, every: str | None
 ) -> None:
-    """Call ``step(batch, **rows)`` with what each of several named logs has delivered.
-
-    With ``drop_repeats``, every ``seq`` is remembered and reaches the step once, however late its copies come.
-    """
-    merged = _merge(streams)
-    if drop_repeats:
-        merged = merged.dropDuplicates([_INPUT, "seq"])
-    run_stream(merged, lambda batch, rows: step(batch, **_split(rows, streams)), output, state, every)
+    """Call ``step(batch, **rows)`` with what each of several named logs has delivered."""
+    run_stream(_merge(streams), lambda batch, rows: step(batch, **_split(rows, streams)), output, state, every)
 
 
 def run_in_order(
@@ -98,7 +107,8 @@ def run_in_order(
     """As ``run_inputs``, for logs whose batches arrive in ``seq`` order; within a batch any order will do.
 
     One position for each log is then enough to recognise a row that is delivered again. Such a row cannot be
-    told from one that broke the order, so both are kept, in the output ``behind``.
+    told from one that broke the order, so both are kept, in the output ``behind``. A row that is new to its
+    own log but behind another one is handled on arrival, with a warning.
     """
     merged = _merge(streams)
     positions = Positions(merged.sparkSession, state)
@@ -113,6 +123,8 @@ def run_in_order(
             is_behind = " OR ".join(f"{_INPUT} = '{name}' AND seq <= {reached[name]}" for name in late)
             behind.append(rows.where(is_behind), batch)
             rows = rows.where(f"NOT ({is_behind})")
+        if any(low < position for _, low, _ in ranges for position in reached.values()):
+            logger.warning("batch %d for %s has rows from before the positions %s", batch, output, reached)
         step(batch, **_split(rows, streams))
 
     run_stream(merged, guarded, output, state, every)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.allocation import PAIR
-from paddock.operators.changelog import latest_per_key, once
+from paddock.operators.changelog import latest_per_key
 from paddock.plans import inputs
 from paddock.sources.outputs import KeyedTable
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS
 from paddock.streaming.replay import drain
-from paddock.streaming.runner import any_order_stream, run_stream
+from paddock.streaming.runner import any_order_stream, run_stream, without_copies
 
 ANIMALS = "animal_id bigint, zoo_id bigint, max_calories int, seq bigint, record_ts timestamp_ntz, deleted boolean"
 PAIRS = "zoo_id bigint, animal_id bigint, max_calories int, seq bigint"
@@ -58,7 +58,7 @@ def run_hourly_supply(
     table = KeyedTable(spark, f"{output}/hours", HOURS, ["zoo_id", "hour_start"])
     timed = inputs.PARCEL_SCREEN.passed(any_order_stream(spark, FOOD_PARCELS, parcels)).where("record_ts IS NOT NULL")
     hour = "make_timestamp_ntz(year(record_ts), month(record_ts), day(record_ts), hour(record_ts), 0, 0)"
-    hours = once(timed).groupBy("zoo_id", F.expr(f"{hour} AS hour_start"))
+    hours = without_copies(timed).groupBy("zoo_id", F.expr(f"{hour} AS hour_start"))
     sums = hours.agg(F.expr("count(*) AS n_parcels"), F.expr("sum(calories) AS total_calories"))
     run_stream(sums, lambda batch, changed: table.upsert(changed, batch), output, state, every, mode="update")
     return table

@@ -34,6 +34,10 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+
 @pytest.mark.parametrize("busy_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_shared_by_all_tasks(spark, busy_key):
     # One far-off seq would put all other rows in one slice if slices were equal ranges of seq.
@@ -49,10 +53,19 @@ def test_copies_of_one_row_are_merged_before_they_are_gathered(spark):
     assert slicing.has_heavy_copies and slicing.arrange(rows).count() == 200_001
 
 
+def test_a_lookup_keeps_a_busy_key_spread_even_if_the_key_types_differ(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(300_000).selectExpr("int(IF(id % 3 = 0, 7, id % 5000)) AS k", "id AS seq")
+    slicing = Slicing.plan(rows, ["k"])
+    joined = slicing.lookup(slicing.arrange(rows), spark.range(5000).selectExpr("id AS k", "id AS v"))
+    assert joined.where("k = v").count() == 300_000 and largest_task_share(joined) < 0.2
+    assert shuffles(joined) == 2
+
+
 def test_feeding_even_keys_takes_one_shuffle(spark):
     parcels = spark.range(300_000).selectExpr("id AS seq", "id % 5000 AS zoo_id", "1 AS calories")
     animals = spark.range(5000).selectExpr("id AS seq", "id AS zoo_id", "id AS animal_id", "9 AS max_calories")
-    assert first_only(parcels, animals)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert shuffles(first_only(parcels, animals)) == 1
 
 
 def test_scans_over_slices_equal_plain_windows(spark, slice_rows):
