@@ -1,174 +1,76 @@
 """Give each parcel to the lowest-numbered animal of its zoo that has room for it.
 
-Inputs are as in ``allocation``. Every decision depends on the exact room of all animals, which no guess would
-hit, so an oversized zoo is not rehearsed. It is cut in two directions instead.
+Inputs are as in ``allocation``. There are two exact methods, and each zoo gets the one that suits it.
 
-* Its rows are cut into slices, which are sorted and packed in parallel. A relay of short tasks then carries
-  just the animals' caps and totals from slice to slice. With those, all slices are fed in parallel.
-* Its animals are cut into shelves by id. A shelf is offered the parcels that all lower shelves refused.
-
-So the sequential part is a loop over bare numbers, and no task holds more than a few slices and one shelf.
+* By relay: one loop over the zoo's rows. It takes any number of animals in one pass, but is sequential.
+* In turns: the lowest animal eats what it can of all parcels, the next one of what is left, and so on. That is a
+  pass for each animal, but every pass is a capped fill and can use the whole cluster.
 """
 
-import math
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from paddock.operators.allocation import PAIR, label_outcomes
-from paddock.operators.groups import PACKED, map_groups, pack_groups, to_list, unpack
-from paddock.operators.scans import IS_PROBE, interleave
-from paddock.operators.slicing import LAST_SLICE, MARKS, MAX_SLICE_ROWS, SLICE, Slicing
+from paddock.operators.allocation import PAIR, as_known, label_outcomes, offer_to_first
+from paddock.operators.relay import WAS_OFFERED, feed_by_relay
+from paddock.operators.scans import EARLIEST
+from paddock.operators.slicing import Slicing
+from paddock.session import concurrency
 from paddock.sources.scratch import materialize
 
-# How many slices of a zoo one task of the relay goes through before it saves the animals and hands them on.
-SLICES_PER_LEG = 16
-
-_ORDER = ("seq", IS_PROBE, "animal_id")
-_ANIMAL = ("animal_id", "max_calories", "fill")
-_INPUTS = (*_ANIMAL, "calories")
-_OPENINGS = pa.schema({"zoo_id": pa.int64(), SLICE: pa.int32(), **dict.fromkeys(_ANIMAL, pa.int64())})
+# A turn costs much more for each parcel than the relay. Turns pay only with this many busy tasks for each animal.
+TASKS_PER_ANIMAL = 32
 
 
 def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each parcel with ``animal_id``, ``fill`` and ``status``; it is discarded only if no animal has room."""
-    animals = animals.selectExpr("seq", *PAIR, "max_calories", "bigint(NULL) AS fill")
-    if known is not None:
-        # Here and below, rows that say how animals stand at the start have no seq, and so sort first.
-        animals = animals.unionByName(known.select("zoo_id", *_ANIMAL), allowMissingColumns=True)
-    shelves = Slicing.plan(animals, ["zoo_id"], ["animal_id"], at_least=MAX_SLICE_ROWS)
-    shelved = shelves.assign(animals)
-
-    decided, waiting = [], parcels.withColumn("_had_animal", F.lit(False))
-    for shelf in range(1, max(shelves.depth, 1) + 1):
-        offered = _feed_shelf(waiting, shelved.where(f"greatest({SLICE}, 1) = {shelf}").drop(*MARKS))
-        if shelf < shelves.depth:
-            offered = shelves.with_last_slice(materialize(offered))
-            passes_on = f"animal_id IS NULL AND {LAST_SLICE} > {shelf}"
-            waiting = offered.where(passes_on).select(*waiting.columns)
-            offered = offered.where(f"NOT ({passes_on})").drop(LAST_SLICE)
-        decided.append(offered)
-    outcomes = label_outcomes(reduce(DataFrame.unionByName, decided), "animal_id IS NOT NULL", "_had_animal")
-    return outcomes.drop("_had_animal")
-
-
-def _feed_shelf(parcels: DataFrame, animals: DataFrame) -> DataFrame:
-    """The parcels with the ``animal_id`` and ``fill`` of the one of these animals that takes them, if any."""
-    rows = interleave(animals, parcels)
-    slicing = _plan_slices(rows, animals)
-    rows = slicing.assign(rows)
-    if slicing.splits:
-        rows = rows.unionByName(_openings(rows.where(f"{SLICE} > 0"), slicing), allowMissingColumns=True)
-    fed = map_groups(
-        slicing.gather_once(rows),
-        slicing.groups,
-        _ORDER,
-        lambda *columns: _feed({}, {}, *columns),
-        inputs=_INPUTS,
-        outputs="animal_id bigint, fill bigint, _any_present boolean",
-        drop=[*MARKS, "max_calories"],
-    )
-    fed = fed.where(IS_PROBE).withColumn("_had_animal", F.expr("_had_animal OR _any_present"))
-    return fed.select(*parcels.columns, "animal_id", "fill")
-
-
-def _plan_slices(rows: DataFrame, animals: DataFrame) -> Slicing:
-    """Every slice gets a copy of its zoo's animals, so slices are made no smaller than the largest herd."""
-    slicing = Slicing.plan(rows, ["zoo_id"], _ORDER)
-    if not slicing.splits:
-        return slicing
-    herds = animals.groupBy("zoo_id").agg(F.approx_count_distinct("animal_id", rsd=0.2).alias("size"))
-    largest = herds.agg(F.max("size")).first()[0] or 0
-    return Slicing.plan(rows, ["zoo_id"], _ORDER, at_least=largest) if largest > slicing.size else slicing
-
-
-def _openings(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    """For every slice but a zoo's first, the animals as the slices before it left them."""
-    packed = pack_groups(
-        slicing.gather_once(rows), slicing.groups, _ORDER, constants=slicing.partition, inputs=_INPUTS
-    )
-    packed = materialize(packed.withColumn("zoo_id", F.expr("bigint(zoo_id)")))
-    schema = from_arrow_schema(_OPENINGS)
-    legs = [rows.sparkSession.createDataFrame(_OPENINGS.empty_table())]
-    for first in range(1, slicing.depth, SLICES_PER_LEG):
-        numbers = range(first, min(first + SLICES_PER_LEG, slicing.depth))
-        slices = packed.where(f"{SLICE} BETWEEN {numbers[0]} AND {numbers[-1]}")
-        handed_on = slicing.with_last_slice(legs[-1]).where(f"{SLICE} = {first} AND {SLICE} < {LAST_SLICE}")
-        by_zoo = slices.groupBy("zoo_id").cogroup(handed_on.groupBy("zoo_id"))
-        legs.append(materialize(by_zoo.applyInArrow(_leg(numbers), schema)))
-    return reduce(DataFrame.union, legs)
-
-
-def _leg(numbers: range):
-    """The task that takes one zoo's animals through the slices with these numbers."""
-
-    def relay(key: tuple, slices: pa.Table, animals: pa.Table) -> pa.Table:
-        ids, handed_caps, handed_fills = (to_list(animals[name]) for name in _ANIMAL)
-        caps = {animal: cap for animal, cap in zip(ids, handed_caps) if cap is not None}
-        fills = dict(zip(ids, handed_fills))
-        packed, openings = dict(zip(slices[SLICE].to_pylist(), slices[PACKED].to_pylist())), []
-        for number in numbers:
-            if number in packed:
-                for _ in _feed(caps, fills, *unpack(packed[number])):
-                    pass
-            place = [key[0].as_py()] * len(fills), [number + 1] * len(fills)
-            columns = [*place, list(fills), list(map(caps.get, fills)), list(fills.values())]
-            openings.append(pa.table(columns, schema=_OPENINGS))
-        return pa.concat_tables(openings)
-
-    return relay
-
-
-def _feed(
-    caps: dict, fills: dict, animal_ids: list, new_caps: list, opening_fills: list, calories: list
-) -> Iterator[tuple]:
-    """Go through a zoo's rows, updating its ``caps`` and ``fills``.
-
-    Each row gives the animal that took it, that animal's new fill, and whether any animal was present.
-    """
-    rooms = _Rooms(sorted({*caps, *animal_ids} - {None}))
-    for animal, cap in caps.items():
-        rooms.set(animal, cap - fills[animal])
-    for animal, cap, opening_fill, amount in zip(animal_ids, new_caps, opening_fills, calories):
-        if animal is not None:
-            fills.setdefault(animal, opening_fill or 0)
-            if cap is not None:
-                caps[animal] = cap
-                rooms.set(animal, cap - fills[animal])
-            yield None, None, None
-        elif (taker := rooms.first_with(amount)) is None:
-            yield None, None, bool(caps)
-        else:
-            fills[taker] += amount
-            rooms.set(taker, caps[taker] - fills[taker])
-            yield taker, fills[taker], True
-
-
-class _Rooms:
-    """A tournament tree over animals in id order, which finds the first with enough room in log time."""
-
-    def __init__(self, animals: list[int]):
-        self._animals = animals
-        self._first_leaf = 1 << max(len(animals) - 1, 0).bit_length()
-        self._leaf = {animal: self._first_leaf + index for index, animal in enumerate(animals)}
-        self._most = [-math.inf] * (2 * self._first_leaf)
-
-    def set(self, animal: int, room: int) -> None:
-        most, node = self._most, self._leaf[animal]
-        while node and most[node] != room:
-            most[node] = room
-            if most[node ^ 1] > room:
-                room = most[node ^ 1]
-            node >>= 1
-
-    def first_with(self, room: int) -> int | None:
-        most, node = self._most, 1
-        if most[node] < room:
-            return None
-        while node < self._first_leaf:
-            node = 2 * node + (most[2 * node] < room)
-        return self._animals[node - self._first_leaf]
+    parcels = parcels.withColumn(WAS_OFFERED, F.lit(False))
+    present, totals = _as_logged(animals, known)
+    zoos = _zoos_to_feed_in_turns(parcels, present)
+    if zoos is None:
+        fed = feed_by_relay(parcels, animals, known)
+    else:
+        # These zoos are all cut into slices, which bounds their number.
+        theirs = [rows.join(F.broadcast(zoos), "zoo_id", "left_semi") for rows in (parcels, present)]
+        others = [rows.join(F.broadcast(zoos), "zoo_id", "left_anti") for rows in (parcels, animals)]
+        fed = feed_by_relay(*others, known).unionByName(_feed_in_turns(*theirs, totals), allowMissingColumns=True)
+    outcomes = label_outcomes(fed.select(*parcels.columns, "animal_id", "fill"), "animal_id IS NOT NULL", WAS_OFFERED)
+    return outcomes.drop(WAS_OFFERED)
+
+
+def _as_logged(animals: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The same start, with the animals of earlier runs as rows of the log and only their totals known."""
+    logged = animals.select("seq", *PAIR, "max_calories")
+    if known is None:
+        return logged, None
+    present = known.where("max_calories IS NOT NULL").select(F.lit(EARLIEST).alias("seq"), *PAIR, "max_calories")
+    return logged.unionByName(present), as_known(known)
+
+
+def _zoos_to_feed_in_turns(parcels: DataFrame, animals: DataFrame) -> DataFrame | None:
+    """The zoos with very many parcels for few animals, if there are any."""
+    n_tasks = concurrency(parcels.sparkSession)
+    if n_tasks <= TASKS_PER_ANIMAL or not (slicing := Slicing.plan(parcels, ["zoo_id"])).splits:
+        return None
+    busy = slicing.slices().groupBy("zoo_id").agg(F.expr(f"least(count(*), {n_tasks}) AS n_tasks"))
+    herds = animals.join(F.broadcast(busy), "zoo_id", "left_semi").select(*PAIR).distinct().groupBy("zoo_id").count()
+    chosen = busy.join(herds, "zoo_id", "left").where(f"coalesce(count, 0) * {TASKS_PER_ANIMAL} < n_tasks")
+    zoos = materialize(chosen.select("zoo_id"))
+    return None if zoos.isEmpty() else zoos
+
+
+def _feed_in_turns(parcels: DataFrame, animals: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """What ``feed_by_relay`` gives. The zoos have fewer animals than slices, so the list of turns is small."""
+    turn_no = "row_number() OVER (PARTITION BY zoo_id ORDER BY animal_id) AS turn"
+    turns = materialize(animals.select(*PAIR).distinct().selectExpr(*PAIR, turn_no))
+    animals = materialize(animals.join(F.broadcast(turns), list(PAIR)), "turn")
+
+    meals, waiting = [], parcels
+    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        offers = materialize(offer_to_first(waiting, animals.where(f"turn = {turn}"), totals), "accepted")
+        meals.append(offers.where("accepted").select(*parcels.columns, "animal_id", "fill"))
+        refused = offers.where("NOT accepted")
+        waiting = refused.withColumn(WAS_OFFERED, F.expr(f"{WAS_OFFERED} OR animal_id IS NOT NULL"))
+        waiting = waiting.select(*parcels.columns)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), meals, waiting)

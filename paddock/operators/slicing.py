@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paddock.session import parallelism
+from paddock.session import concurrency, parallelism
 
 # A row's slice: 0 if its key is whole, else from 1 in the order of the key's rows.
 SLICE = "_slice"
@@ -37,8 +37,8 @@ MAX_SLICES = 1_000_000
 # A key stays whole up to this many slices' worth of rows.
 WHOLE_UP_TO = 4
 
-# With this many slices in a task's fair share, a key that has a third of all rows keeps every task busy.
-_SLICES_PER_TASK = 3
+# With this many slices in a core's fair share, a key that has a third of all rows keeps every core busy.
+_SLICES_PER_CORE = 3
 _SAMPLED_PER_SLICE = 32
 
 
@@ -59,7 +59,7 @@ class Slicing:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), at_least: int = 0) -> Slicing:
-        """Find the keys that hold more than one task's share of ``rows``, and cut them.
+        """Find the keys that hold more than one core's share of ``rows``, and cut them.
 
         This counts the rows and samples their key and order columns, so give it rows that are cheap to read
         again. ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
@@ -184,7 +184,7 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
 def slice_rows(spark: SparkSession, n_rows: int, at_least: int = 0) -> int:
     """The rows in a slice, for a dataset of ``n_rows``."""
-    even = n_rows // (_SLICES_PER_TASK * parallelism(spark))
+    even = n_rows // (_SLICES_PER_CORE * concurrency(spark))
     wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even, at_least, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 

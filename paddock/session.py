@@ -24,6 +24,11 @@ def parallelism(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def concurrency(spark: SparkSession) -> int:
+    """How many tasks of a shuffle can run at the same time."""
+    return min(parallelism(spark), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the user has not set."""
