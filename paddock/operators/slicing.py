@@ -161,8 +161,9 @@ class Slicing:
         table = table.withColumns({key: table[key].try_cast(rows.schema[key].dataType) for key in self.keys})
         each_slice = F.expr(f"explode(sequence(least({LAST_SLICE}, 1), {LAST_SLICE}))")
         repeated = self.with_last_slice(table).withColumn(SLICE, each_slice).drop(LAST_SLICE)
-        gathered = rows if TASK in rows.columns else self.gather(rows)
-        return gathered.join(self.gather(repeated), self.groups, how)
+        if TASK in rows.columns:
+            return rows.join(self.gather(repeated), self.groups, how)
+        return rows.join(repeated, self.partition, how)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Give sliced rows the columns of ``per_slice``, which has at most one small row for each slice.

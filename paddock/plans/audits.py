@@ -33,7 +33,7 @@ def outcome_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     others = marked.where(f"NOT ({is_meal})").selectExpr(
         "seq", *PAIR, "fill", "IF(again, NULL, 0) AS expected_fill", "IF(again, 'republished', 'jump') AS finding"
     )
-    return meals.union(others).where("NOT fill <=> expected_fill")
+    return meals.unionByName(others).where("NOT fill <=> expected_fill")
 
 
 def opening_fill_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

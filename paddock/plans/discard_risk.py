@@ -55,8 +55,9 @@ def run_risk_training(spark: SparkSession, outcomes: str, output: str, *, before
 
 def _band_rates(evidence: DataFrame) -> DataFrame:
     """A rate strictly between 0 and 1 for every band, also for those that were never seen."""
-    unseen = evidence.sparkSession.range(0, _N_BANDS, 1, 1).selectExpr("int(id)", "0D", "0D")
-    bands = evidence.select("band", "seen", "lost").union(unseen).groupBy("band")
+    every_band = evidence.sparkSession.range(0, _N_BANDS, numPartitions=1)
+    unseen = every_band.selectExpr("int(id) AS band", "0D AS seen", "0D AS lost")
+    bands = evidence.select("band", "seen", "lost").unionByName(unseen).groupBy("band")
     overall = "(sum(lost) OVER () + 1) / (sum(seen) OVER () + 2)"
     rate = f"(lost + {BAND_SMOOTHING} * {overall}) / (seen + {BAND_SMOOTHING}) AS rate"
     return bands.agg(F.expr("sum(seen) AS seen"), F.expr("sum(lost) AS lost")).selectExpr("band", rate)

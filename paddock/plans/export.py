@@ -98,7 +98,7 @@ def run_wide_export(spark: SparkSession, records: str, registry: str, output: st
 def require_same_records(expected: DataFrame, actual: DataFrame) -> None:
     """Fail unless both sides have the same ``key`` and ``value`` at every ``seq``. Only digests are shuffled."""
     digest = "unhex(sha2(to_json(struct(key, value)), 256)) AS digest"
-    both = expected.selectExpr("seq", digest, "1 AS side").union(actual.selectExpr("seq", digest, "2 AS side"))
+    both = expected.selectExpr("seq", digest, "1 AS side").unionByName(actual.selectExpr("seq", digest, "2 AS side"))
     sides = both.groupBy("seq", "digest").agg(F.expr("bit_or(side) AS sides"))
     first_difference = sides.where("sides != 3").agg(F.min("seq")).first()[0]
     if first_difference is not None:
@@ -126,7 +126,7 @@ def roster_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     published = _export(run_roster_export, spark, data_dir, STORED_ROSTERS)
     columns = ["zoo_id", "n_animals", "hex(key_bytes) AS key_hex", "value_sha256", "total_bytes"]
     sent = published.read("records").selectExpr(*columns, "true AS fits")
-    return sent.union(published.read("quarantine").selectExpr(*columns, "false AS fits"))
+    return sent.unionByName(published.read("quarantine").selectExpr(*columns, "false AS fits"))
 
 
 def wide_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

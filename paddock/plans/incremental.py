@@ -45,7 +45,7 @@ class FeederState:
         """What was known, before this batch, of the zoos that it mentions."""
         if self.table.is_empty(before=batch):
             return None
-        zoos = parcels.select("zoo_id").union(animals.select("zoo_id"))
+        zoos = parcels.select("zoo_id").unionByName(animals.select("zoo_id"))
         return materialize(self.table.read(before=batch, matching=zoos))
 
     def save(self, batch: int, known: DataFrame | None, animals: DataFrame, outcomes: DataFrame) -> None:

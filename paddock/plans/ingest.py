@@ -121,7 +121,7 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             bigint(length({side}_bytes)) AS n_bytes)"""
         for side in SIDES
     )
-    frames = reduce(DataFrame.union, checked).selectExpr("seq", f"inline(array({', '.join(sides)}))")
+    frames = reduce(DataFrame.unionByName, checked).selectExpr("seq", f"inline(array({', '.join(sides)}))")
     return frames.where("fault IS NOT NULL").distinct()
 
 

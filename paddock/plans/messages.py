@@ -92,7 +92,8 @@ def list_oversize_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = (WIDE_RECORDS.path(data_dir), SCHEMA_REGISTRY.path(data_dir), scratch_path(spark))
     published = run_list_export(spark, *paths)
     sent = published.read("messages").selectExpr(OWNER, "n_records", "total_bytes", "true AS fits")
-    return sent.union(published.read("quarantine").selectExpr(OWNER, "n_records", "total_bytes", "false"))
+    held_back = published.read("quarantine").selectExpr(OWNER, "n_records", "total_bytes", "false AS fits")
+    return sent.unionByName(held_back)
 
 
 def list_split_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def copartition_by_zoo(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = written.read("parcels").selectExpr("zoo_id", "log_partition", "true AS is_parcel")
     animals = written.read("animals").selectExpr("zoo_id", "log_partition", "false AS is_parcel")
     return (
-        parcels.union(animals)
+        parcels.unionByName(animals)
         .groupBy("zoo_id", "log_partition")
         .agg(F.expr("count_if(is_parcel) AS n_parcels"), F.expr("count_if(NOT is_parcel) AS n_animal_rows"))
     )
@@ -74,10 +74,12 @@ def balance_report(zoos: DataFrame, sizes: Sequence[int]) -> DataFrame:
         .select("*", each_size)
         .selectExpr("n_partitions", f"{in_range} AS log_partition", "1L AS n_zoos", "n_parcels")
     )
-    empty = zoos.sparkSession.range(0, 1, 1, 1).select(each_size)
-    empty = empty.selectExpr("n_partitions", "explode(sequence(0, n_partitions - 1))", "0L", "0L")
+    empty = zoos.sparkSession.range(1, numPartitions=1).select(each_size)
+    empty = empty.selectExpr(
+        "n_partitions", "explode(sequence(0, n_partitions - 1)) AS log_partition", "0L AS n_zoos", "0L AS n_parcels"
+    )
     counts = (
-        placed.union(empty)
+        placed.unionByName(empty)
         .groupBy("n_partitions", "log_partition")
         .agg(F.expr("sum(n_zoos) AS n_zoos"), F.expr("sum(n_parcels) AS n_parcels"))
     )
@@ -105,10 +107,11 @@ def partition_resize_plan(
     spark: SparkSession, data_dir: str, old_size: int = LOG_PARTITIONS, new_size: int = 32
 ) -> DataFrame:
     """How many zoos, saved totals and parcels go from each partition to each other when a log is resized."""
-    totals = inputs.current_totals(OPENING_FILLS.load(spark, data_dir))
+    saved = inputs.current_totals(OPENING_FILLS.load(spark, data_dir))
+    totals = saved.selectExpr("zoo_id", "1L AS n_totals", "0L AS n_parcels")
     parcels = _parcels_per_zoo(spark, data_dir).selectExpr("zoo_id", "0L AS n_totals", "n_parcels")
     sums = [F.expr("sum(n_totals) AS n_totals"), F.expr("sum(n_parcels) AS n_parcels")]
-    zoos = parcels.union(totals.selectExpr("zoo_id", "1L", "0L")).groupBy("zoo_id").agg(*sums)
+    zoos = parcels.unionByName(totals).groupBy("zoo_id").agg(*sums)
     return (
         with_key_hash(zoos, "zoo_id", "zoo_hash")
         .groupBy(F.expr(f"zoo_hash % {old_size} AS old_partition"), F.expr(f"zoo_hash % {new_size} AS new_partition"))

@@ -193,6 +193,11 @@ class KeyedTable:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return rows.where(self._live).select(*self.changes.columns)
 
+    def stored_keys(self, before: int) -> DataFrame:
+        """The keys in the table's files, replaced and deleted ones included. They are cheap to sample."""
+        snapshot, unmerged = self._parts(before)
+        return self.snapshots.read(snapshot).unionByName(self.changes.read(unmerged)).select(*self.keys)
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches since."""
         snapshot = self.snapshots.batches(before)[-1:]

@@ -79,7 +79,7 @@ class Registry:
         same = (schema.schema_id for schema in self._schemas if schema.schema_json == text)
         unused = min(set(range(1, len(self._schemas) + 2)) - set(self.ids))
         added = Schema(subject, next(same, unused), record.names, text)
-        row = self._spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(k) for k, v in vars(added).items()))
+        row = self._spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in vars(added).items()))
         row.write.mode("append").parquet(self._path)
         self._schemas.append(added)
 

@@ -52,7 +52,7 @@ def _cap_changes(logged: DataFrame, known: DataFrame | None) -> DataFrame:
     """The animal rows that give their pair a first cap or another one."""
     log = logged.selectExpr("seq", *PAIR, "max_calories", "true AS is_new")
     if known is not None:
-        log = log.union(known.selectExpr("cap_seq", *PAIR, "max_calories", "false"))
+        log = log.unionByName(known.selectExpr("cap_seq AS seq", *PAIR, "max_calories", "false AS is_new"))
     changed = changes(log.withColumn("deleted", F.lit(False)), PAIR, ["max_calories"])
     return materialize(changed.where("is_new").select("seq", *PAIR, "new.max_calories"))
 

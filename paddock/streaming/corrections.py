@@ -35,10 +35,13 @@ def run_correcting_feeder(
     def corrections(batch: int, usable: DataFrame, logged: DataFrame) -> DataFrame:
         if outcomes.is_empty(before=batch):
             return first_only(usable, logged)
-        news = usable.select(*_ROW_KEY).union(logged.select(*_ROW_KEY))
-        stored, earlier = (table.read(batch, matching=news.select("zoo_id")) for table in (outcomes, history))
-        redo_from = news.groupBy("zoo_id").agg(F.min("seq").alias("redo_from"))
-        return _feed_again(materialize(stored), usable, materialize(earlier.unionByName(logged)), redo_from)
+        news = usable.select(*_ROW_KEY).unionByName(logged.select(*_ROW_KEY))
+        redo_from = materialize(news.groupBy("zoo_id").agg(F.min("seq").alias("redo_from")))
+        earlier = history.read(before=batch, matching=redo_from.select("zoo_id"))
+        totals, doubtful = _rewind(outcomes, batch, redo_from)
+        again = doubtful.select(*usable.columns).unionByName(usable)
+        fed = first_only(again, materialize(earlier.unionByName(logged)), as_known(totals))
+        return fed.join(doubtful, ["seq", "animal_id", "fill", "status"], "left_anti")
 
     def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
         usable = inputs.PARCEL_SCREEN.passed(parcels).select("seq", *inputs.PARCEL_FIELDS)
@@ -55,15 +58,15 @@ def run_correcting_feeder(
     return outcomes
 
 
-def _feed_again(stored: DataFrame, parcels: DataFrame, animals: DataFrame, redo_from: DataFrame) -> DataFrame:
-    """The new and the changed outcomes. Stored ones before a zoo's ``redo_from`` stand, and give its totals."""
-    by_zoo = Slicing.plan(stored, ["zoo_id"])
-    marked = by_zoo.lookup(by_zoo.assign(stored), materialize(redo_from))
-    meals = marked.where(f"seq < redo_from AND status = '{ACCEPTED}'").select(*PAIR, "seq", "fill")
-    doubtful = materialize(marked.where("seq >= redo_from").select(*stored.columns))
-    known = as_known(materialize(latest_per_key(meals, PAIR)))
-    fed = first_only(doubtful.select(*parcels.columns).union(parcels), animals, known)
-    return fed.join(doubtful, ["seq", "animal_id", "fill", "status"], "left_anti")
+def _rewind(outcomes: KeyedTable, batch: int, redo_from: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals just before each zoo's ``redo_from``, and its stored outcomes from there on, in one pass."""
+    by_zoo = Slicing.plan(outcomes.stored_keys(before=batch), ["zoo_id"])
+    stored = by_zoo.lookup(by_zoo.assign(outcomes.read(before=batch)), redo_from, "inner")
+    needed = stored.where(f"seq >= redo_from OR status = '{ACCEPTED}'")
+    needed = needed.selectExpr(*outcomes.changes.columns, "IF(seq >= redo_from, seq, NULL) AS redo")
+    # Each outcome to redo is a group of its own, while an animal's earlier meals shrink to the last one.
+    kept = materialize(latest_per_key(needed, [*PAIR, "redo"]))
+    return kept.where("redo IS NULL"), kept.where("redo IS NOT NULL").drop("redo")
 
 
 def feed_out_of_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def _with_opening(parcels: DataFrame, logged: DataFrame, known: DataFrame | None
     """Each parcel once, with ``opened_seq``, since when its zoo has had an animal; null if it has none yet."""
     sightings = logged.select("zoo_id", "seq")
     if known is not None:
-        sightings = sightings.union(known.select("zoo_id", F.lit(EARLIEST)))
+        sightings = sightings.unionByName(known.select("zoo_id", F.lit(EARLIEST).alias("seq")))
     opened = sightings.groupBy("zoo_id").agg(F.min("seq").alias("opened_seq"))
     by_zoo = Slicing.plan(parcels, ["zoo_id"])
     return materialize(by_zoo.lookup(by_zoo.arrange(parcels), opened).drop(*MARKS))

@@ -28,7 +28,7 @@ def run_hot_zoos(spark: SparkSession, parcels: str, output: str, state: str, *,
     def step(batch: int, rows: DataFrame) -> None:
         before = summaries.read([batch - 1] if batch else [])
         total_rows = rows.count() + (before.agg(F.max("total_rows")).first()[0] or 0)
-        counts = rows.selectExpr("zoo_id", "1L AS n").union(before.select("zoo_id", "est_rows"))
+        counts = rows.selectExpr("zoo_id", "1L AS n").unionByName(before.selectExpr("zoo_id", "est_rows AS n"))
         largest = counts.groupBy("zoo_id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "zoo_id").limit(COUNTERS)
         reduced = f"n - IF(count(*) OVER () = {COUNTERS}, min(n) OVER (), 0) AS est_rows"
         summaries.append(largest.selectExpr("zoo_id", reduced, f"{total_rows}L AS total_rows"), batch)

@@ -61,7 +61,7 @@ def stream_topics(
         listed = framed.roster_frames(residents, schemas, batch, changelog, MESSAGE_LIMIT, prefix)
         rosters, too_large = materialize(listed.frames), f"topic = '{framed.OVERSIZE}'"
         sendable = rosters.where(f"NOT {too_large}").unionByName(fed.frames, allowMissingColumns=True)
-        rejects = topics.unusable(parcels).union(topics.unusable(animals)).union(topics.unusable(changelog))
+        rejects = topics.unusable(parcels).unionByName(topics.unusable(animals)).unionByName(topics.unusable(changelog))
         together(
             spark,
             lambda: sink.append(sendable, batch),

@@ -12,16 +12,19 @@ from paddock.sources.files import Location
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import Table
 
+# The session setting for the number of instalments in which a log is replayed.
+DELIVERIES_SETTING = "spark.paddock.replayDeliveries"
+
 Result = TypeVar("Result")
 
 
-def deliveries(logs: Mapping[str, DataFrame], count: int = 2, order: str = "seq") -> Iterator[int]:
+def deliveries(logs: Mapping[str, DataFrame], count: int, order: str = "seq") -> Iterator[int]:
     """Deliver each log to its inbox folder in ``count`` instalments, pausing after every one.
 
     A stored log is in no particular order. It is cut into consecutive ranges of the SQL expression ``order``,
     at the same values for all logs, and each range appears in the inbox all at once.
     """
-    values = reduce(DataFrame.union, (log.selectExpr(f"{order} AS value") for log in logs.values()))
+    values = reduce(DataFrame.unionByName, (log.selectExpr(f"{order} AS value") for log in logs.values()))
     spark, shares = values.sparkSession, [(number + 1) / count for number in range(count)]
     ends = values.agg(F.percentile_approx("value", shares, 100 * count)).first()[0] or []
     delivery = F.expr(" + ".join(["0", *(f"int({order} > {end})" for end in ends[:-1])]))
@@ -45,7 +48,7 @@ def replay(
     """Deliver tables to a job in order, stopping it after each instalment; return what its last run returns."""
     work = scratch_path(spark)
     logs = {f"{work}/{table.name}": table.load(spark, data_dir) for table in tables}
-    for _ in deliveries(logs, order=order):
+    for _ in deliveries(logs, int(spark.conf.get(DELIVERIES_SETTING, "2")), order):
         result = job(spark, *logs, output=f"{work}/output", state=f"{work}/state", **options)
     return result
 

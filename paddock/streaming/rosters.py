@@ -42,7 +42,7 @@ class RosterState:
             return steps
         present = self._table.read(before=batch).join(zoos.select("zoo_id").distinct(), "zoo_id", "left_semi")
         additions = present.selectExpr("*", "1 AS sign", "seq AS since")
-        return materialize(steps.union(additions.select(*steps.columns)))
+        return materialize(steps.unionByName(additions.select(*steps.columns)))
 
     def rosters(self, batch: int, steps: DataFrame) -> DataFrame:
         """The zoo's whole list of animals after each of the batch's steps, which must be ``paired``."""

@@ -80,7 +80,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    return write_odd_tables(str(tmp_path_factory.mktemp("odd")), seed=7)
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=7)
 
 
 @pytest.fixture(scope="session")

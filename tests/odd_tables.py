@@ -163,8 +163,8 @@ class OddRows(random.Random):
         return self.or_null(self.choice(TEXTS)), *(self.sometimes([None], field, 0.005) for field in fields)
 
 
-def write_odd_tables(folder, seed, n_rows=400):
-    """Write all input tables to a folder; ``n_rows`` 0 leaves all but the registry empty."""
+def write_odd_tables(folder, seed, n_rows=400, n_files=1):
+    """Write all input tables to a folder, each in ``n_files``; ``n_rows`` 0 leaves all but the registry empty."""
     make = OddRows(seed)
     stored_zoos = [BUSY_ZOO, 999, 1000, *ZOOS[::2]] if n_rows else []
     tables = {
@@ -178,5 +178,6 @@ def write_odd_tables(folder, seed, n_rows=400):
         "schema_registry": registry_rows(),
     }
     for name in SCHEMAS:
-        write_table(f"{folder}/{name}.parquet", name, tables[name])
-    return folder
+        for part in range(n_files):
+            write_table(f"{folder}/{name}.parquet/{part}.parquet", name, tables[name][part::n_files])
+    return str(folder)

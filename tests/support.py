@@ -85,7 +85,7 @@ class Tables:
     def sql(self, statement):
         with duckdb.connect() as connection:
             for name in SCHEMAS:
-                connection.read_parquet(f"{self.data_dir}/{name}.parquet").create_view(name)
+                connection.register(name, pq.read_table(f"{self.data_dir}/{name}.parquet"))
             return connection.sql(statement).to_arrow_table()
 
 

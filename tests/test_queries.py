@@ -1,4 +1,10 @@
-"""Every query, on the sample tables and on awkward ones whose large keys are cut into slices."""
+"""Every query against its expected rows, on four kinds of tables.
+
+* sample: the sample tables, with default settings.
+* sliced: awkward tables whose large keys are cut into tiny slices.
+* batched: other awkward tables, which streams get in five batches, so that their state tables take a snapshot.
+* empty: tables without rows.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,37 +13,53 @@ from pyspark.java_gateway import ensure_callback_server_started
 
 from paddock import catalog
 from paddock.operators.slicing import SLICE_ROWS_SETTING
+from paddock.sources.outputs import KeyedTable
+from paddock.streaming.replay import DELIVERIES_SETTING
+from paddock.streaming.runner import BATCH_BYTES_SETTING
 from tests.expectations import assert_right
+from tests.odd_tables import write_odd_tables
 
 QUERIES = catalog.queries()
+SETTINGS = {
+    "sample": {},
+    "sliced": {SLICE_ROWS_SETTING: "20"},
+    "batched": {DELIVERIES_SETTING: "5", BATCH_BYTES_SETTING: "1"},
+    "empty": {},
+}
+CASES = [(kind, name) for kind in SETTINGS for name in QUERIES if kind != "batched" or name.endswith("_stream")]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir):
-    return {"sample": sample_dir, "odd": odd_dir}
+def folders(sample_dir, odd_dir, tmp_path_factory):
+    return {
+        "sample": sample_dir,
+        "sliced": odd_dir,
+        "batched": write_odd_tables(tmp_path_factory.mktemp("batched"), seed=8, n_files=5),
+        "empty": write_odd_tables(tmp_path_factory.mktemp("empty"), seed=9, n_rows=0),
+    }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """A future for each selected case. A query on so few rows leaves most cores idle, so several run at once."""
 
-    def run(name, tables):
+    def run(kind, name):
         session = spark.newSession()
-        if tables == "odd":
-            session.conf.set(SLICE_ROWS_SETTING, "20")
-        return QUERIES[name](session, folders[tables]).toArrow()
+        for setting in SETTINGS[kind].items():
+            session.conf.set(*setting)
+        return QUERIES[name](session, folders[kind]).toArrow()
 
     # The first foreachBatch of a session sets this up, and is not safe against a second doing so at once.
     ensure_callback_server_started(spark.sparkContext._gateway)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+        yield {(case["kind"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-def test_query_gives_the_expected_rows(results, folders, tables, name):
-    result = results[name, tables].result()
-    assert result.num_rows > 0
-    assert_right(name, result, folders[tables])
+@pytest.mark.parametrize(("kind", "name"), CASES)
+def test_query_gives_the_expected_rows(results, folders, kind, name):
+    result = results[kind, name].result()
+    assert result.num_rows > 0 or kind == "empty"
+    assert_right(name, result, folders[kind])

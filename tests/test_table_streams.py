@@ -4,6 +4,7 @@ import os
 import threading
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,6 +52,8 @@ def test_a_late_parcel_corrects_its_hour_and_a_crash_counts_nothing_twice(spark,
     hours = run(parcel(1, 10), (3, 100, 10, -4, NOON + timedelta(minutes=59), next_year))
     assert sorted(tuples(hours.read())) == [(10, NOON, 2, 6), (10, next_year, 1, 7)]
     assert hours.changes.read([1]).count() == 1
+    assert "RocksDBStateStoreProvider" in Path(places.state, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_parcels_land_once_in_day_folders(spark, places, crash_before):
