@@ -3,8 +3,10 @@
 import heapq
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from paddock.operators.scans import BEFORE, running, total
 from paddock.sources.scratch import materialize
@@ -29,14 +31,15 @@ def balance(loads: DataFrame, key: str, load: str, n_partitions: int) -> DataFra
     for value, weight in sorted(heavy, key=lambda row: (-row[1], row[0])):
         held, number = partitions[0]
         heapq.heapreplace(partitions, (held + weight, number))
-        placed.append((value, weight, number))
+        placed.append({key: value, load: weight, "log_partition": number})
 
     light = loads.where(~is_heavy).withColumn("_all", F.lit(0))
     poured = running(light, ["_all"], [key], _before=total(F.col(load), BEFORE))
     rooms = _rooms(partitions, total_load)
     cases = " ".join(f"WHEN _before < {end} THEN {n}" for n, end in zip(rooms, accumulate(rooms.values())))
     poured = poured.select(key, load, F.expr(f"CASE {cases} END").alias("log_partition"))
-    return poured.unionByName(loads.sparkSession.createDataFrame(placed, poured.schema))
+    heavy_rows = pa.Table.from_pylist(placed, to_arrow_schema(poured.schema))
+    return poured.unionByName(loads.sparkSession.createDataFrame(heavy_rows))
 
 
 def _rooms(partitions: list[tuple[int, int]], total_load: int) -> dict[int, int]:

@@ -3,7 +3,7 @@
 Salting does not help when the order of a key's rows matters. Instead, a key with more than its share of the
 rows is cut into consecutive ranges of that order, each small enough for one task. The scans and folds built
 on this work within slices and pass only a small summary from each slice to the next. If no key is that large,
-they cost one shuffle, plus the count and the sample that found this out.
+they cost one shuffle, plus the sample that found this out.
 
 Cuts decide how evenly work is spread. They never affect a result.
 """
@@ -61,13 +61,13 @@ class Slicing:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), at_least: int = 0) -> Slicing:
         """Find the keys that hold more than one core's share of ``rows``, and cut them.
 
-        This counts the rows and samples their key and order columns, so give it rows that are cheap to read
-        again. ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
+        This samples the key columns, and the order columns if a key is large, so give it rows that are cheap to
+        read again. ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        n_rows = rows.count()
+        n_rows, largest_key = _estimate_sizes(rows, keys, finest=slice_rows(spark, 0, at_least))
         size = slice_rows(spark, n_rows, at_least)
-        if n_rows <= WHOLE_UP_TO * size:
+        if largest_key <= WHOLE_UP_TO * size:
             return cls(keys, order)
         sampled = _sample_cuts(rows, keys, order, size)
         found = sampled.toArrow()
@@ -190,6 +190,14 @@ def slice_rows(spark: SparkSession, n_rows: int, at_least: int = 0) -> int:
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 
 
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str], finest: int) -> tuple[int, int]:
+    """About how many rows there are, and how many the largest key has, to well within a slice of ``finest`` rows."""
+    rate = min(_SAMPLED_PER_SLICE / finest, 1.0)
+    counts = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _n"))
+    n_sampled, most = counts.selectExpr("coalesce(sum(_n), 0)", "coalesce(max(_n), 0)").first()
+    return round(n_sampled / rate), round(most / rate)
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """For each key that is too large to stay whole, the positions at which new slices start."""
     step = min(size, _SAMPLED_PER_SLICE)

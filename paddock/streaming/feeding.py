@@ -6,7 +6,7 @@ from paddock.plans.feeding import Policy, flat_outcomes
 from paddock.plans.incremental import BACKFILL_BATCH, FIRST_STREAM_BATCH, Feeder, middle_seq
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS
-from paddock.streaming.replay import deliveries, replay
+from paddock.streaming.replay import deliveries, drain, replay
 from paddock.streaming.runner import run_in_order, run_inputs, without_copies
 
 FEEDER_TABLES = (FOOD_PARCELS, ANIMAL_LOG)
@@ -105,7 +105,7 @@ def feed_from_opening_fills_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def feed_live_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of the live feeder, with the ``batch`` in which each parcel arrived."""
-    return flat_outcomes(replay(run_live_feeder, spark, data_dir, *FEEDER_TABLES).outcomes.read(), "batch")
+    return flat_outcomes(drain(run_live_feeder, spark, data_dir, *FEEDER_TABLES).outcomes.read(), "batch")
 
 
 def feed_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def zoo_supply_forecast(tables, rows):
 
 
 def feed_live_arrival_stream(tables, rows):
-    """When the inputs happen to arrive in order, the live feeder agrees with the batch feeder."""
+    """When all rows arrive in one batch, the live feeder agrees with the batch feeder."""
     assert_same_rows((row[:-1] for row in rows), feeding.feed_parcels(tables))
 
 
