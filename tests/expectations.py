@@ -1,4 +1,4 @@
-"""Judge a query's result by its SQL, by its brute-force model or by its error bounds."""
+"""Check a query's result by its SQL, by its brute-force model or by its error bounds."""
 
 from paddock import catalog
 from tests.models import bounds, feeding, frames, placement

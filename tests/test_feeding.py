@@ -1,10 +1,11 @@
 """The feeding rules on hand-made cases, and the batch jobs around them."""
 
 import pytest
+from pyspark import TaskContext
 
 from paddock.functions.sizes import byte_order
 from paddock.operators import first_fit as first_fit_module
-from paddock.operators import folds, relay
+from paddock.operators import folds, groups, relay
 from paddock.operators.allocation import as_known, first_only
 from paddock.operators.first_fit import first_fit
 from paddock.plans import feeding
@@ -114,6 +115,18 @@ def test_a_ledger_too_large_to_broadcast_gives_the_same_outcomes(spark, odd_dir,
     assert_right("feed_parcels", feeding.feed_parcels(spark, odd_dir).toArrow(), odd_dir)
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_no_outcome(spark, odd_dir, slice_rows, monkeypatch):
+    def fail_first_attempt(batches, whole_groups=groups._whole_groups):
+        for found in whole_groups(batches):
+            yield found
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the task is lost")
+
+    slice_rows(40)
+    monkeypatch.setattr(groups, "_whole_groups", fail_first_attempt)
+    assert_right("feed_parcels", feeding.feed_parcels(spark, odd_dir).toArrow(), odd_dir)
+
+
 def test_job_publishes_keyed_outcomes_status_and_quarantine(spark, places):
     deliver(places.animals, "animal_log", [upsert(1, 1, 5), upsert(2, None, 5), upsert(3, -4, 5), delete(4, 1)])
     deliver(places.parcels, "food_parcels", [parcel(1, 4), parcel(5, 4), parcel(6, None), *[parcel(7, 1, None)] * 2])
