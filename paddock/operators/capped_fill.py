@@ -73,8 +73,7 @@ class CappedFill(Fold):
 
 def fill_to_cap(offers: DataFrame, slicing: Slicing, opening: str = "0", **options) -> DataFrame:
     """Run ``CappedFill`` over arranged offers, from the fill that the SQL expression ``opening`` gives."""
-    start = F.expr(f"named_struct('fill', bigint({opening}), 'n_accepted', 0L)")
-    return fold(offers, slicing, CappedFill(), start, **options)
+    return fold(offers, slicing, CappedFill(), [F.expr(opening), F.lit(0)], **options)
 
 
 def _openings(guess: int, amounts: np.ndarray, limits: np.ndarray) -> tuple[int, np.ndarray]:

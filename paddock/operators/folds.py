@@ -28,9 +28,6 @@ from paddock.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The state before a key's first row, and the pickled state in which a row's slice opens if that is another.
-_STATES = ("_start", "_opening")
-
 # A ledger up to this size is broadcast; a larger one is joined by a shuffle.
 _BROADCAST_BYTES = 128 * 2**20
 _LEDGER_ROW_BYTES = 64
@@ -60,58 +57,65 @@ def fold(
     rows: DataFrame,
     slicing: Slicing,
     rule: Fold,
-    start: Column,
+    start: Sequence[Column],
     *,
     within: Sequence[str] = (),
     drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the rule's outputs to rows that ``slicing`` has arranged, and leave out the columns ``drop``.
 
-    ``start`` is a struct with the state before a key's first row. The columns ``within`` divide a key into
+    ``start`` gives the fields of the state before a key's first row. The columns ``within`` divide a key into
     parts that each have a state of their own.
     """
-    rows = rows.withColumn("_start", start)
+    # Separate columns cross to Python much faster than a struct does.
+    starts = {f"_start_{index}": field for index, field in enumerate(start)}
+    rows = rows.withColumns(starts)
     if slicing.splits:
-        ledger = _settle(rows.where(f"{SLICE} > 0"), slicing, within, rule)
+        ledger = _settle(rows.where(f"{SLICE} > 0"), slicing, rule, list(starts), within)
         rows = join_with_nulls(rows, ledger.drop("_summary", "_doubt"), [*slicing.partition, *within])
     else:
         rows = rows.withColumn("_opening", F.expr("binary(NULL)"))
-
-    def run(first: dict, opening: bytes | None, *columns: list) -> Iterable[tuple]:
-        return rule.run(_state(first, opening), *columns)
-
     return map_groups(
         rows,
         [*slicing.groups, *within],
         slicing.order,
-        run,
-        constants=_STATES,
+        lambda given, *columns: rule.run(_state(*given), *columns),
+        constants=["_opening", *starts],
         inputs=rule.inputs,
         outputs=rule.outputs,
-        drop=[*MARKS, *_STATES, *drop],
+        drop=[*MARKS, "_opening", *starts, *drop],
     )
 
 
-def _state(start: dict, opening: bytes | None) -> tuple:
-    return tuple(start.values()) if opening is None else pickle.loads(opening)
+def _state(opening: bytes | None, *start: object) -> tuple:
+    """The pickled state in which a slice opens if it has one, else the state before its key's first row."""
+    return start if opening is None else pickle.loads(opening)
 
 
-def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold) -> DataFrame:
+def _settle(rows: DataFrame, slicing: Slicing, rule: Fold, starts: list[str], within: Sequence[str]) -> DataFrame:
     """The ledger: a row for each slice, with the state in which it truly opens."""
     labels, groups = [*slicing.partition, *within], [*slicing.groups, *within]
 
-    def rehearse(first: dict, opening: bytes | None, packed: list[bytes]) -> list[tuple[bytes, bytes]]:
-        guess = _state(first, opening)
+    def rehearse(given: tuple, packed: list[bytes]) -> list[tuple[bytes, bytes]]:
+        guess = _state(*given)
         summary = rule.rehearse(guess, *unpack(*packed))
         return [(pickle.dumps(guess), zlib.compress(pickle.dumps(summary)))]
 
     def rehearsed(slices: DataFrame) -> DataFrame:
-        shape = {"constants": _STATES, "inputs": [PACKED], "outputs": "_opening binary, _summary binary"}
-        return map_groups(slicing.gather(slices), groups, [SLICE], rehearse, **shape, drop=[TASK])
-
-    packed = pack_groups(rows, groups, slicing.order, constants=[*labels, "_start"], inputs=rule.inputs)
+        return map_groups(
+            slicing.gather(slices),
+            groups,
+            [SLICE],
+            rehearse,
+            constants=["_opening", *starts],
+            inputs=[PACKED],
+            outputs="_opening binary, _summary binary",
+            drop=[TASK],
+        )
+
+    packed = pack_groups(rows, groups, slicing.order, constants=[*labels, *starts], inputs=rule.inputs)
     packed = materialize(rehearsed(packed.withColumn("_opening", F.expr("binary(NULL)"))))
-    summaries = packed.drop("_start", PACKED)
+    summaries = packed.drop(*starts, PACKED)
     reach, n_before = slicing.depth, None
     while True:
         ledger = materialize(_chain(summaries, [*slicing.keys, *within], rule))
@@ -127,7 +131,7 @@ def _settle(rows: DataFrame, slicing: Slicing, within: Sequence[str], rule: Fold
         logger.info("%s: %d slices are still in doubt", type(rule).__name__, n_doubtful)
         nearby = packed.where(f"{SLICE} BETWEEN {first} AND {last}").drop("_opening", "_summary")
         guesses = ledger.where(chosen).drop("_summary", "_doubt")
-        again = rehearsed(join_with_nulls(nearby, guesses, labels, "inner")).drop("_start", PACKED)
+        again = rehearsed(join_with_nulls(nearby, guesses, labels, "inner")).drop(*starts, PACKED)
         summaries = again.unionByName(ledger.where(f"NOT ({chosen})").drop("_doubt"))
         # Guessing is scaled back while it does not pay, which keeps the total work linear in the slices.
         if n_before is not None:

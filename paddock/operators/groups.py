@@ -33,9 +33,9 @@ def map_groups(
 ) -> DataFrame:
     """Add, or replace, the ``outputs`` columns (as DDL) with what ``kernel`` gives for each row.
 
-    The kernel is called once for each group with the first row's ``constants``, followed by a list for each
-    of ``inputs``. It returns a tuple for each row. Spark cannot prune columns on their way through Python,
-    so name those that are no longer needed in ``drop``.
+    The kernel is called once for each group with a list for each of ``inputs``, preceded by a tuple of the
+    first row's ``constants`` if there are any. It returns a tuple for each row. Spark cannot prune columns on
+    their way through Python, so name those that are no longer needed in ``drop``.
     """
     added = StructType.fromDDL(outputs)
     added_types = {field.name: to_arrow_type(field.dataType) for field in added}
@@ -43,7 +43,7 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_groups(batches):
-            firsts = [table[name].take(starts).to_pylist() for name in constants]
+            firsts = [zip(*map(to_list, table.select(constants).take(starts).columns))] if constants else []
             columns = [to_list(table[name]) for name in inputs]
             results = []
             for (start, end), *shared in zip(pairwise([*starts, len(table)]), *firsts):

@@ -73,5 +73,5 @@ def pack(rows: DataFrame, keys: Sequence[str], size: Column, budget: Column) ->
     """
     narrow = rows.select(*keys, "seq", size.alias("_size"), budget.alias("_budget"))
     slicing = Slicing.plan(narrow, keys)
-    start = F.expr("named_struct('message_no', 1L, 'n_items', 0L, 'n_bytes', 0L)")
+    start = [F.lit(1), F.lit(0), F.lit(0)]
     return fold(slicing.arrange(narrow), slicing, Packing(), start, drop=[*keys, *Packing.inputs])

@@ -94,6 +94,6 @@ def apply_rule(
     arranged = slicing.arrange(rows)
     start = F.struct(*map(F.lit, rule.initial)).cast(StructType.fromDDL(rule.outputs))
     if saved is not None:
-        arranged = slicing.lookup(arranged, saved.select(*keys, F.struct(*rule.fields).alias("_start")))
-        start = F.coalesce("_start", start)
-    return fold(arranged, slicing, rule, start)
+        arranged = slicing.lookup(arranged, saved.select(*keys, F.struct(*rule.fields).alias("_saved")))
+        start = F.coalesce("_saved", start)
+    return fold(arranged, slicing, rule, [start[name] for name in rule.fields], drop=["_saved"])

@@ -89,25 +89,26 @@ def running_least(deltas: DataFrame, slicing: Slicing, values: Sequence[str]) ->
         rows = slicing.attach(deltas, _least_throughout(deltas, slicing, values))
     else:
         rows = deltas.withColumn("_throughout", F.when(F.lit(False), F.struct(*values)))
+    throughout = {f"_throughout_{name}": rows["_throughout"][name] for name in values}
     return map_groups(
-        rows,
+        rows.withColumns(throughout),
         slicing.groups,
         slicing.order,
         _sweep,
-        constants=["_throughout"],
+        constants=list(throughout),
         inputs=["sign", "since", *values],
         outputs=", ".join(f"least_{name} {deltas.schema[name].dataType.simpleString()}" for name in values),
-        drop=[*MARKS, "since", "_throughout"],
+        drop=[*MARKS, "since", "_throughout", *throughout],
     )
 
 
-def _sweep(throughout: dict | None, signs: list, since: list, *values: list) -> Iterator[tuple]:
+def _sweep(throughout: tuple, signs: list, since: list, *values: list) -> Iterator[tuple]:
     entries = list(zip(zip(*values), since))
     added = {entry for sign, entry in zip(signs, entries) if sign > 0}
     heap = sorted(entry for entry in entries if entry not in added)
-    if throughout is not None:
-        heapq.heappush(heap, (tuple(throughout.values()),))
     removed, nothing = set(), (None,) * len(values)
+    if throughout != nothing:
+        heapq.heappush(heap, (throughout,))
     for sign, entry in zip(signs, entries):
         if sign > 0:
             heapq.heappush(heap, entry)
