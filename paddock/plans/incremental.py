@@ -34,6 +34,7 @@ class FeederState:
     def __init__(self, spark: SparkSession, state: str):
         columns = """zoo_id bigint, animal_id bigint, max_calories bigint, cap_seq bigint,
             fill bigint, n_accepted bigint"""
+        self._spark = spark
         self.table = KeyedTable(spark, f"{state}/animals", columns, PAIR)
 
     def open_with(self, totals: DataFrame) -> None:
@@ -41,6 +42,11 @@ class FeederState:
         if self.table.is_empty():
             self.table.upsert(as_known(totals).withColumn("n_accepted", F.lit(0)), OPENING_BATCH)
 
+    def open_from(self, totals: str | None) -> None:
+        """``open_with`` the saved totals at this path, if one is given. A restart does not read it again."""
+        if totals and self.table.is_empty():
+            self.open_with(inputs.current_totals(SAVED_TOTALS.read(self._spark, totals)))
+
     def recall(self, batch: int, parcels: DataFrame, animals: DataFrame) -> DataFrame | None:
         """What was known, before this batch, of the zoos that it mentions."""
         if self.table.is_empty(before=batch):
@@ -82,11 +88,6 @@ class Feeder:
         self.status = BatchLog(spark, f"{output}/status", STATUS_RECORDS)
         self.quarantine = BatchLog(spark, f"{output}/quarantine", FEEDER_REJECTS)
 
-    def open_from(self, totals: str | None) -> None:
-        """Start from the saved totals at this path, if one is given and nothing has been fed yet."""
-        if totals and self.state.table.is_empty():
-            self.state.open_with(inputs.current_totals(SAVED_TOTALS.read(self._spark, totals)))
-
     def feed(self, batch: int, parcels: DataFrame, animals: DataFrame) -> None:
         """Handle the rows of both logs that make up one batch."""
         usable = inputs.PARCEL_SCREEN.passed(parcels).select("seq", *inputs.PARCEL_FIELDS)
@@ -157,7 +158,7 @@ def run_scheduled_feeding(
         raise ValueError(f"{output} belongs to the streaming feeder")
     if run_no < 1 or (run_no > 1 and not feeder.has_finished(run_no - 1)):
         raise ValueError(f"run {run_no} cannot start: runs count from 1, and each must finish before the next")
-    feeder.open_from(totals)
+    feeder.state.open_from(totals)
     feeder.feed_stored(run_no, parcels, animals, through)
     return feeder
 

@@ -17,7 +17,7 @@ class Broker:
 
     def append(self, records: DataFrame, batch: int) -> None:
         """Send each record to its ``topic``. A batch that is run again is sent again, with the same headers."""
-        to_broker(records).write.format("kafka").options(**self._options).save()
+        to_broker(records).write.mode("append").format("kafka").options(**self._options).save()
 
 
 def from_broker(consumed: DataFrame) -> DataFrame:

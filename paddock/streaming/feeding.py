@@ -20,7 +20,7 @@ def _open_feeder(spark: SparkSession, output: str, state: str, totals: str | Non
     feeder = Feeder(spark, output, state, *options)
     if feeder.outcomes.has(1) and not feeder.outcomes.has(FIRST_STREAM_BATCH):
         raise ValueError(f"{output} belongs to scheduled runs, which number their batches differently")
-    feeder.open_from(totals)
+    feeder.state.open_from(totals)
     return feeder
 
 

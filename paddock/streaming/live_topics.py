@@ -23,6 +23,8 @@ OUTPUT_PREFIX = "zoo-"
 
 # A batch's number takes the high bits of a seq, and its records are counted in these low ones.
 _COUNT_BITS = 40
+# A producer counts a record's headers and framing against the limit too.
+_SENDABLE_BYTES = MESSAGE_LIMIT - 256
 
 
 def number_arrivals(records: DataFrame, batch: int) -> DataFrame:
@@ -58,7 +60,7 @@ def stream_topics(
         parcels, animals = map(materialize, framed.feeder_inputs(numbered, schemas).values())
         changelog = materialize(framed.roster_input(numbered, schemas))
         fed = framed.feed_frames(feeder, schemas, batch, parcels, animals, prefix)
-        listed = framed.roster_frames(residents, schemas, batch, changelog, MESSAGE_LIMIT, prefix)
+        listed = framed.roster_frames(residents, schemas, batch, changelog, _SENDABLE_BYTES, prefix)
         rosters, too_large = materialize(listed.frames), f"topic = '{framed.OVERSIZE}'"
         sendable = rosters.where(f"NOT {too_large}").unionByName(fed.frames, allowMissingColumns=True)
         rejects = topics.unusable(parcels).unionByName(topics.unusable(animals)).unionByName(topics.unusable(changelog))
@@ -81,10 +83,15 @@ def run_broker_jobs(
     state: str,
     *,
     registry: str,
+    totals: str | None = None,
     prefix: str = OUTPUT_PREFIX,
     every: str | None = None,
 ) -> None:
-    """Run both jobs on a Kafka cluster, from ``animals`` and ``food`` to rosters, outcomes and status."""
+    """Run both jobs on a Kafka cluster, from ``animals`` and ``food`` to rosters, outcomes and status.
+
+    ``totals`` is a table of saved totals for the feeder to start from.
+    """
+    FeederState(spark, state).open_from(totals)
     broker = Broker(spark, servers)
     stream_topics(broker.subscribe(*INPUT_TOPICS), broker, registry, output, state, prefix, every)
 
@@ -96,10 +103,12 @@ def run_mirrored_jobs(
     state: str,
     *,
     registry: str,
+    totals: str | None = None,
     prefix: str = OUTPUT_PREFIX,
     every: str | None = None,
 ) -> PartitionedLog:
     """Run both jobs on topics that are mirrored to a growing dump, with a folder for each output topic."""
+    FeederState(spark, state).open_from(totals)
     sink = PartitionedLog(spark, f"{output}/records", framed.SIGNED_FRAMES, "topic")
     mirror = TOPIC_DUMP.stream(spark, dump)
     stream_topics(mirror.where(mirror["topic"].isin(*INPUT_TOPICS)), sink, registry, output, state, prefix, every)

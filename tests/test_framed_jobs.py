@@ -74,15 +74,17 @@ def test_roster_job_diverts_oversize_rosters_and_keyless_records(spark, places,
     assert reasons(spark.read.parquet(f"{places.output}/quarantine")) == [(4, "null_key")]
 
 
-def test_topic_jobs_register_their_outputs_once(spark, places):
+def test_topic_jobs_start_from_saved_totals_and_register_their_outputs_once(spark, places, tmp_path):
     def run(*records):
         deliver(places.dump, "topic_dump", records)
-        return run_mirrored_jobs(spark, places.dump, places.output, places.state, registry=places.totals)
+        paths = {"registry": schemas, "totals": places.totals}
+        return run_mirrored_jobs(spark, places.dump, places.output, places.state, **paths)
 
-    deliver(places.totals, "schema_registry", registry_rows())
-    run(animal_record(1, 1, 5), food_record(2, 3))
+    schemas = deliver(tmp_path / "registry", "schema_registry", registry_rows())
+    deliver(places.totals, "opening_fills", [(1, 10, 1, 1, NOON, 0)])
+    run(animal_record(1, 1, 5), food_record(2, 2))
     written = run(food_record(3, 2), animal_record(4, 1, None)).read()
-    registry = Registry(spark, places.totals)
+    registry = Registry(spark, schemas)
 
     def values(topic, field):
         assert len(registry.versions(f"{topic}-key")) == len(registry.versions(f"{topic}-value")) == 1
