@@ -25,11 +25,12 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words of a class, id or role that mark what surrounds an article.
-_NOISE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+# Words of a class, id or role that mark an advert, even within a line, and those that mark a block around an article.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
+_NOISE_WORDS = _ADVERT_WORDS.union(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing
+    sidebar social subscribe toolbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -118,6 +119,7 @@ class _Reader:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         is_block = tag in _TEXT_TAGS or tag in _GROUP_TAGS or tag in _NOISE_TAGS
+        hidden = hidden or not _ADVERT_WORDS.isdisjoint(words)
         if not (is_block or hidden) or (attributes.endswith("/") and tag == "svg"):
             return
         self.end_block()
