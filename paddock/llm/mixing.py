@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from paddock.llm.frames import documents, stored_result
 from paddock.sources.scratch import materialize
 
-# The words of a budget that are left to the knapsack, at least; the rest is taken evenly from all lengths.
-KNAPSACK_WORDS = 1 << 13
-
+# The words of a budget that are left to the knapsack, at first and if that misses; the rest comes from all lengths.
+_KNAPSACK_WORDS = (1 << 13, 1 << 17)
 _DRAW_BITS = 64
 _LOT_BITS = 12
 _QUOTAS = "source string, size bigint, source_size bigint, target double, epochs bigint, quota bigint"
@@ -62,16 +61,24 @@ def mix_sources(
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each positive length, at most ``counts``, add up to ``budget`` or come closest to it."""
-    reserve = max(KNAPSACK_WORDS, 2 * int(lengths.max(initial=0)))
-    total = max(1, int(lengths @ counts))
-    even, taken, owed = max(0, budget - reserve), np.zeros(len(lengths), np.int64), 0
+    for reserve in _KNAPSACK_WORDS:
+        taken = _even_share(lengths, counts, max(0, budget - max(reserve, 2 * int(lengths.max(initial=0)))))
+        taken += _knapsack(lengths, counts - taken, budget - int(lengths @ taken))
+        if lengths @ taken == budget:
+            break
+    return taken
+
+
+def _even_share(lengths: np.ndarray, counts: np.ndarray, words: int) -> np.ndarray:
+    """The same share of the documents of every length, so that they have nearly but at most that many words."""
+    total, taken, owed = int(lengths @ counts), np.zeros(len(lengths), np.int64), 0
     # What rounding leaves of one length's share passes on to the next shorter one. It is counted in 1 / total words.
     for row in np.argsort(-lengths).tolist():
         length, available = int(lengths[row]), int(counts[row])
-        owed += length * available * even
+        owed += length * available * words
         taken[row] = n_taken = min(available, owed // (length * total))
         owed -= n_taken * length * total
-    return taken + _knapsack(lengths, counts - taken, budget - int(lengths @ taken))
+    return taken
 
 
 def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
