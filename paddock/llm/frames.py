@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.session import default_settings, parallelism
@@ -14,11 +14,22 @@ from paddock.sources.scratch import scratch_path, scratch_scope
 BROADCAST_ROWS_SETTING = "spark.paddock.broadcastRows"
 
 _BROADCAST_ROWS = 100_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_VALUES = 1 << 15
 # Every step ends in a written table, so its shuffle files are of no use afterwards, not even for recovery.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, send texts to Python 4 MB at a time from now on.
+
+    A batch is copied several times outside the heap, so Spark's 64 MB cost an executor hundreds for each core. Results
+    are lazy, so the setting has to outlast the call that builds them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4000000")
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -28,6 +39,7 @@ def one_per_id(rows: DataFrame, id_column: str, **values: Column) -> DataFrame:
 
     Repeats are looked for in the ids alone, so the values of a sound table are never shuffled.
     """
+    bound_batches(rows.sparkSession)
     rows = rows.select(F.col(id_column).cast("bigint"), *(value.alias(name) for name, value in values.items()))
     rows = rows.where(F.col(id_column).isNotNull())
     if rows.groupBy(id_column).count().where("count > 1").count() == 0:

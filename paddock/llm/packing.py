@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import binary_column, owners_of, ranges
-from paddock.llm.frames import corpus_size, text_or_empty
+from paddock.llm.frames import bound_batches, corpus_size, text_or_empty
 from paddock.llm.tokens import Encoder
 
 POOL_PIECES = 16_384
@@ -76,6 +76,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048, en
     32-bit integers. A null or empty text is the end id alone. Every row counts, so a document that a mix repeats is
     packed as often. Null ids are left out, other columns are ignored and an empty table has no pieces.
     """
+    bound_batches(docs.sparkSession)
     encoder = Encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
