@@ -79,29 +79,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> Da
     A table that is counted to be small is broadcast. Otherwise rows are salted by the column ``spread_by``, and a
     table row is copied to just those salts that ask for it.
     """
-    if _is_small(table):
+    spark = rows.sparkSession
+    if table.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(spark))))
     copies = salted.select(key, "_salt").distinct().join(table, key).repartition(key, "_salt")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def take_documents(docs: DataFrame, decisions: DataFrame, copies: str) -> DataFrame:
-    """Each document with all its columns, as often as a number or a boolean in the stored ``decisions`` says.
-
-    Only the documents that are not taken exactly once are looked up, so when those are few no text is shuffled.
-    """
+    """Each document with all its columns, as often as a number or a boolean in its row of ``decisions`` says."""
     names = {name: name if name == "doc_id" else f"column_{place}" for place, name in enumerate(docs.columns)}
     others = {alias: F.col(alias) for alias in names.values() if alias != "doc_id"}
     rows = one_per_id(docs.toDF(*names.values()), "doc_id", **others)
-    changed = decisions.select("doc_id", F.col(copies).cast("int").alias("copies")).where("copies != 1")
-    rows = rows.join(F.broadcast(changed) if _is_small(changed) else changed, "doc_id", "left")
-    repeated = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))))
-    return repeated.select(*names.values()).toDF(*names)
-
-
-def _is_small(narrow: DataFrame) -> bool:
-    return narrow.count() <= int(narrow.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+    taken = decisions.select(F.explode(F.array_repeat("doc_id", F.col(copies).cast("int"))).alias("doc_id"))
+    return rows.join(taken, "doc_id").select(*names.values()).toDF(*names)
 
 
 def sum_over_tasks(rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
