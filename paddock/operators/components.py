@@ -1,11 +1,9 @@
 """Connected components, by repeatedly contracting neighbours into one node."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.groups import to_list
-from paddock.operators.slicing import WHOLE_UP_TO, Slicing, slice_rows
+from paddock.operators.slicing import Slicing
 from paddock.sources.scratch import materialize
 
 
@@ -14,23 +12,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     An edge from a node to itself lists that node without linking it. In each pass every node merges into the
     neighbour with the least hash, which shrinks the graph by a constant factor whatever its shape, so even a
-    long chain takes a logarithmic number of passes. Once what is left is small, one task finishes it.
+    long chain takes a logarithmic number of passes. They end when no link is left.
     """
     edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     labels = edges.selectExpr("explode(array(a, b)) AS node").distinct().withColumn("label", F.col("node"))
     links = edges.where("a != b")
-    n_links = links.count()
-    small_enough = WHOLE_UP_TO * slice_rows(edges.sparkSession, n_links)
     n_passes = 0
-    while n_links > small_enough:
+    while not links.isEmpty():
         n_passes += 1
         merged = materialize(_least_neighbours(links, seed=n_passes))
         labels = materialize(_replace(labels, "label", "node", merged))
         links = _replace(materialize(_replace(links, "a", "b", merged)), "b", "a", merged)
         links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        n_links = links.count()
-    roots = links.groupBy().applyInArrow(_union_find, "old bigint, new bigint")
-    labels = materialize(_replace(labels, "label", "node", roots))
 
     groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     by_label = Slicing.plan(labels, ["label"], ["node"])
@@ -50,18 +43,3 @@ def _replace(rows: DataFrame, column: str, other: str, merged: DataFrame) -> Dat
     slicing = Slicing.plan(rows, [column], [other])
     joined = slicing.lookup(slicing.assign(rows), merged.withColumnRenamed("old", column))
     return joined.select(F.coalesce("new", column).alias(column), other)
-
-
-def _union_find(links: pa.Table) -> pa.Table:
-    parent = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = above
-        return node
-
-    for a, b in zip(to_list(links["a"]), to_list(links["b"])):
-        parent[root(a)] = root(b)
-    nodes = list(parent)
-    return pa.table({"old": pa.array(nodes, pa.int64()), "new": pa.array(map(root, nodes), pa.int64())})
