@@ -52,6 +52,10 @@ class Fold(ABC):
     def carry(self, summary: tuple, state: tuple) -> tuple[tuple, bool]:
         """The state in which the slice closes if it opens in ``state``, and whether that is certain."""
 
+    def run_slice(self, state: tuple, closing: tuple | None, *columns: list) -> Iterable[tuple]:
+        """``run``, given the state in which the next slice opens, if any, for a rule that needs to check it."""
+        return self.run(state, *columns)
+
 
 def fold(
     rows: DataFrame,
@@ -74,16 +78,21 @@ def fold(
         ledger = _settle(rows.where(f"{SLICE} > 0"), slicing, rule, list(starts), within)
         rows = join_with_nulls(rows, ledger.drop("_summary", "_doubt"), [*slicing.partition, *within])
     else:
-        rows = rows.withColumn("_opening", F.expr("binary(NULL)"))
+        rows = rows.withColumns(dict.fromkeys(["_opening", "_closing"], F.expr("binary(NULL)")))
+
+    def run(given: tuple, *columns: list) -> Iterable[tuple]:
+        closing, *opening = given
+        return rule.run_slice(_state(*opening), closing and pickle.loads(closing), *columns)
+
     return map_groups(
         rows,
         [*slicing.groups, *within],
         slicing.order,
-        lambda given, *columns: rule.run(_state(*given), *columns),
-        constants=["_opening", *starts],
+        run,
+        constants=["_closing", "_opening", *starts],
         inputs=rule.inputs,
         outputs=rule.outputs,
-        drop=[*MARKS, "_opening", *starts, *drop],
+        drop=[*MARKS, "_opening", "_closing", *starts, *drop],
     )
 
 
@@ -124,15 +133,15 @@ def _settle(rows: DataFrame, slicing: Slicing, rule: Fold, starts: list[str], wi
             "count_if(_doubt > 0)",
             f"min({SLICE}) FILTER (WHERE {chosen})",
             f"max({SLICE}) FILTER (WHERE {chosen})",
-            f"coalesce(sum(length(_opening) + {_LEDGER_ROW_BYTES}), 0)",
+            f"coalesce(sum(2 * length(_opening) + {_LEDGER_ROW_BYTES}), 0)",
         ).first()
         if not n_doubtful:
             return F.broadcast(ledger) if n_bytes <= _BROADCAST_BYTES else ledger
         logger.info("%s: %d slices are still in doubt", type(rule).__name__, n_doubtful)
         nearby = packed.where(f"{SLICE} BETWEEN {first} AND {last}").drop("_opening", "_summary")
-        guesses = ledger.where(chosen).drop("_summary", "_doubt")
+        guesses = ledger.where(chosen).drop("_summary", "_closing", "_doubt")
         again = rehearsed(join_with_nulls(nearby, guesses, labels, "inner")).drop(*starts, PACKED)
-        summaries = again.unionByName(ledger.where(f"NOT ({chosen})").drop("_doubt"))
+        summaries = again.unionByName(ledger.where(f"NOT ({chosen})").drop("_closing", "_doubt"))
         # Guessing is scaled back while it does not pay, which keeps the total work linear in the slices.
         if n_before is not None:
             reach = max(2 * (n_before - n_doubtful), reach // 2, 1)
@@ -140,17 +149,17 @@ def _settle(rows: DataFrame, slicing: Slicing, rule: Fold, starts: list[str], wi
 
 
 def _chain(summaries: DataFrame, keys: Sequence[str], rule: Fold) -> DataFrame:
-    """Give each slice the state that reaches it, and number a key's doubtful slices from 1 in ``_doubt``."""
+    """Give each slice the states that reach and leave it, and number a key's doubtful slices from 1 in ``_doubt``."""
 
-    def chain(openings: list[bytes], packed: list[bytes]) -> Iterator[tuple[bytes, int]]:
+    def chain(openings: list[bytes], packed: list[bytes]) -> Iterator[tuple[bytes, bytes | None, int]]:
         state, n_doubts = pickle.loads(openings[0]), 0
         for summary in packed[:-1]:
             opening = pickle.dumps(state)
             state, certain = rule.carry(pickle.loads(zlib.decompress(summary)), state)
             n_doubts += not certain
-            yield opening, 0 if certain else n_doubts
+            yield opening, pickle.dumps(state), 0 if certain else n_doubts
         # Nothing depends on how the last slice closes.
-        yield pickle.dumps(state), 0
+        yield pickle.dumps(state), None, 0
 
-    shape = {"inputs": ["_opening", "_summary"], "outputs": "_opening binary, _doubt int"}
+    shape = {"inputs": ["_opening", "_summary"], "outputs": "_opening binary, _closing binary, _doubt int"}
     return map_groups(summaries, keys, [SLICE], chain, **shape)

@@ -17,9 +17,17 @@ class Rule(Fold):
     as DDL, and ``initial`` is the state before a key's first record. ``step`` must be a pure function, since
     it is also tried on guessed states when a key is too large for one task.
 
-    ``counters`` names the integer fields that ``step`` only ever adds to and never decides by. A guess may be
-    wrong in those and still settle its slice. A rule whose other fields never forget the past is still exact,
-    but takes a pass for every slice of its largest key.
+    Such a key is cut into slices. It takes a pass for each unless the rule soon forgets its past or says more:
+
+    * ``counters`` names the integer fields that ``step`` only ever adds to and never decides by, so that a guess
+      may be wrong in those and still settle its slice;
+    * ``merge(state, part)`` gives the state after some records from the one before them and the one that they
+      lead to from ``initial``, which settles all slices at once;
+    * a subclass may supply any exact summary of a slice, as ``rehearse`` and ``carry``.
+
+    These claims are checked: the job fails if a slice does not close in the state in which the next one opened.
+
+    ``report`` is a function of the state and the DDL of its result, to be output in place of a bulky state.
     """
 
     def __init__(
@@ -30,20 +38,29 @@ class Rule(Fold):
         state: str,
         initial: tuple,
         counters: Sequence[str] = (),
+        merge: Callable[[tuple, tuple], tuple] | None = None,
+        report: tuple[Callable[[tuple], tuple], str] | None = None,
     ):
-        self.step, self.inputs, self.outputs, self.initial = step, list(inputs), state, tuple(initial)
+        self.step, self.inputs, self.state, self.initial = step, list(inputs), state, tuple(initial)
         self.fields = StructType.fromDDL(state).names
         if len(self.initial) != len(self.fields) or not set(counters) <= set(self.fields):
             raise ValueError(f"the initial state and the counters must match the fields {self.fields}")
         self._is_counter = [name in counters for name in self.fields]
+        self._merge = merge
+        self._report, self.outputs = report or (tuple, state)
 
     def run(self, state: tuple, *columns: list) -> Iterator[tuple]:
+        return self.run_slice(state, None, *columns)
+
+    def run_slice(self, state: tuple, closing: tuple | None, *columns: list) -> Iterator[tuple]:
         for values in zip(*columns):
             state = self.step(state, *values)
-            yield state
+            yield self._report(state)
+        if closing is not None and not all(map(_same, state, closing)):
+            raise ValueError(f"the rule's counters, merge or summary promised the state {closing}, not {state}")
 
     def rehearse(self, guess: tuple, *columns: list) -> tuple:
-        closing = guess
+        closing = guess = self.initial if self._merge else guess
         try:
             for values in zip(*columns):
                 closing = self.step(closing, *values)
@@ -53,6 +70,8 @@ class Rule(Fold):
         return guess, tuple(closing)
 
     def carry(self, summary: tuple, state: tuple) -> tuple[tuple, bool]:
+        if self._merge:
+            return tuple(self._merge(state, summary[1])), True
         fields = list(zip(self._is_counter, state, *summary))
         closing = tuple(end + actual - guessed if counts else end for counts, actual, guessed, end in fields)
         return closing, all(counts or _same(actual, guessed) for counts, actual, guessed, _ in fields)
@@ -92,7 +111,7 @@ def apply_rule(
     rows = rows.dropna(subset=list(keys))
     slicing = Slicing.plan(rows, keys, order)
     arranged = slicing.arrange(rows)
-    start = F.struct(*map(F.lit, rule.initial)).cast(StructType.fromDDL(rule.outputs))
+    start = F.struct(*map(F.lit, rule.initial)).cast(StructType.fromDDL(rule.state))
     if saved is not None:
         arranged = slicing.lookup(arranged, saved.select(*keys, F.struct(*rule.fields).alias("_saved")))
         start = F.coalesce("_saved", start)

@@ -1,5 +1,10 @@
 """Pack each zoo's parcels into loads: a rule of the kind that users write for ``apply_rule``."""
 
+import math
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators.rules import Rule, apply_rule
@@ -8,19 +13,63 @@ from paddock.plans import inputs
 LOAD_CALORIES = 10_000
 
 
-def load_rule(limit: int = LOAD_CALORIES) -> Rule:
-    """A parcel joins the open load while that stays within ``limit``; otherwise it opens the next one."""
+class LoadRule(Rule):
+    """A parcel joins the open load while that stays within ``limit``; otherwise it opens the next one.
+
+    Equal parcels never forget where the first load began, so guessing would not settle a large zoo. But how a slice
+    closes depends only on which of its parcels first opens a load, and its summary follows each that can.
+    """
+
+    def __init__(self, limit: int = LOAD_CALORIES):
+        def step(state: tuple, calories: int) -> tuple:
+            load_no, loaded = state
+            if loaded is not None and loaded + calories <= limit:
+                return load_no, loaded + calories
+            return load_no + 1, calories
+
+        super().__init__(step, inputs=["calories"], state="load_no bigint, load_calories bigint", initial=(0, None))
+        self._limit = limit
+
+    def rehearse(self, guess: tuple, calories: list) -> tuple:
+        """Cases ``(from room, below room, loads opened, last load)`` for the room that the open load has left.
+
+        Only negative parcels leave more room than the limit, so far beyond it just the guess is covered.
+        """
+        sums = list(accumulate(calories, initial=0))
+        closings = self._closings(sums)
+        cases, peak, guessed = [], -math.inf, self._room(guess)
+        for opener, total in enumerate(sums[1:]):
+            if total > peak:
+                if peak <= 2 * self._limit or peak - self._limit <= guessed < total + self._limit:
+                    cases.append((peak, total, *closings[opener]))
+                peak = total
+        return cases, peak, sums[-1]
+
+    def carry(self, summary: tuple, state: tuple) -> tuple[tuple, bool]:
+        (cases, peak, total), room = summary, self._room(state)
+        if room >= peak:
+            return (state[0], state[1] + total), True
+        _, below, n_opened, last_load = cases[bisect_right(cases, room, key=itemgetter(0)) - 1]
+        return (state[0] + n_opened, last_load), room < below
 
-    def step(state: tuple, calories: int) -> tuple:
-        load_no, loaded = state
-        if loaded is not None and loaded + calories <= limit:
-            return load_no, loaded + calories
-        return load_no + 1, calories
+    def _room(self, state: tuple) -> float:
+        return -math.inf if state[1] is None else self._limit - state[1]
 
-    fields = "load_no bigint, load_calories bigint"
-    return Rule(step, inputs=["calories"], state=fields, initial=(0, None), counters=["load_no"])
+    def _closings(self, sums: list[int]) -> list[tuple[int, int]]:
+        """For each parcel, if it opens a load: how many are opened from there on, and the calories of the last."""
+        closings = [None] * (len(sums) - 1)
+        # The later parcels that bring the running sum to a new high, the nearest and lowest last.
+        highs = []
+        for parcel in reversed(range(len(closings))):
+            n_beyond = bisect_left(highs, -sums[parcel] - self._limit, key=lambda later: -sums[later + 1])
+            n_opened, last_load = closings[highs[n_beyond - 1]] if n_beyond else (0, sums[-1] - sums[parcel])
+            closings[parcel] = n_opened + 1, last_load
+            while highs and sums[highs[-1] + 1] <= sums[parcel + 1]:
+                highs.pop()
+            highs.append(parcel)
+        return closings
 
 
 def keyed_rule_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel with the number of its load and the load's calories after it."""
-    return apply_rule(inputs.load_parcels(spark, data_dir), ["zoo_id"], ["seq"], load_rule()).drop("calories")
+    return apply_rule(inputs.load_parcels(spark, data_dir), ["zoo_id"], ["seq"], LoadRule()).drop("calories")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators.changelog import latest_per_key
 from paddock.operators.rules import Rule, apply_rule
 from paddock.plans.inputs import PARCEL_SCREEN
-from paddock.plans.loads import LOAD_CALORIES, load_rule
+from paddock.plans.loads import LOAD_CALORIES, LoadRule
 from paddock.sources.outputs import BATCH, BatchLog, KeyedTable
 from paddock.sources.tables import FOOD_PARCELS
 from paddock.streaming.replay import replay
@@ -18,6 +18,8 @@ def stream_rule(
     log: DataFrame, keys: Sequence[str], rule: Rule, output: str, state: str, every: str | None = None
 ) -> BatchLog:
     """Append to ``results`` what ``apply_rule`` gives for a streaming log that arrives in ``seq`` order."""
+    if rule.outputs != rule.state:
+        raise ValueError("a streamed rule continues from its last output, so that cannot be a report")
     spark = log.sparkSession
     results = BatchLog(spark, f"{output}/results", f"{log.drop(*rule.fields).schema.toDDL()}, {rule.outputs}")
     states = KeyedTable(spark, f"{state}/keys", f"{log.select(*keys).schema.toDDL()}, {rule.outputs}", keys)
@@ -36,7 +38,7 @@ def run_load_stream(
 ) -> BatchLog:
     """Pack each zoo's arriving parcels into loads of at most ``limit`` calories."""
     log = PARCEL_SCREEN.passed(FOOD_PARCELS.stream(spark, parcels)).select("seq", "zoo_id", "calories")
-    return stream_rule(log, ["zoo_id"], load_rule(limit), output, state, every)
+    return stream_rule(log, ["zoo_id"], LoadRule(limit), output, state, every)
 
 
 def keyed_rule_loads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
