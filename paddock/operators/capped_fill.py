@@ -18,10 +18,11 @@ _TRIES_PER_PARCEL = 32
 _CHUNK = 256
 # From this many different fills on, one array operation for each parcel beats a loop for each fill.
 _MANY_FILLS = 32
+_LEAST_FILL = -(2**63)
 
 
 class CappedFill(Fold):
-    """The state is the fill and the number of parcels taken. A null cap takes nothing.
+    """The state is the fill and the number of parcels taken. A null cap takes nothing, and no fill leaves 64 bits.
 
     A refused parcel uses no room, so this is not a running sum: under a cap of 5, parcels of 3, 3 and 2 give
     3, a refusal and 5.
@@ -33,7 +34,7 @@ class CappedFill(Fold):
     def run(self, state: tuple, calories: list, caps: list) -> Iterator[tuple]:
         fill, n_accepted = state
         for amount, cap in zip(calories, caps):
-            accepted = cap is not None and fill + amount <= cap
+            accepted = cap is not None and _LEAST_FILL <= fill + amount <= cap
             if accepted:
                 fill += amount
                 n_accepted += 1
@@ -48,10 +49,15 @@ class CappedFill(Fold):
         if not offers:
             return ()
         amounts, limits = zip(*offers)
+        least_safe = _LEAST_FILL - sum(amount for amount in amounts if amount < 0)
+        if guess[0] < least_safe:
+            *_, (_, closing, n_taken) = self.run((guess[0], 0), calories, caps)
+            return 1, np.array([[guess[0]], [closing], [n_taken], [0]], object)
         # Python's integers take over where 64 bits might not be enough.
         is_huge = abs(guess[0]) + sum(map(abs, amounts)) + max(map(abs, limits)) > 2**50
         amounts, limits = (np.array(values, object if is_huge else np.int64) for values in (amounts, limits))
         unit, openings = _openings(guess[0], amounts, limits)
+        openings = openings[openings >= least_safe]
         # Stored as differences, the table compresses to very little.
         return unit, np.diff([openings, *_feed_all(openings, amounts, limits)], prepend=0)
 

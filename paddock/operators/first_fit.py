@@ -1,76 +1,13 @@
-"""Give each parcel to the lowest-numbered animal of its zoo that has room for it.
-
-Inputs are as in ``allocation``. There are two exact methods, and each zoo gets the one that suits it.
-
-* By relay: one loop over the zoo's rows. It takes any number of animals in one pass, but is sequential.
-* In turns: the lowest animal eats what it can of all parcels, the next one of what is left, and so on. That is a
-  pass for each animal, but every pass is a capped fill and can use the whole cluster.
-"""
-
-from functools import reduce
+"""Give each parcel to the lowest-numbered animal of its zoo that has room for it. Inputs are as in ``allocation``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.allocation import PAIR, as_known, label_outcomes, offer_to_first
+from paddock.operators.allocation import label_outcomes
 from paddock.operators.relay import WAS_OFFERED, feed_by_relay
-from paddock.operators.scans import EARLIEST
-from paddock.operators.slicing import Slicing
-from paddock.session import concurrency
-from paddock.sources.scratch import materialize
-
-# A turn costs much more for each parcel than the relay. Turns pay only with this many busy tasks for each animal.
-TASKS_PER_ANIMAL = 32
 
 
 def first_fit(parcels: DataFrame, animals: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each parcel with ``animal_id``, ``fill`` and ``status``; it is discarded only if no animal has room."""
-    parcels = parcels.withColumn(WAS_OFFERED, F.lit(False))
-    present, totals = _as_logged(animals, known)
-    zoos = _zoos_to_feed_in_turns(parcels, present)
-    if zoos is None:
-        fed = feed_by_relay(parcels, animals, known)
-    else:
-        # These zoos are all cut into slices, which bounds their number.
-        theirs = [rows.join(F.broadcast(zoos), "zoo_id", "left_semi") for rows in (parcels, present)]
-        others = [rows.join(F.broadcast(zoos), "zoo_id", "left_anti") for rows in (parcels, animals)]
-        fed = feed_by_relay(*others, known).unionByName(_feed_in_turns(*theirs, totals), allowMissingColumns=True)
-    outcomes = label_outcomes(fed.select(*parcels.columns, "animal_id", "fill"), "animal_id IS NOT NULL", WAS_OFFERED)
-    return outcomes.drop(WAS_OFFERED)
-
-
-def _as_logged(animals: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """The same start, with the animals of earlier runs as rows of the log and only their totals known."""
-    logged = animals.select("seq", *PAIR, "max_calories")
-    if known is None:
-        return logged, None
-    present = known.where("max_calories IS NOT NULL").select(F.lit(EARLIEST).alias("seq"), *PAIR, "max_calories")
-    return logged.unionByName(present), as_known(known)
-
-
-def _zoos_to_feed_in_turns(parcels: DataFrame, animals: DataFrame) -> DataFrame | None:
-    """The zoos with very many parcels for few animals, if there are any."""
-    n_tasks = concurrency(parcels.sparkSession)
-    if n_tasks <= TASKS_PER_ANIMAL or not (slicing := Slicing.plan(parcels, ["zoo_id"])).splits:
-        return None
-    busy = slicing.slices().groupBy("zoo_id").agg(F.expr(f"least(count(*), {n_tasks}) AS n_tasks"))
-    herds = animals.join(F.broadcast(busy), "zoo_id", "left_semi").select(*PAIR).distinct().groupBy("zoo_id").count()
-    chosen = busy.join(herds, "zoo_id", "left").where(f"coalesce(count, 0) * {TASKS_PER_ANIMAL} < n_tasks")
-    zoos = materialize(chosen.select("zoo_id"))
-    return None if zoos.isEmpty() else zoos
-
-
-def _feed_in_turns(parcels: DataFrame, animals: DataFrame, totals: DataFrame | None) -> DataFrame:
-    """What ``feed_by_relay`` gives. The zoos have fewer animals than slices, so the list of turns is small."""
-    turn_no = "row_number() OVER (PARTITION BY zoo_id ORDER BY animal_id) AS turn"
-    turns = materialize(animals.select(*PAIR).distinct().selectExpr(*PAIR, turn_no))
-    animals = materialize(animals.join(F.broadcast(turns), list(PAIR)), "turn")
-
-    meals, waiting = [], parcels
-    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
-        offers = materialize(offer_to_first(waiting, animals.where(f"turn = {turn}"), totals), "accepted")
-        meals.append(offers.where("accepted").select(*parcels.columns, "animal_id", "fill"))
-        refused = offers.where("NOT accepted")
-        waiting = refused.withColumn(WAS_OFFERED, F.expr(f"{WAS_OFFERED} OR animal_id IS NOT NULL"))
-        waiting = waiting.select(*parcels.columns)
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), meals, waiting)
+    fed = feed_by_relay(parcels.withColumn(WAS_OFFERED, F.lit(False)), animals, known)
+    return label_outcomes(fed, "animal_id IS NOT NULL", WAS_OFFERED).drop(WAS_OFFERED)

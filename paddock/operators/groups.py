@@ -64,16 +64,18 @@ def pack_groups(
     *,
     constants: Sequence[str],
     inputs: Sequence[str],
+    to_bytes: Callable[[pa.Table], bytes] | None = None,
 ) -> DataFrame:
     """One row for each group, with its first row's ``constants`` and its sorted ``inputs`` in ``PACKED``.
 
-    A loop that goes over the groups again then pays for no further sort or row conversion.
+    A loop that goes over the groups again then pays for no further sort or row conversion. Unless
+    ``to_bytes`` packs them in its own way, ``unpack`` gives the inputs back.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_groups(batches):
             values = table.select(inputs)
-            packed = [_to_bytes(values[start:end]) for start, end in pairwise([*starts, len(table)])]
+            packed = [(to_bytes or _to_bytes)(values[start:end]) for start, end in pairwise([*starts, len(table)])]
             yield from table.select(constants).take(starts).append_column(PACKED, [packed]).to_batches()
 
     schema = StructType([rows.schema[name] for name in constants]).add(PACKED, "binary")

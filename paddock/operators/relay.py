@@ -1,15 +1,15 @@
 """First fit by one loop over each zoo's rows, cut in two directions where a zoo is too large for one task.
 
-* Its rows are cut into slices, which are sorted and packed in parallel. A relay of short tasks then carries
+* Its rows are cut into slices, which are sorted and summarised in parallel. A relay of short tasks then carries
   just the animals' caps and totals from slice to slice. With those, all slices are fed in parallel.
 * Its animals are cut into shelves by id. A shelf is offered the parcels that all lower shelves refused.
 
-So the sequential part is a loop over bare numbers, and no task holds more than a few slices and one shelf. The
+The relay jumps over every run of parcels that one animal takes whole or nobody takes. What stays sequential is the
+animal rows and the places where the taker changes, and no task holds more than a few slices and one shelf. The
 slices are not rehearsed, as other folds' are, because no guess would hit the exact room of every animal.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paddock.operators.allocation import PAIR
-from paddock.operators.groups import PACKED, map_groups, pack_groups, to_list, unpack
+from paddock.operators.groups import PACKED, map_groups, pack_groups, to_list
+from paddock.operators.herds import INPUTS, Herd, skim, summarised
 from paddock.operators.scans import IS_PROBE, interleave
-from paddock.operators.slicing import LAST_SLICE, MARKS, MAX_SLICE_ROWS, SLICE, Slicing, slice_rows
+from paddock.operators.slicing import LAST_SLICE, MARKS, MAX_SLICE_ROWS, SLICE, Slicing
 from paddock.sources.outputs import BatchLog
 from paddock.sources.scratch import materialize, scratch_path
 
@@ -30,8 +31,7 @@ WAS_OFFERED = "_was_offered"
 SLICES_PER_LEG = 16
 
 _ORDER = ("seq", IS_PROBE, "animal_id")
-_ANIMAL = ("animal_id", "max_calories", "fill")
-_INPUTS = (*_ANIMAL, "calories")
+_ANIMAL = INPUTS[:3]
 _OPENINGS = pa.schema({"zoo_id": pa.int64(), SLICE: pa.int32(), **dict.fromkeys(_ANIMAL, pa.int64())})
 
 
@@ -41,12 +41,13 @@ def feed_by_relay(parcels: DataFrame, animals: DataFrame, known: DataFrame | Non
     if known is not None:
         # Here and below, rows that say how animals stand at the start have no seq, and so sort first.
         animals = animals.unionByName(known.select("zoo_id", *_ANIMAL), allowMissingColumns=True)
-    shelves, largest_herd = _plan_shelves(animals)
+    shelves = Slicing.plan(animals.select(*PAIR).distinct(), ["zoo_id"], ["animal_id"], at_least=MAX_SLICE_ROWS)
     shelved = shelves.assign(animals)
 
     decided, waiting = [], parcels
     for shelf in range(1, max(shelves.depth, 1) + 1):
-        offered = _feed_shelf(waiting, shelved.where(f"greatest({SLICE}, 1) = {shelf}").drop(SLICE), largest_herd)
+        on_shelf = shelved.where(f"greatest({SLICE}, 1) = {shelf}").drop(SLICE)
+        offered = _feed_shelf(waiting, on_shelf, shelves.largest_key)
         if shelf < shelves.depth:
             offered = shelves.with_last_slice(materialize(offered))
             passes_on = f"animal_id IS NULL AND {LAST_SLICE} > {shelf}"
@@ -56,16 +57,6 @@ def feed_by_relay(parcels: DataFrame, animals: DataFrame, known: DataFrame | Non
     return reduce(DataFrame.unionByName, decided)
 
 
-def _plan_shelves(animals: DataFrame) -> tuple[Slicing, int]:
-    """The cuts in each zoo's animal ids, and the most animals that any zoo has."""
-    pairs = animals.select(*PAIR).distinct()
-    largest_herd = pairs.groupBy("zoo_id").count().agg(F.max("count")).first()[0] or 0
-    by_id = ("zoo_id",), ("animal_id",)
-    if largest_herd <= slice_rows(animals.sparkSession, largest_herd, at_least=MAX_SLICE_ROWS):
-        return Slicing(*by_id), largest_herd
-    return Slicing.plan(materialize(pairs), *by_id, at_least=MAX_SLICE_ROWS), largest_herd
-
-
 def _feed_shelf(parcels: DataFrame, animals: DataFrame, largest_herd: int) -> DataFrame:
     rows = interleave(animals, parcels)
     # Every slice gets a copy of its zoo's animals, which should not outnumber its own rows.
@@ -77,8 +68,8 @@ def _feed_shelf(parcels: DataFrame, animals: DataFrame, largest_herd: int) -> Da
         slicing.gather_once(rows),
         slicing.groups,
         _ORDER,
-        lambda *columns: _feed({}, {}, *columns),
-        inputs=_INPUTS,
+        lambda *columns: Herd({}, {}, columns[0]).feed(*columns),
+        inputs=INPUTS,
         outputs="animal_id bigint, fill bigint, _any_present boolean",
         drop=[*MARKS, "max_calories"],
     )
@@ -88,7 +79,8 @@ def _feed_shelf(parcels: DataFrame, animals: DataFrame, largest_herd: int) -> Da
 
 def _openings(rows: DataFrame, slicing: Slicing) -> DataFrame:
     """For every slice but a zoo's first, the animals as the slices before it left them."""
-    packed = pack_groups(slicing.gather_once(rows), slicing.groups, _ORDER, constants=slicing.partition, inputs=_INPUTS)
+    shape = {"constants": slicing.partition, "inputs": INPUTS, "to_bytes": summarised}
+    packed = pack_groups(slicing.gather_once(rows), slicing.groups, _ORDER, **shape)
     leg_no = f"({SLICE} - 1) div {SLICES_PER_LEG} AS leg"
     packed = materialize(packed.selectExpr("bigint(zoo_id) AS zoo_id", SLICE, PACKED, leg_no), "leg")
 
@@ -112,62 +104,10 @@ def _leg(numbers: range) -> Callable[..., pa.Table]:
         packed, openings = dict(zip(slices[SLICE].to_pylist(), slices[PACKED].to_pylist())), []
         for number in numbers:
             if number in packed:
-                for _ in _feed(caps, fills, *unpack(packed[number])):
-                    pass
+                skim(caps, fills, packed[number])
             place = [key[0].as_py()] * len(fills), [number + 1] * len(fills)
             columns = [*place, list(fills), list(map(caps.get, fills)), list(fills.values())]
             openings.append(pa.table(columns, schema=_OPENINGS))
         return pa.concat_tables(openings)
 
     return relay
-
-
-def _feed(
-    caps: dict, fills: dict, animal_ids: list, new_caps: list, opening_fills: list, calories: list
-) -> Iterator[tuple]:
-    """Go through a zoo's rows, updating its ``caps`` and ``fills``.
-
-    Each row gives the animal that took it, that animal's new fill, and whether any animal was present.
-    """
-    rooms = _Rooms(sorted({*caps, *animal_ids} - {None}))
-    for animal, cap in caps.items():
-        rooms.set(animal, cap - fills[animal])
-    for animal, cap, opening_fill, amount in zip(animal_ids, new_caps, opening_fills, calories):
-        if animal is not None:
-            fills.setdefault(animal, opening_fill or 0)
-            if cap is not None:
-                caps[animal] = cap
-                rooms.set(animal, cap - fills[animal])
-            yield None, None, None
-        elif (taker := rooms.first_with(amount)) is None:
-            yield None, None, bool(caps)
-        else:
-            fills[taker] += amount
-            rooms.set(taker, caps[taker] - fills[taker])
-            yield taker, fills[taker], True
-
-
-class _Rooms:
-    """A tournament tree over animals in id order, which finds the first with enough room in log time."""
-
-    def __init__(self, animals: list[int]):
-        self._animals = animals
-        self._first_leaf = 1 << max(len(animals) - 1, 0).bit_length()
-        self._leaf = {animal: self._first_leaf + index for index, animal in enumerate(animals)}
-        self._most = [-math.inf] * (2 * self._first_leaf)
-
-    def set(self, animal: int, room: int) -> None:
-        most, node = self._most, self._leaf[animal]
-        while node and most[node] != room:
-            most[node] = room
-            if most[node ^ 1] > room:
-                room = most[node ^ 1]
-            node >>= 1
-
-    def first_with(self, room: int) -> int | None:
-        most, node = self._most, 1
-        if most[node] < room:
-            return None
-        while node < self._first_leaf:
-            node = 2 * node + (most[2 * node] < room)
-        return self._animals[node - self._first_leaf]

@@ -48,6 +48,8 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    # About how many rows the largest key has.
+    largest_key: int = 0
     # A row for each key that is cut, with the ascending positions at which its later slices start.
     cuts: DataFrame | None = None
     # A row's position, as SQL.
@@ -68,11 +70,11 @@ class Slicing:
         n_rows, largest_key = _estimate_sizes(rows, keys, finest=slice_rows(spark, 0, at_least))
         size = slice_rows(spark, n_rows, at_least)
         if largest_key <= WHOLE_UP_TO * size:
-            return cls(keys, order)
+            return cls(keys, order, largest_key)
         sampled = _sample_cuts(rows, keys, order, size)
         found = sampled.toArrow()
         if not found.num_rows:
-            return cls(keys, order)
+            return cls(keys, order, largest_key)
 
         cuts, position = "_cuts", f"struct({_listed(order)})"
         if not pc.any(found["_has_ties"]).as_py():
@@ -81,6 +83,7 @@ class Slicing:
         return cls(
             keys,
             order,
+            largest_key,
             cuts=spark.createDataFrame(found, sampled.schema).select(*keys, F.col(cuts).alias("_cuts")),
             position=position,
             size=size,

@@ -4,7 +4,6 @@ import pytest
 from pyspark import TaskContext
 
 from paddock.functions.sizes import byte_order
-from paddock.operators import first_fit as first_fit_module
 from paddock.operators import folds, groups, relay
 from paddock.operators.allocation import as_known, first_only
 from paddock.operators.first_fit import first_fit
@@ -87,25 +86,16 @@ def test_first_fit_hands_animals_from_one_leg_of_its_relay_to_the_next(spark, od
     assert_right("feed_first_fit", feeding.feed_first_fit(spark, odd_dir).toArrow(), odd_dir)
 
 
-def test_busy_zoos_with_few_animals_are_fed_in_turns_with_the_same_outcomes(spark, slice_rows, monkeypatch):
+def test_first_fit_gives_the_same_outcomes_when_busy_zoos_are_cut(spark, slice_rows):
     amounts = [seq * 7 % 11 - 1 for seq in range(40)]
     few_animals = [3, (5, 60), *amounts, (2, 30), (9, 500), *amounts, (5, 90), *amounts]
     many_animals = [*((animal, 9) for animal in range(8)), *amounts * 3]
     cases = [few_animals, many_animals, amounts * 3, TWO_ANIMALS]
     columns = "zoo_id int, animal_id int, max_calories int, cap_seq int, fill int"
     known = spark.createDataFrame([(0, 2, None, None, 11), (0, 7, 20, -1, 4), (0, 8, None, None, 1)], columns)
-    by_relay = feed_cases(spark, first_fit, cases, known=known)
-
-    def feed_and_note_zoos(parcels, *rest, feed=first_fit_module._feed_in_turns):
-        in_turns.update(zoo for (zoo,) in tuples(parcels.select("zoo_id")))
-        return feed(parcels, *rest)
-
-    in_turns = set()
+    whole = feed_cases(spark, first_fit, cases, known=known)
     slice_rows(25)
-    monkeypatch.setattr(first_fit_module, "TASKS_PER_ANIMAL", 1)
-    monkeypatch.setattr(first_fit_module, "_feed_in_turns", feed_and_note_zoos)
-    assert feed_cases(spark, first_fit, cases, known=known) == by_relay
-    assert in_turns == {0, 2}
+    assert feed_cases(spark, first_fit, cases, known=known) == whole
 
 
 def test_a_ledger_too_large_to_broadcast_gives_the_same_outcomes(spark, odd_dir, slice_rows, configure, monkeypatch):

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,18 +12,19 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from paddock.operators import folds
+from paddock.operators import folds, herds
 from paddock.operators.allocation import first_only
 from paddock.operators.balancing import balance
 from paddock.operators.capped_fill import CappedFill
 from paddock.operators.changelog import deltas
 from paddock.operators.components import connected_components
+from paddock.operators.first_fit import first_fit
 from paddock.operators.packing import Packing
 from paddock.operators.rules import Rule, apply_rule, retracting_rule
 from paddock.operators.scans import BEFORE, WHOLE_KEY, highest, latest, lowest, running, total
 from paddock.operators.sets import DELTA_ORDER, running_least
 from paddock.operators.slicing import Slicing
-from paddock.plans.loads import load_rule
+from paddock.plans.loads import LoadRule
 from paddock.sources.tables import FOOD_PARCELS
 from paddock.streaming.rules import stream_rule
 from tests.models.placement import components
@@ -150,6 +152,64 @@ def test_a_hundred_slices_of_one_zoo_settle_in_a_few_passes(spark, slice_rows, m
     assert len(passes) <= 6
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(-25, 14), min_size=1), *[st.none() | st.integers(-60, 15)] * 2)
+def test_the_load_rule_is_certain_only_when_it_is_right(calories, guess, actual):
+    rule = LoadRule(limit=10)
+    closing, certain = rule.carry(rule.rehearse((0, guess), calories), (7, actual))
+    assert certain or (guess != actual and actual < -10)
+    assert not certain or closing == list(rule.run((7, actual), calories))[-1]
+
+
+def test_a_hundred_slices_of_equal_parcels_settle_their_loads_in_one_pass(spark, slice_rows, monkeypatch):
+    passes = []
+    monkeypatch.setattr(folds, "_chain", lambda *given, chain=folds._chain: passes.append(1) or chain(*given))
+    slice_rows(1000)
+    parcels = spark.range(100_000).selectExpr("id AS seq", "1 AS zoo_id", "300 AS calories")
+    loads = apply_rule(parcels, ["zoo_id"], ["seq"], LoadRule())
+    assert loads.where("load_no = seq div 33 + 1 AND load_calories = 300 * (seq % 33 + 1)").count() == 100_000
+    assert len(passes) == 1
+
+
+def test_a_wrongly_declared_counter_fails_the_job(spark, slice_rows):
+    slice_rows(10)
+    declared = {"inputs": ["id"], "state": "streak bigint", "initial": (0,), "counters": ["streak"]}
+    resets = Rule(lambda state, value: (state[0] + 1 if value % 7 else 0,), **declared)
+    with pytest.raises(PythonException, match="promised the state"):
+        apply_rule(spark.range(200).selectExpr("id", "0 AS k"), ["k"], ["id"], resets).collect()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.tuples(st.integers(0, 4), st.integers(-5, 400)) | st.integers(-4, 9), st.integers(1, 90))))
+def test_skimming_a_slice_leaves_the_animals_as_feeding_it_does(runs):
+    rows = [(9, 5, None, None)]
+    for item, repeats in runs:
+        rows += [(None, None, None, item)] * repeats if isinstance(item, int) else [(*item, None, None)]
+    columns, fed, skimmed = list(map(list, zip(*rows))), ({}, {}), ({}, {})
+    list(herds.Herd(*fed, columns[0]).feed(*columns))
+    herds.skim(*skimmed, herds.summarised(pa.table(columns, pa.schema(dict.fromkeys(herds.INPUTS, pa.int64())))))
+    assert skimmed == fed
+
+
+def test_first_fit_for_a_thousand_animals_with_a_third_of_the_parcels(spark, slice_rows):
+    slice_rows(10_000)
+    rng, rooms, expected = random.Random(3), np.full(1000, 150_000), []
+    calories = [rng.choice([100, 200, 300, 400]) * (-1 if rng.random() < 0.001 else 1) for _ in range(100_000)]
+    for seq, amount in enumerate(calories):
+        taker = int(np.argmax(rooms >= amount))
+        rooms[taker] -= amount
+        expected.append((seq, taker, 150_000 - rooms[taker]))
+    busy = spark.createDataFrame(pa.table({"seq": range(100_000), "calories": calories, "zoo_id": [0] * 100_000}))
+    parcels = busy.union(spark.range(100_000, 300_000).selectExpr("id", "5", "1 + id % 999"))
+    animals = spark.range(1000).selectExpr("id - 1000 AS seq", "0L AS zoo_id", "id AS animal_id", "150000 AS max_calories")
+    fed = first_fit(parcels, animals).where("status = 'accepted'")
+    assert sorted(tuples(fed.select("seq", "animal_id", "fill"))) == expected
+
+    rows = pa.table({**dict.fromkeys(herds.INPUTS, pa.nulls(100_000, pa.int64())), "calories": calories})
+    caps, fills = dict.fromkeys(range(1000), 150_000), dict.fromkeys(range(1000), 0)
+    assert herds.skim(caps, fills, herds.summarised(rows)) < len(calories) / 10
+
+
 def test_a_rule_that_never_forgets_is_exact_across_slices_and_arrow_batches(spark, slice_rows, configure):
     def step(state, word):
         return ((state[0] * 31 + len(word or "")) % 1_000_003, word)
@@ -187,7 +247,7 @@ def test_a_retracting_rule_may_refuse_guessed_states_but_not_real_ones(spark, sl
 def test_a_streamed_rule_keeps_its_state_across_a_crash(spark, places, crash_before):
     def run(*rows):
         log = FOOD_PARCELS.stream(spark, deliver(places.parcels, "food_parcels", rows))
-        return stream_rule(log, ["zoo_id"], load_rule(limit=10), places.output, places.state)
+        return stream_rule(log, ["zoo_id"], LoadRule(limit=10), places.output, places.state)
 
     with crash_before("changes"), pytest.raises(StreamingQueryException, match="Crash"):
         run(parcel(1, 11), parcel(2, 6))
