@@ -161,5 +161,7 @@ class _Cursors:
             numbers = self._number_runs(rows, counts * len(item)).reshape(-1, len(item))
             yield np.repeat(rows, counts), pa.StructArray.from_arrays(list(numbers.T), fields=list(item))
         else:
-            for index in range(counts.max(initial=0)):
-                yield rows[counts > index], self.read(item, rows[counts > index])
+            while len(rows):
+                yield rows, self.read(item, rows)
+                more = (counts > 1) & ~self.broken[rows]
+                rows, counts = rows[more], counts[more] - 1

@@ -10,11 +10,16 @@ def roster_text(animals: str = "animals") -> Column:
     return F.expr(f"array_join({pairs}, ',')").alias(animals)
 
 
+def sorted_set(items: str) -> Column:
+    """The distinct elements of a column that holds a sorted array. For structs, ``array_distinct`` is quadratic."""
+    return F.expr(f"filter({items}, (item, i) -> i = 0 OR item != {items}[i - 1])")
+
+
 def frames_as_hex() -> list[Column]:
     """A record's ``key_bytes`` and ``value_bytes`` as ``key_hex`` and ``value_hex``."""
     return [F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex")]
 
 
-def epoch_micros(time: str) -> Column:
-    """A time without zone, given as SQL, in microseconds since 1970, whatever the session's time zone."""
-    return F.expr(f"bigint(CAST(({time}) - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000)")
+def epoch_micros(time: str) -> str:
+    """SQL for a time without zone in microseconds since 1970, whatever the session's time zone."""
+    return f"bigint(CAST(({time}) - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000)"

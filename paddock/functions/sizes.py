@@ -29,6 +29,10 @@ def list_message_size(key: str, count: str, item_bytes: str) -> Column:
 
 def byte_order(number: str) -> Column:
     """A value that sorts as the number's zigzag varint does when its bytes are compared unsigned."""
+    return F.expr(byte_order_sql(number))
+
+
+def byte_order_sql(number: str) -> str:
     zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
 
     def byte(place: int) -> str:
@@ -38,7 +42,7 @@ def byte_order(number: str) -> Column:
     def five_bytes(first: int) -> str:
         return " | ".join(f"shiftleft({byte(first + place)}, {32 - 8 * place})" for place in range(5))
 
-    return F.expr(f"named_struct('head', {five_bytes(0)}, 'tail', {five_bytes(5)})")
+    return f"named_struct('head', {five_bytes(0)}, 'tail', {five_bytes(5)})"
 
 
 def _varint_size(number: str) -> str:

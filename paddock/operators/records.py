@@ -1,16 +1,17 @@
 """Keyed records: rows as a ``key`` struct and a ``value`` struct, typed or framed as bytes."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StructField, StructType
 
 from paddock.functions.decoding import decode_frame
 from paddock.functions.encoding import encode_frame
-from paddock.sources.registry import Registry
+from paddock.sources.registry import SIDES, Registry
 
-SIDES = ("key", "value")
 FRAMED_COLUMNS = "key_bytes binary, value_bytes binary"
 
 
@@ -25,7 +26,7 @@ def frame(records: DataFrame, registry: Registry, topic: str, sides: Sequence[st
     """Replace ``key`` and ``value`` by ``key_bytes`` and ``value_bytes`` under the topic's latest schemas.
 
     A null key or value stays null. This fails at once, before anything runs, if a subject is not registered
-    or the fields are not those of its schema.
+    or the fields are not those of its schema. A number too large for an ``int`` field fails the job that writes it.
     """
     frames = {}
     for side in sides:
@@ -33,32 +34,40 @@ def frame(records: DataFrame, registry: Registry, topic: str, sides: Sequence[st
         schema = registry.for_writing(f"{topic}-{side}", given)
         if given.names != schema.field_names:
             record = F.when(record.isNotNull(), F.struct(*(record[n].alias(n) for n in schema.field_names)))
+        if schema.declared != schema.record:
+            refusal = F.raise_error(F.lit(f"a number does not fit an int field of {schema.subject}"))
+            record = F.when(out_of_range(record, schema.declared), refusal).otherwise(record)
         frames[f"{side}_bytes"] = encode_frame(record, schema.schema_id)
     return records.withColumns(frames).drop(*sides)
 
 
-def unframe(
-    records: DataFrame, registry: Registry, side: str, layouts: Mapping[int, StructType], wanted: StructType
-) -> DataFrame:
+def out_of_range(value: Column, declared: DataType) -> Column:
+    """Whether a value has, at any depth, a number beyond 32 bits where its declared type has only those."""
+    match declared:
+        case IntegerType():
+            return ~value.between(-(2**31), 2**31 - 1)
+        case ArrayType():
+            return F.exists(value, lambda item: out_of_range(item, declared.elementType))
+        case StructType():
+            return reduce(or_, (out_of_range(value[field.name], field.dataType) for field in declared))
+    return F.lit(False)
+
+
+def unframe(records: DataFrame, side: str, layouts: Mapping[int, StructType], wanted: StructType) -> DataFrame:
     """Decode ``<side>_bytes`` into the struct ``<side>``, adding ``<side>_schema_id`` and ``<side>_fault``.
 
     ``layouts`` holds the record type of every schema id that the subject has; fields are found by name. The
     struct is null for null bytes, which are no fault, and for a frame with one of these faults:
 
     * ``bad_header``: it is shorter than a header or does not start with byte 0;
-    * ``unknown_schema``: its schema id is not in the registry;
-    * ``wrong_subject``: the id belongs to other subjects only;
+    * ``unknown_schema``: its schema id is not registered under its subject;
     * ``bad_body``: the rest is not exactly one record of that schema.
     """
-
-    def among(ids: Sequence[int]) -> str:
-        return f"_decoded.schema_id IN ({', '.join(map(str, ids))})" if ids else "false"
-
+    is_registered = f"_decoded.schema_id IN ({', '.join(map(str, layouts))})" if layouts else "false"
     fault = f"""CASE
         WHEN {side}_bytes IS NULL OR _decoded.record IS NOT NULL THEN NULL
         WHEN _decoded.schema_id IS NULL THEN 'bad_header'
-        WHEN {among(list(layouts))} THEN 'bad_body'
-        WHEN {among(registry.ids)} THEN 'wrong_subject'
+        WHEN {is_registered} THEN 'bad_body'
         ELSE 'unknown_schema' END"""
     decoded = records.withColumn("_decoded", decode_frame(f"{side}_bytes", layouts, wanted))
     parts = [f"_decoded.record AS {side}", f"_decoded.schema_id AS {side}_schema_id", f"{fault} AS {side}_fault"]
@@ -73,7 +82,7 @@ def unframe_integers(records: DataFrame, registry: Registry, topic: str, **field
     """``unframe`` for a topic whose fields are all integers; name those wanted as ``key=`` and ``value=``."""
     for side, names in fields.items():
         layouts = {s.schema_id: integer_record(s.field_names) for s in registry.versions(f"{topic}-{side}")}
-        records = unframe(records, registry, side, layouts, integer_record(names))
+        records = unframe(records, side, layouts, integer_record(names))
     return records
 
 
@@ -82,7 +91,7 @@ def unframe_topic(records: DataFrame, registry: Registry, topic: str) -> DataFra
     for side in SIDES:
         subject = f"{topic}-{side}"
         layouts = {schema.schema_id: schema.record for schema in registry.versions(subject)}
-        records = unframe(records, registry, side, layouts, registry.latest(subject).record)
+        records = unframe(records, side, layouts, registry.latest(subject).record)
     return records
 
 

@@ -59,7 +59,7 @@ def parcel_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = FOOD_PARCELS.load(spark, data_dir).where("zoo_id IS NOT NULL AND record_ts IS NOT NULL")
     timed = running(parcels.select("seq", "zoo_id", "record_ts"), ["zoo_id"], ["seq"], front=highest("record_ts"))
     return (
-        timed.withColumn("behind", epoch_micros("front") - epoch_micros("record_ts"))
+        timed.withColumn("behind", F.expr(epoch_micros("front")) - F.expr(epoch_micros("record_ts")))
         .groupBy("zoo_id")
         .agg(
             F.expr("count(*) AS n_parcels"),

@@ -6,7 +6,7 @@ Each job checks its subjects and columns against the registry before it writes a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.formats import frames_as_hex
+from paddock.functions.formats import frames_as_hex, sorted_set
 from paddock.functions.hashing import LOG_PARTITIONS, with_log_partition
 from paddock.functions.sizes import MESSAGE_LIMIT
 from paddock.operators.allocation import PAIR
@@ -15,6 +15,7 @@ from paddock.operators.records import frame, keyed, message_size, unframe_topic
 from paddock.plans import inputs
 from paddock.plans.inputs import CHANGELOG_SCREEN, WIDE_FIELDS, WIDE_SCREEN
 from paddock.session import together
+from paddock.sources.broker import Broker
 from paddock.sources.outputs import TableSet, Versions, publish
 from paddock.sources.registry import Registry
 from paddock.sources.scratch import materialize, scratch_path
@@ -47,9 +48,24 @@ def run_totals_export(
     spark: SparkSession, totals: str, registry: str, output: str, *, n_partitions: int = LOG_PARTITIONS
 ) -> TableSet:
     """Publish saved totals as ``records``, a state changelog with each total in its zoo's partition folder."""
-    placed = with_log_partition(inputs.current_totals(SAVED_TOTALS.read(spark, totals)), "zoo_id", n_partitions)
-    records = keyed(placed, PAIR, ["fill"], keep=[*PAIR, "record_ts", "log_partition"])
-    return publish(spark, output, "log_partition", records=frame(records, Registry(spark, registry), "fills"))
+    current = inputs.current_totals(SAVED_TOTALS.read(spark, totals))
+    records = total_frames(current, Registry(spark, registry), n_partitions, *PAIR)
+    return publish(spark, output, "log_partition", records=records)
+
+
+def run_totals_load(
+    spark: SparkSession, totals: str, registry: str, servers: str, *, n_partitions: int = LOG_PARTITIONS
+) -> None:
+    """Send saved totals to the topic ``fills`` of a Kafka cluster, each to the partition of its zoo."""
+    current = inputs.current_totals(SAVED_TOTALS.read(spark, totals))
+    records = total_frames(current, Registry(spark, registry), n_partitions, "seq")
+    Broker(spark, servers).append(records.withColumn("topic", F.lit("fills")), batch=0)
+
+
+def total_frames(totals: DataFrame, registry: Registry, n_partitions: int, *keep: str) -> DataFrame:
+    """Totals as frames of the topic ``fills``, with ``record_ts``, ``log_partition`` and the columns ``keep``."""
+    placed = with_log_partition(totals, "zoo_id", n_partitions)
+    return frame(keyed(placed, PAIR, ["fill"], keep=[*keep, "record_ts", "log_partition"]), registry, "fills")
 
 
 def run_roster_export(
@@ -63,8 +79,7 @@ def run_roster_export(
     rosters = (
         STORED_ROSTERS.read(spark, stored)
         .withColumn("sorted", F.expr(f"sort_array(filter(animals, animal -> {complete}))"))
-        # For structs, array_distinct compares every element with every other.
-        .withColumn("animals", F.expr("filter(sorted, (animal, i) -> i = 0 OR animal != sorted[i - 1])"))
+        .withColumn("animals", sorted_set("sorted"))
         .withColumn("n_animals", F.expr("bigint(size(animals))"))
     )
     records = keyed(rosters, ["zoo_id"], ["animals"], keep=["zoo_id", "n_animals"])

@@ -34,12 +34,22 @@ from paddock.sources.outputs import TableSet, Versions, publish
 from paddock.sources.scratch import materialize, scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS, SAVED_TOTALS
 
-Policy = Literal["first_only", "first_fit"]
-POLICIES = {"first_only": first_only, "first_fit": first_fit}
+Policy = Literal["first_only", "first_by_key_bytes", "first_fit"]
 OUTCOME_COLUMNS = ("seq", *OUTCOME_FIELDS, "status")
+# When a row was sent, by its sender's clock if it has one.
+SENT = epoch_micros("coalesce(record_ts, arrived_at)")
 
-# The id at which a key-value store's scan for a zoo's animals ends.
-LAST_SCANNED_ID = 2**31 - 1
+
+def first_by_key_bytes(parcels: DataFrame, animals: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    return first_only(parcels, animals, known, rank=byte_order("animal_id"))
+
+
+# How each policy feeds, and which animal rows it admits.
+POLICIES = {
+    "first_only": (first_only, inputs.FEEDER_SCREEN),
+    "first_by_key_bytes": (first_by_key_bytes, inputs.KEY_BYTES_SCREEN),
+    "first_fit": (first_fit, inputs.FEEDER_SCREEN),
+}
 
 
 class NoAnimalToFeed(RuntimeError):
@@ -80,20 +90,22 @@ def run_feeding(
     """Feed all parcels and publish the tables ``outcomes``, ``status`` and ``quarantine``.
 
     ``totals`` is a table of saved totals to start from. Under the ``first_only`` policy only a zoo's lowest
-    animal id is ever fed; under ``first_fit``, the lowest that has room. With ``strict``, a parcel for a zoo
-    without animals fails the job, and nothing is published.
+    animal id is ever fed; under ``first_by_key_bytes``, the first by its encoded key; under ``first_fit``, the
+    lowest that has room. With ``strict``, a parcel for a zoo without animals fails the job, and nothing is
+    published.
     """
     parcel_log, animal_log = FOOD_PARCELS.read(spark, parcels), ANIMAL_LOG.read(spark, animals)
     known = as_known(inputs.current_totals(SAVED_TOTALS.read(spark, totals))) if totals else None
     usable = inputs.PARCEL_SCREEN.passed(parcel_log).select("seq", *PARCEL_FIELDS)
-    outcomes = POLICIES[policy](usable, inputs.feeder_animals(animal_log), known)
+    feed, screen = POLICIES[policy]
+    outcomes = feed(usable, inputs.feeder_animals(animal_log, screen=screen), known)
 
     versions = Versions(spark, output)
     with versions.publish() as draft:
         together(
             spark,
             lambda: draft.write("outcomes", outcome_records(outcomes)),
-            lambda: draft.write("quarantine", inputs.feeder_rejects(parcel_log, animal_log)),
+            lambda: draft.write("quarantine", inputs.feeder_rejects(parcel_log, animal_log, screen)),
         )
         written = flat_outcomes(draft.read("outcomes"))
         if strict:
@@ -112,9 +124,10 @@ def run_closing_totals(
     """
     opening = inputs.current_totals(SAVED_TOTALS.read(spark, totals))
     usable = inputs.PARCEL_SCREEN.passed(FOOD_PARCELS.read(spark, parcels))
-    outcomes = POLICIES[policy](
+    feed, screen = POLICIES[policy]
+    outcomes = feed(
         usable.select("seq", "zoo_id", "calories", "record_ts"),
-        inputs.feeder_animals(ANIMAL_LOG.read(spark, animals)),
+        inputs.feeder_animals(ANIMAL_LOG.read(spark, animals), screen=screen),
         as_known(opening),
     )
     accepted = outcomes.where(f"status = '{ACCEPTED}'").select(*PAIR, "seq", "fill", "record_ts")
@@ -158,15 +171,13 @@ def feed_byte_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There 128 precedes 65, most negative ids take part, and ids that sort past the end of the scan do not.
     """
-    upserts = inputs.load_changelog(spark, data_dir).where("NOT deleted")
-    animals = upserts.where(byte_order("animal_id") <= byte_order(str(LAST_SCANNED_ID)))
-    parcels = inputs.load_parcels(spark, data_dir, "food_id")
-    return first_only(parcels, animals, rank=byte_order("animal_id")).select(*OUTCOME_COLUMNS)
+    animals = inputs.feeder_animals(ANIMAL_LOG.load(spark, data_dir), screen=inputs.KEY_BYTES_SCREEN)
+    return first_by_key_bytes(inputs.load_parcels(spark, data_dir, "food_id"), animals).select(*OUTCOME_COLUMNS)
 
 
 def feed_record_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes had all rows arrived in the order of their senders' clocks."""
-    sent = epoch_micros("coalesce(record_ts, arrived_at)")
+    sent = F.expr(SENT)
     parcels = inputs.load_parcels(spark, data_dir, "food_id", "record_ts", "arrived_at").withColumn("sent", sent)
     animals = inputs.load_feeder_animals(spark, data_dir, "record_ts", "arrived_at").withColumn("sent", sent)
     return first_only(parcels.drop("record_ts", "arrived_at"), animals, time="sent").select(*OUTCOME_COLUMNS)

@@ -81,7 +81,8 @@ class Feeder:
     def __init__(
         self, spark: SparkSession, output: str, state: str, policy: Policy = "first_only", strict: bool = False
     ):
-        self._spark, self._policy, self._strict = spark, POLICIES[policy], strict
+        self._spark, self._strict = spark, strict
+        self._policy, self._screen = POLICIES[policy]
         self.state = FeederState(spark, state)
         self.positions = Positions(spark, state)
         self.outcomes = BatchLog(spark, f"{output}/outcomes", OUTCOME_RECORDS)
@@ -91,7 +92,7 @@ class Feeder:
     def feed(self, batch: int, parcels: DataFrame, animals: DataFrame) -> None:
         """Handle the rows of both logs that make up one batch."""
         usable = inputs.PARCEL_SCREEN.passed(parcels).select("seq", *inputs.PARCEL_FIELDS)
-        logged = inputs.feeder_animals(animals)
+        logged = inputs.feeder_animals(animals, screen=self._screen)
         known = self.state.recall(batch, usable, logged)
         outcomes = self._policy(usable, logged, known)
         if self._strict:
@@ -100,7 +101,7 @@ class Feeder:
         together(
             self._spark,
             lambda: self.outcomes.append(outcome_records(outcomes), batch),
-            lambda: self.quarantine.append(inputs.feeder_rejects(parcels, animals), batch),
+            lambda: self.quarantine.append(inputs.feeder_rejects(parcels, animals, self._screen), batch),
         )
         published = flat_outcomes(self.outcomes.read([batch]))
         together(
@@ -116,20 +117,20 @@ class Feeder:
     def feed_stored(self, batch: int, parcels: str, animals: str, through: int | None) -> None:
         """Feed, as one batch, the stored rows after the previous batch's position, up to ``through`` if given.
 
-        The new position is saved first, so that a second attempt covers the same rows even if the logs have
-        grown since.
+        A log's new position is the highest ``seq`` that it holds in that range, so rows below ``through`` that have
+        yet to arrive go to the next batch. It is saved first, so that a second attempt covers the same rows even
+        if the logs have grown since.
         """
         if self.has_finished(batch):
             return
         logs = {"parcels": FOOD_PARCELS.read(self._spark, parcels), "animals": ANIMAL_LOG.read(self._spark, animals)}
         start = self.positions.of(batch - 1)
-        wanted = {name: _highest_seq(log) if through is None else through for name, log in logs.items()}
-        end = self.positions.advance(batch, wanted)
+        end = self.positions.advance(batch, {name: _highest_seq(log, through) for name, log in logs.items()})
         self.feed(batch, **{name: _between(log, start.get(name), end.get(name)) for name, log in logs.items()})
 
 
-def _highest_seq(log: DataFrame) -> int | None:
-    return log.agg(F.max("seq")).first()[0]
+def _highest_seq(log: DataFrame, through: int | None) -> int | None:
+    return (log if through is None else _between(log, None, through)).agg(F.max("seq")).first()[0]
 
 
 def _between(log: DataFrame, after: int | None, through: int | None) -> DataFrame:

@@ -9,11 +9,11 @@ from paddock.functions.formats import frames_as_hex
 from paddock.functions.hashing import LOG_PARTITIONS, with_log_partition
 from paddock.operators.allocation import NOBODY, PAIR
 from paddock.operators.changelog import once
-from paddock.operators.records import SIDES, frame, message_size, unframe_integers
+from paddock.operators.records import frame, message_size, unframe_integers
 from paddock.operators.scans import BEFORE, highest, running
 from paddock.plans import inputs, topics
 from paddock.sources.outputs import TableSet, publish
-from paddock.sources.registry import Registry
+from paddock.sources.registry import SIDES, Registry
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import SCHEMA_REGISTRY, TOPIC_DUMP
 
@@ -110,8 +110,11 @@ def dump_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dumped key or value that a consumer could not decode, and why."""
-    dump, registry = TOPIC_DUMP.load(spark, data_dir), Registry(spark, SCHEMA_REGISTRY.path(data_dir))
+    """Every dumped key or value that a consumer could not decode, and why.
+
+    A schema id that only other subjects have is told apart from an unknown one, as ``wrong_subject``.
+    """
+    dump, registry = TOPIC_DUMP.load(spark, data_dir), Registry(spark, SCHEMA_REGISTRY.path(data_dir), *DUMPED_TOPICS)
     checked = (
         unframe_integers(dump.where(dump["topic"] == topic), registry, topic, key=(), value=())
         for topic in DUMPED_TOPICS
@@ -122,7 +125,10 @@ def frame_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in SIDES
     )
     frames = reduce(DataFrame.unionByName, checked).selectExpr("seq", f"inline(array({', '.join(sides)}))")
-    return frames.where("fault IS NOT NULL").distinct()
+    registered = registry.table().selectExpr("schema_id", "true AS is_registered").distinct()
+    faulty = frames.where("fault IS NOT NULL").distinct().join(registered, "schema_id", "left")
+    fault = F.expr("IF(fault = 'unknown_schema' AND is_registered, 'wrong_subject', fault)")
+    return faulty.withColumn("fault", fault).select(*frames.columns)
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:

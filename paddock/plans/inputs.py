@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.sizes import byte_order_sql
 from paddock.operators.allocation import PAIR
 from paddock.operators.changelog import deltas, latest_per_key
 from paddock.operators.scans import EARLIEST
@@ -24,6 +25,10 @@ CHANGELOG_SCREEN = Screen(
 )
 # An outcome says "discarded" with animal id -1, so the feeder admits no negative ids.
 FEEDER_SCREEN = Screen(**CHANGELOG_SCREEN.faults, negative_animal_id="animal_id < 0")
+# A key-value store's scan for a zoo's animals ends at the bytes of this id, and passes most negative ones.
+LAST_SCANNED_ID = 2**31 - 1
+PAST_THE_SCAN = f"{byte_order_sql('animal_id')} > {byte_order_sql(str(LAST_SCANNED_ID))}"
+KEY_BYTES_SCREEN = Screen(**CHANGELOG_SCREEN.faults, past_the_scan=PAST_THE_SCAN)
 WIDE_SCREEN = Screen(
     null_field=" OR ".join(f"{name} IS NULL" for name in WIDE_FIELDS),
     null_list_element="exists(concat(frs, fts), element -> element IS NULL)",
@@ -54,15 +59,15 @@ def changelog(log: DataFrame, *extra: str) -> DataFrame:
     return CHANGELOG_SCREEN.passed(log).selectExpr("seq", "deleted", *ANIMAL_FIELDS, *extra)
 
 
-def feeder_animals(log: DataFrame, *extra: str) -> DataFrame:
+def feeder_animals(log: DataFrame, *extra: str, screen: Screen = FEEDER_SCREEN) -> DataFrame:
     """The animal log as the feeder sees it: upserts only, so that no animal ever leaves a zoo."""
-    return FEEDER_SCREEN.passed(log).where("NOT deleted").selectExpr("seq", *ANIMAL_FIELDS, *extra)
+    return screen.passed(log).where("NOT deleted").selectExpr("seq", *ANIMAL_FIELDS, *extra)
 
 
-def feeder_rejects(parcels: DataFrame, log: DataFrame) -> DataFrame:
+def feeder_rejects(parcels: DataFrame, log: DataFrame, screen: Screen = FEEDER_SCREEN) -> DataFrame:
     """The rows of both feeder inputs that cannot be used, with their ``source`` and a ``reason``."""
     bad_parcels = PARCEL_SCREEN.rejected(parcels).withColumn("source", F.lit("parcels"))
-    bad_animals = FEEDER_SCREEN.rejected(log).withColumn("source", F.lit("animals"))
+    bad_animals = screen.rejected(log).withColumn("source", F.lit("animals"))
     return bad_parcels.unionByName(bad_animals, allowMissingColumns=True).distinct()
 
 

@@ -10,7 +10,7 @@ from paddock.operators.changelog import changes, latest_per_key
 from paddock.operators.scans import IS_PROBE, WHOLE_KEY, as_of, interleave, lowest, running, total
 from paddock.operators.sets import collect_sets
 from paddock.plans import inputs
-from paddock.plans.feeding import LAST_SCANNED_ID
+from paddock.plans.inputs import LAST_SCANNED_ID
 from paddock.sources.scratch import materialize
 from paddock.sources.tables import FOOD_PARCELS, OPENING_FILLS
 

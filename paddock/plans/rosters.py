@@ -54,7 +54,8 @@ def run_roster_merge(spark: SparkSession, animals: str, stored: str, output: str
     """Merge a changelog into the table ``rosters`` at ``output``, which begins as a copy of ``stored``.
 
     A logged animal leaves every list that held it and, unless it is deleted, joins its zoo's. Other animals
-    stay. ``action`` says what this merge did to a zoo. The previous table stays current until the merge is done.
+    stay. ``action`` says what this merge did to a zoo, and ``record_ts`` stays as stored, null for a new zoo. The
+    previous table stays current until the merge is done.
     """
     target = Versions(spark, output)
     previous = STORED_ROSTERS.read(spark, target.current().path("rosters") if target.exists() else stored)
@@ -79,7 +80,7 @@ def run_roster_merge(spark: SparkSession, animals: str, stored: str, output: str
     merged = elements.groupBy("zoo_id").agg(
         F.expr("sort_array(collect_list(IF(after, animals, NULL))) AS animals"), F.expr(f"{action} AS action")
     )
-    return publish(spark, output, rosters=merged)
+    return publish(spark, output, rosters=merged.join(previous.select("zoo_id", "record_ts"), "zoo_id", "left"))
 
 
 def _residents(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from paddock.operators.allocation import PAIR
 from paddock.operators.changelog import once
-from paddock.operators.records import integer_record, unframe, unframe_integers
+from paddock.operators.records import integer_record, unframe, unframe_integers, unframe_topic
 from paddock.plans.inputs import ANIMAL_KEY, ANIMAL_VALUES, OUTCOME_FIELDS
 from paddock.sources.registry import Registry
 from paddock.sources.tables import TOPIC_DUMP
@@ -70,7 +70,7 @@ def read_outcomes(dump: DataFrame, registry: Registry) -> DataFrame:
     schemas = registry.versions("outcomes-value")
     by_position = [schema for schema in schemas if len(schema.field_names) == len(wanted)]
     layouts = {s.schema_id: wanted if s in by_position else integer_record(s.field_names) for s in schemas}
-    decoded = unframe(dump.where("topic = 'outcomes'"), registry, "value", layouts, wanted)
+    decoded = unframe(dump.where("topic = 'outcomes'"), "value", layouts, wanted)
     schema_id = decoded["value_schema_id"]
     flags = {
         "repaired": schema_id.isin([s.schema_id for s in by_position if s.field_names[1] == "calories"]),
@@ -80,5 +80,18 @@ def read_outcomes(dump: DataFrame, registry: Registry) -> DataFrame:
     return decoded.withColumns(flags).selectExpr(*dump.columns, "value.*", "repaired", reason)
 
 
+def read_messages(dump: DataFrame, registry: Registry, topic: str, *, needs_key: bool) -> DataFrame:
+    """A topic whose records may hold texts and arrays, as the structs ``key`` and ``value``. A null value is usable."""
+    decoded = unframe_topic(dump.where(dump["topic"] == topic), registry, topic)
+    reason = _first_reason(_NO_KEY if needs_key else "NULL", _KEY_FAULT, _VALUE_FAULT)
+    return decoded.selectExpr(*dump.columns, "key", "value", reason)
+
+
+def read_rosters(dump: DataFrame, registry: Registry) -> DataFrame:
+    """The ``rosters`` topic: a ``zoo_id`` and its whole list of ``animals``, which is null for a delete."""
+    messages = read_messages(dump, registry, "rosters", needs_key=True)
+    return requiring(messages.select(*dump.columns, "key.zoo_id", "value.animals", "reason"), "zoo_id")
+
+
 def _first_reason(*reasons: str) -> str:
     return f"coalesce({', '.join(reasons)}) AS reason"

@@ -36,8 +36,11 @@ def to_broker(records: DataFrame) -> DataFrame:
     """Framed records as the Kafka sink takes them.
 
     A key's records keep their order only if one producer sends them. The header ``step`` holds ``seq`` and
-    ``sign``, by which a consumer can tell a record that was sent twice.
+    any ``sign``, by which a consumer can tell a record that was sent twice. A record goes to its
+    ``log_partition`` if it has one, and otherwise to the partition of its key.
     """
-    step = "array(struct('step' AS key, binary(concat_ws(':', seq, sign)) AS value)) AS headers"
-    ordered = records.repartition("topic", "key_bytes").sortWithinPartitions("seq", "sign")
-    return ordered.selectExpr("topic", "key_bytes AS key", "value_bytes AS value", step)
+    order = [name for name in ("seq", "sign") if name in records.columns]
+    step = f"array(struct('step' AS key, binary(concat_ws(':', {', '.join(order)})) AS value)) AS headers"
+    placed = ["int(log_partition) AS partition"] if "log_partition" in records.columns else []
+    ordered = records.repartition("topic", "key_bytes").sortWithinPartitions(*order)
+    return ordered.selectExpr("topic", "key_bytes AS key", "value_bytes AS value", step, *placed)

@@ -14,7 +14,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,12 @@ logger = logging.getLogger(__name__)
 
 BATCH = "batch"
 
+_BUCKET = "_bucket"
+_N_BUCKETS = 1 << 16
+_PAGE_ROWS = 512
+_MOST_RANGES = 64
+_BROADCAST_KEYS = 1_000_000
+
 
 class TableSet:
     """Named Parquet tables that lie side by side in one folder."""
@@ -103,8 +110,8 @@ class AppendLog(ABC):
         """All rows, with the number of their ``batch``."""
         return self._read([self._root] if self._root.exists() else [])
 
-    def _read(self, folders: Sequence[Location]) -> DataFrame:
-        reader = self._root.spark.read.schema(self._schema)
+    def _read(self, folders: Sequence[Location], schema: StructType | None = None) -> DataFrame:
+        reader = self._root.spark.read.schema(schema or self._schema)
         if not folders:
             return reader.parquet().limit(0)
         return reader.option("basePath", self._root.path).parquet(*(folder.path for folder in folders))
@@ -147,20 +154,54 @@ class PartitionedLog(AppendLog):
             (staged / value).publish_as(self._root / value / name)
 
 
+class _BucketedLog(BatchLog):
+    """A log whose files are sorted by a hash bucket of the first key, in small pages that a filter on it can skip."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+        super().__init__(spark, path, columns)
+        self._keys = keys
+
+    def bucket(self) -> Column:
+        key = F.col(self._keys[0]).try_cast(self._schema[self._keys[0]].dataType)
+        return F.pmod(F.hash(key), F.lit(_N_BUCKETS)).alias(_BUCKET)
+
+    def read_where(self, batches: Sequence[int], condition: str) -> DataFrame:
+        folders = [self._root / f"{BATCH}={batch}" for batch in batches]
+        return self._read(folders, StructType(list(self._schema)).add(_BUCKET, "integer")).where(condition).drop(_BUCKET)
+
+    def _store(self, rows: DataFrame, staged: Location, name: str) -> None:
+        ordered = rows.select("*", self.bucket()).sortWithinPartitions(_BUCKET, *self._keys)
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(staged.path)
+        staged.publish_as(self._root / name)
+
+
+def _covering(buckets: np.ndarray) -> str:
+    """A condition of a few ranges that all these buckets meet. The widest gaps between them are left out."""
+    if not len(buckets):
+        return "false"
+    buckets = np.sort(buckets)
+    cuts = np.sort(np.argsort(np.diff(buckets))[1 - _MOST_RANGES :]) + 1
+    ranges = [(part[0], part[-1]) for part in np.split(buckets, cuts)]
+    if sum(high - low for low, high in ranges) > _N_BUCKETS * 3 // 4:
+        return "true"
+    return " OR ".join([f"{_BUCKET} IS NULL", *(f"{_BUCKET} >= {low} AND {_BUCKET} <= {high}" for low, high in ranges)])
+
+
 class KeyedTable:
     """A table with one row for each key, kept up to date by numbered batches of upserts.
 
     A batch writes only the rows that it changed. Every ``SNAPSHOT_EVERY`` batches the whole table is written
     out, so a read combines one snapshot with a few batches. A batch that is run again reads the table as it
-    was before that batch, and so comes to the same result.
+    was before that batch, and so comes to the same result. A lookup by the first key reads only the pages that
+    can hold it.
     """
 
     SNAPSHOT_EVERY = 16
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], live: str = "true"):
         """A row that fails the SQL condition ``live`` deletes its key."""
-        self.changes = BatchLog(spark, f"{path}/changes", columns)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", columns)
+        self.changes = _BucketedLog(spark, f"{path}/changes", columns, keys)
+        self.snapshots = _BucketedLog(spark, f"{path}/snapshots", columns, keys)
         self.keys = list(keys)
         self._live = live
 
@@ -175,29 +216,33 @@ class KeyedTable:
         if len(unmerged) >= self.SNAPSHOT_EVERY:
             self.snapshots.append(self.read(before=batch + 1), batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
         """The table now, or as batch ``before`` found it.
 
-        ``matching`` has some of the key columns and limits the result to their values.
+        ``matching`` has the first key column and perhaps others, and limits the result to their values. ``where``
+        is a SQL condition on the keys. Both reach the scan.
         """
         snapshot, unmerged = self._parts(before)
-        rows = changes = self.changes.read(unmerged)
+        if not (snapshot or unmerged):
+            return self.changes.read([]).drop(BATCH)
+        if matching is not None:
+            buckets = matching.groupBy(self.changes.bucket()).count().toArrow()
+            where = f"({where}) AND ({_covering(buckets[_BUCKET].to_numpy())})"
+            is_small = buckets["count"].to_numpy().sum() <= _BROADCAST_KEYS
+            matching = F.broadcast(matching) if is_small else matching.distinct()
+
+        rows = changes = self.changes.read_where(unmerged, where)
         if len(unmerged) > 1:
             values = [name for name in self.changes.columns if name not in self.keys]
             rows = changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
         if snapshot:
-            unchanged = self.snapshots.read(snapshot).join(changes, self.keys, "left_anti")
+            unchanged = self.snapshots.read_where(snapshot, where).join(changes, self.keys, "left_anti")
             rows = rows.drop(BATCH).unionByName(unchanged.drop(BATCH))
         if matching is not None:
             # This join comes last so that adaptive execution is free to split a value with very many rows.
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = rows.join(matching, matching.columns, "left_semi")
         return rows.where(self._live).select(*self.changes.columns)
 
-    def stored_keys(self, before: int) -> DataFrame:
-        """The keys in the table's files, replaced and deleted ones included. They are cheap to sample."""
-        snapshot, unmerged = self._parts(before)
-        return self.snapshots.read(snapshot).unionByName(self.changes.read(unmerged)).select(*self.keys)
-
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches since."""
         snapshot = self.snapshots.batches(before)[-1:]

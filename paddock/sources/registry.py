@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from paddock.sources.tables import SCHEMA_REGISTRY, SchemaMismatch
 
-# Schemas are held in memory while a plan is built, so a larger registry is refused.
-MAX_SCHEMAS = 100_000
+SIDES = ("key", "value")
+
+_HIGHEST_ID = 2**31 - 1
 
 
 class UnknownSubject(LookupError):
@@ -30,25 +41,58 @@ class Schema:
 
     @property
     def record(self) -> StructType:
-        return _spark_type(json.loads(self.schema_json))
+        """The type that frames are decoded to, in which every integer has 64 bits."""
+        return _spark_type(json.loads(self.schema_json), LongType())
+
+    @property
+    def declared(self) -> StructType:
+        """The type that written records must fit, in which an Avro ``int`` has 32 bits."""
+        return _spark_type(json.loads(self.schema_json), IntegerType())
 
 
 class Registry:
-    """A registry table, read once. With ``auto_register`` it must be a folder, to which new subjects are added."""
+    """A registry table of any size. Only the subjects that are asked for are read, those of ``topics`` at once.
+
+    With ``auto_register`` it must be a folder, to which new subjects are added.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, auto_register: bool = False):
-        rows = SCHEMA_REGISTRY.read(spark, path).take(MAX_SCHEMAS + 1)
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"{path} holds more than {MAX_SCHEMAS} schemas")
+    def __init__(self, spark: SparkSession, path: str, *topics: str, auto_register: bool = False):
+        SCHEMA_REGISTRY.check(spark, path)
         self._spark, self._path, self._auto_register = spark, path, auto_register
-        self._schemas = sorted((Schema(*row) for row in rows), key=lambda schema: schema.schema_id)
+        self._wanted = {f"{topic}-{side}" for topic in topics for side in SIDES}
+        self._versions: dict[str, list[Schema]] = {}
 
-    @property
-    def ids(self) -> list[int]:
-        return sorted({schema.schema_id for schema in self._schemas})
+    def table(self) -> DataFrame:
+        return self._spark.read.schema(SCHEMA_REGISTRY.columns).parquet(self._path)
+
+    def refresh(self) -> Registry:
+        """Forget what has been read, so that schemas registered since then are seen."""
+        self._versions = {}
+        return self
+
+    def limited_to(self, chosen: Collection[tuple[str, int]]) -> Registry:
+        """Until the next ``refresh``, know of the subjects named so far only these pairs of subject and id."""
+        self._versions = {
+            subject: [schema for schema in self.versions(subject) if (subject, schema.schema_id) in chosen]
+            for subject in list(self._wanted)
+        }
+        return self
 
     def versions(self, subject: str) -> list[Schema]:
-        return [schema for schema in self._schemas if schema.subject == subject]
+        if subject not in self._versions:
+            self._wanted |= {subject, *(f"{subject.rpartition('-')[0]}-{side}" for side in SIDES)}
+            found = {name: [] for name in self._wanted - self._versions.keys()}
+            for row in sorted(self.table().where(F.col("subject").isin(*found)).collect()):
+                found[row.subject].append(Schema(*row))
+            self._versions |= found
+        return self._versions[subject]
+
+    def unused_ids(self, count: int) -> range:
+        """The highest run of so many free positive ids that follows a used one, or that starts at 1."""
+        used = self.table().selectExpr("bigint(schema_id) AS id").where("id > 0").union(self._spark.range(1))
+        blocked = used.selectExpr(f"explode(sequence(id - {max(count, 1)}, id - 1)) AS id")
+        last = used.subtract(blocked).where(f"id + {count} <= {_HIGHEST_ID}").agg(F.max("id")).first()[0]
+        return range(last + 1, last + 1 + count)
 
     def latest(self, subject: str) -> Schema:
         """The schema that writers use: the subject's highest id."""
@@ -68,7 +112,7 @@ class Registry:
         if self._auto_register and not self.versions(subject):
             self._register(subject, record)
         schema = self.latest(subject)
-        given, declared = _spark_type(_avro_type(record, "Record")), schema.record
+        given, declared = _spark_type(_avro_type(record, "Record"), LongType()), schema.record
         if {f.name: f.dataType for f in given} != {f.name: f.dataType for f in declared}:
             raise SchemaMismatch(f"{subject} is {declared.simpleString()}, not {given.simpleString()}")
         return schema
@@ -76,24 +120,25 @@ class Registry:
     def _register(self, subject: str, record: StructType) -> None:
         """Subjects with the same schema share its id."""
         text = json.dumps(_avro_type(record, "Record"))
-        same = (schema.schema_id for schema in self._schemas if schema.schema_json == text)
-        unused = min(set(range(1, len(self._schemas) + 2)) - set(self.ids))
-        added = Schema(subject, next(same, unused), record.names, text)
+        same = self.table().where(F.col("schema_json") == text).agg(F.min("schema_id")).first()[0]
+        added = Schema(subject, self.unused_ids(1)[0] if same is None else same, record.names, text)
         row = self._spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in vars(added).items()))
         row.write.mode("append").parquet(self._path)
-        self._schemas.append(added)
+        self._versions[subject].append(added)
 
 
-def _spark_type(avro: str | dict) -> DataType:
+def _spark_type(avro: str | dict, int_type: DataType) -> DataType:
     match avro:
-        case "int" | "long":
+        case "int":
+            return int_type
+        case "long":
             return LongType()
         case "string":
             return StringType()
         case {"type": "array", "items": items}:
-            return ArrayType(_spark_type(items))
+            return ArrayType(_spark_type(items, int_type))
         case {"type": "record", "fields": fields}:
-            return StructType([StructField(field["name"], _spark_type(field["type"])) for field in fields])
+            return StructType([StructField(field["name"], _spark_type(field["type"], int_type)) for field in fields])
     raise SchemaMismatch(f"unsupported Avro type {avro!r}")
 
 

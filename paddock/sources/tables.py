@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from paddock.sources.files import Location
 
+# For each type, a SQL value that real data is unlikely to have.
+_UNLIKELY = {"bigint": "-7305803459862347711L", "int": "-1893457203", "timestamp_ntz": "TIMESTAMP_NTZ '1907-11-23 04:17:29'"}
+
 
 class SchemaMismatch(ValueError):
     """Data does not have the columns or types that were declared for it."""
@@ -34,15 +37,24 @@ class Table:
         self.check(spark, path)
         return spark.read.schema(self.columns).parquet(path)
 
-    def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
-        """Follow a folder and its subfolders, or a single file, as an append-only stream."""
+    def stream(self, spark: SparkSession, path: str, mark_absent: bool = False, **options: str) -> DataFrame:
+        """Follow a folder and its subfolders, or a single file, as an append-only stream.
+
+        A column that a later file lacks reads as null, or with ``mark_absent`` as its ``absence_marks`` value.
+        """
+        schema = StructType.fromDDL(self.columns)
+        for name, mark in self.absence_marks().items() if mark_absent else ():
+            schema[name].metadata = {"EXISTS_DEFAULT": mark}
         self.check(spark, path, recursiveFileLookup="true")
         if Location(spark, path).is_file():
             # The file source takes a single file only in the form of a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = spark.readStream.schema(self.columns).options(recursiveFileLookup=True, **options)
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
         return reader.parquet(path)
 
+    def absence_marks(self) -> dict[str, str]:
+        return {field.name: _UNLIKELY[field.dataType.simpleString()] for field in StructType.fromDDL(self.columns)}
+
     def check(self, spark: SparkSession, path: str, **options: str) -> None:
         """Fail if the files at ``path`` lack a declared column, which Spark would silently read as nulls."""
         try:
@@ -83,7 +95,7 @@ SAVED_TOTALS = Table(
     "saved_totals",
     "seq bigint, zoo_id bigint, animal_id bigint, fill bigint, record_ts timestamp_ntz",
 )
-STORED_ROSTERS = Table("stored_rosters", f"zoo_id bigint, animals {ANIMAL_LIST}")
+STORED_ROSTERS = Table("stored_rosters", f"zoo_id bigint, animals {ANIMAL_LIST}, record_ts timestamp_ntz")
 PAST_OUTCOMES = Table(
     "past_outcomes",
     """seq bigint, food_id bigint, zoo_id bigint, calories int, animal_id bigint, fill int,
@@ -94,6 +106,7 @@ TOPIC_DUMP = Table(
     """seq bigint, topic string, log_partition int, log_offset bigint, record_ts timestamp_ntz,
     key_bytes binary, value_bytes binary""",
 )
+PUBLISHED_DUMP = Table("published_dump", TOPIC_DUMP.columns)
 SCHEMA_REGISTRY = Table(
     "schema_registry",
     "subject string, schema_id int, field_names array<string>, schema_json string",

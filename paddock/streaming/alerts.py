@@ -36,7 +36,7 @@ def run_full_alerts(
         refusals = offers.where("NOT accepted AND animal_id IS NOT NULL")
         details = (F.min_by(name, "seq").alias(name) for name in ("seq", "calories", "fill", "max_calories"))
         firsts = refusals.groupBy(*PAIR, "cap_seq").agg(*details)
-        fresh = firsts.join(alerted.read(before=batch), [*PAIR, "cap_seq"], "left_anti")
+        fresh = firsts.join(alerted.read(batch, matching=refusals.select("zoo_id")), [*PAIR, "cap_seq"], "left_anti")
         together(
             spark,
             lambda: alerts.append(fresh, batch),

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.allocation import ACCEPTED, PAIR, as_known, first_only
-from paddock.operators.changelog import latest_per_key, once
+from paddock.operators.changelog import once
 from paddock.operators.slicing import Slicing
 from paddock.plans import inputs
 from paddock.plans.incremental import FEEDER_REJECTS
 from paddock.session import together
 from paddock.sources.outputs import BatchLog, KeyedTable
 from paddock.sources.scratch import materialize
-from paddock.streaming.feeding import FEEDER_TABLES, feeder_streams
+from paddock.streaming.feeding import FEEDER_TABLES, any_order_feeder_streams
 from paddock.streaming.replay import replay
 from paddock.streaming.runner import run_inputs
 
@@ -31,42 +31,56 @@ def run_correcting_feeder(
     outcomes = KeyedTable(spark, f"{output}/outcomes", OUTCOMES, _ROW_KEY)
     quarantine = BatchLog(spark, f"{output}/quarantine", FEEDER_REJECTS)
     history = KeyedTable(spark, f"{state}/animal_rows", ANIMAL_ROWS, _ROW_KEY)
+    totals = KeyedTable(spark, f"{state}/totals", "zoo_id bigint, animal_id bigint, fill bigint", PAIR)
 
-    def corrections(batch: int, usable: DataFrame, logged: DataFrame) -> DataFrame:
+    def corrections(batch: int, usable: DataFrame, logged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The outcomes that differ from the stored ones, and the new totals of the batch's zoos."""
         if outcomes.is_empty(before=batch):
-            return first_only(usable, logged)
+            fed = materialize(first_only(usable, logged))
+            return fed, _summed(_meals(fed))
         news = usable.select(*_ROW_KEY).unionByName(logged.select(*_ROW_KEY))
         redo_from = materialize(news.groupBy("zoo_id").agg(F.min("seq").alias("redo_from")))
-        earlier = history.read(before=batch, matching=redo_from.select("zoo_id"))
-        totals, doubtful = _rewind(outcomes, batch, redo_from)
+        zoos = redo_from.select("zoo_id")
+        doubtful = _outcomes_from(outcomes, batch, redo_from)
+        undone = _meals(doubtful).withColumn("fill", -F.col("fill"))
+        rewound = materialize(_summed(totals.read(batch, matching=zoos).unionByName(undone)))
         again = doubtful.select(*usable.columns).unionByName(usable)
-        fed = first_only(again, materialize(earlier.unionByName(logged)), as_known(totals))
-        return fed.join(doubtful, ["seq", "animal_id", "fill", "status"], "left_anti")
+        animal_rows = materialize(history.read(batch, matching=zoos).unionByName(logged))
+        fed = materialize(first_only(again, animal_rows, as_known(rewound)))
+        changed = fed.join(doubtful, ["seq", "animal_id", "fill", "status"], "left_anti")
+        return changed, _summed(rewound.unionByName(_meals(fed)))
 
     def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
         usable = inputs.PARCEL_SCREEN.passed(parcels).select("seq", *inputs.PARCEL_FIELDS)
         logged = inputs.feeder_animals(animals)
-        changed = corrections(batch, usable, logged)
+        changed, new_totals = corrections(batch, usable, logged)
         together(
             spark,
             lambda: outcomes.upsert(changed, batch),
+            lambda: totals.upsert(new_totals, batch),
             lambda: history.upsert(once(logged), batch),
             lambda: quarantine.append(inputs.feeder_rejects(parcels, animals), batch),
         )
 
-    run_inputs(feeder_streams(spark, parcels, animals), step, output, state, every)
+    run_inputs(any_order_feeder_streams(spark, parcels, animals), step, output, state, every)
     return outcomes
 
 
-def _rewind(outcomes: KeyedTable, batch: int, redo_from: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The totals just before each zoo's ``redo_from``, and its stored outcomes from there on, in one pass."""
-    by_zoo = Slicing.plan(outcomes.stored_keys(before=batch), ["zoo_id"])
-    stored = by_zoo.lookup(by_zoo.assign(outcomes.read(before=batch)), redo_from, "inner")
-    needed = stored.where(f"seq >= redo_from OR status = '{ACCEPTED}'")
-    needed = needed.selectExpr(*outcomes.changes.columns, "IF(seq >= redo_from, seq, NULL) AS redo")
-    # Each outcome to redo is a group of its own, while an animal's earlier meals shrink to the last one.
-    kept = materialize(latest_per_key(needed, [*PAIR, "redo"]))
-    return kept.where("redo IS NULL"), kept.where("redo IS NOT NULL").drop("redo")
+def _outcomes_from(outcomes: KeyedTable, batch: int, redo_from: DataFrame) -> DataFrame:
+    """Each zoo's stored outcomes from its ``redo_from`` on. Other zoos, and what precedes all of them, are not read."""
+    earliest = redo_from.agg(F.min("redo_from")).first()[0] or 0
+    stored = outcomes.read(batch, matching=redo_from.select("zoo_id"), where=f"seq >= {earliest}")
+    by_zoo = Slicing.plan(stored, ["zoo_id"])
+    placed = by_zoo.lookup(by_zoo.assign(stored), redo_from, "inner")
+    return materialize(placed.where("seq >= redo_from").select(*stored.columns))
+
+
+def _meals(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(f"status = '{ACCEPTED}'").selectExpr(*PAIR, "bigint(calories) AS fill")
+
+
+def _summed(fills: DataFrame) -> DataFrame:
+    return fills.groupBy(*PAIR).agg(F.sum("fill").alias("fill"))
 
 
 def feed_out_of_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans.feeding import Policy, flat_outcomes
+from paddock.plans.feeding import SENT, Policy, flat_outcomes
 from paddock.plans.incremental import BACKFILL_BATCH, FIRST_STREAM_BATCH, Feeder, middle_seq
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS
-from paddock.streaming.replay import deliveries, drain, replay
-from paddock.streaming.runner import run_in_order, run_inputs, without_copies
+from paddock.streaming.replay import deliveries, replay
+from paddock.streaming.runner import any_order_stream, run_in_order, run_inputs, without_copies
 
 FEEDER_TABLES = (FOOD_PARCELS, ANIMAL_LOG)
 
@@ -16,6 +16,13 @@ def feeder_streams(spark: SparkSession, parcels: str, animals: str) -> dict[str,
     return {"parcels": FOOD_PARCELS.stream(spark, parcels), "animals": ANIMAL_LOG.stream(spark, animals)}
 
 
+def any_order_feeder_streams(spark: SparkSession, parcels: str, animals: str) -> dict[str, DataFrame]:
+    return {
+        "parcels": any_order_stream(spark, FOOD_PARCELS, parcels),
+        "animals": any_order_stream(spark, ANIMAL_LOG, animals),
+    }
+
+
 def _open_feeder(spark: SparkSession, output: str, state: str, totals: str | None, *options) -> Feeder:
     feeder = Feeder(spark, output, state, *options)
     if feeder.outcomes.has(1) and not feeder.outcomes.has(FIRST_STREAM_BATCH):
@@ -81,7 +88,7 @@ def run_live_feeder(
     go by ``seq``. A row counts once, however late its copies come.
     """
     feeder = _open_feeder(spark, output, state, totals, policy)
-    streams = {name: without_copies(log) for name, log in feeder_streams(spark, parcels, animals).items()}
+    streams = {name: without_copies(log) for name, log in any_order_feeder_streams(spark, parcels, animals).items()}
     run_inputs(streams, feeder.feed, output, state, every)
     return feeder
 
@@ -104,8 +111,12 @@ def feed_from_opening_fills_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def feed_live_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of the live feeder, with the ``batch`` in which each parcel arrived."""
-    return flat_outcomes(drain(run_live_feeder, spark, data_dir, *FEEDER_TABLES).outcomes.read(), "batch")
+    """The outcomes of the live feeder, with the ``batch`` in which each parcel arrived.
+
+    Rows are delivered in equal periods of their senders' clocks, so a parcel may overtake its animal.
+    """
+    feeder = replay(run_live_feeder, spark, data_dir, *FEEDER_TABLES, order=SENT, periods=True)
+    return flat_outcomes(feeder.outcomes.read(), "batch")
 
 
 def feed_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,24 @@
 """The feeding and roster jobs from end to end: framed records in, framed records out.
 
-They read a growing dump and append to ``records``, which has one folder for each output topic.
+They read a growing dump and append to ``records``, which has one folder for each output topic. Every batch
+is decoded under the schemas that are registered by then.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.formats import frames_as_hex
-from paddock.functions.sizes import MESSAGE_LIMIT
-from paddock.operators.allocation import PAIR, first_only
+from paddock.functions.hashing import LOG_PARTITIONS
+from paddock.functions.sizes import MESSAGE_LIMIT, byte_order
+from paddock.operators.allocation import ACCEPTED, PAIR, offer_to_first, outcomes_of
+from paddock.operators.changelog import once
 from paddock.operators.records import FRAMED_COLUMNS, frame, keyed, message_size
 from paddock.plans import inputs, topics
+from paddock.plans.export import total_frames
 from paddock.plans.feeding import outcome_records, status_records
 from paddock.plans.incremental import OPENING_BATCH, FeederState
 from paddock.plans.inputs import ANIMAL_FIELDS, ANIMAL_KEY, ANIMAL_VALUES, PARCEL_FIELDS
@@ -24,11 +29,19 @@ from paddock.sources.scratch import materialize
 from paddock.sources.tables import SCHEMA_REGISTRY, TOPIC_DUMP
 from paddock.streaming.replay import replay
 from paddock.streaming.rosters import RosterState
-from paddock.streaming.runner import run_in_order
+from paddock.streaming.runner import run_decoded_in_order
 
 FRAMES = f"topic string, seq bigint, {FRAMED_COLUMNS}"
 SIGNED_FRAMES = f"{FRAMES}, sign int"
 OVERSIZE = "oversize"
+INPUT_TOPICS = ("animals", "food")
+
+AnimalOrder = Literal["numeric", "key_bytes"]
+# The reason why an animal has no place in each order, as SQL.
+_UNRANKED = {
+    "numeric": "IF(animal_id < 0, 'negative_animal_id', NULL)",
+    "key_bytes": f"IF({inputs.PAST_THE_SCAN}, 'past_the_scan', NULL)",
+}
 
 
 class Handled(NamedTuple):
@@ -38,14 +51,23 @@ class Handled(NamedTuple):
     save: Callable[[], None]
 
 
-def feeder_inputs(records: DataFrame, registry: Registry) -> dict[str, DataFrame]:
+class Fed(NamedTuple):
+    """``Handled`` for the feeder, with its typed outcomes and the records to quarantine."""
+
+    frames: DataFrame
+    outcomes: DataFrame
+    rejects: DataFrame
+    save: Callable[[], None]
+
+
+def feeder_inputs(records: DataFrame, registry: Registry, order: AnimalOrder = "numeric") -> dict[str, DataFrame]:
     """The ``food`` and ``animals`` topics as the feeder reads them: by value alone, so deletes mean nothing."""
     parcels = topics.read_values(records, registry, "food", *PARCEL_FIELDS)
     animals = topics.read_values(records.where("value_bytes IS NOT NULL"), registry, "animals", *ANIMAL_FIELDS)
-    negative = F.expr("coalesce(reason, IF(animal_id < 0, 'negative_animal_id', NULL))")
+    reason = F.expr(f"coalesce(reason, {_UNRANKED[order]})")
     return {
         "parcels": topics.requiring(parcels, *PARCEL_FIELDS),
-        "animals": topics.requiring(animals, *ANIMAL_FIELDS).withColumn("reason", negative),
+        "animals": topics.requiring(animals, *ANIMAL_FIELDS).withColumn("reason", reason),
     }
 
 
@@ -56,16 +78,29 @@ def roster_input(records: DataFrame, registry: Registry) -> DataFrame:
 
 
 def feed_frames(
-    feeder: FeederState, registry: Registry, batch: int, parcels: DataFrame, animals: DataFrame, prefix: str = ""
-) -> Handled:
-    """Feed one batch of ``feeder_inputs`` into the topics ``<prefix>outcomes`` and ``<prefix>status``."""
+    feeder: FeederState,
+    registry: Registry,
+    batch: int,
+    parcels: DataFrame,
+    animals: DataFrame,
+    prefix: str = "",
+    order: AnimalOrder = "numeric",
+) -> Fed:
+    """Feed one batch of ``feeder_inputs`` into the topics ``<prefix>outcomes`` and ``<prefix>status``.
+
+    A parcel whose sum with its animal's fill would leave 64 bits is discarded, and is also among the rejects.
+    """
     usable = topics.usable(parcels).select("seq", *PARCEL_FIELDS)
     logged = topics.usable(animals).select("seq", *ANIMAL_FIELDS)
     known = feeder.recall(batch, usable, logged)
-    outcomes = materialize(first_only(usable, logged, known))
+    offers = offer_to_first(usable, logged, known, rank=byte_order("animal_id") if order == "key_bytes" else None)
+    overflows = F.expr("NOT accepted AND try_add(fill, calories) IS NULL")
+    outcomes = materialize(outcomes_of(offers.withColumn("overflows", overflows)))
     frames = _to_topic(outcome_records(outcomes).drop("status"), registry, f"{prefix}outcomes")
     frames = frames.unionByName(_to_topic(status_records(outcomes), registry, f"{prefix}status"))
-    return Handled(frames, lambda: feeder.save(batch, known, logged, outcomes))
+    overflowing = parcels.join(outcomes.where("overflows"), "seq", "left_semi").withColumn("reason", F.lit("overflow"))
+    rejects = topics.unusable(parcels.unionByName(overflowing).unionByName(animals, allowMissingColumns=True))
+    return Fed(frames, outcomes, rejects, lambda: feeder.save(batch, known, logged, outcomes))
 
 
 def roster_frames(
@@ -83,14 +118,6 @@ def _to_topic(records: DataFrame, registry: Registry, topic: str) -> DataFrame:
     return frame(records, registry, topic).withColumn("topic", F.lit(topic))
 
 
-def open_from_frames(feeder: FeederState, dump: DataFrame, registry: Registry, quarantine: BatchLog) -> None:
-    """Start a feeder that has no state yet from the totals in a dump's ``fills`` topic."""
-    if feeder.table.is_empty():
-        saved = topics.read_saved_totals(dump, registry)
-        quarantine.append(topics.unusable(saved), OPENING_BATCH)
-        feeder.open_with(inputs.current_totals(topics.usable(saved).select(*PAIR, "fill", "seq")))
-
-
 def run_feeder_job(
     spark: SparkSession,
     dump: str,
@@ -99,30 +126,56 @@ def run_feeder_job(
     *,
     registry: str,
     totals: str | None = None,
+    animal_order: AnimalOrder = "numeric",
+    n_partitions: int | None = None,
     every: str | None = None,
 ) -> PartitionedLog:
     """Feed the framed ``food`` and ``animals`` that arrive in ``seq`` order, into ``outcomes`` and ``status``.
 
     ``totals`` is a dump whose ``fills`` topic is loaded before the first parcel. Records that cannot be used go
-    to ``quarantine``.
+    to ``quarantine``. With ``n_partitions``, every loaded and every new total is also appended to ``changelog`` in
+    its zoo's partition, from which a feeder with a key-value store can take over; such a feeder's first animal is
+    the first by ``key_bytes``.
     """
-    schemas = Registry(spark, registry)
+    schemas = Registry(spark, registry, *INPUT_TOPICS, "fills", "outcomes", "status")
     schemas.require("outcomes", "status")
-    feeder = FeederState(spark, state)
+    feeder, changelog = FeederState(spark, state), totals_changelog(spark, output)
     records = PartitionedLog(spark, f"{output}/records", FRAMES, "topic")
     quarantine = BatchLog(spark, f"{output}/quarantine", topics.UNUSABLE_RECORDS)
-    if totals:
-        open_from_frames(feeder, TOPIC_DUMP.read(spark, totals), schemas, quarantine)
 
-    def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
-        frames, save = feed_frames(feeder, schemas, batch, parcels, animals)
-        rejects = topics.unusable(parcels.unionByName(animals, allowMissingColumns=True))
-        together(spark, lambda: records.append(frames, batch), lambda: quarantine.append(rejects, batch), save)
+    def log_totals(fills: DataFrame, batch: int) -> None:
+        if n_partitions is not None:
+            changelog.append(total_frames(fills, schemas, n_partitions, "seq").orderBy("log_partition", "seq"), batch)
+
+    if totals and feeder.table.is_empty():
+        saved = topics.read_saved_totals(TOPIC_DUMP.read(spark, totals), schemas)
+        opening = inputs.current_totals(topics.usable(saved).select(*PAIR, "fill", "seq", "record_ts"))
+        quarantine.append(topics.unusable(saved), OPENING_BATCH)
+        log_totals(opening, OPENING_BATCH)
+        feeder.open_with(opening)
 
-    run_in_order(feeder_inputs(TOPIC_DUMP.stream(spark, dump), schemas), step, output, state, every)
+    def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
+        fed = feed_frames(feeder, schemas, batch, parcels, animals, order=animal_order)
+        meals = fed.outcomes.where(f"status = '{ACCEPTED}'").join(once(parcels.select("seq", "record_ts")), "seq")
+        together(
+            spark,
+            lambda: records.append(fed.frames, batch),
+            lambda: quarantine.append(fed.rejects, batch),
+            lambda: log_totals(meals, batch),
+            fed.save,
+        )
+
+    arriving = TOPIC_DUMP.stream(spark, dump).where(F.col("topic").isin(*INPUT_TOPICS))
+    run_decoded_in_order(arriving, partial(feeder_inputs, order=animal_order), schemas, step, output, state, every)
     return records
 
 
+def totals_changelog(spark: SparkSession, output: str) -> PartitionedLog:
+    """A feeding job's log of totals. A partition's records are in order by batch, file name and row."""
+    columns = f"seq bigint, record_ts timestamp_ntz, {FRAMED_COLUMNS}, log_partition int"
+    return PartitionedLog(spark, f"{output}/changelog", columns, "log_partition")
+
+
 def run_roster_job(
     spark: SparkSession,
     dump: str,
@@ -137,7 +190,7 @@ def run_roster_job(
 
     Rosters over ``limit`` bytes go to ``oversize`` instead of ``rosters``, and unusable records to ``quarantine``.
     """
-    schemas = Registry(spark, registry)
+    schemas = Registry(spark, registry, "animals", "rosters")
     schemas.require("rosters")
     residents = RosterState(spark, state)
     records = PartitionedLog(spark, f"{output}/records", SIGNED_FRAMES, "topic")
@@ -148,18 +201,33 @@ def run_roster_job(
         rejects = topics.unusable(animals)
         together(spark, lambda: records.append(frames, batch), lambda: quarantine.append(rejects, batch), save)
 
-    run_in_order({"animals": roster_input(TOPIC_DUMP.stream(spark, dump), schemas)}, step, output, state, every)
+    arriving = TOPIC_DUMP.stream(spark, dump).where("topic = 'animals'")
+    run_decoded_in_order(arriving, lambda *given: {"animals": roster_input(*given)}, schemas, step, output, state, every)
     return records
 
 
 def feeder_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and status frames that the feeding job writes for the dumped topics."""
     stored = {"registry": SCHEMA_REGISTRY.path(data_dir), "totals": TOPIC_DUMP.path(data_dir)}
-    records = replay(run_feeder_job, spark, data_dir, TOPIC_DUMP, **stored)
+    records = replay(run_feeder_job, spark, data_dir, TOPIC_DUMP, topics=INPUT_TOPICS, **stored)
     return records.read().select("topic", "seq", *frames_as_hex())
 
 
+def feeder_state_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitioned changelog of totals that the feeding job keeps when it stands in for a key-value feeder."""
+
+    def take_over(spark: SparkSession, dump: str, output: str, state: str) -> PartitionedLog:
+        stored = {"registry": SCHEMA_REGISTRY.path(data_dir), "totals": TOPIC_DUMP.path(data_dir)}
+        run_feeder_job(spark, dump, output, state, animal_order="key_bytes", n_partitions=LOG_PARTITIONS, **stored)
+        return totals_changelog(spark, output)
+
+    changelog = replay(take_over, spark, data_dir, TOPIC_DUMP, topics=INPUT_TOPICS).read()
+    origin = F.expr(f"IF(batch = {OPENING_BATCH}, 'loaded', 'fed') AS origin")
+    return changelog.select("seq", origin, "record_ts", *frames_as_hex(), "log_partition")
+
+
 def roster_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster frames, of any size, that the roster job writes for the dumped animal changelog."""
-    records = replay(run_roster_job, spark, data_dir, TOPIC_DUMP, registry=SCHEMA_REGISTRY.path(data_dir))
+    registry = SCHEMA_REGISTRY.path(data_dir)
+    records = replay(run_roster_job, spark, data_dir, TOPIC_DUMP, topics=["animals"], registry=registry)
     return records.read().select("seq", "sign", *frames_as_hex())

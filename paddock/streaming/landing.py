@@ -41,16 +41,18 @@ def run_parcel_landing(
             lambda: quarantine.append(PARCEL_SCREEN.rejected(rows).withColumnRenamed("reason", "verdict"), batch),
         )
 
-    stream = any_order_stream(spark, FOOD_PARCELS, parcels)
+    stream = any_order_stream(spark, FOOD_PARCELS, parcels, mark_absent=True)
     dated = stream.selectExpr("*", "date(arrived_at) AS arrival_day", "_metadata.file_path")
     run_stream(without_copies(dated), step, output, state, every)
     return landed, quarantine
 
 
 def _check_files(rows: DataFrame, table: Table) -> None:
-    """Check the schema of each file in a batch that has nothing but nulls in a column, as if it lacked it."""
-    fewest = F.least(*(F.count(name) for name in table.names)).alias("fewest")
-    for file in rows.groupBy("file_path").agg(fewest).where("fewest = 0").collect():
+    """Fail if a file of the batch lacks a column, which ``Table.stream`` has then filled with its mark."""
+    marked = (F.every(F.col(name).eqNullSafe(F.expr(mark))) for name, mark in table.absence_marks().items())
+    files = rows.groupBy("file_path").agg(F.greatest(*marked).alias("suspect"))
+    for file in files.where("suspect").toLocalIterator():
+        # Real values could equal the mark, so the file's own schema has the last word.
         table.check(rows.sparkSession, unquote(file.file_path))
 
 
@@ -58,6 +60,7 @@ def run_food_ingest(
     spark: SparkSession, dump: str, output: str, state: str, *, registry: str, every: str | None = None
 ) -> BatchLog:
     """Decode the ``food`` topic, under any registered schema, into ``parcels``; the rest goes to ``quarantine``."""
+    schemas = Registry(spark, registry)
     parcels = BatchLog(spark, f"{output}/parcels", DECODED)
     quarantine = BatchLog(spark, f"{output}/quarantine", topics.UNUSABLE_RECORDS)
 
@@ -65,8 +68,11 @@ def run_food_ingest(
         parcels.append(topics.usable(records), batch)
         quarantine.append(records.where("reason IS NOT NULL"), batch)
 
+    def decode(records: DataFrame) -> DataFrame:
+        return topics.read_values(records, schemas.refresh(), "food", *PARCEL_FIELDS)
+
     food = without_copies(any_order_stream(spark, TOPIC_DUMP, dump).where("topic = 'food'"))
-    run_stream(topics.read_values(food, Registry(spark, registry), "food", *PARCEL_FIELDS), step, output, state, every)
+    run_stream(food, step, output, state, every, prepare=decode)
     return parcels
 
 
@@ -80,6 +86,7 @@ def run_parcel_export(
     quarantine = BatchLog(spark, f"{output}/quarantine", f"{FOOD_PARCELS.columns}, reason string")
 
     def step(batch: int, rows: DataFrame) -> None:
+        schemas.refresh()
         records.append(frame(keyed(EXPORT_SCREEN.passed(rows), ["food_id"], PARCEL_FIELDS), schemas, "food"), batch)
         quarantine.append(EXPORT_SCREEN.rejected(rows), batch)
 

@@ -14,11 +14,11 @@ from paddock.sources.registry import Registry
 from paddock.sources.scratch import materialize, scratch_path
 from paddock.sources.tables import SCHEMA_REGISTRY, TOPIC_DUMP
 from paddock.streaming import framed
+from paddock.streaming.framed import INPUT_TOPICS, AnimalOrder
 from paddock.streaming.replay import replay
 from paddock.streaming.rosters import RosterState
-from paddock.streaming.runner import run_stream
+from paddock.streaming.runner import run_stream, without_copies
 
-INPUT_TOPICS = ("animals", "food")
 OUTPUT_PREFIX = "zoo-"
 
 # A batch's number takes the high bits of a seq, and its records are counted in these low ones.
@@ -42,6 +42,7 @@ def stream_topics(
     output: str,
     state: str,
     prefix: str,
+    animal_order: AnimalOrder,
     every: str | None,
 ) -> None:
     """Read ``records`` once for both jobs, and append their output records to ``sink``.
@@ -50,20 +51,22 @@ def stream_topics(
     Rosters that are too large to send go to the folder ``oversize``, and unusable records to ``quarantine``.
     """
     spark = records.sparkSession
-    schemas = Registry(spark, registry, auto_register=True)
+    written = (prefix + name for name in ("outcomes", "status", "rosters"))
+    schemas = Registry(spark, registry, *INPUT_TOPICS, *written, auto_register=True)
     feeder, residents = FeederState(spark, state), RosterState(spark, state)
     oversize = BatchLog(spark, f"{output}/oversize", framed.SIGNED_FRAMES)
     quarantine = BatchLog(spark, f"{output}/quarantine", topics.UNUSABLE_RECORDS)
 
     def step(batch: int, arrived: DataFrame) -> None:
+        schemas.refresh()
         numbered = materialize(number_arrivals(arrived, batch))
-        parcels, animals = map(materialize, framed.feeder_inputs(numbered, schemas).values())
+        parcels, animals = map(materialize, framed.feeder_inputs(numbered, schemas, animal_order).values())
         changelog = materialize(framed.roster_input(numbered, schemas))
-        fed = framed.feed_frames(feeder, schemas, batch, parcels, animals, prefix)
+        fed = framed.feed_frames(feeder, schemas, batch, parcels, animals, prefix, animal_order)
         listed = framed.roster_frames(residents, schemas, batch, changelog, _SENDABLE_BYTES, prefix)
         rosters, too_large = materialize(listed.frames), f"topic = '{framed.OVERSIZE}'"
         sendable = rosters.where(f"NOT {too_large}").unionByName(fed.frames, allowMissingColumns=True)
-        rejects = topics.unusable(parcels).unionByName(topics.unusable(animals)).unionByName(topics.unusable(changelog))
+        rejects = fed.rejects.unionByName(topics.unusable(changelog))
         together(
             spark,
             lambda: sink.append(sendable, batch),
@@ -85,6 +88,7 @@ def run_broker_jobs(
     registry: str,
     totals: str | None = None,
     prefix: str = OUTPUT_PREFIX,
+    animal_order: AnimalOrder = "numeric",
     every: str | None = None,
 ) -> None:
     """Run both jobs on a Kafka cluster, from ``animals`` and ``food`` to rosters, outcomes and status.
@@ -93,7 +97,7 @@ def run_broker_jobs(
     """
     FeederState(spark, state).open_from(totals)
     broker = Broker(spark, servers)
-    stream_topics(broker.subscribe(*INPUT_TOPICS), broker, registry, output, state, prefix, every)
+    stream_topics(broker.subscribe(*INPUT_TOPICS), broker, registry, output, state, prefix, animal_order, every)
 
 
 def run_mirrored_jobs(
@@ -105,13 +109,18 @@ def run_mirrored_jobs(
     registry: str,
     totals: str | None = None,
     prefix: str = OUTPUT_PREFIX,
+    animal_order: AnimalOrder = "numeric",
     every: str | None = None,
 ) -> PartitionedLog:
-    """Run both jobs on topics that are mirrored to a growing dump, with a folder for each output topic."""
+    """Run both jobs on topics that are mirrored to a growing dump, with a folder for each output topic.
+
+    A record that is mirrored again counts once, however late its copy comes.
+    """
     FeederState(spark, state).open_from(totals)
     sink = PartitionedLog(spark, f"{output}/records", framed.SIGNED_FRAMES, "topic")
     mirror = TOPIC_DUMP.stream(spark, dump)
-    stream_topics(mirror.where(mirror["topic"].isin(*INPUT_TOPICS)), sink, registry, output, state, prefix, every)
+    records = without_copies(mirror.where(mirror["topic"].isin(*INPUT_TOPICS)))
+    stream_topics(records, sink, registry, output, state, prefix, animal_order, every)
     return sink
 
 
@@ -119,5 +128,5 @@ def broker_topic_jobs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that both jobs write to newly registered topics, with the dump standing in for the broker."""
     registry = f"{scratch_path(spark)}/registry"
     SCHEMA_REGISTRY.load(spark, data_dir).write.parquet(registry)
-    records = replay(run_mirrored_jobs, spark, data_dir, TOPIC_DUMP, registry=registry)
+    records = replay(run_mirrored_jobs, spark, data_dir, TOPIC_DUMP, topics=INPUT_TOPICS, registry=registry)
     return records.read().select("topic", "seq", "sign", *frames_as_hex())

@@ -1,6 +1,6 @@
 """Put stored logs through a streaming job, to backfill its outputs or to rehearse it."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -18,15 +18,20 @@ DELIVERIES_SETTING = "spark.paddock.replayDeliveries"
 Result = TypeVar("Result")
 
 
-def deliveries(logs: Mapping[str, DataFrame], count: int, order: str = "seq") -> Iterator[int]:
+def deliveries(logs: Mapping[str, DataFrame], count: int, order: str = "seq", periods: bool = False) -> Iterator[int]:
     """Deliver each log to its inbox folder in ``count`` instalments, pausing after every one.
 
     A stored log is in no particular order. It is cut into consecutive ranges of the SQL expression ``order``,
-    at the same values for all logs, and each range appears in the inbox all at once.
+    at the same values for all logs, and each range appears in the inbox all at once. The ranges have about equally
+    many rows, or with ``periods`` equal lengths.
     """
     values = reduce(DataFrame.unionByName, (log.selectExpr(f"{order} AS value") for log in logs.values()))
     spark, shares = values.sparkSession, [(number + 1) / count for number in range(count)]
-    ends = values.agg(F.percentile_approx("value", shares, 100 * count)).first()[0] or []
+    if periods:
+        low, high = values.selectExpr("coalesce(min(value), 0)", "coalesce(max(value), 0)").first()
+        ends = [low + (high - low) * (number + 1) // count for number in range(count)]
+    else:
+        ends = values.agg(F.percentile_approx("value", shares, 100 * count)).first()[0] or []
     delivery = F.expr(" + ".join(["0", *(f"int({order} > {end})" for end in ends[:-1])]))
 
     def write(log: DataFrame, folder: Location) -> None:
@@ -43,12 +48,22 @@ def deliveries(logs: Mapping[str, DataFrame], count: int, order: str = "seq") ->
 
 
 def replay(
-    job: Callable[..., Result], spark: SparkSession, data_dir: str, *tables: Table, order: str = "seq", **options
+    job: Callable[..., Result],
+    spark: SparkSession,
+    data_dir: str,
+    *tables: Table,
+    topics: Sequence[str] = (),
+    order: str = "seq",
+    periods: bool = False,
+    **options,
 ) -> Result:
-    """Deliver tables to a job in order, stopping it after each instalment; return what its last run returns."""
-    work = scratch_path(spark)
-    logs = {f"{work}/{table.name}": table.load(spark, data_dir) for table in tables}
-    for _ in deliveries(logs, int(spark.conf.get(DELIVERIES_SETTING, "2")), order):
+    """Deliver tables to a job in order, stopping it after each instalment; return what its last run returns.
+
+    Of a dump, only the ``topics`` that the job reads need be delivered.
+    """
+    work, wanted = scratch_path(spark), F.col("topic").isin(*topics) if topics else F.lit(True)
+    logs = {f"{work}/{table.name}": table.load(spark, data_dir).where(wanted) for table in tables}
+    for _ in deliveries(logs, int(spark.conf.get(DELIVERIES_SETTING, "2")), order, periods):
         result = job(spark, *logs, output=f"{work}/output", state=f"{work}/state", **options)
     return result
 

@@ -1,12 +1,15 @@
 """Follow the animal changelog as a stream, taking back what updated, moved and deleted animals contributed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.allocation import PAIR
 from paddock.operators.changelog import once
 from paddock.operators.scans import EARLIEST, as_of, total
 from paddock.plans import inputs
-from paddock.plans.inputs import ANIMAL_KEY, CHANGELOG_SCREEN
+from paddock.plans.inputs import ANIMAL_FIELDS, ANIMAL_KEY, CHANGELOG_SCREEN
 from paddock.plans.rosters import as_text, rosters_at
 from paddock.session import together
 from paddock.sources.outputs import BATCH, BatchLog, KeyedTable
@@ -22,11 +25,15 @@ ENRICHED_PARCELS = "seq bigint, zoo_id bigint, calories int, n_animals bigint, t
 
 
 class RosterState:
-    """Each animal's present record, one row apiece, so that no zoo's state has to fit in one value."""
+    """Each animal's present record, one row apiece, so that no zoo's state has to fit in one value.
+
+    The records are kept twice, to be found by animal and by zoo.
+    """
 
     def __init__(self, spark: SparkSession, state: str):
         columns = "seq bigint, deleted boolean, animal_id bigint, zoo_id bigint, max_calories bigint"
         self._table = KeyedTable(spark, f"{state}/residents", columns, ANIMAL_KEY, live="NOT deleted")
+        self._by_zoo = KeyedTable(spark, f"{state}/residents_by_zoo", columns, PAIR, live="NOT deleted")
 
     def steps(self, batch: int, log: DataFrame, paired: bool = False) -> DataFrame:
         """The removals and additions that a batch of the changelog causes."""
@@ -40,7 +47,7 @@ class RosterState:
         """The steps, preceded by an addition for every animal that lived in one of ``zoos`` before the batch."""
         if self._table.is_empty(before=batch):
             return steps
-        present = self._table.read(before=batch).join(zoos.select("zoo_id").distinct(), "zoo_id", "left_semi")
+        present = self._by_zoo.read(before=batch, matching=zoos.select("zoo_id"))
         additions = present.selectExpr("*", "1 AS sign", "seq AS since")
         return materialize(steps.unionByName(additions.select(*steps.columns)))
 
@@ -50,13 +57,15 @@ class RosterState:
 
     def head_counts(self, batch: int, zoos: DataFrame) -> DataFrame:
         """The number and the total cap of the animals that lived in ``zoos`` before the batch."""
-        present = self._table.read(before=batch).groupBy("zoo_id")
-        sums = present.agg(F.expr("count(*) AS n_animals"), F.expr("sum(max_calories) AS total_max_calories"))
-        return sums.join(zoos.select("zoo_id").distinct(), "zoo_id", "left_semi")
+        present = self._by_zoo.read(before=batch, matching=zoos.select("zoo_id")).groupBy("zoo_id")
+        return present.agg(F.expr("count(*) AS n_animals"), F.expr("sum(max_calories) AS total_max_calories"))
 
     def save(self, batch: int, steps: DataFrame) -> None:
-        last = steps.groupBy(*ANIMAL_KEY).agg(F.expr("max(struct(seq, sign, zoo_id, max_calories)) AS last"))
-        self._table.upsert(last.selectExpr(*ANIMAL_KEY, "last.*", "last.sign < 0 AS deleted"), batch)
+        def upsert_last_steps(table: KeyedTable) -> None:
+            last = steps.groupBy(*table.keys).agg(F.max(F.struct("seq", "sign", *ANIMAL_FIELDS)).alias("last"))
+            table.upsert(last.selectExpr("last.*", "last.sign < 0 AS deleted"), batch)
+
+        together(steps.sparkSession, *(partial(upsert_last_steps, table) for table in (self._table, self._by_zoo)))
 
 
 def run_roster_stream(

@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType
 from paddock.session import default_settings, parallelism
 from paddock.sources.files import Location
 from paddock.sources.outputs import BatchLog, Positions
+from paddock.sources.registry import Registry
 from paddock.sources.scratch import scratch_scope
 from paddock.sources.tables import Table
 
@@ -26,9 +27,9 @@ _INPUT = "input"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def any_order_stream(spark: SparkSession, table: Table, path: str) -> DataFrame:
+def any_order_stream(spark: SparkSession, table: Table, path: str, **options) -> DataFrame:
     """A stream whose backlog may be cut into batches between any two files."""
-    return table.stream(spark, path, maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(2**40)))
+    return table.stream(spark, path, maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(2**40)), **options)
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
@@ -50,12 +51,16 @@ def run_stream(
     state: str,
     every: str | None,
     mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Call ``step(batch, rows)`` for each micro-batch, which is read once however often the step uses it."""
+    """Call ``step(batch, rows)`` for each micro-batch, which is read once however often the step uses it.
+
+    ``prepare`` transforms each batch first. Unlike a step of the stream's own plan, it may change between batches.
+    """
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch: int) -> None:
-        rows.persist()
+        rows = (prepare(rows) if prepare else rows).persist()
         try:
             with scratch_scope(spark):
                 step(batch, rows)
@@ -110,13 +115,33 @@ def run_in_order(
     told from one that broke the order, so both are kept, in the output ``behind``. A row that is new to its
     own log but behind another one is handled on arrival, with a warning.
     """
+    run_stream(_merge(streams), _in_order(streams, step, output, state), output, state, every)
+
+
+def run_decoded_in_order(
+    dump: DataFrame,
+    decode: Callable[[DataFrame, Registry], Mapping[str, DataFrame]],
+    registry: Registry,
+    step: Callable[..., None],
+    output: str,
+    state: str,
+    every: str | None,
+) -> None:
+    """``run_in_order`` for the logs that ``decode`` finds in a dump, under the schemas registered by each batch."""
+    guarded = _in_order(decode(dump, registry), step, output, state)
+    run_stream(dump, guarded, output, state, every, prepare=lambda rows: _merge(decode(rows, registry.refresh())))
+
+
+def _in_order(
+    streams: Mapping[str, DataFrame], step: Callable[..., None], output: str, state: str
+) -> Callable[[int, DataFrame], None]:
     merged = _merge(streams)
     positions = Positions(merged.sparkSession, state)
     behind = BatchLog(merged.sparkSession, f"{output}/behind", merged.schema.toDDL())
 
     def guarded(batch: int, rows: DataFrame) -> None:
         reached = positions.of(batch - 1)
-        ranges = rows.groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
+        ranges = rows.where("seq IS NOT NULL").groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
         positions.advance(batch, {name: high for name, _, high in ranges})
         late = [name for name, low, _ in ranges if name in reached and low <= reached[name]]
         if late:
@@ -127,7 +152,7 @@ def run_in_order(
             logger.warning("batch %d for %s has rows from before the positions %s", batch, output, reached)
         step(batch, **_split(rows, streams))
 
-    run_stream(merged, guarded, output, state, every)
+    return guarded
 
 
 def _merge(streams: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streaming feeders across batches, stops and crashes."""
 
+import os
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ from paddock.streaming.alerts import run_full_alerts
 from paddock.streaming.corrections import run_correcting_feeder
 from paddock.streaming.feeding import run_feeder_backfill, run_feeder_stream, run_live_feeder
 from paddock.streaming.holding import run_holding_feeder
+from paddock.streaming.runner import BATCH_BYTES_SETTING
 from tests.support import NOON, deliver, parcel, tuples, upsert
 from tests.test_feeding import NO_ANIMAL, REFUSED, ate, outcomes_in
 
@@ -54,6 +56,32 @@ def test_a_new_checkpoint_refuses_the_output_of_an_old_one(spark, places, arrive
         run_feeder_stream(spark, places.parcels, places.animals, places.output, f"{places.state}-new")
 
 
+def test_rows_below_a_bound_that_the_log_had_not_reached_are_fed_by_the_next_run(arrive):
+    arrive(run_scheduled_feeding, [parcel(2, 1)], [upsert(1, 1, 9)], run_no=1, through=10)
+    feeder = arrive(run_scheduled_feeding, [parcel(5, 1), parcel(11, 1)], run_no=2)
+    assert sorted(tuples(feeder.outcomes.read().select("seq", "value.fill"))) == [(2, 1), (5, 2), (11, 3)]
+
+
+def test_rows_below_a_backfills_bound_are_fed_by_the_stream(arrive):
+    arrive(run_feeder_backfill, [parcel(2, 1)], [upsert(1, 1, 9)], through=10)
+    feeder = arrive(run_feeder_stream, [parcel(5, 1), parcel(11, 1)])
+    assert sorted(tuples(feeder.outcomes.read().select("seq", "value.fill"))) == [(2, 1), (5, 2), (11, 3)]
+
+
+def test_the_stream_can_feed_by_key_bytes_across_batches(arrive):
+    arrive(run_feeder_stream, [parcel(3, 1)], [upsert(1, 65, 9), upsert(2, 128, 9)], policy="first_by_key_bytes")
+    feeder = arrive(run_feeder_stream, [parcel(4, 1), parcel(6, 1)], [upsert(5, -2, 9)], policy="first_by_key_bytes")
+    assert outcomes_in(feeder.outcomes.read()) == [ate(128, 1), ate(128, 2), ate(-2, 1)]
+
+
+@pytest.mark.parametrize("job", [run_live_feeder, run_correcting_feeder])
+def test_feeders_for_any_order_take_a_backlog_in_bounded_batches(spark, places, arrive, configure, job):
+    configure(BATCH_BYTES_SETTING, 1)
+    deliver(places.parcels, "food_parcels", [parcel(2, 1)])
+    arrive(job, [parcel(3, 1)], [upsert(1, 1, 5)])
+    assert sorted(os.listdir(f"{places.output}/quarantine"))[-2:] == ["batch=0", "batch=1"]
+
+
 def test_a_backfill_cannot_follow_the_stream(arrive):
     arrive(run_feeder_stream, [parcel(2, 1)])
     with pytest.raises(ValueError, match="too late"):

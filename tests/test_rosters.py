@@ -96,6 +96,8 @@ def test_merging_again_changes_nothing_and_a_failed_merge_leaves_the_table(spark
     ]
     again = listed(run_roster_merge(spark, places.animals, places.state, places.output))
     assert again == [(zoo, "unchanged", *roster) for zoo, _, *roster in merged]
+    saved_at = Versions(spark, places.output).current().read("rosters").select("zoo_id", "record_ts")
+    assert dict(tuples(saved_at)) == {10: NOON, 20: NOON, 30: None, 40: NOON}
 
     def write_and_crash(*arguments, write=TableSet.write):
         write(*arguments)
