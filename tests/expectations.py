@@ -1,15 +1,15 @@
 """Check a query's result by its SQL, by its brute-force model or by its error bounds."""
 
 from paddock import catalog
-from tests.models import bounds, feeding, frames, placement
+from tests.models import bounds, feeding, frames, placement, published
 from tests.support import Tables, assert_same_rows, tuples
 
 STATEMENTS = catalog.statements()
 
 
-def assert_right(name, result, data_dir):
+def assert_right(name, result, data_dir, n_deliveries=2):
     """``result`` is the Arrow table that the query ``name`` gave for the tables in ``data_dir``."""
-    tables, rows = Tables(data_dir), tuples(result)
+    tables, rows = Tables(data_dir, n_deliveries), tuples(result)
     if name in STATEMENTS:
         expected = tables.sql(STATEMENTS[name])
         assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected.schema]
@@ -17,5 +17,6 @@ def assert_right(name, result, data_dir):
     elif hasattr(bounds, name):
         getattr(bounds, name)(tables, rows)
     else:
-        (model,) = {getattr(module, name) for module in (feeding, frames, placement) if hasattr(module, name)}
+        modules = (feeding, frames, placement, published)
+        (model,) = {getattr(module, name) for module in modules if hasattr(module, name)}
         assert_same_rows(rows, model(tables))

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 from statistics import fmean
+from types import SimpleNamespace
 
-from tests.models import feeding, frames
+from tests.models import frames
 from tests.models.feeding import grouped
 from tests.models.placement import parcels_per_zoo
 from tests.support import assert_same_rows
@@ -78,16 +80,39 @@ def zoo_supply_forecast(tables, rows):
         assert sum(abs(row[4] - row[2]) for row in rows) <= 0.85 * sum(abs(row[3] - row[2]) for row in rows)
 
 
-def feed_live_arrival_stream(tables, rows):
-    """When all rows arrive in one batch, the live feeder agrees with the batch feeder."""
-    assert_same_rows((row[:-1] for row in rows), feeding.feed_parcels(tables))
-
-
 def broker_topic_jobs_stream(tables, rows):
-    """Whatever order the partitions are merged in, every usable parcel has one outcome under its key."""
-    by_topic = grouped(rows, lambda row: row[0])
-    assert set(by_topic) <= {"zoo-outcomes", "zoo-status", "zoo-rosters"}
-    assert len({row[:3] for row in rows}) == len(rows)
-    keys = (key for name, _, key, _ in frames.feeder_job_stream(tables) if name == "outcomes")
-    assert_same_rows((row[3][10:] for row in by_topic["zoo-outcomes"]), (key[10:] for key in keys))
-    assert {row[1] for row in by_topic["zoo-status"]} <= {row[1] for row in by_topic["zoo-outcomes"]}
+    """Whichever ``seq`` each batch ends at, the frames are those of both jobs on the records in the merged order."""
+    records = [row for row in tables.log("topic_dump") if row.topic in ("animals", "food")]
+    bodies = [(topic, seq, sign, key[10:], value[10:]) for topic, seq, sign, key, value in rows]
+    parcels = {seq for topic, seq, *_ in frames.feeder_job_stream(tables) if topic == "outcomes"}
+    places = grouped((row[1] for row in rows if row[0] == "zoo-outcomes"), lambda seq: seq >> 40)
+
+    def orders(rest, batch):
+        """Every numbering of the remaining records that puts parcels where the outcomes have them."""
+        if not rest:
+            yield []
+        for end, n_parcels in enumerate(accumulate(row.seq in parcels for row in rest), 1):
+            if n_parcels == len(places[batch]) > 0:
+                numbered = list(enumerate(_merged(rest[:end]), (batch << 40) + 1))
+                if {seq for seq, row in numbered if row.seq in parcels} == set(places[batch]):
+                    yield from (numbered + later for later in orders(rest[end:], batch + 1))
+
+    def expected(numbered):
+        log = [SimpleNamespace(**vars(row) | {"seq": seq}) for seq, row in numbered]
+        renumbered = SimpleNamespace(rows=tables.rows, log=lambda name: log)
+        for topic, seq, key, value in frames.feeder_job_stream(renumbered):
+            yield f"zoo-{topic}", seq, None, key[10:], value[10:]
+        for seq, sign, key, value in frames.roster_job_stream(renumbered):
+            yield "zoo-rosters", seq, sign, key[10:], value[10:]
+
+    assert any(Counter(expected(numbered)) == Counter(bodies) for numbered in orders(records, 0))
+
+
+def _merged(records):
+    """By the latest time that a record's partition has shown so far, so never against its offsets."""
+    shown, keys = {}, {}
+    for row in sorted(records, key=lambda row: (row.log_offset, row.seq)):
+        partition = row.topic, row.log_partition
+        shown[partition] = max(shown.get(partition, datetime.min), row.record_ts or datetime.min)
+        keys[row.seq] = shown[partition], partition, row.log_offset, row.seq
+    return sorted(records, key=lambda row: keys[row.seq])

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 from tests.models.wire import varint
@@ -22,7 +23,7 @@ class Zoos:
         caps = self.caps[parcel.zoo_id]
         for animal in sorted(caps, key=self.rank)[: None if self.first_fit else 1]:
             fill = self.fills.get((parcel.zoo_id, animal), 0) + parcel.calories
-            if fill <= caps[animal]:
+            if -(2**63) <= fill <= caps[animal]:
                 self.fills[parcel.zoo_id, animal] = fill
                 return animal, fill, "accepted"
         return -1, 0, "over_capacity" if caps else "no_member"
@@ -98,6 +99,20 @@ feed_parcels_stream = feed_out_of_order_stream = feed_parcels
 feed_first_fit_stream = feed_first_fit
 
 
+def feed_live_arrival_stream(tables):
+    def sent(row):
+        return ((row.record_ts or row.arrived_at) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+    def period(time):
+        return sum(time > low + (high - low) * n // tables.n_deliveries for n in range(1, tables.n_deliveries))
+
+    times = [sent(row) for name in ("food_parcels", "animal_log") for row in tables.rows(name)]
+    low, high = min(times, default=0), max(times, default=0)
+    zoos, delivered = Zoos(), grouped(arrivals(tables), lambda row: period(sent(row)))
+    for batch, number in enumerate(sorted(set(map(period, times)))):
+        yield from ((*outcome, batch) for outcome in published(zoos.feed(delivered[number])))
+
+
 def feed_from_opening_fills(tables):
     return published(opened_zoos(tables).feed(arrivals(tables)))
 

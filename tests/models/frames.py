@@ -1,6 +1,6 @@
 """The queries that read, write or measure framed records."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 from types import SimpleNamespace
 
@@ -94,16 +94,52 @@ def rekey_animal_frames(tables):
             yield row.seq, key, as_hex(row.value_bytes), zoo_hash(value["zoo_id"]) % 8
 
 
-def feeder_job_stream(tables):
+def values(tables, name, *fields):
+    codec = Codec(tables)
+    read = ((row, codec.read(f"{name}-value", row.value_bytes, fields)) for row in topic(tables, name))
+    return [SimpleNamespace(seq=row.seq, record_ts=row.record_ts, **value) for row, value in read if value]
+
+
+def fed_frames(tables, admits, rank=None):
+    animals = [row for row in values(tables, "animals", "animal_id", "zoo_id", "max_calories") if admits(row.animal_id)]
+    zoos = Zoos({total[:2]: total[2] for total in fill_state_restore(tables)}, rank=rank)
+    return zoos.feed(in_order(animals, values(tables, "food", "food_id", "zoo_id", "calories")))
+
+
+def feeder_state_changelog_stream(tables):
     codec = Codec(tables)
+    outcomes = fed_frames(tables, lambda animal: varint(animal) <= varint(2**31 - 1), rank=varint)
+    fed = [(o.zoo_id, o.animal_id, o.fill, o.seq, o.record_ts) for o in outcomes if o.status == "accepted"]
+    for origin, totals in (("loaded", fill_state_restore(tables)), ("fed", fed)):
+        for zoo, animal, fill, seq, time in totals:
+            frames = codec.hex("fills-key", zoo, animal), codec.hex("fills-value", fill)
+            yield seq, origin, time, *frames, zoo_hash(zoo) % 8
 
-    def values(name, *fields):
-        read = ((row, codec.read(f"{name}-value", row.value_bytes, fields)) for row in topic(tables, name))
-        return [SimpleNamespace(seq=row.seq, **value) for row, value in read if value]
 
-    animals = [row for row in values("animals", "animal_id", "zoo_id", "max_calories") if row.animal_id >= 0]
-    zoos = Zoos({total[:2]: total[2] for total in fill_state_restore(tables)})
-    for o in zoos.feed(in_order(animals, values("food", "food_id", "zoo_id", "calories"))):
+def schema_upgrade_stream(tables):
+    codec = Codec(tables)
+    rows = [row for row in tables.log("topic_dump") if row.topic in ("animals", "food") and row.value_bytes is not None]
+    for row in rows:
+        subject = f"{row.topic}-value"
+        fault, schema_id = codec.inspect(subject, row.value_bytes)
+        oldest = min(number for name, number in codec.fields if name == subject)
+        sound = "released" if row.seq <= (rows[0].seq + rows[-1].seq) // 2 and schema_id != oldest else "decoded"
+        state = {None: sound, "unknown_schema": "waiting", "wrong_subject": "waiting"}.get(fault, "unsound")
+        fields = codec.read(subject, row.value_bytes) or {}
+        names = "animal_id", "food_id", "zoo_id", "max_calories", "calories"
+        yield row.seq, row.topic, schema_id, state, *map(fields.get, names)
+
+
+def retracting_rule_cap_tally(tables):
+    log = [(r.seq, r.animal_id, None if r.deleted else (r.zoo_id, r.max_calories)) for r in changelog(tables)]
+    for *step, animals in rosters_after_steps(log):
+        tally = Counter(cap for *_, cap in animals)
+        yield *step, len(tally), *min(tally.items(), key=lambda item: (-item[1], item[0]), default=(None, 0))
+
+
+def feeder_job_stream(tables):
+    codec = Codec(tables)
+    for o in fed_frames(tables, lambda animal: animal >= 0):
         outcome = codec.hex("outcomes-value", o.food_id, o.zoo_id, o.calories, o.animal_id, o.fill)
         yield "outcomes", o.seq, codec.hex("outcomes-key", o.food_id), outcome
         if o.status == "accepted":

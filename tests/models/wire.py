@@ -1,5 +1,8 @@
 """Frames and partition hashes, one byte at a time."""
 
+import io
+import json
+
 
 def varint(number):
     rest, result = (2 * number if number >= 0 else -2 * number - 1), bytearray()
@@ -40,6 +43,29 @@ def varints(body):
     return [-(number + 1) // 2 if number % 2 else number // 2 for number in numbers]
 
 
+def parse(kind, stream):
+    """The next value of an Avro type; ``ValueError`` if the bytes are not one."""
+    if kind in ("int", "long"):
+        digits = stream.read(1)
+        while digits and digits[-1] >= 128 and len(digits) <= 10 and (more := stream.read(1)):
+            digits += more
+        (number,) = varints(digits) or ()
+        return number
+    if kind == "string":
+        size = parse("long", stream)
+        if not 0 <= size <= len(stream.getbuffer()) - stream.tell():
+            raise ValueError("impossible length")
+        return stream.read(size).decode()
+    if kind["type"] == "record":
+        return tuple(parse(field["type"], stream) for field in kind["fields"])
+    items = []
+    while count := parse("long", stream):
+        if count < 0:
+            parse("long", stream)
+        items.extend(parse(kind["items"], stream) for _ in range(abs(count)))
+    return items
+
+
 def as_hex(data):
     return None if data is None else data.hex().upper()
 
@@ -66,6 +92,7 @@ class Codec:
 
     def __init__(self, tables):
         self.fields = {(row.subject, row.schema_id): row.field_names for row in tables.rows("schema_registry")}
+        self.types = {(r.subject, r.schema_id): json.loads(r.schema_json) for r in tables.rows("schema_registry")}
 
     def write(self, subject, *fields):
         return framed(max(number for name, number in self.fields if name == subject), *fields)
@@ -91,3 +118,15 @@ class Codec:
         fault, schema_id = self.inspect(subject, data or b"")
         record = None if fault else dict(zip(self.fields[subject, schema_id], varints(data[5:])))
         return record if record is not None and set(needs) <= set(record) else None
+
+    def message(self, subject, data):
+        """``read`` for records that may hold texts and arrays."""
+        version = subject, int.from_bytes((data or b"")[1:5], "big", signed=True)
+        if len(data or b"") < 5 or data[0] or version not in self.types:
+            return None
+        stream = io.BytesIO(data[5:])
+        try:
+            values = parse(self.types[version], stream)
+        except ValueError:
+            return None
+        return None if stream.read(1) else dict(zip(self.fields[version], values))

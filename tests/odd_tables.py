@@ -8,7 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.models.wire import framed
+from tests.models.wire import avro, framed, varint
 from tests.support import SCHEMAS, write_table
 
 INT_MIN, INT_MAX, LONG_MIN, LONG_MAX = -(2**31), 2**31 - 1, -(2**63), 2**63 - 1
@@ -154,6 +154,31 @@ class OddRows(random.Random):
         place = self.sometimes([1, 2], 0, 0.3), 2**40 + self.randrange(300)
         return self.sometimes(["Animals", "food ", ""], topic, 0.02), *place, self.or_null(self.time()), key, value
 
+    def value_of(self, kind, name=""):
+        """A value of an Avro type as another writer might encode it, with arrays in several blocks."""
+        if kind == "string":
+            return self.sometimes([b"\2\xff", varint(2**40)], avro(self.choice(TEXTS)), 0.004)
+        if kind == "long":
+            usual = {"zoo_id": self.zoo, "animal_id": lambda: self.randrange(4)}.get(name, lambda: self.randrange(2))()
+            return self.sometimes([b"\x82\0", varint(2**31), varint(INT_MIN)], varint(usual), 0.02)
+        if kind["type"] == "record":
+            return b"".join(self.value_of(field["type"], field["name"]) for field in kind["fields"])
+        blocks = []
+        for count in self.choices([1, 3], k=self.randrange(3)):
+            items = b"".join(self.value_of(kind["items"]) for _ in range(count))
+            blocks.append(self.sometimes([varint(-count) + varint(len(items))], varint(count), 0.3) + items)
+        return b"".join(blocks) + self.sometimes([varint(LONG_MIN), varint(10**9)], b"\0", 0.01)
+
+    def published_record(self):
+        def frame(subject):
+            schema_id = max(SUBJECTS[subject])
+            sound = framed(schema_id) + self.value_of(_record("Record", SUBJECTS[subject][schema_id]))
+            return self.sometimes([None, None, b"", sound[:-1], sound + b"\0", framed(999, 1)], sound, 0.1)
+
+        topic = self.choice(["rosters", "rosters", "status", "wide", "lists"])
+        frames = frame(f"{topic}-key"), frame(f"{topic}-value")
+        return self.sometimes(["Rosters", "residents"], topic, 0.02), 0, 0, self.or_null(self.time()), *frames
+
     def wide_record(self):
         owner = self.sometimes([7], self.choice([0, -1, 64, 9000, LONG_MIN, LONG_MAX]), 0.7)
         texts = [self.choice(TEXTS) for _ in range(5)]
@@ -176,6 +201,7 @@ def write_odd_tables(folder, seed, n_rows=400, n_files=1):
         "wide_records": make.log(make.wide_record, n_rows),
         "stored_rosters": [make.stored_roster(zoo) for zoo in stored_zoos],
         "schema_registry": registry_rows(),
+        "published_dump": make.log(make.published_record, n_rows),
     }
     for name in SCHEMAS:
         for part in range(n_files):

@@ -35,6 +35,7 @@ SCHEMAS = {
         **dict.fromkeys(["frs", "fts"], pa.list_(_LONG)),
     ),
 }
+SCHEMAS["published_dump"] = SCHEMAS["topic_dump"]
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -70,10 +71,10 @@ def delete(seq, animal):
 
 
 class Tables:
-    """A folder of input tables as Python rows."""
+    """A folder of input tables as Python rows, and the number of instalments in which streams get them."""
 
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, data_dir, n_deliveries=2):
+        self.data_dir, self.n_deliveries = data_dir, n_deliveries
 
     def rows(self, name):
         return _read(f"{self.data_dir}/{name}.parquet")

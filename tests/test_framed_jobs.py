@@ -3,6 +3,7 @@
 import os
 from datetime import UTC
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from paddock.operators.records import frame, unframe_topic
 from paddock.plans import export, ingest, messages
 from paddock.plans.feeding import run_feeding
-from paddock.sources.broker import from_broker, to_broker
+from paddock.plans.narrowing import run_frame_narrowing
+from paddock.sources.broker import Broker, from_broker, to_broker
 from paddock.sources.outputs import Versions
 from paddock.sources.registry import Registry, UnknownSubject
 from paddock.sources.tables import SchemaMismatch
+from paddock.streaming import runner
 from paddock.streaming.framed import run_feeder_job, run_roster_job
 from paddock.streaming.live_topics import number_arrivals, run_mirrored_jobs
+from paddock.streaming.upgrades import run_patient_ingest
 from tests.models import frames as model
-from tests.models.wire import framed
+from tests.models.wire import framed, zoo_hash
 from tests.odd_tables import INT_MAX, SUBJECTS, registry_rows
 from tests.support import NOON, Tables, assert_same_rows, deliver, parcel, tuples, upsert
 
@@ -95,6 +99,90 @@ def test_topic_jobs_start_from_saved_totals_and_register_their_outputs_once(spar
     assert values("zoo-rosters", "animals") == [[{"animal_id": 1, "zoo_id": 10, "max_calories": 5}], []]
 
 
+def test_a_record_that_is_mirrored_again_feeds_once(spark, places, tmp_path):
+    schemas = deliver(tmp_path / "registry", "schema_registry", registry_rows())
+    for records in ([animal_record(1, 1, 99), food_record(2, 30)], [food_record(2, 30), food_record(3, 1)]):
+        deliver(places.dump, "topic_dump", records)
+        written = run_mirrored_jobs(spark, places.dump, places.output, places.state, registry=schemas).read()
+    status = unframe_topic(written.where("topic = 'zoo-status'"), Registry(spark, schemas), "zoo-status")
+    assert sorted(tuples(status.select("value.fill"))) == [(30,), (31,)]
+
+
+def test_a_schema_that_is_registered_after_the_start_decodes(spark, places, tmp_path, monkeypatch):
+    def register_and_start(*arguments, run=runner.run_stream, **options):
+        fields = dict.fromkeys(["calories", "zoo_id", "food_id"], "long")
+        deliver(schemas, "schema_registry", registry_rows({"food-value": {77: fields}}))
+        run(*arguments, **options)
+
+    monkeypatch.setattr(runner, "run_stream", register_and_start)
+    schemas = deliver(tmp_path / "registry", "schema_registry", registry_rows())
+    deliver(places.dump, "topic_dump", [animal_record(1, 4, 5), dumped(2, "food", None, framed(77, 3, 10, 100))])
+    records = run_feeder_job(spark, places.dump, places.output, places.state, registry=schemas).read()
+    assert tuples(records.where("topic = 'status'").select("value_bytes")) == [(framed(10, 3),)]
+
+
+def test_waiting_records_are_released_once_by_a_registration_alone(spark, places, tmp_path, crash_before):
+    def run(*records):
+        deliver(places.dump, "topic_dump", records)
+        return run_patient_ingest(spark, places.dump, places.output, places.state, registry=schemas)
+
+    schemas = deliver(tmp_path / "registry", "schema_registry", registry_rows())
+    early = [dumped(seq, "food", None, value) for seq, value in enumerate([framed(77, 3), framed(77), framed(78, 1)])]
+    assert run(*early, food_record(5, 9)).waiting.read().count() == 3
+    deliver(schemas, "schema_registry", registry_rows({"food-value": {77: {"calories": "long"}}}))
+    with crash_before("changes"), pytest.raises(StreamingQueryException, match="Crash"):
+        run_patient_ingest(spark, places.dump, places.output, places.state, registry=schemas)
+    decoded, quarantine, waiting = (table.read() for table in run())
+    assert sorted(tuples(decoded.select("seq", "state", "calories"))) == [(0, "released", 3), (5, "decoded", 9)]
+    assert reasons(quarantine) == [(1, "value_bad_body")] and tuples(waiting.select("seq")) == [(2,)]
+
+
+def test_a_sum_beyond_64_bits_is_quarantined_and_the_changelog_stays_in_order(spark, places, registry_path):
+    log = [animal_record(1, 4, 5), food_record(2, -(2**63)), food_record(3, -1), food_record(4, 7)]
+    deliver(places.dump, "topic_dump", log)
+    run_feeder_job(spark, places.dump, places.output, places.state, registry=registry_path, n_partitions=8)
+    assert reasons(spark.read.parquet(f"{places.output}/quarantine")) == [(3, "overflow")]
+    changelog = pq.read_table(f"{places.output}/changelog", columns=["value_bytes", "log_partition"])
+    assert tuples(changelog) == [(framed(10, fill), zoo_hash(10) % 8) for fill in (-(2**63), 7 - 2**63)]
+
+
+def test_loaded_totals_reach_the_broker_with_their_partition(spark, places, registry_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(Broker, "append", lambda self, records, batch: sent.extend(to_broker(records).collect()))
+    export.run_totals_load(spark, deliver(places.totals, "opening_fills", [(1, 2, 4, 9, NOON, 7)]), registry_path, "")
+    assert [(row.topic, row.partition, row.key, row.value) for row in sent] == [("fills", 5, framed(9, 2, 4), framed(10, 9))]
+
+
+def test_a_number_too_large_for_an_int_field_is_refused(spark, places):
+    fields = {"fills": {"type": "array", "items": "int"}}
+    registry = Registry(spark, deliver(places.state, "schema_registry", registry_rows({"old-value": {1: fields}})))
+
+    def written(number):
+        records = spark.sql(f"SELECT struct(array(bigint({number})) AS fills) AS value UNION ALL SELECT NULL")
+        return set(tuples(frame(records, registry, "old", ["value"])))
+
+    assert written(INT_MAX) == {(framed(1, [INT_MAX]),), (None,)}
+    with pytest.raises(Exception, match="does not fit an int field of old-value"):
+        written(INT_MAX + 1)
+
+
+def test_narrowed_frames_decode_under_the_copied_registry(spark, odd_dir, registry_path, places):
+    dumps = (f"{odd_dir}/{name}.parquet" for name in ("topic_dump", "published_dump"))
+    written = run_frame_narrowing(spark, *dumps, registry_path, places.output)
+    registry = Registry(spark, written.path("registry"))
+    rosters = unframe_topic(written.read("records").where("topic = 'rosters'"), registry, "rosters")
+    narrowed = registry.latest("rosters-value")
+    assert "bigint" not in narrowed.declared.simpleString()
+    assert set(tuples(rosters.select("value_schema_id", "value_fault"))) == {(narrowed.schema_id, None), (None, None)}
+
+
+def test_a_registry_of_any_size_is_read_by_subject(spark, places):
+    columns = "concat('t', id, '-key') AS subject", "int(id) AS schema_id", "array('a') AS field_names", "'' AS schema_json"
+    spark.range(150_000).selectExpr(*columns).write.parquet(places.state)
+    registry = Registry(spark, places.state)
+    assert registry.latest("t149999-key").schema_id == 149_999 and registry.unused_ids(2) == range(150_000, 150_002)
+
+
 def test_broker_records_are_ordered_by_time_but_never_against_their_offsets(spark):
     minutes = {("food", 0): 5, ("food", 1): 1, ("animals", 0): 3, ("animals", 1): 7}
     rows = [(None, b"", topic, 0, offset, NOON.replace(minute=m, tzinfo=UTC)) for (topic, offset), m in minutes.items()]

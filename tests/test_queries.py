@@ -26,6 +26,8 @@ SETTINGS = {
     "batched": {DELIVERIES_SETTING: "5", BATCH_BYTES_SETTING: "1"},
     "empty": {},
 }
+# Both settings apply to these, and their deliveries make five batches already.
+DELIVERED_IN_ANY_ORDER = ("feed_live_arrival_stream", "feed_out_of_order_stream")
 CASES = [(kind, name) for kind in SETTINGS for name in QUERIES if kind != "batched" or name.endswith("_stream")]
 
 
@@ -47,6 +49,8 @@ def results(request, spark, folders):
         session = spark.newSession()
         for setting in SETTINGS[kind].items():
             session.conf.set(*setting)
+        if name in DELIVERED_IN_ANY_ORDER:
+            session.conf.unset(BATCH_BYTES_SETTING)
         return QUERIES[name](session, folders[kind]).toArrow()
 
     # The first foreachBatch of a session sets this up, and is not safe against a second doing so at once.
@@ -62,4 +66,4 @@ def results(request, spark, folders):
 def test_query_gives_the_expected_rows(results, folders, kind, name):
     result = results[kind, name].result()
     assert result.num_rows > 0 or kind == "empty"
-    assert_right(name, result, folders[kind])
+    assert_right(name, result, folders[kind], int(SETTINGS[kind].get(DELIVERIES_SETTING, 2)))
