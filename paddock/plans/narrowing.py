@@ -1,7 +1,7 @@
 """Republish dumped topics for readers whose schemas have 32-bit integers."""
 
 import json
-from dataclasses import replace
+from dataclasses import astuple, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ LONG_FIELDS = ("frs", "fts")
 
 
 def run_frame_narrowing(spark: SparkSession, dump: str, published: str, registry: str, output: str) -> TableSet:
-    """Rewrite two dumps under 32-bit forms of their subjects' latest schemas, as ``records`` in a folder for each topic.
+    """Rewrite two dumps under 32-bit forms of their subjects' latest schemas, as ``records`` by topic.
 
     The new schemas are added to a copy of the registry, the table ``registry``. A record that is unsound, lacks a field
     or has a number that does not fit goes to ``quarantine`` whole; no number ever wraps.
@@ -34,18 +34,19 @@ def run_frame_narrowing(spark: SparkSession, dump: str, published: str, registry
 
     schemas = Registry(spark, registry, *topics)
     latest = [versions[-1] for topic in topics for side in SIDES if (versions := schemas.versions(f"{topic}-{side}"))]
-    targets = {
-        schema.subject: replace(schema, schema_id=new_id, schema_json=json.dumps(_narrow(json.loads(schema.schema_json))))
-        for schema, new_id in zip(latest, schemas.unused_ids(len(latest)))
-    }
+    targets = {schema.subject: schema for schema in map(_target, latest, schemas.unused_ids(len(latest)))}
     parts = [_rewrite(records.where(F.col("topic") == topic), schemas, targets, topic) for topic in topics]
     parts.append(_rewrite(records.where(~F.col("topic").isin(topics)), schemas, {}, ""))
     judged = materialize(reduce(DataFrame.union, parts))
-    added = spark.createDataFrame([tuple(vars(schema).values()) for schema in targets.values()], SCHEMA_REGISTRY.columns)
+    added = spark.createDataFrame(list(map(astuple, targets.values())), SCHEMA_REGISTRY.columns)
     tables = {"records": judged.where("verdict = 'ok'"), "quarantine": judged.where("verdict != 'ok'")}
     return publish(spark, output, "topic", registry=schemas.table().union(added), **tables)
 
 
+def _target(latest: Schema, new_id: int) -> Schema:
+    return replace(latest, schema_id=new_id, schema_json=json.dumps(_narrow(json.loads(latest.schema_json))))
+
+
 def _narrow(avro: str | dict) -> str | dict:
     match avro:
         case "long":
@@ -53,7 +54,8 @@ def _narrow(avro: str | dict) -> str | dict:
         case {"type": "array", "items": items}:
             return avro | {"items": _narrow(items)}
         case {"type": "record", "fields": fields}:
-            return avro | {"fields": [f if f["name"] in LONG_FIELDS else f | {"type": _narrow(f["type"])} for f in fields]}
+            narrowed = [f if f["name"] in LONG_FIELDS else f | {"type": _narrow(f["type"])} for f in fields]
+            return avro | {"fields": narrowed}
     return avro
 
 

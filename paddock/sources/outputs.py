@@ -167,7 +167,8 @@ class _BucketedLog(BatchLog):
 
     def read_where(self, batches: Sequence[int], condition: str) -> DataFrame:
         folders = [self._root / f"{BATCH}={batch}" for batch in batches]
-        return self._read(folders, StructType(list(self._schema)).add(_BUCKET, "integer")).where(condition).drop(_BUCKET)
+        stored = StructType(list(self._schema)).add(_BUCKET, "integer")
+        return self._read(folders, stored).where(condition).drop(_BUCKET)
 
     def _store(self, rows: DataFrame, staged: Location, name: str) -> None:
         ordered = rows.select("*", self.bucket()).sortWithinPartitions(_BUCKET, *self._keys)

@@ -9,7 +9,11 @@ from pyspark.sql.types import StructType
 from paddock.sources.files import Location
 
 # For each type, a SQL value that real data is unlikely to have.
-_UNLIKELY = {"bigint": "-7305803459862347711L", "int": "-1893457203", "timestamp_ntz": "TIMESTAMP_NTZ '1907-11-23 04:17:29'"}
+_UNLIKELY = {
+    "bigint": "-7305803459862347711L",
+    "int": "-1893457203",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1907-11-23 04:17:29'",
+}
 
 
 class SchemaMismatch(ValueError):

@@ -201,8 +201,11 @@ def run_roster_job(
         rejects = topics.unusable(animals)
         together(spark, lambda: records.append(frames, batch), lambda: quarantine.append(rejects, batch), save)
 
+    def decode(dumped: DataFrame, known: Registry) -> dict[str, DataFrame]:
+        return {"animals": roster_input(dumped, known)}
+
     arriving = TOPIC_DUMP.stream(spark, dump).where("topic = 'animals'")
-    run_decoded_in_order(arriving, lambda *given: {"animals": roster_input(*given)}, schemas, step, output, state, every)
+    run_decoded_in_order(arriving, decode, schemas, step, output, state, every)
     return records
 
 

@@ -16,7 +16,8 @@ from paddock.streaming.runner import run_decoded_in_order
 
 DIFFS = "seq bigint, zoo_id bigint, animal_id bigint, listed_zoo_id bigint, max_calories bigint, sign int"
 
-_LAST_ROSTERS = "zoo_id bigint, seq bigint, animals array<struct<animal_id: bigint, zoo_id: bigint, max_calories: bigint>>"
+_LAST_ROSTERS = """zoo_id bigint, seq bigint,
+    animals array<struct<animal_id: bigint, zoo_id: bigint, max_calories: bigint>>"""
 _ELEMENT = ("animal_id", "listed_zoo_id", "max_calories")
 
 
@@ -51,7 +52,7 @@ def run_roster_diffs(
 
 
 def _differences(rosters: DataFrame) -> DataFrame:
-    """Lists are paired by ``seq`` and compared element by element, so neither a busy zoo nor a long list is one group."""
+    """Lists are paired by ``seq`` and compared element by element, so no busy zoo or long list is one group."""
     chain = running(rosters.drop("animals"), ["zoo_id"], ["seq"], previous=highest("seq", BEFORE)).where("is_new")
     before = chain.join(rosters.selectExpr("seq AS previous", "animals"), "previous")
 

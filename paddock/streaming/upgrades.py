@@ -63,7 +63,8 @@ def run_patient_ingest(
             lambda: waiting.upsert(read.where("waits OR state = 'released'"), batch),
         )
 
-    subjects = SCHEMA_REGISTRY.stream(spark, registry).where(F.col("subject").isin([f"{t}-value" for t in INPUT_TOPICS]))
+    is_wanted = F.col("subject").isin([f"{topic}-value" for topic in INPUT_TOPICS])
+    subjects = SCHEMA_REGISTRY.stream(spark, registry).where(is_wanted)
     streams = {
         "records": _values(TOPIC_DUMP.stream(spark, dump)),
         "registered": subjects.selectExpr("schema_id", "split_part(subject, '-', 1) AS topic", "bigint(NULL) AS seq"),

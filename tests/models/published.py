@@ -60,7 +60,7 @@ def _fits(kind, value):
         return kind == "string" or -(2**31) <= value < 2**31
     if kind["type"] == "array":
         return all(_fits(kind["items"], item) for item in value)
-    return all(field["name"] in ("frs", "fts") or _fits(field["type"], own) for field, own in zip(kind["fields"], value))
+    return all(f["name"] in ("frs", "fts") or _fits(f["type"], own) for f, own in zip(kind["fields"], value))
 
 
 def narrow_frames_to_int32(tables):
@@ -77,7 +77,9 @@ def narrow_frames_to_int32(tables):
         record = tuple(map(fields.get, codec.fields[target]))
         if None in record:
             return "unsound", None
-        return ("ok", sha256(avro(record)).hexdigest()) if _fits(codec.types[target], record) else ("out_of_range", None)
+        if not _fits(codec.types[target], record):
+            return "out_of_range", None
+        return "ok", sha256(avro(record)).hexdigest()
 
     for source in ("topic_dump", "published_dump"):
         for row in tables.log(source):

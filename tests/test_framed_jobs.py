@@ -150,7 +150,8 @@ def test_loaded_totals_reach_the_broker_with_their_partition(spark, places, regi
     sent = []
     monkeypatch.setattr(Broker, "append", lambda self, records, batch: sent.extend(to_broker(records).collect()))
     export.run_totals_load(spark, deliver(places.totals, "opening_fills", [(1, 2, 4, 9, NOON, 7)]), registry_path, "")
-    assert [(row.topic, row.partition, row.key, row.value) for row in sent] == [("fills", 5, framed(9, 2, 4), framed(10, 9))]
+    (row,) = sent
+    assert (row.topic, row.partition, row.key, row.value) == ("fills", 5, framed(9, 2, 4), framed(10, 9))
 
 
 def test_a_number_too_large_for_an_int_field_is_refused(spark, places):
@@ -177,8 +178,8 @@ def test_narrowed_frames_decode_under_the_copied_registry(spark, odd_dir, regist
 
 
 def test_a_registry_of_any_size_is_read_by_subject(spark, places):
-    columns = "concat('t', id, '-key') AS subject", "int(id) AS schema_id", "array('a') AS field_names", "'' AS schema_json"
-    spark.range(150_000).selectExpr(*columns).write.parquet(places.state)
+    columns = "concat('t', id, '-key') AS subject", "int(id) AS schema_id", "array('a') AS field_names"
+    spark.range(150_000).selectExpr(*columns, "'' AS schema_json").write.parquet(places.state)
     registry = Registry(spark, places.state)
     assert registry.latest("t149999-key").schema_id == 149_999 and registry.unused_ids(2) == range(150_000, 150_002)
 

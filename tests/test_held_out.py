@@ -23,4 +23,4 @@ def test_losing_the_forecast_week_changes_no_forecast(spark, sample_dir, tmp_pat
     earlier = FOOD_PARCELS.load(spark, sample_dir).where(F.to_date("arrived_at") < FORECAST_STARTS)
     earlier.write.parquet(FOOD_PARCELS.path(tmp_path))
     results = (zoo_supply_forecast(spark, str(folder)) for folder in (sample_dir, tmp_path))
-    assert_same_rows(*(tuples(result.select(*result.columns[:2], F.round("forecast_parcels", 7))) for result in results))
+    assert_same_rows(*(tuples(rows.select(*rows.columns[:2], F.round("forecast_parcels", 7))) for rows in results))

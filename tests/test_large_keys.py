@@ -201,8 +201,8 @@ def test_first_fit_for_a_thousand_animals_with_a_third_of_the_parcels(spark, sli
         expected.append((seq, taker, 150_000 - rooms[taker]))
     busy = spark.createDataFrame(pa.table({"seq": range(100_000), "calories": calories, "zoo_id": [0] * 100_000}))
     parcels = busy.union(spark.range(100_000, 300_000).selectExpr("id", "5", "1 + id % 999"))
-    animals = spark.range(1000).selectExpr("id - 1000 AS seq", "0L AS zoo_id", "id AS animal_id", "150000 AS max_calories")
-    fed = first_fit(parcels, animals).where("status = 'accepted'")
+    animals = spark.range(1000).selectExpr("id - 1000 AS seq", "0L AS zoo_id", "id AS animal_id")
+    fed = first_fit(parcels, animals.withColumn("max_calories", F.lit(150_000))).where("status = 'accepted'")
     assert sorted(tuples(fed.select("seq", "animal_id", "fill"))) == expected
 
     rows = pa.table({**dict.fromkeys(herds.INPUTS, pa.nulls(100_000, pa.int64())), "calories": calories})

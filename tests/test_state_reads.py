@@ -31,7 +31,8 @@ def follow_rosters(spark, parcels, *places):
 def test_a_batch_of_one_zoo_reads_little_of_the_state(spark, places, job):
     times = ["TIMESTAMP_NTZ '2025-03-03'"] * 2
     rows = spark.range(N_ROWS, numPartitions=4)
-    rows.selectExpr("id", "id", "false", "id div 4", "900", *times).toDF(*ANIMAL_LOG.names).write.parquet(places.animals)
+    animals = rows.selectExpr("id", "id", "false", "id div 4", "900", *times)
+    animals.toDF(*ANIMAL_LOG.names).write.parquet(places.animals)
     rows.selectExpr("id", "id", "id div 4", "5", *times).toDF(*FOOD_PARCELS.names).write.parquet(places.parcels)
     job(spark, *places.feeder)
 
