@@ -1,8 +1,8 @@
 """Exact deduplication against a history that is kept as a minimal perfect hash.
 
 Texts are equal if they differ only in their runs of white space, and are known by their SHA-256 digests. The *index* of
-a history is an ordinary table with a row for each shard: a perfect hash over its distinct digests, and for each slot the
-full digest and the id of the document that won. It can be saved and used for later batches without the old texts.
+a history is an ordinary table with a row for each shard: a perfect hash over its distinct digests, and for each slot
+the full digest and the id of the document that won. It can be saved and used for later batches without the old texts.
 """
 
 import math
@@ -52,14 +52,17 @@ def exact_duplicates(docs: DataFrame, index: DataFrame | None = None) -> DataFra
     """
     digests = materialize(_digests(docs))
     groups = _groups(digests)
+    n_docs, middle = digests.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
     if index is None:
-        n_docs, middle = digests.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
-        n_shards = _shards_for(docs, n_docs // 2)
+        n_shards = _shards_for(docs, n_docs)
         index = _index(groups.where(F.col("first_id") <= F.lit(middle)), n_shards)
     else:
-        n_shards = index.agg(F.max("n_shards")).first()[0] or _shards_for(docs, 0)
-    shards = index.withColumnRenamed("shard", "index_shard").groupBy("index_shard")
-    decided = _sharded(groups, n_shards).groupBy("shard").cogroup(shards).applyInArrow(_probe_shard, _GROUPS)
+        n_shards = index.agg(F.max("n_shards")).first()[0] or 1
+    # A batch far larger than the history meets several copies of each shard, so that no task gets too many digests.
+    n_parts = n_shards * math.ceil(_shards_for(docs, n_docs) / n_shards)
+    parts = index.withColumn("part", F.explode(F.sequence("shard", F.lit(n_parts - 1), F.lit(n_shards))))
+    paired = _sharded(groups, n_parts).groupBy("shard").cogroup(parts.groupBy("part"))
+    decided = paired.applyInArrow(_probe_shard, _GROUPS)
     repeated = decided.where("group_size > 1 OR keep_id != first_id").select("digest", "keep_id", "group_size")
     return lookup(digests, materialize(repeated), "digest", spread_by="doc_id").selectExpr(
         "doc_id",

@@ -40,9 +40,10 @@ def test_odd_documents(odd_docs, odd_texts, no_broadcasts):
     assert by_id(exact_duplicates(odd_docs), "keep_id", "group_size", "kept", "digest") == expected
 
 
-def test_a_saved_history_wins_and_strangers_in_its_slots_are_grouped_apart(spark, tmp_path):
+def test_a_saved_history_wins_and_strangers_in_its_slots_are_grouped_apart(spark, tmp_path, monkeypatch):
     first = build_index(frame(spark, {1000 + n: f"old {n}" for n in range(200)}))
     build_index(frame(spark, {900: "old 0", 901: "newer"}), earlier=first).write.parquet(str(tmp_path / "index"))
+    monkeypatch.setattr("paddock.llm.exact_duplicates.SHARD_DIGESTS", 20)
     batch = {1: "old\t0", 2: "old  199", 3: "newer"} | {10 + n: f"fresh {n // 2}" for n in range(400)}
     found = exact_duplicates(frame(spark, batch), spark.read.parquet(str(tmp_path / "index")))
     assert by_id(found, "keep_id") == {1: 1000, 2: 1199, 3: 901} | {10 + n: 10 + n - n % 2 for n in range(400)}
