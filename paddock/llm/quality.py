@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.arrays import binary_column, binary_runs, owners_of, run_sums
+from paddock.llm.arrays import binary_column, binary_runs, owners_of, run_heads, run_sums
 from paddock.llm.factorisation import FactorisationMachine, SparseRows
 from paddock.llm.frames import documents, one_per_id, text_or_empty
 from paddock.llm.words import Words, chunks
@@ -145,6 +145,7 @@ def _structure(texts: pa.Array, words: Words, rows: np.ndarray, shares: np.ndarr
     for pattern in _WORD_KINDS:
         is_of_kind = pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)
         yield run_sums(is_of_kind.take(words.codes), words.counts) / n_words
+    yield run_sums(~run_heads(words.codes, owners_of(words.counts)), words.counts) / n_words
     yield np.log1p(words.counts) / 10
     yield run_sums(pc.utf8_length(words.distinct).to_numpy().take(words.codes), words.counts) / n_words / 15
     yield np.bincount(rows, minlength=n_texts) / n_words
