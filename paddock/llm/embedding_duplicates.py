@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by an exact tiled comparison along principal axes.
 
 Unit vectors are rotated so that their leading dimensions carry the most energy. A tile of products is first computed
-over those dimensions alone. What the others can add is at most the product of the two suffix norms, so a pair is given up
-as soon as it cannot reach the threshold, and only the survivors go on to the next dimensions.
+over those dimensions alone. What the others can add is at most the product of the two suffix norms, so a pair is
+given up as soon as it cannot reach the threshold, and only the survivors go on to the next dimensions.
 """
 
 import math
@@ -37,8 +37,8 @@ def embedding_duplicates(vectors: DataFrame, *, threshold: float = 0.95, within:
     With ``within``, only rows that are equal and not null in that column are compared. The work grows with the square
     of a group's distinct vectors, in tiles that spread evenly over tasks; equal vectors are compared once.
 
-    Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``. A vector that is
-    null, empty or zero or has a null or non-finite component links with nothing, nor do vectors of different lengths
+    Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``. A vector that
+    is null, empty or zero or has a null or non-finite component links with nothing, nor do vectors of different lengths
     with each other. Null ids are left out, a repeated id counts once and other columns are ignored.
     """
     if not -1 <= threshold <= 1:
@@ -84,7 +84,8 @@ def _compare_tiles(distinct: DataFrame, threshold: float) -> DataFrame:
     def compare(pair: pa.Table) -> pa.Table:
         return _compare_pair(pair, axes.value, threshold)
 
-    return sent.groupBy("group_key", "first", "second").applyInArrow(compare, "node bigint, root bigint, n_links bigint")
+    pairs = sent.groupBy("group_key", "first", "second")
+    return pairs.applyInArrow(compare, "node bigint, root bigint, n_links bigint")
 
 
 def _scaled(embeddings: pa.Array) -> np.ndarray:

@@ -69,7 +69,9 @@ def symbol_type(n_symbols: int) -> str:
     return "<u2" if n_symbols <= _NARROW else "<u4"
 
 
-def _replace_pairs(symbols: np.ndarray, n_symbols: int, n_free: int, last_least: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _replace_pairs(
+    symbols: np.ndarray, n_symbols: int, n_free: int, last_least: int
+) -> tuple[np.ndarray, np.ndarray, int]:
     """One pass: the shorter sequence, the pairs behind its new symbols, and the count that a pair needed."""
     bits = 8 * symbols.itemsize
     keys = (symbols[:-1].astype(f"u{2 * symbols.itemsize}") << bits) | symbols[1:]

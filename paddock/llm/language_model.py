@@ -167,7 +167,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary) -> Itera
 def _tail_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     tail = encoded.select("doc_id", F.explode("tail").alias("word"))
     known = tail.join(counts.where("n_trained > 0"), "word").groupBy("doc_id")
-    return known.agg(F.count("*").alias("n_tail_known"), F.sum(F.log10(F.col("n_trained") + 1)).alias("tail_log_counts"))
+    return known.agg(F.expr("count(*) AS n_tail_known"), F.expr("sum(log10(n_trained + 1)) AS tail_log_counts"))
 
 
 def _expected_counts(batches: Iterable[pa.RecordBatch], model: HiddenMarkov) -> np.ndarray:

@@ -22,7 +22,8 @@ class HiddenMarkov:
     @classmethod
     def start(cls, frequencies: np.ndarray, n_states: int, seed: int) -> "HiddenMarkov":
         """States that last long and are noisy copies of the frequencies, so they grow into topics and languages."""
-        emissions = frequencies[:, None] * np.random.default_rng(seed).lognormal(0, _NOISE, (len(frequencies), n_states))
+        noise = np.random.default_rng(seed).lognormal(0, _NOISE, (len(frequencies), n_states))
+        emissions = frequencies[:, None] * noise
         transitions = _STAY * np.eye(n_states) + (1 - _STAY) / n_states
         return cls(np.full(n_states, 1 / n_states), transitions, emissions / emissions.sum(axis=0))
 
@@ -71,7 +72,7 @@ class HiddenMarkov:
         return arranged, self.emissions.take(arranged, axis=0)
 
     def _forward(self, values: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Turn emission probabilities, in place, into forward values that sum to one, and return what they summed to."""
+        """Turn emission probabilities, in place, into forward values that sum to one; also return their scales."""
         scales, ones = np.empty((len(values), 1)), np.ones((len(self.initial), 1))
         expected = self.initial[None]
         for start, end in pairwise(bounds):

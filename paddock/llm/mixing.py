@@ -56,7 +56,8 @@ def mix_sources(
 
     place = F.row_number().over(Window.partitionBy("source", "size", "lot").orderBy("draw", "doc_id"))
     placed = _join(sized.withColumn("place", place), lots, "source", "size", "lot")
-    return placed.selectExpr("doc_id", "source", "size", "source_size", "target", "epochs + int(place <= quota) AS copies")
+    copies = "epochs + int(place <= quota) AS copies"
+    return placed.selectExpr("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

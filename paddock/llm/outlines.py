@@ -15,7 +15,9 @@ _GROUP_TAGS = frozenset(
 )
 _BREAK_TAGS = frozenset(("br", "hr"))
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NOISE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_NOISE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 # The start of the first element ends an open one of the others.
 _IMPLIED_ENDS = {
     "li": ("li",),

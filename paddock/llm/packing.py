@@ -105,7 +105,8 @@ def best_fit(pieces: DataFrame, *, capacity: int, n_pools: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools)))
-    arranged = pooled.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    longest_first = F.desc("length"), "doc_id", "piece"
+    arranged = pooled.repartition("sequence_id").sortWithinPartitions("sequence_id", *longest_first)
     schema = arranged.withColumn("offset", F.col("length").cast("bigint")).schema
     return arranged.mapInArrow(partial(_place_pieces, capacity=capacity), schema)
 

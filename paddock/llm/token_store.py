@@ -96,7 +96,8 @@ def from_payload(payload: bytes) -> tuple[np.ndarray, np.ndarray, Grammar]:
         raise ValueError("this is not a whole shard of a token store")
     doc_ids, n_tokens, alphabet, rules, lengths, symbols = np.split(body, np.cumsum(sizes[:-1]))
     lengths = np.concatenate([np.ones(n_terminals, np.int64), lengths.view("<u4")])
-    grammar = Grammar(alphabet.view("<u4"), rules.view(f"<u{width}").reshape(-1, 2), lengths, symbols.view(f"<u{width}"))
+    symbol = f"<u{width}"
+    grammar = Grammar(alphabet.view("<u4"), rules.view(symbol).reshape(-1, 2), lengths, symbols.view(symbol))
     return doc_ids.view("<i8"), n_tokens.view("<u4").astype(np.int64), grammar
 
 

@@ -34,7 +34,8 @@ def odd_documents():
     chance = random.Random(1)
     passage, original = prose(chance, 70), prose(chance, 200)
     texts = [None, "", " ", "\t\n", None, "one", "One", " one", "one ", "one  two", "one\x0b\x0c\rtwo", "one two"]
-    texts += ["Ärger İstanbul. é ́x ΟΔΟΣ 中文 😀 it's 12,5 <|endoftext|> A<|EndOfText|>", "a\x00b \x1c c d"]
+    texts += ["Ärger İstanbul. e\u0301 \u0301x ΟΔΟΣ 中文 😀 it's 12,5 <|endoftext|> A<|EndOfText|>"]
+    texts += ["a\x00b \x1c c\xa0d"]
     texts += [original, original, original.upper(), original.replace(" ", "\n "), edited(chance, original, 2)]
     texts += ["la " * 300, f"{passage} {passage}", prose(chance, 60_000), " ".join(passage.split()[:19])]
     texts += [f"{prose(chance, 10 * n)} {passage} {prose(chance, 40)}" for n in range(6)]

@@ -32,8 +32,10 @@ def rows():
     centres = random.normal(size=(60, 24)) * np.linspace(2, 0.2, 24)
     vectors = (centres[random.zipf(1.3, 500) % 60] + random.normal(0, 0.3, (500, 24))).tolist()
     vectors += [vectors[0]] * 40 + [[scale * x for x in vectors[1]] for scale in (1e200, 1e-200, -1)] * 3
-    vectors += [None, [], [0.0] * 24, [1.0, 2.0], [1.0, 2.1], *([bad, *vectors[0][1:]] for bad in (None, math.nan, -math.inf))] * 4
-    return [(int(vec_id), vector, [1, 1, 1, 2, None][vec_id % 5]) for vec_id, vector in zip(random.permutation(999), vectors)]
+    vectors += [None, [], [0.0] * 24, [1.0, 2.0], [1.0, 2.1]] * 4
+    vectors += [[bad, *vectors[0][1:]] for bad in (None, math.nan, -math.inf)] * 4
+    ids = random.permutation(999).tolist()
+    return [(vec_id, vector, [1, 1, 1, 2, None][vec_id % 5]) for vec_id, vector in zip(ids, vectors)]
 
 
 @pytest.mark.parametrize("tile, threshold", [(2048, 0.93), (50, 0.93), (2048, 0.98)])

@@ -18,7 +18,10 @@ LONE_PAGES = [
     ("", ""),
     ("just  text &amp; 1 < 2", "just text & 1 < 2"),
     ("<nav><a href=/>Home</a></nav><script>unfinished", ""),
-    ("<P>un<b>broken</B>\n word<br>next<p title='a>b'>&#233;&lt;p&gt;<!-- <p>no --></div></p>", "unbroken word next é<p>"),
+    (
+        "<P>un<b>broken</B>\n word<br>next<p title='a>b'>&#233;&lt;p&gt;<!-- <p>no --></div></p>",
+        "unbroken word next é<p>",
+    ),
     ("<ul><li>a<li>b<ul><li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table>", "a b c d e f g"),
     ("<p>shown <span hidden>not</span> too<p style='display: none'>not<p>last", "shown too last"),
     ("<p>keep <span class='ad'>buy</span> this", "keep this"),
@@ -31,17 +34,21 @@ LONE_PAGES = [
         "Title Body link. Part End",
     ),
     (
-        "<div><div><h1>Title</h1><p>The first paragraph.<p>The second.</div><div><div>Nice!</div><div>No.</div></div></div>",
+        "<div><div><h1>Title</h1><p>The first paragraph.<p>The second.</div>"
+        "<div><div>Nice!</div><div>No.</div></div></div>",
         "Title The first paragraph. The second.",
     ),
-    ("<div><section><h1>Title</h1><p>The long part.</section><section><p>End.</section></div>", "Title The long part. End."),
+    (
+        "<div><section><h1>Title</h1><p>The long part.</section><section><p>End.</section></div>",
+        "Title The long part. End.",
+    ),
     ("<div>" * 5000 + "deep" + "<p>word" * 50_000, "deep" + " word" * 50_000),
 ]
 
 
 def extracted(spark, pages):
-    frame = spark.createDataFrame(pages, COLUMNS).coalesce(2).withColumns({name: F.lit(1) for name in [*CLASHING, "text"]})
-    return by_id(main_texts(frame), "text")
+    frame = spark.createDataFrame(pages, COLUMNS).coalesce(2)
+    return by_id(main_texts(frame.withColumns({name: F.lit(1) for name in [*CLASHING, "text", "site"]})), "text")
 
 
 def test_odd_pages_without_a_site(spark):
@@ -58,7 +65,8 @@ def test_entropy_alone_removes_a_template_without_telling_markup(spark):
         for number in range(12):
             paragraphs = [prose(chance, 25), refrain, *(prose(chance, 20) for _ in range(number % 3))]
             first, *others = (f"<p>{text}</p>" for text in paragraphs)
-            page = f"<div>{top}</div><div>{first}<div>{plug}</div>{''.join(others)}</div><div><p>{bottom} {number % 2}</div>"
+            body = f"{first}<div>{plug}</div>{''.join(others)}"
+            page = f"<div>{top}</div><div>{body}</div><div><p>{bottom} {number % 2}</div>"
             expected[len(pages)] = " ".join(paragraphs)
             pages.append((len(pages), f"https://{host.upper() if number % 2 else host}:80/{number}", page))
     assert extracted(spark, pages) == expected
@@ -66,7 +74,8 @@ def test_entropy_alone_removes_a_template_without_telling_markup(spark):
 
 def test_a_site_of_copies_keeps_its_article(spark):
     page = "<nav>Menu</nav><article><h1>Title</h1><p>Same text.</p><ul><li>Item</ul></article>"
-    assert set(extracted(spark, [(n, f"http://example.org/{n}", page) for n in range(5)]).values()) == {"Title Same text. Item"}
+    copies = [(number, f"http://example.org/{number}", page) for number in range(5)]
+    assert set(extracted(spark, copies).values()) == {"Title Same text. Item"}
 
 
 def test_empty_table(spark):

@@ -35,7 +35,9 @@ def test_recursions_equal_sums_over_all_paths():
     likelihoods, counts = [], np.zeros(model.counts_shape)
     for symbols in sequences:
         joint = {
-            path: model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[symbols, path].prod()
+            path: model.initial[path[0]]
+            * model.transitions[path[:-1], path[1:]].prod()
+            * model.emissions[symbols, path].prod()
             for path in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(joint.values()))
@@ -57,7 +59,7 @@ def test_odd_documents_with_most_words_outside_the_head(odd_docs, odd_texts, mon
 
 def test_nothing_to_train_on(odd_docs, odd_texts, no_docs):
     scores = language_model.score_documents(odd_docs, train=F.lit(None), n_passes=1)
-    assert by_id(scores, *COUNTED[:3]) == {key: row[:3] for key, row in unigram_scores(odd_texts, lambda _: False).items()}
+    assert by_id(scores, *COUNTED) == unigram_scores(odd_texts, lambda doc_id: False)
     assert all(-math.inf < score <= 0 for score in by_id(scores, "score").values())
     assert language_model.score_documents(no_docs, n_passes=1).count() == 0
 

@@ -19,7 +19,8 @@ def targets(sizes, weights, share=1):
     while True:
         words = share * sum(sizes.values()) - 3 * sum(sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes.keys() - full)
-        found = {source: 3 * size if source in full else Fraction(words * weights[source], weight) for source, size in sizes.items()}
+        found = {source: Fraction(words * weights[source], weight) for source in sizes}
+        found |= {source: 3 * sizes[source] for source in full}
         if not (above := {source for source, size in sizes.items() if found[source] > 3 * size}):
             return found
         full |= above

@@ -19,7 +19,8 @@ def groups(texts, length):
         for (first, one), (second, other) in combinations(sets.items(), 2)
         if (shared := len(one & other)) and 100 * shared >= 80 * (len(one) + len(other) - shared)
     ]
-    return {doc_id: (len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()}
+    roots = least_reachable(sets, links)
+    return {doc_id: (len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()}
 
 
 def outcome(docs, length):

@@ -40,7 +40,8 @@ def test_odd_documents_and_labels(spark, odd_docs, odd_texts):
 
 
 def test_metadata_can_decide(spark):
-    docs = spark.range(100, numPartitions=2).selectExpr("id AS doc_id", "'same' AS text", "IF(id < 50, 'a', NULL) AS kind")
+    columns = "id AS doc_id", "'same' AS text", "IF(id < 50, 'a', NULL) AS kind"
+    docs = spark.range(100, numPartitions=2).selectExpr(*columns)
     model = QualityModel.fit(docs, docs.selectExpr("doc_id", "int(kind IS NULL) AS quality"), metadata=["kind"])
     assert sorted(row.doc_id for row in model.keep(docs, 0.5).collect()) == list(range(50, 100))
 

@@ -60,8 +60,9 @@ def test_empty_table(no_docs):
 
 
 def test_query_on_the_sample(spark, sample_dir):
+    texts = by_id(queries.load(spark, sample_dir), "text")
     expected = {
         doc_id: (n_words, n_removed, hashlib.sha256(" ".join(words).encode()).hexdigest())
-        for doc_id, (n_words, n_removed, words) in kept_words(by_id(queries.load(spark, sample_dir), "text"), 20).items()
+        for doc_id, (n_words, n_removed, words) in kept_words(texts, 20).items()
     }
     assert by_id(queries.substring_dedup(spark, sample_dir), "n_words", "n_removed", "kept_sha256") == expected

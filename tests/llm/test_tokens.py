@@ -50,7 +50,7 @@ def sequences_of(rows, capacity):
 def test_ids_are_the_tokenizers_on_awkward_characters(spark, name):
     # Scrambled text, made up for the test.
     chance = random.Random(5)
-    parts = [*"aAsSéÉßÿ÷×İΣ中1²'.,!<|> \n\t ́ \x1c\x85", "'ll", "the", "<|endoftext|>", " ", " "]
+    parts = [*"aAsSéÉßÿ÷×İΣ中1²'.,!<|> \n\t\xa0\u0301\u2003\x1c\x85", "'ll", "the", "<|endoftext|>", " ", " "]
     texts = {doc_id: "".join(chance.choices(parts, k=chance.randrange(60))) for doc_id in range(2000)}
     docs = spark.createDataFrame([(*row, None) for row in texts.items()], COLUMNS).coalesce(2)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,7 +67,9 @@ def test_each_item_goes_to_the_tightest_bin(lengths):
         fills[number] += length
 
 
-def test_odd_documents_are_packed_whole_and_as_often_as_they_occur(odd_docs, odd_rows, repeated_rows, odd_texts, monkeypatch):
+def test_odd_documents_are_packed_whole_and_as_often_as_they_occur(
+    odd_docs, odd_rows, repeated_rows, odd_texts, monkeypatch
+):
     monkeypatch.setattr(packing, "POOL_PIECES", 100)
     packed = packing.pack_documents(odd_docs, queries.word_tokenizer(), capacity=512)
     rows, ids = packed.collect(), encoded(odd_texts, 0)
