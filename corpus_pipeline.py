@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` with their columns unchanged,
-extra ones included. A null text counts as empty, rows without a ``doc_id`` go, and an empty table stays empty. Rows that
-repeat an id are reduced to one by either deduplication; after the mix, a document is repeated once for each time that
-it is to be trained on.
+extra ones included. A null text counts as empty, rows without a ``doc_id`` go, and an empty table stays empty. Rows
+that repeat an id are reduced to one by either deduplication; after the mix, a document is repeated once for each time
+that it is to be trained on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import queries
@@ -15,6 +17,7 @@ from paddock.llm.mixing import mix_sources
 from paddock.llm.near_duplicates import near_duplicates
 from paddock.llm.packing import pack_documents
 from paddock.llm.quality import QualityModel
+from paddock.session import get_session
 from paddock.sources.scratch import materialize
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
