@@ -30,9 +30,10 @@ _IMPLIED_ENDS = {
 # Words of a class, id or role that mark an advert, even within a line, and those that mark a block around an article.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
 _NOISE_WORDS = _ADVERT_WORDS.union(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
-    footer masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing
-    sidebar social subscribe toolbar widget""".split()
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    dialog footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    recommended related replies reply respond share sharing sidebar signup social subscribe toolbar topbar
+    widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
