@@ -43,9 +43,8 @@ _CELLS = "members array<struct<doc_id: bigint, label: bigint>>"
 
 @dataclass(frozen=True)
 class _Search:
-    """What is searched for, and the texts and the signatures of the distinct sets that it is searched in."""
+    """What is searched for, and the signatures of the distinct sets that it is searched in."""
 
-    docs: DataFrame
     sets: DataFrame
     shingle_words: int
     threshold: float
@@ -74,17 +73,24 @@ def near_duplicates(
     sketches = lookup(sketches, materialize(copies), "set_key", spread_by="doc_id")
     sketches = sketches.withColumn("label", F.coalesce("first_id", "doc_id"))
     sets = sketches.where("n_shingles > 0 AND label = doc_id").select("doc_id", "n_shingles", "signature")
-    search = _Search(docs, materialize(sets), shingle_words, threshold)
+    search = _Search(materialize(sets), shingle_words, threshold)
 
     trees = F.explode(F.sequence(F.lit(1), F.lit(trees_for(threshold, recall))))
     roots = search.sets.withColumn("node", trees).withColumn("node", F.xxhash64("node", F.lit(seed)))
     nodes = _branch(roots.withColumn("label", F.col("doc_id")), threshold)
     nodes, any_large = _tiled(nodes, "node")
-    merges = [cluster_roots(_confirmed_links(_cells(nodes, "node"), search))]
+    parts = materialize(_merged_parts(_likely(_cells(nodes), search)))
+    wanted = parts.selectExpr("explode(members.doc_id) AS doc_id")
     if any_large:
-        large = _relabel(nodes.where("n_tiles > 1").select("node", "doc_id", "label"), merges[0])
-        cells = _cells_below(materialize(large), merges[0], search)
-        merges.append(cluster_roots(_confirmed_links(reduce(DataFrame.union, cells), search)))
+        large = materialize(nodes.where("n_tiles > 1").select("node", "doc_id", "label"))
+        wanted = wanted.union(large.select("doc_id"))
+    wanted = materialize(wanted.distinct().withColumn("is_wanted", F.lit(True)))
+    texts = materialize(lookup(docs, wanted, "doc_id", spread_by="doc_id").where("is_wanted").select(*docs.columns))
+
+    merges = [cluster_roots(_links(parts, texts, search))]
+    if any_large:
+        cells = reduce(DataFrame.union, _cells_below(materialize(_relabel(large, merges[0])), merges[0], search))
+        merges.append(cluster_roots(_links(_likely(cells, search).distinct(), texts, search)))
     labelled = reduce(_relabel, merges, sketches.select("doc_id", "n_shingles", "label"))
     return labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "label = doc_id AS kept")
 
@@ -107,7 +113,7 @@ def _cells_below(nodes: DataFrame, roots: DataFrame, search: _Search) -> Iterato
     nodes = lookup(nodes, crowds.select("party", "count"), "party", spread_by="doc_id").where("count IS NULL")
     while True:
         nodes, any_large = _tiled(materialize(nodes.select("node", "doc_id", "label")), "node")
-        yield _cells(nodes.where("n_tiles = 1"), "node")
+        yield _cells(nodes.where("n_tiles = 1"))
         if not any_large:
             return
         nodes = _branch(nodes.where("n_tiles > 1").join(search.sets, "doc_id"), search.threshold)
@@ -145,21 +151,36 @@ def _members() -> Column:
     return F.sort_array(F.collect_list(F.struct("doc_id", "label")))
 
 
-def _cells(tiled: DataFrame, key: str) -> DataFrame:
+def _cells(tiled: DataFrame) -> DataFrame:
     """A *cell* is a short list of documents in which all pairs with different labels are compared."""
-    cells = tiled.repartition(key, "tile").groupBy(key, "tile").agg(_members().alias("members"))
+    cells = tiled.repartition("node", "tile").groupBy("node", "tile").agg(_members().alias("members"))
     return cells.where("array_min(members.label) < array_max(members.label)").select("members")
 
 
-def _confirmed_links(cells: DataFrame, search: _Search) -> DataFrame:
-    """Links between labels. Texts travel only to the parts of cells that signatures leave open, once for equal parts."""
-    likely = _with_values(cells, search.sets).mapInArrow(partial(_likely_parts, threshold=search.threshold), _CELLS)
+def _likely(cells: DataFrame, search: _Search) -> DataFrame:
+    """The parts of cells that signatures leave open. Only these need texts."""
+    members = _with_values(cells.distinct(), search.sets)
+    return members.mapInArrow(partial(_likely_parts, threshold=search.threshold), _CELLS)
+
+
+def _merged_parts(parts: DataFrame) -> DataFrame:
+    """Most trees find much the same parts, so those that begin with one document are compared as one if it is small.
+
+    A document is in no more parts than it has paths, a few dozen.
+    """
+    alike = parts.groupBy(F.expr("members[0].doc_id")).agg(F.collect_set("members").alias("parts"))
+    alike = alike.selectExpr("parts", "sort_array(array_distinct(flatten(parts).doc_id)) AS ids")
+    as_one = "array(transform(ids, id -> struct(id AS doc_id, id AS label)))"
+    return alike.selectExpr(f"explode(IF(size(ids) <= {2 * LEAF_SIZE}, {as_one}, parts)) AS members")
+
+
+def _links(parts: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     confirm = partial(_confirm, shingle_words=search.shingle_words, threshold=search.threshold)
-    return _with_values(likely, search.docs).mapInArrow(confirm, LINKS)
+    return _with_values(parts, texts).mapInArrow(confirm, LINKS)
 
 
 def _with_values(cells: DataFrame, values: DataFrame) -> DataFrame:
-    members = cells.distinct().selectExpr("xxhash64(members) AS cell", "inline(members)")
+    members = cells.selectExpr("xxhash64(members) AS cell", "inline(members)")
     return members.join(values, "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
 
 
