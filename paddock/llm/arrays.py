@@ -49,15 +49,6 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
-def to_planes(values: np.ndarray) -> bytes:
-    """64-bit integers as all their first bytes, then all their second ones, so unused high bytes compress away."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-
-
 def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An Arrow column that holds the raw bytes of each of consecutive runs."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
@@ -67,9 +58,33 @@ def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def binary_runs(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The values and run lengths that ``binary_column`` was given."""
-    cells = column.to_pylist()
-    values = np.frombuffer(b"".join(cells), dtype)
-    return values, np.fromiter(map(len, cells), np.int64, len(cells)) // values.itemsize
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, np.diff(bounds) // values.itemsize
+
+
+def narrow_column(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
+    """``binary_column`` for 64-bit integers, without the high bytes that none of them needs."""
+    values = values.astype("<u8")
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return binary_column(values.view(np.uint8).reshape(-1, 8)[:, :width], np.multiply(lengths, width))
+
+
+def widened(column: pa.Array | pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
+    """The integers in cells of ``narrow_column``, which may come from calls that chose different widths."""
+    data, sizes = binary_runs(column, "u1")
+    widths = sizes // np.maximum(lengths, 1)
+    values = np.zeros((lengths.sum(), 8), np.uint8)
+    for width in np.unique(widths[lengths > 0]):
+        alike = widths == width
+        if alike.all():
+            values[:, :width] = data.reshape(-1, width)
+        else:
+            values[np.repeat(alike, lengths), :width] = data[np.repeat(alike, sizes)].reshape(-1, width)
+    return values.view("<i8").ravel()
 
 
 def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:

@@ -10,29 +10,38 @@ its bucket one entry for each block.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from paddock.llm.arrays import GOLDEN, from_planes, list_column, mix, offsets_of, ranges, run_heads, to_planes
+from paddock.llm.arrays import GOLDEN, list_column, mix, narrow_column, offsets_of, ranges, run_heads, run_sums, widened
 from paddock.llm.frames import corpus_size, documents, stored_result
 from paddock.llm.words import Words, chunks, is_space
 from paddock.session import concurrency
 from paddock.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
-BUCKET_WINDOWS = 1_000_000
+BUCKET_WINDOWS = 600_000
 
 _WORD_BYTES = 6
 _RANK_BITS = 32
-# A message holds integer arrays. A block's note to itself rides through the buckets unread.
-_MESSAGES = "bucket bigint, block bigint, is_note boolean, arrays array<binary>"
-_BLOCKS = "block bigint, n_repeated bigint, arrays array<binary>"
+# A message is about ``n`` windows of one block and bucket. Each window has a mark, twice the gap to the position before
+# it plus a flag. A question has their keys, flags those that recur in the block, and may give their documents as
+# offsets from the block's first. An answer has their ranks in the bucket as the only key, and flags the earliest.
+# A block's note to itself rides through a bucket unread.
+_MESSAGE = pa.schema(
+    dict.fromkeys(["bucket", "block", "n"], pa.int64())
+    | dict.fromkeys(["marks", "key", "second_key", "owners", "note"], pa.binary())
+)
+_BLOCKS = "n_repeated bigint, arrays binary"
 _SPANS = "removed array<struct<start: bigint, end: bigint>>"
 
 
@@ -73,27 +82,28 @@ def longest_repeats(docs: DataFrame, *, seed_window: int = 8) -> DataFrame:
 
 @stored_result
 def _removed_spans(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    *_, (length, blocks) = _levels(docs, lengths)
+    *_, (length, blocks) = _levels(docs, lengths, ranked_at=lengths[-1])
     return blocks.mapInArrow(partial(_spans, length=length), f"doc_id bigint, {_SPANS}")
 
 
-def _levels(docs: DataFrame, lengths: Iterable[int]) -> Iterator[tuple[int, DataFrame]]:
+def _levels(docs: DataFrame, lengths: Iterable[int], ranked_at: int = 0) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the blocks' repeated windows, up to the first length that has none.
 
     A block's arrays are its ``doc_ids`` and their word ``counts``, and for its repeated windows the gaps between their
-    positions, their names, and whether each is the earliest of its name.
+    positions, their names, and at the length ``ranked_at`` whether each is the earliest of its name.
     """
+    messages = from_arrow_schema(_MESSAGE)
     blocks, shorter, n_windows = None, 0, corpus_size(docs)[1] // _WORD_BYTES
     for length in lengths:
         n_buckets = max(concurrency(docs.sparkSession), math.ceil(n_windows / BUCKET_WINDOWS))
+        send = partial(_questions, n_buckets=n_buckets, ranked=length == ranked_at)
         if blocks is None:
             # Sorting makes a retried task cut the same blocks.
-            ask = partial(_ask_about_words, length=length, n_buckets=n_buckets, block_bytes=BLOCK_BYTES)
-            questions = docs.sortWithinPartitions("doc_id").mapInArrow(ask, _MESSAGES)
+            ask = partial(_ask_about_words, send=send, length=length, block_bytes=BLOCK_BYTES)
+            questions = docs.sortWithinPartitions("doc_id").mapInArrow(ask, messages)
         else:
-            ask = partial(_ask_about_halves, shift=length - shorter, n_buckets=n_buckets)
-            questions = blocks.repartition(n_buckets).mapInArrow(ask, _MESSAGES)
-        answers = questions.groupBy("bucket").applyInArrow(_name_repeats, _MESSAGES)
+            questions = blocks.mapInArrow(partial(_ask_about_halves, send=send, shift=length - shorter), messages)
+        answers = questions.groupBy("bucket").applyInArrow(_name_repeats, messages)
         blocks = materialize(answers.groupBy("block").applyInArrow(_gather_answers, _BLOCKS))
         yield length, blocks
         shorter, n_windows = length, blocks.agg(F.sum("n_repeated")).first()[0]
@@ -101,13 +111,12 @@ def _levels(docs: DataFrame, lengths: Iterable[int]) -> Iterator[tuple[int, Data
             return
 
 
-def _packed(*arrays: np.ndarray) -> list[bytes]:
-    return [to_planes(array) for array in arrays]
+def _packed(*arrays: np.ndarray) -> bytes:
+    return zstandard.compress(pickle.dumps(arrays), 1)
 
 
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    for cell in rows["arrays"]:
-        yield [from_planes(array.as_buffer()) for array in cell]
+def _unpacked(cells: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, ...]]:
+    return (pickle.loads(zstandard.decompress(cell.as_py())) for cell in cells.drop_null())
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:
@@ -119,26 +128,45 @@ def _owners(counts: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.cumsum(counts), positions, side="right")
 
 
+def _messages(**columns: np.ndarray | pa.Array | list) -> pa.Table:
+    n_rows = len(columns["block"])
+    return pa.table([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _MESSAGE], _MESSAGE)
+
+
+def _marks(positions: np.ndarray, flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    gaps, heads = _gaps(positions), offsets_of(sizes)[:-1]
+    gaps[heads] = positions[heads]
+    return narrow_column(2 * gaps + flags, sizes)
+
+
+def _read_marks(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions and flags of the messages' windows, and how many each message has."""
+    sizes = messages["n"].to_numpy()
+    marks = widened(messages["marks"], sizes)
+    running = offsets_of(marks >> 1)
+    return running[1:] - np.repeat(running[offsets_of(sizes)[:-1]], sizes), (marks & 1).astype(bool), sizes
+
+
 def _ask_about_words(
-    batches: Iterator[pa.RecordBatch], length: int, n_buckets: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], send: Callable, length: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for block in chunks(batches, block_bytes):
         words = Words.of(block["text"])
         hashes, n_windows = words.windows(length)
         positions = ranges(offsets_of(words.counts)[:-1], n_windows)
-        yield from _questions(block["doc_id"].to_numpy(), words.counts, positions, hashes, [hashes], n_buckets)
+        yield from send(block["doc_id"].to_numpy(), words.counts, positions, hashes, {"key": hashes})
 
 
-def _ask_about_halves(batches: Iterator[pa.RecordBatch], shift: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _ask_about_halves(batches: Iterator[pa.RecordBatch], send: Callable, shift: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, counts, gaps, names, _ in _unpacked(batch):
+        for doc_ids, counts, gaps, names, _ in _unpacked(batch["arrays"]):
             positions = np.cumsum(gaps)
             owners = _owners(counts, positions)
-            second = np.searchsorted(positions, positions + shift).clip(max=len(positions) - 1)
-            both = (positions[second] == positions + shift) & (owners[second] == owners)
-            halves = [names[both].view(np.uint64), names[second[both]].view(np.uint64)]
-            hashes = mix(mix(halves[0]) * GOLDEN + halves[1])
-            yield from _questions(doc_ids, counts, positions[both], hashes, halves, n_buckets)
+            later = np.searchsorted(positions, positions + shift).clip(max=len(positions) - 1)
+            both = (positions[later] == positions + shift) & (owners[later] == owners)
+            first, second = names[both].view(np.uint64), names[later[both]].view(np.uint64)
+            hashes = mix(mix(first) * GOLDEN + second)
+            yield from send(doc_ids, counts, positions[both], hashes, {"key": first, "second_key": second})
 
 
 def _classes(keys: list[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -161,81 +189,85 @@ def _questions(
     counts: np.ndarray,
     positions: np.ndarray,
     hashes: np.ndarray,
-    keys: list[np.ndarray],
+    keys: dict[str, np.ndarray],
     n_buckets: int,
+    ranked: bool,
 ) -> Iterator[pa.RecordBatch]:
     """A block's messages: the first of each distinct window to its bucket, and a note of where it recurs."""
     if not len(positions):
         return
-    rows = np.arange(len(positions))
-    first = _least_of_class(rows, *_classes(keys))
+    rows, block = np.arange(len(positions)), doc_ids[0]
+    first = _least_of_class(rows, *_classes(list(keys.values())))
     again = first != rows
     recurs = np.zeros(len(rows), bool)
     recurs[first[again]] = True
-    owners = doc_ids[_owners(counts, positions)]
-
-    block = int(doc_ids[0])
     note = _packed(doc_ids, counts, _gaps(positions[again]), _gaps(positions[first[again]]))
-    messages = [{"bucket": block % n_buckets, "block": block, "is_note": True, "arrays": note}]
+    yield from _messages(bucket=[block % n_buckets], block=[block], note=[note]).to_batches()
+
     buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     asked = rows[~again][np.argsort(buckets[~again], kind="stable")]
-    for part in np.split(asked, np.flatnonzero(run_heads(buckets[asked]))[1:]):
-        arrays = _packed(_gaps(positions[part]) * 2 + recurs[part], _gaps(owners[part]), *(key[part] for key in keys))
-        messages.append({"bucket": int(buckets[part[0]]), "block": block, "is_note": False, "arrays": arrays})
-    yield pa.RecordBatch.from_pylist(messages)
+    heads = np.flatnonzero(run_heads(buckets[asked]))
+    sizes = np.diff(heads, append=len(asked))
+    values = keys | ({"owners": doc_ids[_owners(counts, positions)] - block} if ranked else {})
+    yield from _messages(
+        bucket=buckets[asked[heads]],
+        block=np.full(len(heads), block),
+        n=sizes,
+        marks=_marks(positions[asked], recurs[asked], sizes),
+        **{name: narrow_column(column[asked], sizes) for name, column in values.items()},
+    ).to_batches()
 
 
 def _name_repeats(bucket: pa.Table) -> pa.Table:
     """Answer each block with those of its windows that occur more than once anywhere."""
-    is_note = bucket["is_note"].to_numpy()
-    notes, questions = bucket.filter(is_note), bucket.filter(~is_note)
+    notes, questions = bucket.filter(bucket["note"].is_valid()), bucket.filter(bucket["note"].is_null())
     if not len(questions):
         return notes
-    asked = [
-        (np.cumsum(marks >> 1), (marks & 1).astype(bool), np.cumsum(owner_gaps), *keys)
-        for marks, owner_gaps, *keys in _unpacked(questions)
-    ]
-    ends = np.cumsum([len(message[0]) for message in asked])
-    positions, recurs, doc_ids, *keys = map(np.concatenate, zip(*asked))
-    classes, n_classes = _classes(keys)
-    repeated = np.flatnonzero(recurs | (np.bincount(classes) > 1)[classes])
-    earliest = doc_ids == _least_of_class(doc_ids, classes, n_classes)
-
-    number = bucket["bucket"][0].as_py()
-    answers = []
-    for block, part in zip(questions["block"].to_pylist(), np.split(repeated, np.searchsorted(repeated, ends))):
-        if len(part):
-            arrays = _packed(_gaps(positions[part]), (number << _RANK_BITS) + classes[part], earliest[part])
-            answers.append({"bucket": number, "block": block, "is_note": False, "arrays": arrays})
-    return pa.concat_tables([notes, pa.Table.from_pylist(answers, bucket.schema)])
+    positions, recurs, sizes = _read_marks(questions)
+    blocks, earliest = questions["block"].to_numpy(), np.zeros_like(recurs)
+    given = [name for name in ("key", "second_key") if not questions[name].null_count]
+    classes, n_classes = _classes([widened(questions[name], sizes) for name in given])
+    if not questions["owners"].null_count:
+        doc_ids = np.repeat(blocks, sizes) + widened(questions["owners"], sizes)
+        earliest = doc_ids == _least_of_class(doc_ids, classes, n_classes)
+
+    repeated = recurs | (np.bincount(classes) > 1)[classes]
+    sizes = run_sums(repeated, sizes)
+    answered, sizes = sizes > 0, sizes[sizes > 0]
+    answers = _messages(
+        bucket=questions["bucket"].filter(answered),
+        block=blocks[answered],
+        n=sizes,
+        marks=_marks(positions[repeated], earliest[repeated], sizes),
+        key=narrow_column(classes[repeated], sizes),
+    )
+    return pa.concat_tables([notes.cast(_MESSAGE), answers])
 
 
 def _gather_answers(block: pa.Table) -> pa.Table:
     """A block's repeated windows: those that the buckets named, and their recurrences within the block."""
-    is_note = block["is_note"].to_numpy()
-    answers = [(np.cumsum(gaps), *rest) for gaps, *rest in _unpacked(block.filter(~is_note))]
-    if not answers:
-        return block.select(["block", "bucket", "arrays"]).rename_columns({"bucket": "n_repeated"}).slice(0, 0)
-    doc_ids, counts, again_gaps, first_gaps = next(_unpacked(block.filter(is_note)))
+    doc_ids, counts, again_gaps, first_gaps = next(_unpacked(block["note"]))
     names, earliest = np.full(counts.sum(), -1), np.zeros(counts.sum(), bool)
-    for positions, their_names, their_earliest in answers:
-        names[positions], earliest[positions] = their_names, their_earliest
+    if len(answers := block.filter(block["note"].is_null())):
+        positions, flags, sizes = _read_marks(answers)
+        buckets = np.repeat(answers["bucket"].to_numpy(), sizes)
+        names[positions], earliest[positions] = (buckets << _RANK_BITS) + widened(answers["key"], sizes), flags
     names[np.cumsum(again_gaps)] = names[np.cumsum(first_gaps)]
     positions = np.flatnonzero(names >= 0)
     arrays = _packed(doc_ids, counts, _gaps(positions), names[positions], earliest[positions])
-    return pa.table({"block": doc_ids[:1], "n_repeated": [len(positions)], "arrays": [arrays]})
+    return pa.table({"n_repeated": [len(positions)], "arrays": [arrays]})
 
 
 def _documents_with_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, counts, gaps, *_ in _unpacked(batch):
+        for doc_ids, counts, gaps, *_ in _unpacked(batch["arrays"]):
             yield pa.record_batch({"doc_id": doc_ids[np.unique(_owners(counts, np.cumsum(gaps)))]})
 
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Merge each document's windows that are not the earliest of their name into ranges of words."""
     for batch in batches:
-        for doc_ids, counts, gaps, _, earliest in _unpacked(batch):
+        for doc_ids, counts, gaps, _, earliest in _unpacked(batch["arrays"]):
             positions = np.cumsum(gaps)[earliest == 0]
             owners = _owners(counts, positions)
             opens = run_heads(owners) | (_gaps(positions) > length)
