@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.frames import lookup, one_per_id, stored_result, text_or_empty
+from paddock.llm.frames import is_small, lookup, one_per_id, text_or_empty
 from paddock.llm.outlines import Node, Outline, outline_of
 from paddock.llm.words import chunks
 from paddock.sources.scratch import materialize
@@ -32,11 +32,15 @@ _PAGE_NODES = """page_id bigint,
 
 @dataclass(frozen=True)
 class _Variety:
-    """What a site's pages say about a node. One that only a single page has is taken to be wholly its own."""
+    """What a site's pages say about a node."""
 
-    n_presentations: int = 1
-    presentation: float = 1.0
-    content: float = 1.0
+    n_presentations: int
+    presentation: float
+    content: float
+
+
+# A node that only one page has is wholly that page's own.
+_UNIQUE = _Variety(1, 1.0, 1.0)
 
 
 def main_texts(pages: DataFrame, *, least_importance: float = 0.5) -> DataFrame:
@@ -51,29 +55,32 @@ def main_texts(pages: DataFrame, *, least_importance: float = 0.5) -> DataFrame:
     and other columns are ignored.
     """
     pages = one_per_id(pages, "page_id", url=F.col("url").cast("string"), html=text_or_empty("html"))
+    host = F.nullif(F.lower(F.regexp_extract(F.trim("url"), _HOST, 1)), F.lit(""))
+    pages = pages.withColumn("site", F.when(host.isNull(), F.xxhash64("page_id")).otherwise(F.xxhash64(host)))
+    nodes = materialize(pages.mapInArrow(_page_nodes, _PAGE_NODES)).selectExpr("page_id", "inline(nodes)")
+    tree = materialize(_style_tree(nodes))
+
+    # A tree that is counted to be small goes to the pages whole. Otherwise each page is joined to its own nodes.
+    if is_small(tree):
+        whole_tree, pages = _by_node(tree.toArrow().to_pylist()), pages.withColumn("shared", F.lit(None).cast("int"))
+    else:
+        found = lookup(nodes.select("page_id", "node"), tree, "node", spread_by="page_id").where("content IS NOT NULL")
+        shared = found.groupBy("page_id").agg(F.collect_list(F.struct(*tree.columns)).alias("shared"))
+        whole_tree, pages = {}, pages.join(shared, "page_id", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, column="html"):
             texts = []
-            for page, shared in zip(_decoded(chunk), chunk["shared"].to_pylist()):
-                varieties = {node.pop("place"): _Variety(**node) for node in shared or ()}
-                texts.append(_main_text(outline_of(page), varieties, least_importance))
+            for (outline, paths), shared in zip(_outlines(chunk), chunk["shared"].to_pylist()):
+                known = _by_node(shared) if shared else whole_tree
+                texts.append(_main_text(outline, [known.get(path, _UNIQUE) for path in paths], least_importance))
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    described = pages.join(_shared_nodes(pages), "page_id", "left")
-    return described.mapInArrow(extract, "page_id bigint, url string, text string")
+    return pages.mapInArrow(extract, "page_id bigint, url string, text string")
 
 
-@stored_result
-def _shared_nodes(pages: DataFrame) -> DataFrame:
-    """For each page, the variety of those of its nodes that other pages have too, by their place in its outline."""
-    host = F.nullif(F.lower(F.regexp_extract(F.trim("url"), _HOST, 1)), F.lit(""))
-    sites = pages.withColumn("site", F.when(host.isNull(), F.xxhash64("page_id")).otherwise(F.xxhash64(host)))
-    outlines = materialize(sites.mapInArrow(_page_nodes, _PAGE_NODES))
-    nodes = outlines.selectExpr("page_id", "posexplode(nodes) AS (place, entry)").select("page_id", "place", "entry.*")
-    found = lookup(nodes.select("page_id", "place", "node"), materialize(_style_tree(nodes)), "node", spread_by="page_id")
-    variety = F.struct("place", "n_presentations", "presentation", "content")
-    return found.where("content IS NOT NULL").groupBy("page_id").agg(F.collect_list(variety).alias("shared"))
+def _by_node(rows: list[dict]) -> dict[int, _Variety]:
+    return {row.pop("node"): _Variety(**row) for row in rows}
 
 
 def _style_tree(nodes: DataFrame) -> DataFrame:
@@ -98,8 +105,13 @@ def _style_tree(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _decoded(chunk: pa.RecordBatch) -> Iterator[str]:
-    return (page.decode(errors="replace") for page in chunk["html"].cast(pa.binary()).to_pylist())
+def _outlines(chunk: pa.RecordBatch) -> Iterator[tuple[Outline, list[int]]]:
+    """Each page's outline, and for each of its nodes a hash of its path in the site's tree."""
+    for page, site in zip(chunk["html"].cast(pa.binary()).to_pylist(), chunk["site"].to_pylist()):
+        outline, paths = outline_of(page.decode(errors="replace")), [site]
+        for node in outline.nodes[1:]:
+            paths.append(_key(f"{node.style} {node.nth}", abs(paths[node.parent])))
+        yield outline, paths
 
 
 def _key(text: str, seed: int = 0) -> int:
@@ -110,24 +122,22 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = pa.struct({"block": pa.int64(), "n_chars": pa.int64()})
     node = pa.struct({"node": pa.int64(), "presentation": pa.int64(), "blocks": pa.list_(block)})
     for chunk in chunks(batches, column="html"):
-        nodes = [_tree_nodes(outline_of(page), site) for page, site in zip(_decoded(chunk), chunk["site"].to_pylist())]
+        nodes = [_tree_nodes(*page) for page in _outlines(chunk)]
         yield pa.record_batch({"page_id": chunk["page_id"], "nodes": pa.array(nodes, pa.list_(node))})
 
 
-def _tree_nodes(outline: Outline, site: int) -> list[tuple]:
-    """For each node of a page: hashes of its path in the site's tree, of its presentation and of its distinct blocks."""
-    paths, children, blocks = [site], [[] for _ in outline.nodes], [{} for _ in outline.nodes]
+def _tree_nodes(outline: Outline, paths: list[int]) -> list[tuple]:
+    """For each node of a page: its path, and hashes of its presentation and of its distinct blocks."""
+    children, blocks = [[] for _ in paths], [{} for _ in paths]
     for node in outline.nodes[1:]:
-        paths.append(_key(f"{node.style} {node.nth}", abs(paths[node.parent])))
         children[node.parent].append(node.style)
     for place, text in outline.blocks:
         blocks[place][_key(text)] = len(text)
     return [(path, _key(",".join(styles)), list(texts.items())) for path, styles, texts in zip(paths, children, blocks)]
 
 
-def _main_text(outline: Outline, varieties: dict[int, _Variety], least_importance: float) -> str:
+def _main_text(outline: Outline, variety: list[_Variety], least_importance: float) -> str:
     nodes = outline.nodes
-    variety = [varieties.get(place) or _Variety() for place in range(len(nodes))]
     # Templates keep a little weight, so that there is still an article on a host whose pages are all the same.
     weights = [max(0, node.n_chars - node.n_link_chars) * max(own.content, 0.01) for node, own in zip(nodes, variety)]
     dropped = _inherited(nodes, _marked_noise(nodes, weights))
@@ -138,7 +148,8 @@ def _main_text(outline: Outline, varieties: dict[int, _Variety], least_importanc
     body, headline, root = _article(nodes, weights)
     importance = _importance(nodes, variety)
     noisy = [value < least_importance * variety[body].content for value in _below(nodes, importance, max)]
-    n_chars, n_link_chars = (_below(nodes, [getattr(node, name) for node in nodes]) for name in ("n_chars", "n_link_chars"))
+    n_chars = _below(nodes, [node.n_chars for node in nodes])
+    n_link_chars = _below(nodes, [node.n_link_chars for node in nodes])
     for place, node in enumerate(nodes):
         is_list_of_links = not node.holds_text or node.tag in ("ul", "ol")
         noisy[place] |= is_list_of_links and node.tag != "td" and n_link_chars[place] > _MOST_LINKED * n_chars[place]

@@ -73,16 +73,20 @@ def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of narrow fixed-width rows may be broadcast."""
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> DataFrame:
     """Left-join a stored table of narrow fixed-width rows, one for each key, where any share of rows may have one key.
 
     A table that is counted to be small is broadcast. Otherwise rows are salted by the column ``spread_by``, and a
     table row is copied to just those salts that ask for it.
     """
-    spark = rows.sparkSession
-    if table.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(spark))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
     copies = salted.select(key, "_salt").distinct().join(table, key).repartition(key, "_salt")
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
