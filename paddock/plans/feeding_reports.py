@@ -17,7 +17,6 @@ from paddock.operators.first_fit import first_fit
 from paddock.operators.scans import WHOLE_KEY, scan, total
 from paddock.operators.slicing import Slicing
 from paddock.plans import inputs
-from paddock.plans.feeding import POLICIES
 
 
 def daily_waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,8 @@ def daily_waste_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeding_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zoo, the calories eaten and the animals fed when only the first animal is fed and when all are."""
     parcels, animals = inputs.load_parcels(spark, data_dir), inputs.load_feeder_animals(spark, data_dir)
-    one, other = (feed(parcels, animals).withColumn("policy", F.lit(name)) for name, feed in POLICIES.items())
+    policies = {"first_only": first_only, "first_fit": first_fit}
+    one, other = (feed(parcels, animals).withColumn("policy", F.lit(name)) for name, feed in policies.items())
     shares = (
         one.unionByName(other)
         .groupBy(*PAIR, "policy", F.expr(f"status = '{ACCEPTED}' AS eaten"))
@@ -45,8 +45,8 @@ def feeding_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return shares.groupBy("zoo_id").agg(
         F.expr("sum(IF(policy = 'first_only', calories, 0)) AS offered_calories"),
-        *(F.expr(f"sum(IF(eaten AND policy = '{name}', calories, 0)) AS {name}_calories") for name in POLICIES),
-        *(F.expr(f"count_if(eaten AND policy = '{name}') AS {name}_animals") for name in POLICIES),
+        *(F.expr(f"sum(IF(eaten AND policy = '{name}', calories, 0)) AS {name}_calories") for name in policies),
+        *(F.expr(f"count_if(eaten AND policy = '{name}') AS {name}_animals") for name in policies),
     )
 
 
