@@ -7,7 +7,6 @@ given up as soon as it cannot reach the threshold, and only the survivors go on
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
