@@ -4,7 +4,7 @@ Duplicate graphs are dense stars and cliques. Each task first replaces the links
 nearly all of them before any shuffle, and a few passes then join the stars of different tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ _LINKS_AT_ONCE = 1_000_000
 def cluster_roots(links: DataFrame) -> DataFrame:
     """From undirected links ``(node, root)``: each node that can reach a smaller one, with the smallest as ``root``.
 
-    A pass brings together the roots that a node was given, at most one by each task, joins them, and moves every node
-    on to its root's root. Nothing is ever grouped by root, so a huge cluster stays spread over the tasks.
+    A pass brings together the roots that a node was given, joins them, and moves every node on to its root's root.
+    Nothing is ever grouped by root, so a huge cluster stays spread if the tasks that found its links ``contract`` them.
     """
-    forest = links.select("node", "root").mapInArrow(_stars, LINKS)
+    forest = links.select("node", "root")
     while True:
-        forest = materialize(forest.repartition("node").sortWithinPartitions("node").mapInArrow(_stars, LINKS))
+        forest = materialize(forest.repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS))
         if _is_flat(forest):
             return forest
         above = materialize(forest.groupBy("node").agg(F.min("root")).toDF("root", "above"))
@@ -53,8 +53,10 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[roots != ids], "root": roots[roots != ids]})
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def contract(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars, a bounded number at a time."""
+
+    def stars_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         return as_stars(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
 
     held, n_held = [], 0
@@ -63,12 +65,12 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_held += len(batch)
         if n_held >= _LINKS_AT_ONCE:
             # The last node's links may go on in the next batch, so its link is carried over to meet them.
-            stars = contract(held)
+            stars = stars_of(held)
             carried = stars["node"].to_numpy() == batch["node"][-1].as_py()
             yield stars.filter(~carried)
             held, n_held = [stars.filter(carried).cast(batch.schema)], 0
     if held:
-        yield contract(held)
+        yield stars_of(held)
 
 
 def _is_flat(forest: DataFrame) -> bool:

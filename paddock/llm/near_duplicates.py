@@ -11,7 +11,7 @@ and every other document in those nodes is compared with all of them.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import batched, groupby, pairwise
@@ -23,13 +23,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.arrays import GOLDEN, binary_column, binary_runs, mix, offsets_of, owners_of, ranges, run_heads
-from paddock.llm.clusters import LINKS, as_stars, cluster_roots, least_connected
-from paddock.llm.frames import documents, lookup, stored_result
+from paddock.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    binary_runs,
+    list_column,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+)
+from paddock.llm.clusters import LINKS, as_stars, cluster_roots, contract, least_connected
+from paddock.llm.frames import documents, is_small, lookup, stored_result
 from paddock.llm.words import Words, chunks
 from paddock.sources.scratch import materialize
 
 LEAF_SIZE = 192
+TASK_NODE_SIZE = 50_000
 
 _COORDINATES = 128
 # The levels that a tree grows between two counts of its nodes, and the depth at which the target recall must hold.
@@ -38,6 +49,8 @@ _PLANNED_DEPTH = 2 * _STRIDE
 # A pair at the threshold fails the signature filter once in tens of thousands of times.
 _FILTER_DEVIATIONS = 4.3
 _SHINGLES_AT_ONCE = 1 << 16
+_SKETCHES = "doc_id bigint, n_shingles bigint, set_key binary, signature binary"
+_MEMBER = pa.struct({"doc_id": pa.int64(), "label": pa.int64()})
 _CELLS = "members array<struct<doc_id: bigint, label: bigint>>"
 
 
@@ -66,31 +79,28 @@ def near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words >= 1):
         raise ValueError("the threshold must be in (0, 1], the recall in (0, 1), and shingles need a word")
     docs = documents(docs)
-    sketch = partial(_sketches, shingle_words=shingle_words, seed=seed)
-    sketches = materialize(docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, set_key binary, signature binary"))
-    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key")
-    copies = equal_sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    sketches = lookup(sketches, materialize(copies), "set_key", spread_by="doc_id")
-    sketches = sketches.withColumn("label", F.coalesce("first_id", "doc_id"))
-    sets = sketches.where("n_shingles > 0 AND label = doc_id").select("doc_id", "n_shingles", "signature")
-    search = _Search(materialize(sets), shingle_words, threshold)
+    sketches = _labelled_sketches(docs, shingle_words, seed)
+    sets = materialize(sketches.where("n_shingles > 0 AND label = doc_id").select("doc_id", "n_shingles", "signature"))
+    search = _Search(sets, shingle_words, threshold)
 
     trees = F.explode(F.sequence(F.lit(1), F.lit(trees_for(threshold, recall))))
-    roots = search.sets.withColumn("node", trees).withColumn("node", F.xxhash64("node", F.lit(seed)))
-    nodes = _branch(roots.withColumn("label", F.col("doc_id")), threshold)
-    nodes, any_large = _tiled(nodes, "node")
-    parts = materialize(_merged_parts(_likely(_cells(nodes), search)))
+    roots = sets.withColumn("node", trees).withColumn("node", F.xxhash64("node", F.lit(seed)))
+    nodes, n_large = _tiled(_branch(roots.withColumn("label", F.col("doc_id")), threshold), LEAF_SIZE)
+    parts = materialize(_merged(_likely(_merged(_cells(nodes)), search)))
     wanted = parts.selectExpr("explode(members.doc_id) AS doc_id")
-    if any_large:
+    if n_large:
         large = materialize(nodes.where("n_tiles > 1").select("node", "doc_id", "label"))
         wanted = wanted.union(large.select("doc_id"))
-    wanted = materialize(wanted.distinct().withColumn("is_wanted", F.lit(True)))
-    texts = materialize(lookup(docs, wanted, "doc_id", spread_by="doc_id").where("is_wanted").select(*docs.columns))
+    wanted = materialize(wanted.distinct())
+    wanted = F.broadcast(wanted) if is_small(wanted) else wanted
+    texts = materialize(docs.join(wanted, "doc_id", "left_semi"))
 
     merges = [cluster_roots(_links(parts, texts, search))]
-    if any_large:
+    if n_large:
+        search = replace(search, sets=sets.join(wanted, "doc_id", "left_semi"))
         cells = reduce(DataFrame.union, _cells_below(materialize(_relabel(large, merges[0])), merges[0], search))
-        merges.append(cluster_roots(_links(_likely(cells, search).distinct(), texts, search)))
+        missed = materialize(_links(_likely(cells, search).distinct(), texts, search))
+        merges += [] if missed.isEmpty() else [cluster_roots(missed)]
     labelled = reduce(_relabel, merges, sketches.select("doc_id", "n_shingles", "label"))
     return labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "label = doc_id AS kept")
 
@@ -105,33 +115,48 @@ def trees_for(threshold: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall, 1 - together)) if together < 1 else 1
 
 
+def _labelled_sketches(docs: DataFrame, shingle_words: int, seed: int) -> DataFrame:
+    """Each document's ``n_shingles`` and ``signature``, and as its ``label`` the smallest id that has the same set."""
+    sketch = partial(_sketches, shingle_words=shingle_words, seed=seed)
+    sketches = materialize(docs.mapInArrow(sketch, _SKETCHES))
+    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key")
+    copies = equal_sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    sketches = lookup(sketches, materialize(copies), "set_key", spread_by="doc_id")
+    return sketches.withColumn("label", F.coalesce("first_id", "doc_id"))
+
+
 def _cells_below(nodes: DataFrame, roots: DataFrame, search: _Search) -> Iterator[DataFrame]:
-    """Cells that hold the pairs of large nodes which their tiles kept apart and which are not yet in one component."""
+    """Cells that hold the pairs of large nodes which their tiles kept apart and which are not yet in one component.
+
+    Without their crowds, nodes branch on across the cluster until one task can take each down to its leaves.
+    """
+    threshold = search.threshold
+
+    def leaves(node: pa.Table) -> pa.Table:
+        return _leaves(node, threshold)
+
     nodes = nodes.withColumn("party", F.xxhash64("node", "label"))
     crowds = materialize(nodes.groupBy("party", "node", "label").count().where(F.col("count") > LEAF_SIZE // 8))
     yield _against_crowds(nodes, crowds.selectExpr("node", "label AS crowd"), roots)
     nodes = lookup(nodes, crowds.select("party", "count"), "party", spread_by="doc_id").where("count IS NULL")
     while True:
-        nodes, any_large = _tiled(materialize(nodes.select("node", "doc_id", "label")), "node")
-        yield _cells(nodes.where("n_tiles = 1"))
-        if not any_large:
+        nodes, n_huge = _tiled(materialize(nodes.select("node", "doc_id", "label")), TASK_NODE_SIZE)
+        nodes = nodes.join(search.sets, "doc_id")
+        yield nodes.where("n_tiles = 1").groupBy("node").applyInArrow(leaves, _CELLS)
+        if not n_huge:
             return
-        nodes = _branch(nodes.where("n_tiles > 1").join(search.sets, "doc_id"), search.threshold)
+        nodes = _branch(nodes.where("n_tiles > 1"), threshold)
 
 
 def _against_crowds(nodes: DataFrame, crowds: DataFrame, roots: DataFrame) -> DataFrame:
     """Cells in which each outsider that shares a node with a crowd meets every member of it, once for all trees."""
-    met = nodes.join(crowds, "node").where("label != crowd").select("crowd", "doc_id", "label")
-    outsiders = materialize(materialize(met).distinct())
-    challenged = outsiders.select("crowd").distinct()
-    members = roots.selectExpr("root AS crowd", "node AS doc_id").join(challenged, "crowd", "left_semi")
-    members = members.union(challenged.selectExpr("crowd", "crowd AS doc_id")).withColumn("label", F.col("crowd"))
-
-    def tiles(rows: DataFrame, name: str) -> DataFrame:
-        return _tiled(rows, "crowd")[0].groupBy("crowd", "tile").agg(_members().alias(name))
-
-    pairs = tiles(outsiders, "outside").join(tiles(materialize(members), "inside"), "crowd")
-    return pairs.selectExpr("array_sort(concat(outside, inside)) AS members")
+    outsiders = nodes.join(crowds, "node").where("label != crowd").select("crowd", "doc_id", "label")
+    members = roots.selectExpr("root AS crowd", "node", "root").join(crowds.select("crowd"), "crowd", "left_semi")
+    met = materialize(outsiders.union(members).union(crowds.select("crowd", "crowd", "crowd"))).distinct()
+    sides = met.selectExpr("*", "label = crowd AS inside").withColumn("node", F.xxhash64("crowd", "inside"))
+    tiles = _tiled(materialize(sides), LEAF_SIZE)[0].groupBy("crowd", "inside", "tile").agg(_members())
+    pairs = tiles.where("inside").join(tiles.where("NOT inside").selectExpr("crowd", "members AS others"), "crowd")
+    return pairs.selectExpr("sort_array(concat(members, others)) AS members")
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -139,39 +164,38 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return merged.withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
-def _tiled(rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
-    """Add a random ``tile`` out of ``n_tiles``, so that a key's tiles have about a leaf's size. Also: has any several?"""
-    sizes = rows.groupBy(key).count().where(F.col("count") > LEAF_SIZE)
-    large = materialize(sizes.select(key, F.ceil(F.col("count") / LEAF_SIZE).alias("n_tiles")))
-    rows = lookup(rows, large, key, spread_by="doc_id").fillna(1, "n_tiles")
-    return rows.withColumn("tile", F.pmod(F.xxhash64(key, "doc_id"), "n_tiles")), large.count() > 0
+def _tiled(nodes: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Deal each node at random into ``n_tiles`` of about ``size``, as ``tile``, and count the nodes with several."""
+    sizes = nodes.groupBy("node").count().where(F.col("count") > size)
+    large = materialize(sizes.select("node", F.ceil(F.col("count") / size).alias("n_tiles")))
+    nodes = lookup(nodes, large, "node", spread_by="doc_id").fillna(1, "n_tiles")
+    return nodes.withColumn("tile", F.pmod(F.xxhash64("node", "doc_id"), "n_tiles")), large.count()
 
 
 def _members() -> Column:
-    return F.sort_array(F.collect_list(F.struct("doc_id", "label")))
+    return F.sort_array(F.collect_list(F.struct("doc_id", "label"))).alias("members")
 
 
 def _cells(tiled: DataFrame) -> DataFrame:
     """A *cell* is a short list of documents in which all pairs with different labels are compared."""
-    cells = tiled.repartition("node", "tile").groupBy("node", "tile").agg(_members().alias("members"))
-    return cells.where("array_min(members.label) < array_max(members.label)").select("members")
+    cells = tiled.repartition("node", "tile").groupBy("node", "tile").agg(_members())
+    return cells.where("size(members) > 1").select("members")
 
 
 def _likely(cells: DataFrame, search: _Search) -> DataFrame:
     """The parts of cells that signatures leave open. Only these need texts."""
-    members = _with_values(cells.distinct(), search.sets)
-    return members.mapInArrow(partial(_likely_parts, threshold=search.threshold), _CELLS)
+    return _with_values(cells, search.sets).mapInArrow(partial(_likely_parts, threshold=search.threshold), _CELLS)
 
 
-def _merged_parts(parts: DataFrame) -> DataFrame:
-    """Most trees find much the same parts, so those that begin with one document are compared as one if it is small.
+def _merged(cells: DataFrame) -> DataFrame:
+    """Trees find much the same first cells, so those that begin with one document become one, if that stays small.
 
-    A document is in no more parts than it has paths, a few dozen.
+    A document is in no more of them than it has paths, a few dozen, and is still its own label.
     """
-    alike = parts.groupBy(F.expr("members[0].doc_id")).agg(F.collect_set("members").alias("parts"))
-    alike = alike.selectExpr("parts", "sort_array(array_distinct(flatten(parts).doc_id)) AS ids")
+    alike = cells.groupBy(F.expr("members[0].doc_id")).agg(F.collect_set("members").alias("cells"))
+    alike = alike.selectExpr("cells", "sort_array(array_distinct(flatten(cells).doc_id)) AS ids")
     as_one = "array(transform(ids, id -> struct(id AS doc_id, id AS label)))"
-    return alike.selectExpr(f"explode(IF(size(ids) <= {2 * LEAF_SIZE}, {as_one}, parts)) AS members")
+    return alike.selectExpr(f"explode(IF(size(ids) <= {2 * LEAF_SIZE}, {as_one}, cells)) AS members")
 
 
 def _links(parts: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -187,19 +211,40 @@ def _with_values(cells: DataFrame, values: DataFrame) -> DataFrame:
 def _branch(nodes: DataFrame, threshold: float) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = _signatures(batch)
-            paths, rows = batch["node"].to_numpy().view(np.uint64), np.arange(len(batch))
+            paths, rows, signatures = batch["node"].to_numpy(), np.arange(len(batch)), _signatures(batch)
             for _ in range(_STRIDE):
-                n_chosen = (1 / threshold + mix(paths) / 2.0**64).astype(np.int64)
-                choices = mix(np.repeat(paths, n_chosen) + ranges(1, n_chosen).view(np.uint64) * GOLDEN)
-                rows = np.repeat(rows, n_chosen)
-                paths = mix(choices + signatures[rows, choices % np.uint64(_COORDINATES)])
-            yield batch.select(["doc_id", "label"]).take(rows).add_column(0, "node", pa.array(paths.view(np.int64)))
+                paths, rows = _children(paths, rows, signatures, threshold)
+            yield batch.select(["doc_id", "label"]).take(rows).add_column(0, "node", pa.array(paths))
 
     inputs = nodes.select("node", "doc_id", "label", "signature")
     return inputs.mapInArrow(descend, "node bigint, doc_id bigint, label bigint")
 
 
+def _children(
+    paths: np.ndarray, rows: np.ndarray, signatures: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One level down: a path's hash chooses the coordinates, and each row's tokens there extend the path."""
+    paths = paths.view(np.uint64)
+    n_chosen = (1 / threshold + mix(paths) / 2.0**64).astype(np.int64)
+    choices = mix(np.repeat(paths, n_chosen) + ranges(1, n_chosen).view(np.uint64) * GOLDEN)
+    rows = np.repeat(rows, n_chosen)
+    return mix(choices + signatures[rows, choices % np.uint64(_COORDINATES)]).view(np.int64), rows
+
+
+def _leaves(node: pa.Table, threshold: float) -> pa.Table:
+    """Branch one node until all its descendants are small, and give those with several documents as cells."""
+    members = node.select(["doc_id", "label"]).to_struct_array().combine_chunks()
+    paths, rows, signatures = node["node"].to_numpy(), np.argsort(node["doc_id"].to_numpy()), _signatures(node)
+    cells = []
+    while len(rows):
+        order = np.argsort(paths, kind="stable")
+        paths, rows, sizes = paths[order], rows[order], np.unique(paths, return_counts=True)[1]
+        is_cell, goes_on = (sizes > 1) & (sizes <= LEAF_SIZE), np.repeat(sizes > LEAF_SIZE, sizes)
+        cells.append(list_column(members.take(rows[np.repeat(is_cell, sizes)]), sizes[is_cell]))
+        paths, rows = _children(paths[goes_on], rows[goes_on], signatures, threshold)
+    return pa.table({"members": pa.concat_arrays(cells).cast(pa.list_(_MEMBER))})
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     hashes, counts = Words.of(texts, lower=True).windows(shingle_words, keep_short=True)
     offsets = offsets_of(counts)
@@ -277,12 +322,11 @@ def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: f
             similar = shared * ratio.denominator >= (sizes[:, None] + sizes - shared) * ratio.numerator
             yield labels[np.argwhere(similar & (labels[:, None] < labels))]
 
-    for some in batched(links(), 32):
-        yield as_stars(*np.concatenate(some).T)
+    return contract(as_stars(*np.concatenate(some).T) for some in batched(links(), 8))
 
 
 def _intersections(sets: tuple[np.ndarray, ...]) -> np.ndarray:
-    """How many shingles each two different sorted sets share: a product of incidence matrices, by ranges of the hash."""
+    """How many shingles each two different sorted sets share: incidence products, by ranges of the hash."""
     n_ranges = math.ceil(sum(map(len, sets)) / _SHINGLES_AT_ONCE)
     cuts = np.array([step * 2**64 // n_ranges for step in range(1, n_ranges)], np.uint64)
     shared = np.zeros((len(sets), len(sets)), np.int64)

@@ -43,6 +43,14 @@ def test_the_threshold_is_inclusive(spark):
 
 def test_a_crowd_keeps_members_that_link_to_only_one_of_it(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 24)
+    monkeypatch.setattr(near_duplicates, "TASK_NODE_SIZE", 36)
+    merges = []
+
+    def noted(links):
+        merges.append(links)
+        return clusters.cluster_roots(links)
+
+    monkeypatch.setattr(near_duplicates, "cluster_roots", noted)
     chance = random.Random(3)
     original = prose(chance, 200)
     crowd = [edited(chance, original, 2) for _ in range(150)]
@@ -50,6 +58,7 @@ def test_a_crowd_keeps_members_that_link_to_only_one_of_it(spark, monkeypatch, n
     texts = crowd + fringe + [prose(chance, 200) for _ in range(50)]
     texts = dict(zip(chance.sample(range(1000), len(texts)), texts))
     assert outcome(frame(spark, texts), 2) == groups(texts, 2)
+    assert len(merges) == 2, "the tiles alone found every link, so the crowd's outsiders were not put to the test"
 
 
 def test_more_recall_or_less_similarity_takes_more_trees():
