@@ -91,13 +91,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> Da
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for a shuffled hash join.
+
+    That spares the texts a sort, and keeps Spark from broadcasting the table on the strength of its compressed size.
+    """
+    return decisions.hint("shuffle_hash")
+
+
 def take_documents(docs: DataFrame, decisions: DataFrame, copies: str) -> DataFrame:
     """Each document with all its columns, as often as a number or a boolean in its row of ``decisions`` says."""
     names = {name: name if name == "doc_id" else f"column_{place}" for place, name in enumerate(docs.columns)}
     others = {alias: F.col(alias) for alias in names.values() if alias != "doc_id"}
     rows = one_per_id(docs.toDF(*names.values()), "doc_id", **others)
     taken = decisions.select(F.explode(F.array_repeat("doc_id", F.col(copies).cast("int"))).alias("doc_id"))
-    return rows.join(taken, "doc_id").select(*names.values()).toDF(*names)
+    return rows.join(per_document(taken), "doc_id").select(*names.values()).toDF(*names)
 
 
 def sum_over_tasks(rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
