@@ -63,11 +63,10 @@ class QualityModel:
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         sample = known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
         examples = _inputs(docs, metadata).join(F.broadcast(sample), "doc_id")
-        table = examples.mapInArrow(_examples, "doc_id bigint, label int, features binary, values binary").toArrow()
-        table = table.sort_by("doc_id")
-        (features, counts), (values, _) = binary_runs(table["features"], "u2"), binary_runs(table["values"], "f4")
-        rows, targets = SparseRows(features, values, counts), table["label"].to_numpy()
-        return cls(FactorisationMachine.fit(rows, targets, _N_FEATURES, rank=rank, epochs=epochs, seed=seed), metadata)
+        featured = examples.mapInArrow(_examples, "doc_id bigint, label int, features binary, values binary")
+        machine = FactorisationMachine.fit(*_collected(featured), _N_FEATURES, rank=rank, epochs=epochs, seed=seed)
+        pa.default_memory_pool().release_unused()
+        return cls(machine, metadata)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of label 1, from each whole text and its metadata alone.
@@ -114,6 +113,13 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _collected(featured: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The sample's rows and labels in the order of their ids, so that partitioning does not change the model."""
+    table = featured.toArrow().sort_by("doc_id")
+    (features, counts), (values, _) = binary_runs(table["features"], "u2"), binary_runs(table["values"], "f4")
+    return SparseRows(features, values, counts), table["label"].to_numpy()
+
+
 def _features(chunk: pa.RecordBatch) -> SparseRows:
     """A word's value is the root of its share of the text, so the words of every text have length one together."""
     words = Words.of(chunk["text"])
