@@ -150,6 +150,8 @@ def _targets(lengths: DataFrame, weights: Mapping | Sequence, share: float, max_
 
 def _source_quotas(lengths: pa.Table) -> pa.Table:
     """For one source's lengths: the whole ``epochs``, and the ``quota`` of documents that are taken once more."""
+    # Many choices meet a budget. Which one is found must not depend on the order in which a shuffle delivers rows.
+    lengths = lengths.sort_by("size")
     sizes, counts = lengths["size"].to_numpy(), lengths["count"].to_numpy()
     epochs, budget = divmod(round(lengths["target"][0].as_py()), max(1, lengths["source_size"][0].as_py()))
     quotas = np.zeros(len(sizes), np.int64)

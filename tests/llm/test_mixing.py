@@ -68,6 +68,14 @@ def test_odd_documents_and_reruns(odd_docs, odd_rows):
     assert sorted(mix_sources(odd_docs.repartition(5), [5, 2, 1]).collect()) == sorted(rows)
 
 
+def test_the_mix_does_not_depend_on_how_shuffles_are_partitioned(spark, sample_dir):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    first, second = (by_id(queries.source_mix(session, sample_dir), "copies") for session in (spark, other))
+    assert first == second
+
+
 def test_named_weights_and_seeds_among_equal_lengths(spark):
     documents = [(doc_id, "a b", ["x", "y", None][doc_id % 3]) for doc_id in range(30_000)] + [(-1, None, "blank")]
     docs = spark.createDataFrame(documents, COLUMNS)
