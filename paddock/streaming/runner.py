@@ -128,25 +128,27 @@ def run_decoded_in_order(
     every: str | None,
 ) -> None:
     """``run_in_order`` for the logs that ``decode`` finds in a dump, under the schemas registered by each batch."""
-    guarded = _in_order(decode(dump, registry), step, output, state)
-    run_stream(dump, guarded, output, state, every, prepare=lambda rows: _merge(decode(rows, registry.refresh())))
+    logs = {}
+
+    def decoded(rows: DataFrame) -> DataFrame:
+        logs.update(decode(rows, registry.refresh()))
+        return _merge(logs)
+
+    run_stream(dump, _in_order(logs, step, output, state), output, state, every, prepare=decoded)
 
 
 def _in_order(
     streams: Mapping[str, DataFrame], step: Callable[..., None], output: str, state: str
 ) -> Callable[[int, DataFrame], None]:
-    merged = _merge(streams)
-    positions = Positions(merged.sparkSession, state)
-    behind = BatchLog(merged.sparkSession, f"{output}/behind", merged.schema.toDDL())
-
     def guarded(batch: int, rows: DataFrame) -> None:
+        positions = Positions(rows.sparkSession, state)
         reached = positions.of(batch - 1)
         ranges = rows.where("seq IS NOT NULL").groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
         positions.advance(batch, {name: high for name, _, high in ranges})
         late = [name for name, low, _ in ranges if name in reached and low <= reached[name]]
         if late:
             is_behind = " OR ".join(f"{_INPUT} = '{name}' AND seq <= {reached[name]}" for name in late)
-            behind.append(rows.where(is_behind), batch)
+            BatchLog(rows.sparkSession, f"{output}/behind", rows.schema.toDDL()).append(rows.where(is_behind), batch)
             rows = rows.where(f"NOT ({is_behind})")
         if any(low < position for _, low, _ in ranges for position in reached.values()):
             logger.warning("batch %d for %s has rows from before the positions %s", batch, output, reached)
