@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paddock.llm.arrays import GOLDEN, list_column, mix, narrow_column, offsets_of, ranges, run_heads, run_sums, widened
-from paddock.llm.frames import corpus_size, documents, stored_result
+from paddock.llm.frames import corpus_size, documents, per_document, stored_result
 from paddock.llm.words import Words, chunks, is_space
 from paddock.session import concurrency
 from paddock.sources.scratch import materialize
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, seed_window: int = 8) -
     while lengths[0] > seed_window:
         lengths.insert(0, math.ceil(lengths[0] / 2))
     docs = documents(docs)
-    marked = docs.join(_removed_spans(docs, lengths), "doc_id", "left")
+    marked = docs.join(per_document(_removed_spans(docs, lengths)), "doc_id", "left")
     return marked.mapInArrow(_cut_texts, f"doc_id bigint, n_words bigint, n_removed bigint, {_SPANS}, text string")
 
 
