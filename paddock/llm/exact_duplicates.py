@@ -2,7 +2,8 @@
 
 Texts are equal if they differ only in their runs of white space, and are known by their SHA-256 digests. The *index* of
 a history is an ordinary table with a row for each shard: a perfect hash over its distinct digests, and for each slot
-the full digest and the id of the document that won. It can be saved and used for later batches without the old texts.
+the full digest and the id of the document that won. That id locates the winner's text, with which every repeat is
+compared byte by byte. An index can be saved and used for later batches, with or without the old texts.
 """
 
 import math
@@ -10,19 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import binary_runs
-from paddock.llm.frames import documents, lookup, stored_result
+from paddock.llm.frames import documents, is_small, lookup, per_document, stored_result
 from paddock.llm.perfect_hash import PerfectHash
 from paddock.llm.words import single_spaced
-from paddock.session import concurrency
+from paddock.session import concurrency, parallelism
 from paddock.sources.scratch import materialize
 
 SHARD_DIGESTS = 250_000
 
 _DIGEST_WORDS = 4
+_REPEATS_PER_SALT = 64
 _INDEX = "shard bigint, level_bits array<bigint>, bits binary, digests binary, winners binary"
 _GROUPS = "digest binary, keep_id bigint, group_size bigint, first_id bigint"
 
@@ -30,7 +32,7 @@ _GROUPS = "digest binary, keep_id bigint, group_size bigint, first_id bigint"
 @stored_result
 def build_index(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Index the distinct texts of ``history`` under their smallest ids. The winners of an ``earlier`` index stay."""
-    groups = _groups(_digests(history)).selectExpr("digest", "first_id", "1 AS age")
+    groups = _groups(_digests(documents(history))).selectExpr("digest", "first_id", "1 AS age")
     if earlier is not None:
         known = earlier.mapInArrow(_entries, "digest binary, first_id bigint").withColumn("age", F.lit(0))
         groups = groups.union(known).groupBy("digest").agg(F.min_by("first_id", "age").alias("first_id"))
@@ -39,42 +41,81 @@ def build_index(history: DataFrame, earlier: DataFrame | None = None) -> DataFra
 
 
 @stored_result
-def exact_duplicates(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
+def exact_duplicates(docs: DataFrame, index: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
     """Decide for each document whether it repeats the history or another of ``docs``.
 
     A text in the ``index`` keeps its recorded winner. The others are grouped separately, and their smallest id stays.
     Without an index the older half of ``docs``, by id, is indexed as the history and all documents are looked up in
     it, so that the smallest id of each text stays.
 
+    A repeat goes only if its bytes are those of its winner in ``docs`` or ``history``. Where neither has the winner's
+    text, the full digest decides.
+
     Returns ``doc_id``, ``keep_id``, ``group_size`` among ``docs``, ``kept`` and ``digest``. Null and empty texts are
     equal, and white space at either end counts as one space. Null ids are left out, a repeated id counts once and other
     columns are ignored.
     """
-    digests = materialize(_digests(docs))
+    docs = documents(docs)
+    decided = _by_digest(materialize(_digests(docs)), index)
+    strangers = materialize(_unlike_their_winners(decided, docs if history is None else docs.union(documents(history))))
+    if not strangers.isEmpty():
+        decided = _regrouped(decided, strangers)
+    return decided.selectExpr("doc_id", "keep_id", "group_size", "keep_id = doc_id AS kept", "digest")
+
+
+def _by_digest(digests: DataFrame, index: DataFrame | None) -> DataFrame:
+    """Add each document's ``keep_id`` and ``group_size``, going by digests alone."""
     groups = _groups(digests)
     n_docs, middle = digests.agg(F.count("*"), F.percentile_approx("doc_id", 0.5)).first()
     if index is None:
-        n_shards = _shards_for(docs, n_docs)
+        n_shards = _shards_for(digests, n_docs)
         index = _index(groups.where(F.col("first_id") <= F.lit(middle)), n_shards)
     else:
         n_shards = index.agg(F.max("n_shards")).first()[0] or 1
     # A batch far larger than the history meets several copies of each shard, so that no task gets too many digests.
-    n_parts = n_shards * math.ceil(_shards_for(docs, n_docs) / n_shards)
+    n_parts = n_shards * math.ceil(_shards_for(digests, n_docs) / n_shards)
     parts = index.withColumn("part", F.explode(F.sequence("shard", F.lit(n_parts - 1), F.lit(n_shards))))
     paired = _sharded(groups, n_parts).groupBy("shard").cogroup(parts.groupBy("part"))
     decided = paired.applyInArrow(_probe_shard, _GROUPS)
     repeated = decided.where("group_size > 1 OR keep_id != first_id").select("digest", "keep_id", "group_size")
     return lookup(digests, materialize(repeated), "digest", spread_by="doc_id").selectExpr(
-        "doc_id",
-        "coalesce(keep_id, doc_id) AS keep_id",
-        "coalesce(group_size, 1) AS group_size",
-        "coalesce(keep_id = doc_id, true) AS kept",
-        "digest",
+        "doc_id", "coalesce(keep_id, doc_id) AS keep_id", "coalesce(group_size, 1) AS group_size", "digest"
     )
 
 
+def _unlike_their_winners(decided: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``doc_id`` and normalised ``text`` of repeats that have their winner's digest but not its bytes.
+
+    A large group is salted, and its winner's text is copied to each salt.
+    """
+    n_salts = F.least(F.ceil(F.col("group_size") / _REPEATS_PER_SALT), F.lit(parallelism(texts.sparkSession)))
+    salt = F.pmod(F.xxhash64("doc_id"), n_salts).alias("salt")
+    repeats = decided.where("keep_id != doc_id")
+    wanted = repeats.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"), "keep_id", salt)
+    wanted = materialize(wanted.distinct())
+    fetched = texts.join(F.broadcast(wanted) if is_small(wanted) else per_document(wanted), "doc_id")
+    # An old id may have been given to a new text since, so the digest is part of the locator.
+    fetched = materialize(fetched.withColumns({"text": single_spaced("text"), "digest": _digest("text")}))
+    winners = fetched.where("keep_id = doc_id").selectExpr("keep_id", "digest", "salt", "text AS winner")
+    pairs = fetched.where("keep_id != doc_id").join(winners.hint("merge"), ["keep_id", "digest", "salt"])
+    return pairs.where("text != winner").select("doc_id", "text")
+
+
+def _regrouped(decided: DataFrame, strangers: DataFrame) -> DataFrame:
+    """The decisions after the strangers have left their groups and formed their own, by text."""
+    firsts = strangers.groupBy("text").agg(F.min("doc_id").alias("first_id"))
+    moved = decided.join(per_document(strangers.distinct().join(firsts, "text").drop("text")), "doc_id", "left")
+    moved = materialize(moved.selectExpr("doc_id", "coalesce(first_id, keep_id) AS keep_id", "digest"))
+    sizes = materialize(moved.groupBy("keep_id").agg(F.count("*").alias("group_size")))
+    return lookup(moved, sizes, "keep_id", spread_by="doc_id")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(single_spaced(text), 256))
+
+
 def _digests(docs: DataFrame) -> DataFrame:
-    return documents(docs).select("doc_id", F.unhex(F.sha2(single_spaced("text"), 256)).alias("digest"))
+    return docs.select("doc_id", _digest("text").alias("digest"))
 
 
 def _groups(digests: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.llm.exact_duplicates import build_index, exact_duplicates
 from paddock.llm.perfect_hash import PerfectHash
@@ -49,6 +50,25 @@ def test_a_saved_history_wins_and_strangers_in_its_slots_are_grouped_apart(spark
     assert by_id(found, "keep_id") == {1: 1000, 2: 1199, 3: 901} | {10 + n: 10 + n - n % 2 for n in range(400)}
 
 
+def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, monkeypatch):
+    def digest_of_first_letter(text):
+        return F.unhex(F.sha2(F.left(text, F.lit(1)), 256))
+
+    monkeypatch.setattr("paddock.llm.exact_duplicates._digest", digest_of_first_letter)
+    batch = frame(spark, {1: "a b", 2: "a c", 3: "a\tb", 4: "a  c", 5: "a"} | dict.fromkeys(range(10, 300), "z"))
+    others = {2: (2, 2), 4: (2, 2), 5: (5, 1)} | dict.fromkeys(range(10, 300), (10, 290))
+    assert by_id(exact_duplicates(batch), "keep_id", "group_size") == {1: (1, 2), 3: (1, 2)} | others
+
+    history = frame(spark, {900: "a b", 901: "zz"})
+    found = exact_duplicates(batch, build_index(history), history)
+    assert by_id(found, "keep_id", "group_size") == {1: (900, 2), 3: (900, 2)} | others
+
+
+def test_a_winners_id_with_a_new_text_does_not_clear_repeats_of_the_old_one(spark):
+    found = exact_duplicates(frame(spark, {1: "revised", 2: "first"}), build_index(frame(spark, {1: "first"})))
+    assert by_id(found, "kept", "group_size") == {1: (True, 1), 2: (False, 1)}
+
+
 def test_empty_table_and_empty_history(spark, no_docs):
     assert exact_duplicates(no_docs).count() == 0
     assert by_id(exact_duplicates(frame(spark, {1: "a", 2: "a"}), build_index(no_docs)), "keep_id") == {1: 1, 2: 1}
