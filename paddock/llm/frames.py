@@ -34,17 +34,19 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def one_per_id(rows: DataFrame, id_column: str, **values: Column) -> DataFrame:
+def one_per_id(rows: DataFrame, id_column: str, rank: Column | None = None, /, **values: Column) -> DataFrame:
     """The id and the named values, without null ids and with only the greatest row of a repeated id.
 
-    Repeats are looked for in the ids alone, so the values of a sound table are never shuffled.
+    Rows compare by their values, or by a ``rank`` computed from them. Repeats are looked for in the ids alone, so the
+    values of a sound table are never shuffled.
     """
     bound_batches(rows.sparkSession)
     rows = rows.select(F.col(id_column).cast("bigint"), *(value.alias(name) for name, value in values.items()))
     rows = rows.where(F.col(id_column).isNotNull())
     if rows.groupBy(id_column).count().where("count > 1").count() == 0:
         return rows
-    return rows.groupBy(id_column).agg(F.max(F.struct(*values)).alias("row")).select(id_column, "row.*")
+    greatest = F.max(F.struct(*values)) if rank is None else F.max_by(F.struct(*values), rank)
+    return rows.groupBy(id_column).agg(greatest.alias("row")).select(id_column, "row.*")
 
 
 def documents(docs: DataFrame, **values: Column) -> DataFrame:
@@ -100,12 +102,19 @@ def per_document(decisions: DataFrame) -> DataFrame:
 
 
 def take_documents(docs: DataFrame, decisions: DataFrame, copies: str) -> DataFrame:
-    """Each document with all its columns, as often as a number or a boolean in its row of ``decisions`` says."""
-    names = {name: name if name == "doc_id" else f"column_{place}" for place, name in enumerate(docs.columns)}
-    others = {alias: F.col(alias) for alias in names.values() if alias != "doc_id"}
-    rows = one_per_id(docs.toDF(*names.values()), "doc_id", **others)
+    """Each document with all its columns, as often as a number or a boolean in its row of ``decisions`` says.
+
+    Of rows that share an id, the one that operators judge is taken: that with the greatest text, and then source. Other
+    columns may have any name and type.
+    """
+    aliases = [name if name == "doc_id" else f"column_{place}" for place, name in enumerate(docs.columns)]
+    others = {alias: F.col(alias) for alias in aliases if alias != "doc_id"}
+    alias_of = dict(zip(docs.columns, aliases))
+    source = F.col(alias_of.get("source", "doc_id")).cast("string")
+    rank = F.struct(text_or_empty(alias_of.get("text", "doc_id")), source, F.struct(*others).cast("string"))
+    rows = one_per_id(docs.toDF(*aliases), "doc_id", rank, **others)
     taken = decisions.select(F.explode(F.array_repeat("doc_id", F.col(copies).cast("int"))).alias("doc_id"))
-    return rows.join(per_document(taken), "doc_id").select(*names.values()).toDF(*names)
+    return rows.join(per_document(taken), "doc_id").select(*aliases).toDF(*docs.columns)
 
 
 def sum_over_tasks(rows: DataFrame, partial: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
