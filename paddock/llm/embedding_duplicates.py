@@ -19,6 +19,8 @@ from paddock.llm.frames import lookup, one_per_id, stored_result, sum_over_tasks
 from paddock.sources.scratch import materialize
 
 TILE_VECTORS = 2048
+# Only this many dimensions are rotated, which bounds the broadcast axes at 32 MB. Further ones are compared last.
+MOST_AXES = 2048
 
 _STRIP_ROWS = 256
 _STEPS = 4
@@ -103,13 +105,22 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
     length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
     if length is None:
         return np.empty((0, 0))
+    n_axes = min(length, MOST_AXES)
 
     def moments(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        blocks = (_units(_scaled(batch["embedding"])) for batch in batches)
-        return sum((block.T @ block for block in blocks), np.zeros((length, length)))
+        blocks = (_units(_scaled(batch["embedding"]))[:, :n_axes] for batch in batches)
+        return sum((block.T @ block for block in blocks), np.zeros((n_axes, n_axes)))
 
-    total = sum_over_tasks(vectors.select("embedding").where(F.size("embedding") == length), moments, length**2)
-    return np.linalg.eigh(total.reshape(length, length)).eigenvectors[:, ::-1]
+    total = sum_over_tasks(vectors.select("embedding").where(F.size("embedding") == length), moments, n_axes**2)
+    return np.linalg.eigh(total.reshape(n_axes, n_axes)).eigenvectors[:, ::-1]
+
+
+def _rotated(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Unit vectors with their first dimensions along the axes, if they have that many. No cosine changes."""
+    units = _units(vectors)
+    if len(axes) <= units.shape[1]:
+        units[:, : len(axes)] = units[:, : len(axes)] @ axes
+    return units.astype(np.float32)
 
 
 def _pack_tile(rows: pa.Table) -> pa.Table:
@@ -122,7 +133,7 @@ def _compare_pair(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tabl
     (ids, sizes), (copies, _) = binary_runs(pair["ids"], "i8"), binary_runs(pair["copies"], "i8")
     vectors = binary_runs(pair["vectors"], "f8")[0].reshape(len(ids), -1)
     norms = np.linalg.norm(vectors, axis=1)
-    rotated = (_units(vectors) @ axes if len(axes) == vectors.shape[1] else _units(vectors)).astype(np.float32)
+    rotated = _rotated(vectors, axes)
     same_tile = pair["first"][0] == pair["second"][0]
 
     n_links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))

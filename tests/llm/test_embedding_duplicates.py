@@ -52,6 +52,16 @@ def test_without_groups_all_rows_are_compared(spark, rows, no_broadcasts):
     assert by_id(found, *DECIDED) == links_and_groups([(*row[:2], 0) for row in rows], 0.95)
 
 
+def test_vectors_with_far_more_dimensions_than_axes_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "MOST_AXES", 16)
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(3, 30_000))[np.arange(9) % 3] + random.normal(0, 0.1, (9, 30_000))
+    vectors[:, :16] = 1
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = embedding_duplicates.embedding_duplicates(spark.createDataFrame(rows, COLUMNS).coalesce(2))
+    assert by_id(found, *DECIDED) == {vec_id: (2, vec_id % 3, vec_id < 3) for vec_id in range(9)}
+
+
 def test_empty_table(spark):
     assert embedding_duplicates.embedding_duplicates(spark.createDataFrame([], COLUMNS)).count() == 0
 
