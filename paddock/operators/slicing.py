@@ -36,6 +36,8 @@ MAX_SLICE_ROWS = 500_000
 MAX_SLICES = 1_000_000
 # A key stays whole up to this many slices' worth of rows.
 WHOLE_UP_TO = 4
+# No table of cuts, or of values for each slice, is broadcast if it is larger than this.
+MAX_BROADCAST_BYTES = 128 << 20
 
 # With this many slices in a core's fair share, a key that has a third of all rows keeps every core busy.
 _SLICES_PER_CORE = 3
@@ -63,16 +65,23 @@ class Slicing:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), at_least: int = 0) -> Slicing:
         """Find the keys that hold more than one core's share of ``rows``, and cut them.
 
-        This samples the key columns, and the order columns if a key is large, so give it rows that are cheap to
-        read again. ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
+        This reads the key and order columns once, for a sample, so give it rows that are cheap to read again.
+        ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        n_rows, largest_key = _estimate_sizes(rows, keys, finest=slice_rows(spark, 0, at_least))
-        size = slice_rows(spark, n_rows, at_least)
-        if largest_key <= WHOLE_UP_TO * size:
-            return cls(keys, order, largest_key)
-        sampled = _sample_cuts(rows, keys, order, size)
-        found = sampled.toArrow()
+        rate = _sampling_rate(slice_rows(spark, 0, at_least))
+        sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(rate, seed=0).persist()
+        try:
+            n_rows, largest_key = _estimate_sizes(sample, rate, keys)
+            size = slice_rows(spark, n_rows, at_least)
+            if largest_key <= WHOLE_UP_TO * size:
+                return cls(keys, order, largest_key)
+            sampled = _sample_cuts(sample, rate, keys, order, size)
+            while (found := sampled.toArrow()).num_rows and found.nbytes > MAX_BROADCAST_BYTES:
+                size *= 2
+                sampled = _sample_cuts(sample, rate, keys, order, size)
+        finally:
+            sample.unpersist()
         if not found.num_rows:
             return cls(keys, order, largest_key)
 
@@ -169,11 +178,14 @@ class Slicing:
         return rows.join(repeated, self.partition, how)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Give sliced rows the columns of ``per_slice``, which has at most one small row for each slice.
+        """Give arranged rows the columns of ``per_slice``, a stored table with at most one row for each slice.
 
-        It must cover cut keys only, so that ``MAX_SLICES`` bounds the broadcast.
+        It is broadcast if it is measured to be small. Otherwise the rows are joined by slice and gathered again.
         """
-        return join_with_nulls(rows, F.broadcast(per_slice), self.partition)
+        row_bytes = f"octet_length(string(struct(*))) + {8 * len(per_slice.columns)}"
+        if per_slice.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+            return join_with_nulls(rows, F.broadcast(per_slice), self.partition)
+        return self.gather(join_with_nulls(rows, per_slice.hint("shuffle_hash"), self.partition))
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return join_with_nulls(rows, F.broadcast(self.cuts), self.keys)
@@ -193,18 +205,22 @@ def slice_rows(spark: SparkSession, n_rows: int, at_least: int = 0) -> int:
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], finest: int) -> tuple[int, int]:
-    """About how many rows there are, and how many the largest key has, to well within a slice of ``finest`` rows."""
-    rate = min(_SAMPLED_PER_SLICE / finest, 1.0)
-    counts = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _n"))
+def _sampling_rate(size: int) -> float:
+    """The share of rows that is enough to place the cuts between slices of that size."""
+    return min(_SAMPLED_PER_SLICE / size, 1.0)
+
+
+def _estimate_sizes(sample: DataFrame, rate: float, keys: Sequence[str]) -> tuple[int, int]:
+    """From a sample at that rate: about how many rows there are, and how many the largest key has."""
+    counts = sample.groupBy(*keys).agg(F.expr("count(*) AS _n"))
     n_sampled, most = counts.selectExpr("coalesce(sum(_n), 0)", "coalesce(max(_n), 0)").first()
     return round(n_sampled / rate), round(most / rate)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+def _sample_cuts(sample: DataFrame, rate: float, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """For each key that is too large to stay whole, the positions at which new slices start."""
     step = min(size, _SAMPLED_PER_SLICE)
-    sample = rows.select(*keys, F.struct(*order).alias("_at")).sample(step / size, seed=1)
+    sample = sample.sample(_sampling_rate(size) / rate, seed=1)
     ranked = sample.selectExpr(
         "*",
         f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY _at) - 1 AS _before",

@@ -89,6 +89,31 @@ def test_scans_over_slices_equal_plain_windows(spark, slice_rows):
     assert_same_rows(tuples(running(rows.union(rows), ["k"], ["seq"], **scans)), tuples(windows))
 
 
+def test_values_too_large_to_broadcast_are_joined_to_their_slices(spark, slice_rows, monkeypatch):
+    slice_rows(25)
+    monkeypatch.setattr("paddock.operators.slicing.MAX_BROADCAST_BYTES", 500)
+    value = "IF(id % 300 < 2, repeat(string(id), 200), NULL) AS v"
+    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, 'busy', NULL) AS k", "id AS seq", value)
+    slicing = Slicing.plan(rows, ["k"])
+    assert slicing.size > 25 and slicing.cuts.toArrow().nbytes <= 500
+
+    scanned = running(rows, ["k"], ["seq"], seen=latest("v"))
+    assert "ShuffledHashJoin" in scanned._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(tuples(scanned), tuples(rows.selectExpr("*", "last(v, true) OVER (PARTITION BY k ORDER BY seq)")))
+
+
+def test_sizes_and_cuts_come_from_one_pass_over_the_rows(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 7, id % 5000) AS k", "id AS seq")
+    assert Slicing.plan(rows.mapInArrow(counted, rows.schema), ["k"]).splits and n_read.value == 300_000
+
+
 def test_the_least_element_is_right_when_elements_outlive_many_slices(spark, slice_rows):
     slice_rows(8)
     rng, live, steps, expected = random.Random(1), {}, [], []
