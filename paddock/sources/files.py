@@ -38,6 +38,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -130,6 +131,10 @@ class BatchLog(AppendLog):
     def has(self, batch: int) -> bool:
         return (self._root / f"{BATCH}={batch}").exists()
 
+    def size(self, batches: Sequence[int]) -> int:
+        """The stored bytes of these batches."""
+        return sum((self._root / f"{BATCH}={batch}").size() for batch in batches)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones."""
         if batches is None:
@@ -191,17 +196,20 @@ def _covering(buckets: np.ndarray) -> str:
 class KeyedTable:
     """A table with one row for each key, kept up to date by numbered batches of upserts.
 
-    A batch writes only the rows that it changed. Every ``SNAPSHOT_EVERY`` batches the whole table is written
-    out, so a read combines one snapshot with a few batches. A batch that is run again reads the table as it
-    was before that batch, and so comes to the same result. A lookup by the first key reads only the pages that
-    can hold it.
+    A batch writes only the rows that it changed. Every ``COMPACT_EVERY`` batches, the changes since the last snapshot
+    are merged, so a read combines one snapshot, one merge and a few batches. The whole table is written as a new
+    snapshot only once those merges have cost as much as that would, so small batches do not pay for a large table.
+
+    A batch that is run again reads the table as it was before that batch, and so comes to the same result. A lookup
+    by the first key reads only the pages that can hold it.
     """
 
-    SNAPSHOT_EVERY = 16
+    COMPACT_EVERY = 16
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], live: str = "true"):
         """A row that fails the SQL condition ``live`` deletes its key."""
         self.changes = _BucketedLog(spark, f"{path}/changes", columns, keys)
+        self.merges = _BucketedLog(spark, f"{path}/merges", columns, keys)
         self.snapshots = _BucketedLog(spark, f"{path}/snapshots", columns, keys)
         self.keys = list(keys)
         self._live = live
@@ -213,8 +221,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply ``rows``, which hold at most one row for each key."""
         self.changes.append(rows, batch)
-        _, unmerged = self._parts(batch + 1)
-        if len(unmerged) >= self.SNAPSHOT_EVERY:
+        snapshot, merges, unmerged = self._parts(batch + 1)
+        if len(unmerged) < self.COMPACT_EVERY:
+            return
+        if self.merges.size(merges) + self.changes.size(unmerged) < self.snapshots.size(snapshot):
+            self.merges.append(self._latest(self._changed(merges, unmerged, "true")), batch)
+        else:
             self.snapshots.append(self.read(before=batch + 1), batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
@@ -223,7 +235,7 @@ class KeyedTable:
         ``matching`` has the first key column and perhaps others, and limits the result to their values. ``where``
         is a SQL condition on the keys. Both reach the scan.
         """
-        snapshot, unmerged = self._parts(before)
+        snapshot, merges, unmerged = self._parts(before)
         if not (snapshot or unmerged):
             return self.changes.read([]).drop(BATCH)
         if matching is not None:
@@ -232,10 +244,8 @@ class KeyedTable:
             is_small = buckets["count"].to_numpy().sum() <= _BROADCAST_KEYS
             matching = F.broadcast(matching) if is_small else matching.distinct()
 
-        rows = changes = self.changes.read_where(unmerged, where)
-        if len(unmerged) > 1:
-            values = [name for name in self.changes.columns if name not in self.keys]
-            rows = changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
+        changes = self._changed(merges, unmerged, where)
+        rows = self._latest(changes) if len(merges[-1:] + unmerged) > 1 else changes
         if snapshot:
             unchanged = self.snapshots.read_where(snapshot, where).join(changes, self.keys, "left_anti")
             rows = rows.drop(BATCH).unionByName(unchanged.drop(BATCH))
@@ -244,30 +254,52 @@ class KeyedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return rows.where(self._live).select(*self.changes.columns)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the batches since."""
+    def _parts(self, before: int | None) -> tuple[list[int], list[int], list[int]]:
+        """The last snapshot, if there is one, the merges since, and the batches since the last of those."""
         snapshot = self.snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self.changes.batches(before) if not snapshot or batch > snapshot[0]]
+        merges = [batch for batch in self.merges.batches(before) if batch > snapshot[0]] if snapshot else []
+        covered = max(snapshot + merges, default=-math.inf)
+        return snapshot, merges, [batch for batch in self.changes.batches(before) if batch > covered]
 
+    def _changed(self, merges: list[int], unmerged: list[int], where: str) -> DataFrame:
+        """The upserts and deletes since the last snapshot. The last merge holds all that the earlier ones do."""
+        changes = self.changes.read_where(unmerged, where)
+        return changes.unionByName(self.merges.read_where(merges[-1:], where)) if merges else changes
 
-class Positions:
-    """How far a job has got in each of its input logs, as the highest ``seq`` that each batch covers."""
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self.changes.columns if name not in self.keys]
+        return changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
 
-    def __init__(self, spark: SparkSession, state: str):
-        self._root = Location(spark, state) / "positions"
 
-    def of(self, batch: int) -> dict[str, int]:
-        """The positions after a batch. An input is missing until it has had a row."""
+class BatchNotes:
+    """A small JSON object for each batch. The first attempt at a batch decides it, so that a second one agrees."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = Location(spark, path)
+
+    def of(self, batch: int) -> dict:
+        """A batch's note, or an empty one."""
         saved = self._root / f"{BATCH}={batch}"
         return json.loads(saved.read_text()) if saved.exists() else {}
 
+    def decide(self, batch: int, note: dict) -> dict:
+        """Save the note unless the batch has one, and return the one that holds."""
+        with self._root.staging() as staged:
+            (staged / "note").write_text(json.dumps(note))
+            is_first = (staged / "note").publish_as(self._root / f"{BATCH}={batch}")
+        return note if is_first else self.of(batch)
+
+
+class Positions(BatchNotes):
+    """How far a job has got after each batch: the highest ``seq`` of each input log that has had a row."""
+
+    def __init__(self, spark: SparkSession, state: str):
+        super().__init__(spark, (Location(spark, state) / "positions").path)
+
     def advance(self, batch: int, reached: Mapping[str, int | None]) -> dict[str, int]:
-        """Save and return a batch's positions. They never go back, and the first attempt at a batch decides."""
+        """Save and return a batch's positions. They never go back."""
         positions = self.of(batch - 1)
         for name, seq in reached.items():
             if seq is not None:
                 positions[name] = max(seq, positions.get(name, seq))
-        with self._root.staging() as staged:
-            (staged / "positions").write_text(json.dumps(positions))
-            (staged / "positions").publish_as(self._root / f"{BATCH}={batch}")
-        return self.of(batch)
+        return self.decide(batch, positions)

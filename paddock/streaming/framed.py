@@ -156,14 +156,11 @@ def run_feeder_job(
 
     def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
         fed = feed_frames(feeder, schemas, batch, parcels, animals, order=animal_order)
-        meals = fed.outcomes.where(f"status = '{ACCEPTED}'").join(once(parcels.select("seq", "record_ts")), "seq")
-        together(
-            spark,
-            lambda: records.append(fed.frames, batch),
-            lambda: quarantine.append(fed.rejects, batch),
-            lambda: log_totals(meals, batch),
-            fed.save,
-        )
+        writes = [partial(records.append, fed.frames, batch), partial(quarantine.append, fed.rejects, batch), fed.save]
+        if n_partitions is not None:
+            meals = fed.outcomes.where(f"status = '{ACCEPTED}'").join(once(parcels.select("seq", "record_ts")), "seq")
+            writes.append(partial(log_totals, meals, batch))
+        together(spark, *writes)
 
     arriving = TOPIC_DUMP.stream(spark, dump).where(F.col("topic").isin(*INPUT_TOPICS))
     run_decoded_in_order(arriving, partial(feeder_inputs, order=animal_order), schemas, step, output, state, every)

@@ -1,29 +1,34 @@
 """Run streams through ``foreachBatch``, with a checkpoint and with outputs that tolerate a repeated batch."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from paddock.session import default_settings, parallelism
 from paddock.sources.files import Location
-from paddock.sources.outputs import BatchLog, Positions
+from paddock.sources.outputs import BatchLog, BatchNotes, Positions
 from paddock.sources.registry import Registry
-from paddock.sources.scratch import scratch_scope
+from paddock.sources.scratch import materialize, scratch_scope
 from paddock.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 # The session setting that limits how much a job takes in one batch, if it can take its input in any order.
 BATCH_BYTES_SETTING = "spark.paddock.maxBytesPerBatch"
+# The session setting for about how many rows a job that needs its input in order takes in one batch.
+BATCH_ROWS_SETTING = "spark.paddock.maxRowsPerBatch"
 
+_BATCH_ROWS = 10**10
 _INPUT = "input"
+_INSTALMENT = "_instalment"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -114,6 +119,9 @@ def run_in_order(
     One position for each log is then enough to recognise a row that is delivered again. Such a row cannot be
     told from one that broke the order, so both are kept, in the output ``behind``. A row that is new to its
     own log but behind another one is handled on arrival, with a warning.
+
+    Files need not be in order, so a large backlog cannot be cut between them. It is cut into ranges of ``seq`` instead,
+    the same for all logs. Each is a batch of its own, and a restart goes on with the one that was interrupted.
     """
     run_stream(_merge(streams), _in_order(streams, step, output, state), output, state, every)
 
@@ -140,21 +148,56 @@ def run_decoded_in_order(
 def _in_order(
     streams: Mapping[str, DataFrame], step: Callable[..., None], output: str, state: str
 ) -> Callable[[int, DataFrame], None]:
-    def guarded(batch: int, rows: DataFrame) -> None:
-        positions = Positions(rows.sparkSession, state)
+    def guarded(batch: int, rows: DataFrame, ranges: list[Row], positions: Positions) -> None:
         reached = positions.of(batch - 1)
-        ranges = rows.where("seq IS NOT NULL").groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
-        positions.advance(batch, {name: high for name, _, high in ranges})
-        late = [name for name, low, _ in ranges if name in reached and low <= reached[name]]
+        positions.advance(batch, {log.name: log.high for log in ranges})
+        late = [log.name for log in ranges if log.name in reached and log.low <= reached[log.name]]
         if late:
             is_behind = " OR ".join(f"{_INPUT} = '{name}' AND seq <= {reached[name]}" for name in late)
             BatchLog(rows.sparkSession, f"{output}/behind", rows.schema.toDDL()).append(rows.where(is_behind), batch)
             rows = rows.where(f"NOT ({is_behind})")
-        if any(low < position for _, low, _ in ranges for position in reached.values()):
+        if any(log.low < position for log in ranges for position in reached.values()):
             logger.warning("batch %d for %s has rows from before the positions %s", batch, output, reached)
         step(batch, **_split(rows, streams))
 
-    return guarded
+    def in_instalments(micro_batch: int, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        positions, plans, ranges = Positions(spark, state), BatchNotes(spark, f"{state}/instalments"), _ranges(rows)
+        before = plans.of(micro_batch - 1)
+        first = before["first"] + len(before["cuts"]) + 1 if before else micro_batch
+        plan = plans.of(micro_batch) or plans.decide(micro_batch, {"first": first, "cuts": _cuts(rows, ranges)})
+        if not plan["cuts"]:
+            guarded(first, rows, ranges, positions)
+            return
+        # Rows without a seq, such as a log of schemas has, go with the first instalment.
+        n_passed = F.size(F.filter(F.lit(plan["cuts"]), lambda cut: cut < F.col("seq")))
+        backlog = materialize(rows.withColumn(_INSTALMENT, first + n_passed), _INSTALMENT)
+        rows.unpersist()
+        for batch in range(first, first + len(plan["cuts"]) + 1):
+            # A batch has finished if the next one has saved its positions.
+            if not positions.of(batch + 1):
+                instalment = backlog.where(F.col(_INSTALMENT) == batch).drop(_INSTALMENT)
+                with scratch_scope(spark):
+                    guarded(batch, instalment, _ranges(instalment), positions)
+
+    return in_instalments
+
+
+def _ranges(rows: DataFrame) -> list[Row]:
+    """Each log's ``name``, ``n_rows`` and its ``low`` and ``high`` end of ``seq``."""
+    logs = rows.where("seq IS NOT NULL").groupBy(F.col(_INPUT).alias("name"))
+    return logs.agg(F.expr("count(*) AS n_rows"), F.expr("min(seq) AS low"), F.expr("max(seq) AS high")).collect()
+
+
+def _cuts(rows: DataFrame, ranges: list[Row]) -> list[int]:
+    """The ascending values of ``seq`` after which a new batch begins; none if the rows fit in one."""
+    most = int(rows.sparkSession.conf.get(BATCH_ROWS_SETTING, str(_BATCH_ROWS)))
+    n_batches = math.ceil(sum(log.n_rows for log in ranges) / most)
+    if n_batches <= 1:
+        return []
+    shares = [number / n_batches for number in range(1, n_batches)]
+    quantiles = rows.agg(F.percentile_approx("seq", shares, 100 * n_batches)).first()[0]
+    return sorted(set(quantiles) - {max(log.high for log in ranges)})
 
 
 def _merge(streams: Mapping[str, DataFrame]) -> DataFrame:

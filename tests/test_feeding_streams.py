@@ -6,13 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paddock.plans.incremental import run_scheduled_feeding
+from paddock.plans.incremental import Feeder, run_scheduled_feeding
 from paddock.streaming.alerts import run_full_alerts
 from paddock.streaming.corrections import run_correcting_feeder
 from paddock.streaming.feeding import run_feeder_backfill, run_feeder_stream, run_live_feeder
 from paddock.streaming.holding import run_holding_feeder
-from paddock.streaming.runner import BATCH_BYTES_SETTING
-from tests.support import NOON, deliver, parcel, tuples, upsert
+from paddock.streaming.runner import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING
+from tests.support import NOON, Crash, deliver, parcel, tuples, upsert
 from tests.test_feeding import NO_ANIMAL, REFUSED, ate, outcomes_in
 
 
@@ -82,6 +82,28 @@ def test_feeders_for_any_order_take_a_backlog_in_bounded_batches(spark, places,
     assert sorted(os.listdir(f"{places.output}/quarantine"))[-2:] == ["batch=0", "batch=1"]
 
 
+def test_an_ordered_backlog_is_fed_in_instalments_and_resumed_where_it_stopped(places, arrive, configure, monkeypatch):
+    attempts = []
+
+    def feed_or_crash(feeder, batch, feed=Feeder.feed, **rows):
+        attempts.append(batch)
+        if attempts == [0, 1]:
+            raise Crash(batch)
+        feed(feeder, batch, **rows)
+
+    monkeypatch.setattr(Feeder, "feed", feed_or_crash)
+    configure(BATCH_ROWS_SETTING, 2)
+    deliver(places.parcels, "food_parcels", [parcel(6, 1), parcel(3, 3)])
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        arrive(run_feeder_stream, [parcel(5, 1), parcel(2, 3), parcel(4, 1)], [upsert(1, 1, 5)])
+    configure(BATCH_ROWS_SETTING, 100)
+    feeder = arrive(run_feeder_stream, [parcel(7, 0)])
+
+    assert attempts == [0, 1, 1, 2, 3]
+    assert outcomes_in(feeder.outcomes.read()) == [ate(1, 3), REFUSED, ate(1, 4), ate(1, 5), REFUSED, ate(1, 5)]
+    assert dict(tuples(feeder.outcomes.read().select("seq", "batch"))) == {2: 0, 3: 1, 4: 1, 5: 2, 6: 2, 7: 3}
+
+
 def test_a_backfill_cannot_follow_the_stream(arrive):
     arrive(run_feeder_stream, [parcel(2, 1)])
     with pytest.raises(ValueError, match="too late"):

@@ -28,7 +28,7 @@ def test_a_batch_is_stored_once_and_readable_as_plain_parquet(spark, places):
 
 
 def test_a_keyed_table_reads_alike_before_and_after_its_snapshots(spark, places, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 2)
     table = KeyedTable(spark, places.output, "k int, v int", ["k"], live="v IS NOT NULL")
     contents = [{}]
     for batch, upserts in enumerate([{1: 1, 2: 2}, {1: None, 3: 3}, {2: 5}, {1: 7}, {3: None}]):
@@ -39,6 +39,23 @@ def test_a_keyed_table_reads_alike_before_and_after_its_snapshots(spark, places,
     assert tuples(table.read(matching=spark.sql("SELECT 2 AS k"))) == [(2, 5)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, places, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 2)
+    table = KeyedTable(spark, places.output, "k bigint, v bigint", ["k"], live="v IS NOT NULL")
+    bulk = spark.range(50_000, numPartitions=2).selectExpr("id AS k", "IF(id < 4, 9, xxhash64(id)) AS v")
+    table.upsert(bulk, 0)
+    contents = [dict.fromkeys(range(4), 9)]
+    for batch, (k, v) in enumerate([(0, 1), (1, None), (2, 5), (2, 6), (3, None), (1, 7)], start=1):
+        table.upsert(spark.sql("SELECT bigint(?) AS k, bigint(?) AS v", [k, v]), batch)
+        contents.append({key: value for key, value in (contents[-1] | {k: v}).items() if value})
+    assert (table.snapshots.batches(), table.merges.batches()) == ([1], [3, 5])
+    assert [dict(tuples(table.read(before=batch, where="k < 4"))) for batch in range(1, 8)] == contents
+    assert tuples(table.read(matching=spark.sql("SELECT explode(array(2, 3)) AS k"))) == [(2, 6)]
+
+    table.upsert(spark.range(4, 80_000, numPartitions=2).selectExpr("id AS k", "xxhash64(id, 1) AS v"), 7)
+    assert table.snapshots.batches() == [1, 7] and dict(tuples(table.read(where="k < 4"))) == contents[-1]
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in file

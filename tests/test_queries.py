@@ -1,8 +1,9 @@
-"""Every query against its expected rows, on four kinds of tables.
+"""Every query against its expected rows, on five kinds of tables.
 
 * sample: the sample tables, with default settings.
 * sliced: awkward tables whose large keys are cut into tiny slices.
 * batched: other awkward tables, which streams get in five batches, so that their state tables take a snapshot.
+* backlog: the awkward tables in one delivery, which streams that need them in order cut into instalments.
 * empty: tables without rows.
 """
 
@@ -15,7 +16,7 @@ from paddock import catalog
 from paddock.operators.slicing import SLICE_ROWS_SETTING
 from paddock.sources.outputs import KeyedTable
 from paddock.streaming.replay import DELIVERIES_SETTING
-from paddock.streaming.runner import BATCH_BYTES_SETTING
+from paddock.streaming.runner import BATCH_BYTES_SETTING, BATCH_ROWS_SETTING
 from tests.expectations import assert_right
 from tests.odd_tables import write_odd_tables
 
@@ -24,11 +25,16 @@ SETTINGS = {
     "sample": {},
     "sliced": {SLICE_ROWS_SETTING: "20"},
     "batched": {DELIVERIES_SETTING: "5", BATCH_BYTES_SETTING: "1"},
+    "backlog": {DELIVERIES_SETTING: "1", BATCH_ROWS_SETTING: "250"},
     "empty": {},
 }
 # Both settings apply to these, and their deliveries make five batches already.
 DELIVERED_IN_ANY_ORDER = ("feed_live_arrival_stream", "feed_out_of_order_stream")
-CASES = [(kind, name) for kind in SETTINGS for name in QUERIES if kind != "batched" or name.endswith("_stream")]
+QUERIES_OF_KIND = {
+    "batched": [name for name in QUERIES if name.endswith("_stream")],
+    "backlog": ["feeder_job_stream", "feed_hold_until_animal_stream", "schema_upgrade_stream", "zoo_totals_stream"],
+}
+CASES = [(kind, name) for kind in SETTINGS for name in QUERIES_OF_KIND.get(kind, QUERIES)]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +43,7 @@ def folders(sample_dir, odd_dir, tmp_path_factory):
         "sample": sample_dir,
         "sliced": odd_dir,
         "batched": write_odd_tables(tmp_path_factory.mktemp("batched"), seed=8, n_files=5),
+        "backlog": odd_dir,
         "empty": write_odd_tables(tmp_path_factory.mktemp("empty"), seed=9, n_rows=0),
     }
 
@@ -57,7 +64,7 @@ def results(request, spark, folders):
     ensure_callback_server_started(spark.sparkContext._gateway)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
+        patch.setattr(KeyedTable, "COMPACT_EVERY", 3)
         yield {(case["kind"], case["name"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
