@@ -14,6 +14,8 @@ def get_session(name: str = "paddock") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording where each column expression was written costs several calls to the JVM, in every micro-batch.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
