@@ -7,6 +7,9 @@ signatures and then on full sets, and large ones branch on.
 
 A crowd of near copies would never part, so it is taken out of its nodes instead: its members are linked tile by tile,
 and every other document in those nodes is compared with all of them.
+
+Every level can part a similar pair, so no tree grows beyond the depth that the number of trees is planned for. The
+documents whose nodes are still large there are joined by an exact prefix filter (Xiao, Wang, Lin and Yu, 2008).
 """
 
 import math
@@ -43,7 +46,7 @@ LEAF_SIZE = 192
 TASK_NODE_SIZE = 50_000
 
 _COORDINATES = 128
-# The levels that a tree grows between two counts of its nodes, and the depth at which the target recall must hold.
+# The levels that a tree grows between two counts of its nodes, and the depth at which it ends.
 _STRIDE = 3
 _PLANNED_DEPTH = 2 * _STRIDE
 # A pair at the threshold fails the signature filter once in tens of thousands of times.
@@ -70,7 +73,8 @@ def near_duplicates(
     """Group documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Letters A to Z are folded, and shingles are known by 64-bit hashes. Every link is confirmed on the full sets. There
-    are enough trees to find a pair just at the threshold with the probability ``recall`` in nodes six levels deep.
+    are enough trees to find a pair just at the threshold with the probability ``recall`` in nodes six levels deep,
+    and nodes that are still large there are finished exactly, so recall does not fall as a group grows.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``. A text with
     too few words is one shingle; one without words, or null, is linked with nothing. Null ids are left out, a repeated
@@ -98,7 +102,7 @@ def near_duplicates(
     merges = [cluster_roots(_links(parts, texts, search))]
     if n_large:
         search = replace(search, sets=sets.join(wanted, "doc_id", "left_semi"))
-        cells = reduce(DataFrame.union, _cells_below(materialize(_relabel(large, merges[0])), merges[0], search))
+        cells = reduce(DataFrame.union, _cells_below(materialize(_relabel(large, merges[0])), merges[0], texts, search))
         missed = materialize(_links(_likely(cells, search).distinct(), texts, search))
         merges += [] if missed.isEmpty() else [cluster_roots(missed)]
     labelled = reduce(_relabel, merges, sketches.select("doc_id", "n_shingles", "label"))
@@ -125,10 +129,11 @@ def _labelled_sketches(docs: DataFrame, shingle_words: int, seed: int) -> DataFr
     return sketches.withColumn("label", F.coalesce("first_id", "doc_id"))
 
 
-def _cells_below(nodes: DataFrame, roots: DataFrame, search: _Search) -> Iterator[DataFrame]:
+def _cells_below(nodes: DataFrame, roots: DataFrame, texts: DataFrame, search: _Search) -> Iterator[DataFrame]:
     """Cells that hold the pairs of large nodes which their tiles kept apart and which are not yet in one component.
 
-    Without their crowds, nodes branch on across the cluster until one task can take each down to its leaves.
+    Without their crowds, nodes branch on to the planned depth: in one task each, or across the cluster if they are too
+    large for that. The documents that are then still in a large node are joined exactly, once for all trees.
     """
     threshold = search.threshold
 
@@ -139,13 +144,64 @@ def _cells_below(nodes: DataFrame, roots: DataFrame, search: _Search) -> Iterato
     crowds = materialize(nodes.groupBy("party", "node", "label").count().where(F.col("count") > LEAF_SIZE // 8))
     yield _against_crowds(nodes, crowds.selectExpr("node", "label AS crowd"), roots)
     nodes = lookup(nodes, crowds.select("party", "count"), "party", spread_by="doc_id").where("count IS NULL")
-    while True:
-        nodes, n_huge = _tiled(materialize(nodes.select("node", "doc_id", "label")), TASK_NODE_SIZE)
-        nodes = nodes.join(search.sets, "doc_id")
-        yield nodes.where("n_tiles = 1").groupBy("node").applyInArrow(leaves, _CELLS)
-        if not n_huge:
-            return
-        nodes = _branch(nodes.where("n_tiles > 1"), threshold)
+    nodes, n_huge = _tiled(materialize(nodes.select("node", "doc_id", "label")), TASK_NODE_SIZE)
+    nodes = nodes.join(search.sets, "doc_id")
+    ends = materialize(nodes.where("n_tiles = 1").groupBy("node").applyInArrow(leaves, f"{_CELLS}, small boolean"))
+    yield ends.where("small").select("members")
+    unparted = ends.where("NOT small").selectExpr("inline(members)")
+    if n_huge:
+        deepest = _tiled(materialize(_branch(nodes.where("n_tiles > 1"), threshold)), LEAF_SIZE)[0]
+        yield _cells(deepest.where("n_tiles = 1"))
+        unparted = unparted.union(deepest.where("n_tiles > 1").select("doc_id", "label"))
+    if not unparted.isEmpty():
+        yield _sharing_prefixes(materialize(unparted.distinct()), texts, search)
+
+
+def _sharing_prefixes(members: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """Cells that hold every pair of these documents that reaches the threshold.
+
+    Documents are dealt into tiles, and two tiles have one cell: those of either whose prefix allows a link into the
+    other. So however many shingles they share, the work is at most that of comparing all tiles once.
+    """
+    tile = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(members.count() / LEAF_SIZE)))
+    members = F.broadcast(members) if is_small(members) else members
+    prefixes = materialize(_prefixes(texts.join(members, "doc_id"), search).withColumn("tile", tile))
+    bounds = "struct(min(size) AS size, max(reach) AS reach, min(label) AS low, max(label) AS high) AS own"
+    tiles = prefixes.groupBy("shingle", "tile").agg(F.expr(bounds))
+    met = tiles.join(tiles.selectExpr("shingle", "tile AS other_tile", "own AS other"), "shingle")
+    met = met.where("own.size <= other.reach AND other.size <= own.reach").drop("own")
+    allowed = "size <= other.reach AND other.size <= reach AND (label != other.low OR label != other.high)"
+    sides = prefixes.join(met, ["shingle", "tile"]).where(allowed)
+    sides = sides.selectExpr("sort_array(array(tile, other_tile)) AS tiles", "doc_id", "label").distinct()
+    return sides.groupBy("tiles").agg(_members()).where("size(members) > 1").select("members")
+
+
+def _prefixes(texts: DataFrame, search: _Search) -> DataFrame:
+    """The shingles of each document that can be the rarest which it shares with a similar one.
+
+    Two sets share no more than that shingle and the ``rest`` of commoner ones, which bounds the ``size`` of the other
+    set by ``reach``.
+    """
+    shingle_words, (least, whole) = search.shingle_words, _ratio(search.threshold).as_integer_ratio()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = _shingle_sets(chunk["text"], shingle_words)
+            sizes = np.array([len(shingles) for shingles in sets])
+            rows = chunk.select(["doc_id", "label"]).append_column("size", pa.array(sizes)).take(owners_of(sizes))
+            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    shingles = texts.mapInArrow(spread, "doc_id bigint, label bigint, size bigint, shingle bigint")
+    counts = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    shared = lookup(shingles, counts, "shingle", spread_by="doc_id").where("count IS NOT NULL")
+    ranked = shared.selectExpr("*", "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY -count, shingle)) AS rest")
+    prefixes = ranked.where(f"rest * {whole} >= size * {least}")
+    reach = f"rest * {least + whole} div {max(least, 1)} - size AS reach"
+    return prefixes.selectExpr("shingle", "doc_id", "label", "size", reach)
+
+
+def _ratio(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
 
 
 def _against_crowds(nodes: DataFrame, crowds: DataFrame, roots: DataFrame) -> DataFrame:
@@ -232,17 +288,20 @@ def _children(
 
 
 def _leaves(node: pa.Table, threshold: float) -> pa.Table:
-    """Branch one node until all its descendants are small, and give those with several documents as cells."""
+    """Branch one node to the planned depth: its ``small`` descendants as cells, and last all members of the others."""
     members = node.select(["doc_id", "label"]).to_struct_array().combine_chunks()
     paths, rows, signatures = node["node"].to_numpy(), np.argsort(node["doc_id"].to_numpy()), _signatures(node)
     cells = []
-    while len(rows):
+    for _ in range(_STRIDE, _PLANNED_DEPTH + 1):
         order = np.argsort(paths, kind="stable")
         paths, rows, sizes = paths[order], rows[order], np.unique(paths, return_counts=True)[1]
         is_cell, goes_on = (sizes > 1) & (sizes <= LEAF_SIZE), np.repeat(sizes > LEAF_SIZE, sizes)
         cells.append(list_column(members.take(rows[np.repeat(is_cell, sizes)]), sizes[is_cell]))
-        paths, rows = _children(paths[goes_on], rows[goes_on], signatures, threshold)
-    return pa.table({"members": pa.concat_arrays(cells).cast(pa.list_(_MEMBER))})
+        unparted = rows[goes_on]
+        paths, rows = _children(paths[goes_on], unparted, signatures, threshold)
+    unparted = np.unique(unparted)
+    ends = pa.concat_arrays([*cells, list_column(members.take(unparted), [len(unparted)])])
+    return pa.table({"members": ends.cast(pa.list_(_MEMBER)), "small": np.arange(len(ends)) < len(ends) - 1})
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -309,7 +368,7 @@ def _likely_parts(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    ratio = _ratio(threshold)
     rows = (
         row
         for chunk in chunks(batches)

@@ -61,6 +61,31 @@ def test_a_crowd_keeps_members_that_link_to_only_one_of_it(spark, monkeypatch, n
     assert len(merges) == 2, "the tiles alone found every link, so the crowd's outsiders were not put to the test"
 
 
+def test_lone_pairs_at_the_threshold_among_many_texts_with_one_passage(spark):
+    # The two of a pair share 80 of 100 words, those of different pairs 79 of 101, and the others 79 of 113.
+    passage, n_paired = [f"p{place}" for place in range(79)], 200
+    texts, expected = {}, {}
+    for doc_id in range(20_000):
+        own = [f"d{doc_id}w{place}" for place in range(17)]
+        texts[doc_id] = " ".join(passage + ([f"pair{doc_id // 2}", *own[:10]] if doc_id < n_paired else own))
+        expected[doc_id] = doc_id - doc_id % 2 if doc_id < n_paired else doc_id
+    found = outcome(frame(spark, texts), 1)
+    assert sum(found[doc_id][1] != root for doc_id, root in expected.items()) == 0
+
+
+@pytest.mark.parametrize("task_node_size", [12, 1000])
+def test_texts_of_many_sizes_that_no_tree_parts(spark, monkeypatch, no_broadcasts, task_node_size):
+    monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 16)
+    monkeypatch.setattr(near_duplicates, "TASK_NODE_SIZE", task_node_size)
+    chance = random.Random(8)
+    passage, others = [f"p{place}" for place in range(60)], [f"w{place}" for place in range(400)]
+    texts = {
+        doc_id: " ".join(chance.sample(passage, chance.randint(55, 60)) + chance.sample(others, chance.randint(7, 13)))
+        for doc_id in range(400)
+    }
+    assert outcome(frame(spark, texts), 1) == groups(texts, 1)
+
+
 def test_more_recall_or_less_similarity_takes_more_trees():
     assert near_duplicates.trees_for(1.0, 0.999) == 1
     assert near_duplicates.trees_for(0.8, 0.9) < near_duplicates.trees_for(0.8, 0.999)
