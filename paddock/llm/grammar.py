@@ -5,13 +5,12 @@ from functools import cached_property
 
 import numpy as np
 
-from paddock.llm.arrays import offsets_of, run_heads
+from paddock.llm.arrays import mix, offsets_of, run_heads
 
 # A rule takes the room of four symbols, so a rarer pair saves nothing.
 _LEAST_COUNT = 5
 # A pass replaces the pairs that are at least this share as frequent as the most frequent one.
 _PASS_SHARE = 1 / 16
-_LEAST_SAVING = 0.02
 _NARROW = 1 << 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -31,20 +30,38 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> "Grammar":
-        """Replace frequent pairs by new symbols, many in a pass, until a pass saves little or symbols run out."""
+        """Replace frequent pairs by new symbols, many in a pass, until no pair is frequent enough for a rule.
+
+        A pair that is too rare can only get rarer, and so can whatever comes to stand in its place. A symbol between
+        two such pairs is therefore final, and later passes see only the others: the ``symbols`` at ``places``, each
+        ``joined`` to the next if those two may still be replaced.
+        """
         used = np.bincount(ids) > 0
         alphabet = np.flatnonzero(used)
-        n_most = _NARROW if len(alphabet) <= _NARROW * 3 // 4 else len(alphabet) + _NARROW
-        symbols = (np.cumsum(used) - 1).astype(symbol_type(n_most))[ids]
-        rules, lengths = np.empty((0, 2), symbols.dtype), np.ones(len(alphabet), np.int64)
-        least = len(ids)
-        while len(lengths) < n_most and len(symbols) > _LEAST_COUNT:
-            n_before = len(symbols)
-            symbols, pairs, least = _replace_pairs(symbols, len(lengths), n_most - len(lengths), least)
+        sequence, kept = (np.cumsum(used) - 1).astype("<u4")[ids], np.ones(len(ids), bool)
+        rules, lengths = np.empty((0, 2), "<u4"), np.ones(len(alphabet), np.int64)
+        places, joined, least = np.arange(len(ids)), np.arange(len(ids)) < len(ids) - 1, len(ids)
+        while True:
+            symbols = sequence.take(places).astype(symbol_type(len(lengths)), copy=False)
+            bits = 8 * symbols.itemsize
+            keys = (symbols.astype(f"u{2 * symbols.itemsize}") << bits) | np.roll(symbols, -1)
+            frequent, counts = _frequent_pairs(keys.compress(joined))
+            if not len(frequent):
+                return cls(alphabet, rules.astype(symbols.dtype), lengths, sequence[kept].astype(symbols.dtype))
+            least = max(_LEAST_COUNT, int(min(counts[-1], least) * _PASS_SHARE))
+            ranks, may_be_frequent = _ranks_among(keys, frequent)
+            firsts = _without_overlaps(ranks * (joined & (ranks > np.count_nonzero(counts < least))))
+
+            applied = np.bincount(ranks[firsts], minlength=len(frequent) + 1) > 0
+            sequence[places[firsts]] = (len(lengths) - 1 + np.cumsum(applied))[ranks[firsts]]
+            kept[places[firsts + 1]] = False
+            pairs = np.stack([frequent >> bits, frequent], axis=1)[applied[1:]].astype(symbols.dtype)
             rules, lengths = np.concatenate([rules, pairs]), np.concatenate([lengths, lengths[pairs].sum(axis=1)])
-            if least == _LEAST_COUNT and len(symbols) > n_before * (1 - _LEAST_SAVING):
-                break
-        return cls(alphabet, rules, lengths, symbols)
+
+            joined &= may_be_frequent
+            goes_on = joined | np.roll(joined, 1)
+            joined[firsts], goes_on[firsts + 1] = joined[firsts + 1], False
+            places, joined = places.compress(goes_on), joined.compress(goes_on)
 
     @cached_property
     def _starts(self) -> np.ndarray:
@@ -69,31 +86,25 @@ def symbol_type(n_symbols: int) -> str:
     return "<u2" if n_symbols <= _NARROW else "<u4"
 
 
-def _replace_pairs(
-    symbols: np.ndarray, n_symbols: int, n_free: int, last_least: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """One pass: the shorter sequence, the pairs behind its new symbols, and the count that a pair needed."""
-    bits = 8 * symbols.itemsize
-    keys = (symbols[:-1].astype(f"u{2 * symbols.itemsize}") << bits) | symbols[1:]
+def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that are frequent enough for a rule and their counts, rarest first.
+
+    Ties are scrambled: in the order of their keys, a passage of rising ids would lose only one pair in each pass.
+    """
     ordered = np.sort(keys)
     heads = np.flatnonzero(run_heads(ordered))
     counts = np.diff(heads, append=len(ordered))
-    least = max(_LEAST_COUNT, int(min(counts.max(), last_least) * _PASS_SHARE))
-    frequent = np.flatnonzero(counts >= least)
-    chosen = ordered[heads[frequent[np.argsort(counts[frequent], kind="stable")[-n_free:]]]]
-
-    ranks = _ranks_among(keys, chosen)
-    places = _without_overlaps(ranks)
-    applied = np.bincount(ranks[places], minlength=len(chosen) + 1) > 0
-    replaced, kept = symbols.copy(), np.ones(len(symbols), bool)
-    replaced[places] = (n_symbols - 1 + np.cumsum(applied))[ranks[places]]
-    kept[places + 1] = False
-    pairs = chosen[applied[1:]]
-    return replaced.compress(kept), np.stack([pairs >> bits, pairs], axis=1).astype(symbols.dtype), least
-
-
-def _ranks_among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each key's place in ``chosen`` from 1, else 0. Of two chosen keys in one hash slot, the rarer waits a pass."""
+    frequent = np.flatnonzero(counts >= _LEAST_COUNT)
+    keys, counts = ordered[heads[frequent]], counts[frequent]
+    order = np.lexsort((mix(keys.astype(np.uint64)), counts))
+    return keys[order], counts[order]
+
+
+def _ranks_among(keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place in ``chosen`` from 1, else 0, and whether any chosen key has its hash slot.
+
+    Of two chosen keys in one slot, the rarer gets 0 and waits a pass.
+    """
     bits = (16 * len(chosen) + 1).bit_length()
 
     def slots(values: np.ndarray) -> np.ndarray:
@@ -102,7 +113,7 @@ def _ranks_among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     table = np.zeros(1 << bits, np.min_scalar_type(len(chosen)))
     np.maximum.at(table, slots(chosen), np.arange(1, len(chosen) + 1, dtype=table.dtype))
     ranks = table.take(slots(keys))
-    return ranks * (np.insert(chosen, 0, 0).take(ranks) == keys)
+    return ranks * (np.insert(chosen, 0, 0).take(ranks) == keys), ranks > 0
 
 
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:

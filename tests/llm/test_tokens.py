@@ -4,7 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -107,6 +107,22 @@ def test_rules_nest_and_shrink_repeats(n_terminals):
     assert np.array_equal(grammar.decode(0, len(ids)), ids)
 
 
+@pytest.mark.parametrize(
+    ("n_terminals", "n_passage", "n_between"),
+    [(20_000, 1000, 40_000), (45_000, 40_000, 20_000)],
+    ids=["a small share of the shard", "more symbols than two bytes hold"],
+)
+@pytest.mark.parametrize("arrange", [np.asarray, np.sort])
+def test_a_repeated_passage_is_folded_until_no_pair_is_frequent(n_terminals, n_passage, n_between, arrange):
+    chance = np.random.default_rng(7)
+    passage = arrange(chance.permutation(n_terminals)[:n_passage])
+    ids = np.concatenate([part for _ in range(5) for part in (passage, chance.integers(n_terminals, size=n_between))])
+    payload = token_store.to_payload(np.array([1]), np.array([len(ids)]), Grammar.compress(ids))
+    grammar = token_store.from_payload(payload)[2]
+    assert max(Counter(pairwise(grammar.symbols.tolist())).values()) < 5
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
 def test_a_cut_payload_is_refused():
     payload = token_store.to_payload(np.array([1]), np.array([3]), Grammar.compress(np.array([1, 2, 3])))
     with pytest.raises(ValueError, match="whole shard"):
