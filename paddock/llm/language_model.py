@@ -3,35 +3,49 @@
 The model covers every word of the training texts. Frequent words are symbols that each state emits in its own way. All
 others share the symbol *rare*, within which a word has its add-one share by its count in the whole training corpus.
 Those counts stay in a table and are joined, so the vocabulary has no bound; only its head is ever broadcast.
+
+Nor have the frequent words a bound. The emissions of the commonest are broadcast, and the other ones are *joined*: in
+each pass a block of texts sends out its expected counts for those that it holds, and gets back the sums of all blocks.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.arrays import binary_column, binary_runs, list_column, owners_of, ranges, run_sums
 from paddock.llm.frames import documents, stored_result, sum_over_tasks
-from paddock.llm.markov import HiddenMarkov
+from paddock.llm.markov import HiddenMarkov, state_shares
 from paddock.llm.words import Words, chunks
-from paddock.sources.scratch import materialize
+from paddock.session import concurrency
+from paddock.sources.files import Location
+from paddock.sources.scratch import materialize, scratch_path
 
 # The words whose counts are broadcast. They include every word that is frequent enough to skew the join for the others.
 HEAD_WORDS = 1 << 19
 
 _END, _RARE, _FIRST_WORD = range(3)
+# The broadcast model has this many symbols at most, and a last one for all joined words together.
 _MOST_SYMBOLS = 1 << 15
+_JOINED = -1
 _LEAST_COUNT = 3
 _SYMBOL = "<u2"
 # Training restarts the chain after so many tokens, which keeps its arrays wide. Scoring never does.
 _TRAINING_SPAN = 512
 _CHUNKS_AT_ONCE = 16
+_BLOCK_BYTES = 32 << 20
+_SHARD_WORDS = 1 << 20
+_TALLIES = "block bigint, shard bigint, words binary, counts binary"
+_SUMS = """doc_id bigint, trained boolean, n_tokens bigint, n_rare bigint,
+    n_known bigint, log_counts double, rare_log_counts double"""
 
 
 @dataclass(frozen=True)
@@ -43,6 +57,8 @@ class _Vocabulary:
     n_texts: int
     n_words: int
     n_distinct: int
+    n_rare: int
+    n_distinct_rare: int
 
     @property
     def n_tokens(self) -> int:
@@ -50,18 +66,50 @@ class _Vocabulary:
 
     @property
     def n_own(self) -> int:
-        """How many words are symbols themselves."""
+        """How many words are symbols of the broadcast model."""
         return min(_MOST_SYMBOLS - _FIRST_WORD, np.count_nonzero(self.counts >= _LEAST_COUNT))
 
     @property
     def symbol_counts(self) -> np.ndarray:
         own = self.counts[: self.n_own]
-        return np.concatenate([[self.n_texts, self.n_words - own.sum()], own])
+        return np.concatenate([[self.n_texts, self.n_rare], own, [self.n_words - self.n_rare - own.sum()]])
 
     @property
     def symbol_types(self) -> np.ndarray:
         """How many different tokens each symbol stands for; all unknown words are one."""
-        return np.concatenate([[1, self.n_distinct - self.n_own + 1], np.ones(self.n_own)])
+        n_joined = self.n_distinct - self.n_distinct_rare - self.n_own
+        return np.concatenate([[1, self.n_distinct_rare + 1], np.ones(self.n_own), [n_joined]])
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The broadcast ``chain``. By state, a joined word has the share (count + ``floor``) / ``total`` of its symbol."""
+
+    chain: HiddenMarkov
+    floor: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def start(cls, vocabulary: _Vocabulary, n_states: int, seed: int) -> "_Model":
+        frequencies = vocabulary.symbol_counts + vocabulary.symbol_types
+        return cls(HiddenMarkov.start(frequencies, n_states, seed), np.ones(n_states), frequencies[[_JOINED]])
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray, vocabulary: _Vocabulary) -> "_Model":
+        types, floor = vocabulary.symbol_types, state_shares(counts)
+        return cls(HiddenMarkov.from_counts(counts, types), floor, counts[_JOINED] + types[_JOINED] * floor)
+
+    def widened(
+        self, texts: pa.RecordBatch, words: pd.Index, counts: np.ndarray
+    ) -> tuple[HiddenMarkov, np.ndarray, np.ndarray, np.ndarray]:
+        """A chain with one more symbol for each token of ``words``, the texts' symbols and lengths, and those words."""
+        symbols, lengths = binary_runs(texts["symbols"], _SYMBOL)
+        found = words.get_indexer(_other_words(texts)[0])
+        symbols, rows = symbols.astype(np.int64), found[found >= 0]
+        symbols[np.flatnonzero(symbols == _RARE)[found >= 0]] = len(self.chain.emissions) + np.arange(len(rows))
+        joined = (counts[rows] + self.floor) / self.total * self.chain.emissions[_JOINED]
+        emissions = np.ascontiguousarray(np.vstack([self.chain.emissions, joined]))
+        return replace(self.chain, emissions=emissions), symbols, lengths, rows
 
 
 @stored_result
@@ -83,24 +131,19 @@ def score_documents(
     counts = materialize(partial_counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n_all", "n_trained"))))
     vocabulary = _vocabulary(counts, docs.where("trained").count())
     encoded = docs.mapInArrow(
-        partial(_encode, vocabulary=vocabulary),
-        """doc_id bigint, trained boolean, symbols binary, n_tokens bigint, n_rare bigint,
-        n_known bigint, log_counts double, rare_log_counts double, tail array<bigint>""",
+        partial(_encode, vocabulary=vocabulary, block_bytes=_BLOCK_BYTES),
+        f"{_SUMS}, tail array<bigint>, block bigint, symbols binary, others binary",
     )
     encoded = materialize(encoded)
+    model, totals = _train(encoded, vocabulary, n_states, n_passes, seed)
 
-    model = HiddenMarkov.start(vocabulary.symbol_counts + vocabulary.symbol_types, n_states, seed)
-    for _ in range(n_passes):
-        expect = partial(_expected_counts, model=model)
-        expected = sum_over_tasks(encoded.where("trained").select("symbols"), expect, int(np.prod(model.counts_shape)))
-        model = HiddenMarkov.from_counts(expected.reshape(model.counts_shape), vocabulary.symbol_types)
-
-    scored = encoded.withColumn("symbols_score", _likelihood(model, F.col("symbols")))
-    scored = scored.drop("symbols", "tail").join(_tail_counts(encoded, counts), "doc_id", "left")
+    scored = _by_block(encoded, totals, partial(_score, model=model), f"{_SUMS}, symbols_score double")
+    scored = scored.join(_tail_counts(encoded, counts), "doc_id", "left")
     unigram_total = vocabulary.n_tokens + vocabulary.n_distinct + (vocabulary.n_texts > 0) + 1
     rare_total = (vocabulary.symbol_counts + vocabulary.symbol_types)[_RARE]
     tail = F.zeroifnull("tail_log_counts")
-    within_rare = F.col("rare_log_counts") + tail - F.col("n_rare") * float(np.log10(rare_total))
+    n_rare = F.col("n_rare") - F.zeroifnull("n_tail_joined")
+    within_rare = F.col("rare_log_counts") + F.zeroifnull("tail_rare_log_counts") - n_rare * float(np.log10(rare_total))
     return scored.select(
         "doc_id",
         "trained",
@@ -112,6 +155,98 @@ def score_documents(
     )
 
 
+def _train(
+    encoded: DataFrame, vocabulary: _Vocabulary, n_states: int, n_passes: int, seed: int
+) -> tuple[_Model, DataFrame]:
+    """The model, and for each block the expected counts that its joined words have in the whole corpus."""
+    texts = encoded.select("block", "trained", "symbols", "others", "tail")
+    n_others = texts.selectExpr("sum(length(others)) div 4").first()[0] or 0
+    n_shards = max(concurrency(texts.sparkSession), n_others // _SHARD_WORDS + 1)
+
+    def plain_counts(block: pa.Table) -> pa.Table:
+        others, lengths = _other_words(block)
+        codes, words = pd.factorize(others)
+        counts = np.bincount(codes[np.repeat(block["trained"].to_numpy(), lengths)], minlength=len(words))
+        return _tallies(block, words, counts[:, None], n_shards)
+
+    model = _Model.start(vocabulary, n_states, seed)
+    shape = model.chain.counts_shape
+    with _latest_copy(texts.sparkSession) as store:
+        totals = _totals(texts.drop("symbols").groupBy("block").applyInArrow(plain_counts, _TALLIES), _LEAST_COUNT)
+        for _ in range(n_passes):
+            expect = partial(_expected_counts, model=model, n_shards=n_shards)
+            tallies = store(_by_block(texts, store(totals), expect, f"{_TALLIES}, chain binary"))
+            summed = sum_over_tasks(tallies.select("chain").dropna(), partial(_added, shape=shape), int(np.prod(shape)))
+            model = _Model.from_counts(summed.reshape(shape), vocabulary)
+            totals = _totals(tallies.drop("chain").dropna())
+        return model, materialize(totals)
+
+
+@contextmanager
+def _latest_copy(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for loops: once a copy is written, the one that it made before is freed."""
+    with ExitStack() as held:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                copy = held.enter_context(Location(spark, scratch_path(spark)).staging()) / "rows"
+                rows.write.parquet(copy.path)
+            return spark.read.schema(rows.schema).parquet(copy.path)
+
+        yield store
+
+
+def _by_block(
+    texts: DataFrame, totals: DataFrame, work: Callable[[pa.Table, pd.Index, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each block's texts, its joined words and their counts."""
+
+    def joined(block: pa.Table, own_totals: pa.Table) -> pa.Table:
+        words, counts = _unpacked(own_totals)
+        return work(block, pd.Index(words), counts)
+
+    return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(joined, schema)
+
+
+def _tallies(block: pa.Table, words: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
+    """A block's words with their rows of counts, packed into one row for each shard of the vocabulary."""
+    order = np.argsort(words % n_shards, kind="stable")
+    shards, sizes = np.unique(words % n_shards, return_counts=True)
+    return pa.table(
+        {
+            "block": np.full(len(shards), block["block"][0].as_py()),
+            "shard": shards,
+            "words": binary_column(words[order], sizes),
+            "counts": binary_column(counts.astype("<f4")[order].ravel(), sizes * counts.shape[1]),
+        }
+    )
+
+
+def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words = np.frombuffer(b"".join(tallies["words"].to_pylist()), "<i8")
+    counts = np.frombuffer(b"".join(tallies["counts"].to_pylist()), "<f4")
+    return words, counts.reshape(len(words), -1 if len(words) else 1)
+
+
+def _totals(tallies: DataFrame, least: int = 0) -> DataFrame:
+    """The same tallies with each word's counts summed over all blocks, for the words that reach ``least``."""
+
+    def summed(shard: pa.Table) -> pa.Table:
+        words, counts = _unpacked(shard)
+        codes, distinct = pd.factorize(words)
+        sums = _row_sums(codes, counts, len(distinct))
+        kept = (sums.sum(axis=1) >= least)[codes]
+        sizes = run_sums(kept, binary_runs(shard["words"], "<i8")[1])
+        packed = shard.select(["block", "shard"]).append_column("words", binary_column(words[kept], sizes))
+        return packed.append_column("counts", binary_column(sums[codes[kept]].ravel(), sizes * sums.shape[1]))
+
+    return tallies.groupBy("shard").applyInArrow(summed, _TALLIES)
+
+
+def _row_sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, column, n_rows) for column in values.T], axis=1, dtype="<f4")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(chunk: pa.RecordBatch) -> pa.Table:
         words = Words.of(chunk["text"], lower=True)
@@ -126,65 +261,102 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary(counts: DataFrame, n_texts: int) -> _Vocabulary:
-    n_words, n_distinct = counts.agg(F.sum("n_trained"), F.count_if(F.col("n_trained") > 0)).first()
+    sums = "zeroifnull(sum(n_trained) FILTER (WHERE {}))", "count_if(n_trained > 0 AND {})"
+    totals = counts.selectExpr(*(each.format(of) for of in ("true", f"n_trained < {_LEAST_COUNT}") for each in sums))
     head = _most_frequent(counts).toArrow().sort_by([("n_trained", "descending"), ("word", "ascending")])
-    return _Vocabulary(head["word"].to_numpy(), head["n_trained"].to_numpy(), n_texts, n_words or 0, n_distinct)
+    return _Vocabulary(head["word"].to_numpy(), head["n_trained"].to_numpy(), n_texts, *totals.first())
 
 
 def _most_frequent(counts: DataFrame) -> DataFrame:
-    """At most ``HEAD_WORDS``: the commonest in training, which alone can be symbols, and the commonest of all texts."""
+    """At most ``HEAD_WORDS``: the commonest in training, for the broadcast model, and the commonest of all texts."""
     n_overall = HEAD_WORDS // 16
     in_training = counts.orderBy(F.desc("n_trained"), "word").limit(HEAD_WORDS - n_overall)
     overall = counts.orderBy(F.desc("n_all"), "word").limit(n_overall)
     return in_training.union(overall).select("word", "n_trained").distinct()
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary) -> Iterator[pa.RecordBatch]:
-    """Each text's symbols, its sums of log10(count + 1) over the tokens of the head, and its words outside the head."""
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each text's symbols, its sums of log10(count + 1) over the tokens of the head, and its words outside the head.
+
+    Words without a broadcast symbol are written as rare, and ``others`` has their ranks in the head, or -1. A block
+    is named by its first text.
+    """
     head, counts = pd.Index(vocabulary.words), np.append(vocabulary.counts, 0)
+    block, room = None, 0
     for chunk in chunks(batches):
+        if room <= 0:
+            block, room = chunk["doc_id"][0].as_py(), block_bytes
+        room -= chunk.nbytes
         words = Words.of(chunk["text"], lower=True)
         hashes = words.hashes().view(np.int64)
         ranks = head.get_indexer(hashes)
         own = (ranks >= 0) & (ranks < vocabulary.n_own)
         symbols = np.where(own, ranks + _FIRST_WORD, _RARE).astype(_SYMBOL)[words.codes]
-        logs, in_tail, is_rare = np.log10(counts[ranks] + 1)[words.codes], (ranks < 0)[words.codes], symbols == _RARE
+        logs, in_tail, is_other = np.log10(counts[ranks] + 1)[words.codes], (ranks < 0)[words.codes], symbols == _RARE
+        is_rare = (counts[ranks] < _LEAST_COUNT)[words.codes]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "trained": chunk["trained"],
-                "symbols": binary_column(np.insert(symbols, np.cumsum(words.counts), _END), words.counts + 1),
                 "n_tokens": words.counts + 1,
                 "n_rare": run_sums(is_rare, words.counts),
                 "n_known": run_sums(logs > 0, words.counts) + (vocabulary.n_texts > 0),
                 "log_counts": run_sums(logs, words.counts) + np.log10(vocabulary.n_texts + 1),
                 "rare_log_counts": run_sums(logs * is_rare, words.counts),
                 "tail": list_column(hashes[words.codes[in_tail]], run_sums(in_tail, words.counts)),
+                "block": np.full(len(chunk), block),
+                "symbols": binary_column(np.insert(symbols, np.cumsum(words.counts), _END), words.counts + 1),
+                "others": binary_column(ranks.astype("<i4")[words.codes[is_other]], run_sums(is_other, words.counts)),
             }
         )
 
 
+def _other_words(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words without a broadcast symbol, known by rank in the head and else by hash, and how many each text has."""
+    ranks, lengths = binary_runs(texts["others"], "<i4")
+    words = ranks.astype(np.int64)
+    words[ranks < 0] = pc.list_flatten(texts["tail"]).to_numpy()
+    return words, lengths
+
+
 def _tail_counts(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     tail = encoded.select("doc_id", F.explode("tail").alias("word"))
     known = tail.join(counts.where("n_trained > 0"), "word").groupBy("doc_id")
-    return known.agg(F.expr("count(*) AS n_tail_known"), F.expr("sum(log10(n_trained + 1)) AS tail_log_counts"))
+    return known.agg(
+        F.expr("count(*) AS n_tail_known"),
+        F.expr(f"count_if(n_trained >= {_LEAST_COUNT}) AS n_tail_joined"),
+        F.expr("sum(log10(n_trained + 1)) AS tail_log_counts"),
+        F.expr(f"sum(log10(n_trained + 1)) FILTER (WHERE n_trained < {_LEAST_COUNT}) AS tail_rare_log_counts"),
+    )
 
 
-def _expected_counts(batches: Iterable[pa.RecordBatch], model: HiddenMarkov) -> np.ndarray:
-    total = np.zeros(model.counts_shape)
-    for chunk in chunks(batches, 256 << 10, "symbols"):
-        symbols, lengths = binary_runs(chunk["symbols"], _SYMBOL)
+def _expected_counts(block: pa.Table, words: pd.Index, counts: np.ndarray, model: _Model, n_shards: int) -> pa.Table:
+    """A block's tallies, which also ask for the words of its held-out texts, and a row of counts for the ``chain``."""
+    total = np.zeros(model.chain.counts_shape)
+    tokens, posteriors = [np.empty(0, np.int64)], [np.empty((0, total.shape[1]), "<f4")]
+    for chunk in chunks(filter(len, block.filter(block["trained"]).to_batches()), 256 << 10, "symbols"):
+        chain, symbols, lengths, rows = model.widened(chunk, words, counts)
         n_spans = -(-lengths // _TRAINING_SPAN)
         spans = np.minimum(lengths[owners_of(n_spans)] - ranges(0, n_spans) * _TRAINING_SPAN, _TRAINING_SPAN)
-        total += model.expected_counts(symbols, spans)
-    return total
-
-
-def _likelihood(model: HiddenMarkov, symbols: Column) -> Column:
-    @F.arrow_udf("double")
-    def forward(sequences: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"symbols": sequences})], 2 << 20, "symbols")
-        scores = [model.log10_likelihoods(*binary_runs(part["symbols"], _SYMBOL)) for part in parts]
-        return pa.array(np.concatenate(scores))
-
-    return forward(symbols)
+        broadcast, joined = np.split(chain.expected_counts(symbols, spans), [len(total)])
+        total += broadcast
+        total[_JOINED] += joined.sum(axis=0)
+        tokens.append(rows)
+        posteriors.append(joined.astype("<f4"))
+    by_word = _row_sums(np.hstack(tokens), np.vstack(posteriors), len(words))
+    tallies = _tallies(block, words.to_numpy(), by_word, n_shards)
+    return pa.concat_tables([tallies, pa.table({"chain": [total.tobytes()]})], promote_options="default")
+
+
+def _added(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    cells = (cell.as_buffer() for batch in batches for cell in batch["chain"])
+    return sum((np.frombuffer(cell).reshape(shape) for cell in cells), np.zeros(shape))
+
+
+def _score(block: pa.Table, words: pd.Index, counts: np.ndarray, model: _Model) -> pa.Table:
+    scores = []
+    for chunk in chunks(block.to_batches(), 2 << 20, "symbols"):
+        chain, symbols, lengths, _ = model.widened(chunk, words, counts)
+        scores.append(chain.log10_likelihoods(symbols, lengths))
+    sums = block.drop_columns(["tail", "block", "symbols", "others"])
+    return sums.append_column("symbols_score", [np.concatenate(scores)])

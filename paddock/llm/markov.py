@@ -32,8 +32,7 @@ class HiddenMarkov:
         """The model for summed ``expected_counts``. A symbol's pseudo-count is shared among the states by their use."""
         n_states = counts.shape[1]
         initial, transitions, emissions = counts[0] + 1, counts[1 : n_states + 1] + 1 / n_states, counts[n_states + 1 :]
-        use = emissions.sum(axis=0) + 1
-        emissions = emissions + np.outer(pseudo_counts, use / use.sum())
+        emissions = emissions + np.outer(pseudo_counts, state_shares(counts))
         transitions /= transitions.sum(axis=1, keepdims=True)
         return cls(initial / initial.sum(), transitions, emissions / emissions.sum(axis=0))
 
@@ -83,6 +82,12 @@ class HiddenMarkov:
         return values, scales
 
 
+def state_shares(counts: np.ndarray) -> np.ndarray:
+    """Each state's share of a pseudo-count, for summed ``expected_counts``."""
+    use = counts[counts.shape[1] + 1 :].sum(axis=0) + 1
+    return use / use.sum()
+
+
 def _by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """Lay out sequences by time step, longest first: each element's place, and where each step begins."""
     ranks = np.empty(len(lengths), np.int64)

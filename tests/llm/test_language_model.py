@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import language_model, queries
 from paddock.llm.markov import HiddenMarkov
-from tests.llm.corpora import by_id, folded, words_of
+from tests.llm.corpora import COLUMNS, by_id, folded, words_of
 
 COUNTED = "n_tokens", "n_known", "train_tokens", "base_score"
 
@@ -57,6 +57,31 @@ def test_odd_documents_with_most_words_outside_the_head(odd_docs, odd_texts, mon
     assert by_id(scores, "score") == pytest.approx(by_id(scores, "base_score"))
 
 
+def test_joined_words_are_learnt_as_by_one_model_that_holds_them_all(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 0)
+    random = np.random.default_rng(1)
+    texts = [[f"t{doc_id % 2}w{rank}" for rank in random.zipf(1.5, 40)] for doc_id in range(60)]
+    counts = Counter(word for text in texts[:50] for word in text)
+    frequent = [word for word, count in counts.items() if count >= 3]
+    frequencies = np.array([counts[word] + 1 for word in frequent])
+    rare_total = counts.total() + len(counts) + 1 - frequencies.sum()
+    symbol_of = {word: place for place, word in enumerate(frequent, 2)}
+    symbols = np.array([[*(symbol_of.get(word, 1) for word in text), 0] for text in texts])
+
+    start = HiddenMarkov.start(np.array([51, rare_total, frequencies.sum()]), 3, 0)
+    emissions = np.vstack([start.emissions[:2], np.outer(frequencies / frequencies.sum(), start.emissions[2])])
+    model = HiddenMarkov(start.initial, start.transitions, emissions)
+    types = np.array([1, len(counts) - len(frequent) + 1, *[1] * len(frequent)])
+    for _ in range(2):
+        model = HiddenMarkov.from_counts(model.expected_counts(symbols[:50].ravel(), np.full(50, 41)), types)
+    expected = model.log10_likelihoods(symbols.ravel(), np.full(60, 41))
+    expected += [sum(np.log10((counts[word] + 1) / rare_total) for word in text if counts[word] < 3) for text in texts]
+
+    docs = spark.createDataFrame([(doc_id, " ".join(text), None) for doc_id, text in enumerate(texts)], COLUMNS)
+    scores = language_model.score_documents(docs, train=F.col("doc_id") < 50, n_states=3, n_passes=2)
+    assert by_id(scores, "score") == pytest.approx(dict(enumerate(expected)))
+
+
 def test_nothing_to_train_on(odd_docs, odd_texts, no_docs):
     scores = language_model.score_documents(odd_docs, train=F.lit(None), n_passes=1)
     assert by_id(scores, *COUNTED) == unigram_scores(odd_texts, lambda doc_id: False)
