@@ -112,7 +112,7 @@ def _settle(rows: DataFrame, slicing: Slicing, rule: Fold, starts: list[str], wi
 
     def rehearsed(slices: DataFrame) -> DataFrame:
         return map_groups(
-            slicing.gather(slices),
+            slicing.gather(slices, n_rows=slicing.depth),
             groups,
             [SLICE],
             rehearse,

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paddock.session import concurrency, parallelism
+from paddock.session import concurrency, spread, tasks_for
 
 # A row's slice: 0 if its key is whole, else from 1 in the order of the key's rows.
 SLICE = "_slice"
@@ -50,7 +50,8 @@ class Slicing:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    # About how many rows the largest key has.
+    # About how many rows there are, and how many the largest key has.
+    n_rows: int = 0
     largest_key: int = 0
     # A row for each key that is cut, with the ascending positions at which its later slices start.
     cuts: DataFrame | None = None
@@ -75,7 +76,7 @@ class Slicing:
             n_rows, largest_key = _estimate_sizes(sample, rate, keys)
             size = slice_rows(spark, n_rows, at_least)
             if largest_key <= WHOLE_UP_TO * size:
-                return cls(keys, order, largest_key)
+                return cls(keys, order, n_rows, largest_key)
             sampled = _sample_cuts(sample, rate, keys, order, size)
             while (found := sampled.toArrow()).num_rows and found.nbytes > MAX_BROADCAST_BYTES:
                 size *= 2
@@ -83,7 +84,7 @@ class Slicing:
         finally:
             sample.unpersist()
         if not found.num_rows:
-            return cls(keys, order, largest_key)
+            return cls(keys, order, n_rows, largest_key)
 
         cuts, position = "_cuts", f"struct({_listed(order)})"
         if not pc.any(found["_has_ties"]).as_py():
@@ -92,6 +93,7 @@ class Slicing:
         return cls(
             keys,
             order,
+            n_rows,
             largest_key,
             cuts=spark.createDataFrame(found, sampled.schema).select(*keys, F.col(cuts).alias("_cuts")),
             position=position,
@@ -140,11 +142,15 @@ class Slicing:
         numbered = F.expr(f"explode(array(IF(_cuts IS NULL, 0, {SLICE} + 1)))")
         return rows.withColumn(SLICE, numbered).drop("_cuts")
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each slice together. A key's slices are dealt to the tasks in turn, so they do not collide."""
+    def gather(self, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Bring each slice together. A key's slices are dealt to the tasks in turn, so they do not collide.
+
+        There are enough tasks for ``n_rows``, by default as many rows as the cuts were planned for.
+        """
+        n_rows = self.n_rows if n_rows is None else n_rows
         if not self.splits:
-            return rows.repartition(*self.keys).withColumn(TASK, F.lit(0))
-        n_tasks = parallelism(rows.sparkSession)
+            return spread(rows, self.keys, n_rows).withColumn(TASK, F.lit(0))
+        n_tasks = tasks_for(rows.sparkSession, n_rows)
         dealt = rows.withColumn(TASK, F.expr(f"pmod(hash({_listed(self.keys)}), {n_tasks}) + {SLICE}"))
         return dealt.repartitionById(n_tasks, TASK)
 

@@ -1,11 +1,18 @@
 """Session set-up, and the settings that the library reads from a session."""
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The session setting for about how many rows one task sorts. A larger input gets more tasks.
+TASK_ROWS_SETTING = "spark.paddock.taskRows"
+
+_TASK_ROWS = 250_000
+_MOST_TASKS = 100_000
 
 
 def get_session(name: str = "paddock") -> SparkSession:
@@ -31,6 +38,26 @@ def concurrency(spark: SparkSession) -> int:
     return min(parallelism(spark), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share a shuffle of about ``n_rows``: ``parallelism``, or more if they would get too many each."""
+    return max(parallelism(spark), _tasks_filled(spark, n_rows))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` by their keys, so that a task's share does not grow with the input.
+
+    Adaptive execution may merge the tasks of a small input only: it goes by compressed bytes, not by what a sort holds.
+    """
+    spark = rows.sparkSession
+    if _tasks_filled(spark, n_rows) <= concurrency(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for(spark, n_rows), *keys)
+
+
+def _tasks_filled(spark: SparkSession, n_rows: int) -> int:
+    return min(math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))), _MOST_TASKS)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the user has not set."""
