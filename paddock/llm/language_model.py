@@ -27,7 +27,7 @@ from paddock.llm.markov import HiddenMarkov, state_shares
 from paddock.llm.words import Words, chunks
 from paddock.session import concurrency
 from paddock.sources.files import Location
-from paddock.sources.scratch import materialize, scratch_path
+from paddock.sources.scratch import materialize, materialize_bucketed, scratch_path
 
 # The words whose counts are broadcast. They include every word that is frequent enough to skew the join for the others.
 HEAD_WORDS = 1 << 19
@@ -134,7 +134,8 @@ def score_documents(
         partial(_encode, vocabulary=vocabulary, block_bytes=_BLOCK_BYTES),
         f"{_SUMS}, tail array<bigint>, block bigint, symbols binary, others binary",
     )
-    encoded = materialize(encoded)
+    # Every pass groups the texts by block. Stored that way they stay in place, and only counts are shuffled.
+    encoded = materialize_bucketed(encoded, "block")
     model, totals = _train(encoded, vocabulary, n_states, n_passes, seed)
 
     scored = _by_block(encoded, totals, partial(_score, model=model), f"{_SUMS}, symbols_score double")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import parallelism
 from paddock.sources.files import Location
 
 _SCOPE = "paddock.scratchScope"
@@ -53,3 +54,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_path(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize`` in hash buckets of ``key``, so that grouping or joining by it never shuffles the rows.
+
+    A task writes a file for each bucket that it meets, so each task should hold only a few keys.
+    """
+    spark, name = rows.sparkSession, f"paddock_{uuid.uuid4().hex}"
+    n_buckets = min(parallelism(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    try:
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{scratch_path(spark)}/rows")
+        return spark.table(name)
+    finally:
+        # The name is needed only to read the layout back. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

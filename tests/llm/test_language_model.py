@@ -94,3 +94,17 @@ def test_query_beats_unigrams_on_held_out_texts(spark, sample_dir):
     texts = by_id(queries.load(spark, sample_dir), "text")
     assert by_id(scores, *COUNTED) == unigram_scores(texts, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 7 != 2)
     assert scores.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.2
+
+
+def test_passes_shuffle_counts_but_never_the_texts(spark, odd_docs, monkeypatch):
+    plans, tables = [], spark.catalog.listTables()
+
+    def recorded(*given, by_block=language_model._by_block):
+        worked = by_block(*given)
+        plans.append(worked._jdf.queryExecution().executedPlan().toString())
+        return worked
+
+    monkeypatch.setattr(language_model, "_by_block", recorded)
+    language_model.score_documents(odd_docs, n_passes=1)
+    assert [plan.count(" Exchange ") for plan in plans] == [1, 1]
+    assert spark.catalog.listTables() == tables
