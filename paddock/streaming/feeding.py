@@ -7,7 +7,7 @@ from paddock.plans.incremental import BACKFILL_BATCH, FIRST_STREAM_BATCH, Feeder
 from paddock.sources.scratch import scratch_path
 from paddock.sources.tables import ANIMAL_LOG, FOOD_PARCELS, OPENING_FILLS
 from paddock.streaming.replay import deliveries, replay
-from paddock.streaming.runner import any_order_stream, run_in_order, run_inputs, without_copies
+from paddock.streaming.runner import any_order_stream, run_in_order, run_inputs
 
 FEEDER_TABLES = (FOOD_PARCELS, ANIMAL_LOG)
 
@@ -88,8 +88,7 @@ def run_live_feeder(
     go by ``seq``. A row counts once, however late its copies come.
     """
     feeder = _open_feeder(spark, output, state, totals, policy)
-    streams = {name: without_copies(log) for name, log in any_order_feeder_streams(spark, parcels, animals).items()}
-    run_inputs(streams, feeder.feed, output, state, every)
+    run_inputs(any_order_feeder_streams(spark, parcels, animals), feeder.feed, output, state, every, once=True)
     return feeder
 
 

@@ -18,7 +18,7 @@ from paddock.sources.outputs import BATCH, BatchLog, PartitionedLog
 from paddock.sources.registry import Registry
 from paddock.sources.tables import FOOD_PARCELS, SCHEMA_REGISTRY, TOPIC_DUMP, Table
 from paddock.streaming.replay import drain
-from paddock.streaming.runner import any_order_stream, run_stream, without_copies
+from paddock.streaming.runner import any_order_stream, run_stream
 
 LANDED = f"{FOOD_PARCELS.columns}, arrival_day date"
 DECODED = "seq bigint, record_ts timestamp_ntz, schema_id int, food_id bigint, zoo_id bigint, calories bigint"
@@ -43,7 +43,7 @@ def run_parcel_landing(
 
     stream = any_order_stream(spark, FOOD_PARCELS, parcels, mark_absent=True)
     dated = stream.selectExpr("*", "date(arrived_at) AS arrival_day", "_metadata.file_path")
-    run_stream(without_copies(dated), step, output, state, every)
+    run_stream(dated, step, output, state, every, once_by=["seq"])
     return landed, quarantine
 
 
@@ -71,8 +71,8 @@ def run_food_ingest(
     def decode(records: DataFrame) -> DataFrame:
         return topics.read_values(records, schemas.refresh(), "food", *PARCEL_FIELDS)
 
-    food = without_copies(any_order_stream(spark, TOPIC_DUMP, dump).where("topic = 'food'"))
-    run_stream(food, step, output, state, every, prepare=decode)
+    food = any_order_stream(spark, TOPIC_DUMP, dump).where("topic = 'food'")
+    run_stream(food, step, output, state, every, prepare=decode, once_by=["seq"])
     return parcels
 
 
@@ -90,7 +90,7 @@ def run_parcel_export(
         records.append(frame(keyed(EXPORT_SCREEN.passed(rows), ["food_id"], PARCEL_FIELDS), schemas, "food"), batch)
         quarantine.append(EXPORT_SCREEN.rejected(rows), batch)
 
-    run_stream(without_copies(any_order_stream(spark, FOOD_PARCELS, parcels)), step, output, state, every)
+    run_stream(any_order_stream(spark, FOOD_PARCELS, parcels), step, output, state, every, once_by=["seq"])
     return records
 
 

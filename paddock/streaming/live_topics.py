@@ -17,7 +17,7 @@ from paddock.streaming import framed
 from paddock.streaming.framed import INPUT_TOPICS, AnimalOrder
 from paddock.streaming.replay import replay
 from paddock.streaming.rosters import RosterState
-from paddock.streaming.runner import run_stream, without_copies
+from paddock.streaming.runner import run_stream
 
 OUTPUT_PREFIX = "zoo-"
 
@@ -44,11 +44,13 @@ def stream_topics(
     prefix: str,
     animal_order: AnimalOrder,
     every: str | None,
+    once: bool = False,
 ) -> None:
     """Read ``records`` once for both jobs, and append their output records to ``sink``.
 
     An output topic's key and value schemas are added to the ``registry`` folder when it is first written.
     Rosters that are too large to send go to the folder ``oversize``, and unusable records to ``quarantine``.
+    With ``once``, a record whose ``seq`` has come before is left out.
     """
     spark = records.sparkSession
     written = (prefix + name for name in ("outcomes", "status", "rosters"))
@@ -76,7 +78,7 @@ def stream_topics(
             listed.save,
         )
 
-    run_stream(records, step, output, state, every)
+    run_stream(records, step, output, state, every, once_by=["seq"] if once else ())
 
 
 def run_broker_jobs(
@@ -119,8 +121,8 @@ def run_mirrored_jobs(
     FeederState(spark, state).open_from(totals)
     sink = PartitionedLog(spark, f"{output}/records", framed.SIGNED_FRAMES, "topic")
     mirror = TOPIC_DUMP.stream(spark, dump)
-    records = without_copies(mirror.where(mirror["topic"].isin(*INPUT_TOPICS)))
-    stream_topics(records, sink, registry, output, state, prefix, animal_order, every)
+    records = mirror.where(mirror["topic"].isin(*INPUT_TOPICS))
+    stream_topics(records, sink, registry, output, state, prefix, animal_order, every, once=True)
     return sink
 
 

@@ -2,19 +2,19 @@
 
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from paddock.session import default_settings, parallelism
+from paddock.session import default_settings, parallelism, spread
 from paddock.sources.files import Location
-from paddock.sources.outputs import BatchLog, BatchNotes, Positions
+from paddock.sources.outputs import BatchLog, BatchNotes, KeyedTable, Positions
 from paddock.sources.registry import Registry
 from paddock.sources.scratch import materialize, scratch_scope
 from paddock.sources.tables import Table
@@ -27,6 +27,9 @@ BATCH_BYTES_SETTING = "spark.paddock.maxBytesPerBatch"
 BATCH_ROWS_SETTING = "spark.paddock.maxRowsPerBatch"
 
 _BATCH_ROWS = 10**10
+# A batch up to this size looks up its own keys among those seen; a larger one meets all in its range of seq.
+_LOOKUP_ROWS = 1_000_000
+_FIRST_BATCH = "first_batch"
 _INPUT = "input"
 _INSTALMENT = "_instalment"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,15 +41,44 @@ def any_order_stream(spark: SparkSession, table: Table, path: str, **options) ->
 
 
 def without_copies(stream: DataFrame) -> DataFrame:
-    """Each record of a streaming log once, however late its copies come. Every ``seq`` stays in the state store."""
+    """Each record of a streaming log once, however late its copies come, for an aggregate in the stream's own plan.
 
-    @F.arrow_udf(BooleanType())
-    def is_first(seqs: pa.Array) -> pa.Array:
-        return pc.equal(pc.index_in(seqs, seqs), np.arange(len(seqs)))
+    Every ``seq`` costs a read and a write in the state store, so other streams use ``once_by`` of ``run_stream``.
+    """
+    return _thinned(stream, ["seq"]).dropDuplicates(["seq"])
+
+
+def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a shuffle does not send all copies of a record to one task."""
 
-    # Unlike its batch form, a streaming dropDuplicates merges nothing before its shuffle, and would send all
-    # copies of a record to one task. So each Arrow batch is thinned first.
-    return stream.where(is_first.asNondeterministic()("seq")).dropDuplicates(["seq"])
+    @F.arrow_udf(BooleanType())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        by_key = pa.table([*columns, places], [*keys, "place"]).group_by(list(keys), use_threads=False)
+        return pa.array(np.isin(places, by_key.aggregate([("place", "min")])["place_min"].to_numpy()))
+
+    return rows.where(is_first.asNondeterministic()(*keys))
+
+
+@contextmanager
+def _first_arrivals(rows: DataFrame, keys: Sequence[str], state: str, batch: int) -> Iterator[DataFrame]:
+    """A stored copy of each record that no earlier batch had. Their keys count as seen if the block succeeds."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
+    seen = KeyedTable(rows.sparkSession, f"{state}/seen", f"{columns}, {_FIRST_BATCH} bigint", keys)
+    extent = "count(*)", "count_if(seq IS NULL)", "zeroifnull(min(seq))", "zeroifnull(max(seq))"
+    n_rows, n_nulls, low, high = rows.selectExpr(*extent).first()
+    both = _thinned(rows, keys).withColumn(_FIRST_BATCH, F.lit(batch))
+    if not seen.is_empty(before=batch):
+        # A lookup does not find a null key.
+        matching = rows.select(*keys) if n_rows <= _LOOKUP_ROWS and not n_nulls else None
+        earlier = seen.read(batch, matching, where=f"seq IS NULL OR seq >= {low} AND seq <= {high}")
+        n_rows += earlier.count() if matching is None else 0
+        both = both.unionByName(earlier, allowMissingColumns=True)
+    is_earliest = F.row_number().over(Window.partitionBy(*keys).orderBy(_FIRST_BATCH)) == 1
+    marked = spread(both, keys, n_rows).withColumn("_is_new", is_earliest & (F.col(_FIRST_BATCH) == batch))
+    new = materialize(marked.where("_is_new").select(*rows.columns))
+    yield new
+    seen.upsert(new.withColumn(_FIRST_BATCH, F.lit(batch)), batch)
 
 
 def run_stream(
@@ -57,21 +89,25 @@ def run_stream(
     every: str | None,
     mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    once_by: Sequence[str] = (),
 ) -> None:
     """Call ``step(batch, rows)`` for each micro-batch, which is read once however often the step uses it.
 
     ``prepare`` transforms each batch first. Unlike a step of the stream's own plan, it may change between batches.
+    Before that, rows that agree in the columns ``once_by``, of which ``seq`` is the first, are reduced to one, however
+    late the copies come. Their keys stay in the state table ``seen``.
     """
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch: int) -> None:
-        rows = (prepare(rows) if prepare else rows).persist()
-        try:
-            with scratch_scope(spark):
-                step(batch, rows)
-            logger.info("wrote batch %d to %s", batch, output)
-        finally:
-            rows.unpersist()
+        with scratch_scope(spark), ExitStack() as held:
+            if once_by:
+                rows = held.enter_context(_first_arrivals(rows, once_by, state, batch))
+            if prepare or not once_by:
+                rows = (prepare(rows) if prepare else rows).persist()
+                held.callback(rows.unpersist)
+            step(batch, rows)
+        logger.info("wrote batch %d to %s", batch, output)
 
     writer = (
         stream.writeStream.foreachBatch(handle)
@@ -105,10 +141,22 @@ def _claim(output: Location, state: Location) -> str:
 
 
 def run_inputs(
-    streams: Mapping[str, DataFrame], step: Callable[..., None], output: str, state: str, every: str | None
+    streams: Mapping[str, DataFrame],
+    step: Callable[..., None],
+    output: str,
+    state: str,
+    every: str | None,
+    once: bool = False,
 ) -> None:
-    """Call ``step(batch, **rows)`` with what each of several named logs has delivered."""
-    run_stream(_merge(streams), lambda batch, rows: step(batch, **_split(rows, streams)), output, state, every)
+    """Call ``step(batch, **rows)`` with what each of several named logs has delivered.
+
+    With ``once``, a record that its log has delivered before is left out.
+    """
+
+    def by_log(batch: int, rows: DataFrame) -> None:
+        step(batch, **_split(rows, streams))
+
+    run_stream(_merge(streams), by_log, output, state, every, once_by=["seq", _INPUT] if once else ())
 
 
 def run_in_order(

@@ -125,6 +125,17 @@ def test_live_feeder_applies_rows_on_arrival_and_never_revises(arrive):
     assert outcomes_in(feeder.outcomes.read()) == [ate(1, 5), NO_ANIMAL, ate(1, 3)]
 
 
+@pytest.mark.parametrize("lookup_rows", [0, 100])
+def test_live_feeder_drops_copies_without_a_state_store(arrive, places, crash_before, monkeypatch, lookup_rows):
+    monkeypatch.setattr("paddock.streaming.runner._LOOKUP_ROWS", lookup_rows)
+    arrive(run_live_feeder, [parcel(2, 1), parcel(2, 1)], [upsert(1, 1, 5)])
+    with crash_before("seen/changes"), pytest.raises(StreamingQueryException, match="Crash"):
+        arrive(run_live_feeder, [parcel(1, 2), parcel(2, 1), parcel(3, 1), parcel(3, 1)])
+    feeder = arrive(run_live_feeder, [parcel(3, 1), parcel(2, 1)])
+    assert outcomes_in(feeder.outcomes.read()) == [ate(1, 3), ate(1, 1), ate(1, 4)]
+    assert not os.path.exists(f"{places.state}/checkpoint/state")
+
+
 def test_held_parcels_wait_across_restarts_and_are_released_once(arrive):
     assert arrive(run_holding_feeder, [parcel(1, 3), parcel(2, 3), parcel(3, 1, zoo=20)]).read().isEmpty()
     arrive(run_holding_feeder, [parcel(4, 1), parcel(5, 1)], [upsert(5, 2, 5), upsert(6, 1, 5)])
