@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.session import together
+from paddock.session import spread, together
 from paddock.sources.files import Location
 
 logger = logging.getLogger(__name__)
@@ -268,7 +268,8 @@ class KeyedTable:
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.changes.columns if name not in self.keys]
-        return changes.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in values))
+        by_key = spread(changes, self.keys, changes.count()).groupBy(*self.keys)
+        return by_key.agg(*(F.max_by(name, BATCH).alias(name) for name in values))
 
 
 class BatchNotes:

@@ -8,7 +8,7 @@ from paddock.operators.changelog import once
 from paddock.operators.slicing import Slicing
 from paddock.plans import inputs
 from paddock.plans.incremental import FEEDER_REJECTS
-from paddock.session import together
+from paddock.session import spread, together
 from paddock.sources.outputs import BatchLog, KeyedTable
 from paddock.sources.scratch import materialize
 from paddock.streaming.feeding import FEEDER_TABLES, any_order_feeder_streams
@@ -19,6 +19,7 @@ OUTCOMES = "seq bigint, food_id bigint, zoo_id bigint, calories int, animal_id b
 ANIMAL_ROWS = "seq bigint, animal_id bigint, zoo_id bigint, max_calories int"
 # A seq identifies a row by itself. The zoo is in the key so that a batch can read only its own zoos.
 _ROW_KEY = ("zoo_id", "seq")
+_DECISION = ["seq", "animal_id", "fill", "status"]
 
 
 def run_correcting_feeder(
@@ -47,7 +48,8 @@ def run_correcting_feeder(
         again = doubtful.select(*usable.columns).unionByName(usable)
         animal_rows = materialize(history.read(batch, matching=zoos).unionByName(logged))
         fed = materialize(first_only(again, animal_rows, as_known(rewound)))
-        changed = fed.join(doubtful, ["seq", "animal_id", "fill", "status"], "left_anti")
+        n_fed = fed.count()
+        changed = spread(fed, _DECISION, n_fed).join(spread(doubtful, _DECISION, n_fed), _DECISION, "left_anti")
         return changed, _summed(rewound.unionByName(_meals(fed)))
 
     def step(batch: int, parcels: DataFrame, animals: DataFrame) -> None:
@@ -71,7 +73,7 @@ def _outcomes_from(outcomes: KeyedTable, batch: int, redo_from: DataFrame) -> Da
     earliest = redo_from.agg(F.min("redo_from")).first()[0] or 0
     stored = outcomes.read(batch, matching=redo_from.select("zoo_id"), where=f"seq >= {earliest}")
     by_zoo = Slicing.plan(stored, ["zoo_id"])
-    placed = by_zoo.lookup(by_zoo.assign(stored), redo_from, "inner")
+    placed = by_zoo.lookup(by_zoo.gather(by_zoo.assign(stored)), redo_from, "inner")
     return materialize(placed.where("seq >= redo_from").select(*stored.columns))
 
 

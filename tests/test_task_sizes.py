@@ -12,6 +12,7 @@ TASK_ROWS = 1000
 N_ZOOS = 100
 FEEDERS = [
     "fill_status_updates",
+    "feed_out_of_order_stream",
 ]
 
 
