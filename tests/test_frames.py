@@ -85,12 +85,7 @@ def test_a_long_list_with_texts_is_read_in_a_few_steps(monkeypatch):
     assert len(steps) < 10
 
 
-@pytest.mark.parametrize(
-    ("kind", "item"),
-    [
-        (ITEM, ("name", list(range(100)))),
-    ],
-)
+@pytest.mark.parametrize(("kind", "item"), [(ITEM, ("name", list(range(100)))), (PAIR, (70_000, 900))])
 def test_the_memory_for_decoding_does_not_grow_with_the_batch(kind, item):
     layout = pa.struct({"items": pa.list_(kind)})
 
