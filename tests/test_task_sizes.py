@@ -13,6 +13,7 @@ N_ZOOS = 100
 FEEDERS = [
     "fill_status_updates",
     "feed_out_of_order_stream",
+    "feed_byte_order",
 ]
 
 
