@@ -14,6 +14,7 @@ FEEDERS = [
     "fill_status_updates",
     "feed_out_of_order_stream",
     "feed_byte_order",
+    "feed_record_time_replay",
 ]
 
 
