@@ -15,6 +15,7 @@ FEEDERS = [
     "feed_out_of_order_stream",
     "feed_byte_order",
     "feed_record_time_replay",
+    "feed_current_residents",
 ]
 
 
