@@ -16,6 +16,7 @@ FEEDERS = [
     "feed_byte_order",
     "feed_record_time_replay",
     "feed_current_residents",
+    "daily_waste_report",
 ]
 
 
