@@ -17,6 +17,7 @@ FEEDERS = [
     "feed_record_time_replay",
     "feed_current_residents",
     "daily_waste_report",
+    "fill_overflow_audit",
 ]
 
 
