@@ -18,6 +18,7 @@ FEEDERS = [
     "feed_current_residents",
     "daily_waste_report",
     "fill_overflow_audit",
+    "fill_state_snapshot",
 ]
 
 
