@@ -20,6 +20,7 @@ FEEDERS = [
     "fill_overflow_audit",
     "fill_state_snapshot",
     "feed_from_opening_fills",
+    "feed_once_per_food_id",
 ]
 
 
