@@ -21,6 +21,7 @@ FEEDERS = [
     "fill_state_snapshot",
     "feed_from_opening_fills",
     "feed_once_per_food_id",
+    "feed_parcels",
 ]
 
 
