@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paddock.session import concurrency, spread, tasks_for
+from paddock.session import concurrency, spread, task_rows, tasks_for
 
 # A row's slice: 0 if its key is whole, else from 1 in the order of the key's rows.
 SLICE = "_slice"
@@ -41,6 +41,8 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 # With this many slices in a core's fair share, a key that has a third of all rows keeps every core busy.
 _SLICES_PER_CORE = 3
+# A slice or a whole key comes on top of a task's share of the small keys, so this many slices must fit in that share.
+_SLICES_PER_TASK = 2
 _SAMPLED_PER_SLICE = 32
 
 
@@ -64,7 +66,7 @@ class Slicing:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), at_least: int = 0) -> Slicing:
-        """Find the keys that hold more than one core's share of ``rows``, and cut them.
+        """Find the keys that hold more than one core's share of ``rows`` or too many for one task, and cut them.
 
         This reads the key and order columns once, for a sample, so give it rows that are cheap to read again.
         ``at_least`` asks for slices of that many rows, as far as a task's memory allows.
@@ -207,7 +209,8 @@ def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 def slice_rows(spark: SparkSession, n_rows: int, at_least: int = 0) -> int:
     """The rows in a slice, for a dataset of ``n_rows``."""
     even = n_rows // (_SLICES_PER_CORE * concurrency(spark))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even, at_least, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    fitting = min(max(even, MIN_SLICE_ROWS), task_rows(spark) // _SLICES_PER_TASK)
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(fitting, at_least), MAX_SLICE_ROWS)
     return max(int(wanted), n_rows // MAX_SLICES + 1)
 
 

@@ -38,6 +38,11 @@ def concurrency(spark: SparkSession) -> int:
     return min(parallelism(spark), spark.sparkContext.defaultParallelism)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task sorts."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks share a shuffle of about ``n_rows``: ``parallelism``, or more if they would get too many each."""
     return max(parallelism(spark), _tasks_filled(spark, n_rows))
@@ -55,7 +60,7 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
 
 
 def _tasks_filled(spark: SparkSession, n_rows: int) -> int:
-    return min(math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))), _MOST_TASKS)
+    return min(math.ceil(n_rows / task_rows(spark)), _MOST_TASKS)
 
 
 @contextmanager

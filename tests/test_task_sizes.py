@@ -1,5 +1,7 @@
 """A larger input gets more tasks rather than larger ones, going by the shuffled rows that Spark's stages report."""
 
+from collections import Counter
+
 import pytest
 
 from paddock import catalog
@@ -23,6 +25,10 @@ FEEDERS = [
     "feed_once_per_food_id",
     "feed_parcels",
 ]
+BUSY_ZOO = 1
+BUSY_ZOO_FEEDERS = [
+    "feed_byte_order",
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +44,30 @@ def data_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def busy_zoo_dir(tmp_path_factory):
+    """One zoo gets every second parcel, and its animal is full before the last of them."""
+    folder = str(tmp_path_factory.mktemp("busy"))
+    tables = {
+        FOOD_PARCELS: [
+            parcel(seq, seq % 5 if seq % 997 else 2**31 - 1, zoo=BUSY_ZOO if seq % 2 else seq % N_ZOOS, food=seq)
+            for seq in range(12 * TASK_ROWS)
+        ],
+        ANIMAL_LOG: [upsert(zoo, zoo, 9000, zoo=zoo) for zoo in range(N_ZOOS)],
+        OPENING_FILLS: [(zoo, zoo, zoo, 5, NOON, 0) for zoo in range(N_ZOOS)],
+    }
+    for table, rows in tables.items():
+        write_table(table.path(folder), table.name, rows)
+    return folder
+
+
+def most_rows_of_a_task(spark, stage):
+    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    quantiles[0] = 1.0
+    summary = spark.sparkContext._jsc.sc().statusStore().taskSummary(stage, 0, quantiles)
+    return summary.get().shuffleReadMetrics().readRecords().apply(0) if summary.isDefined() else 0
+
+
 def rows_per_task_by_stage(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
@@ -61,6 +91,19 @@ def test_feeding_takes_as_many_tasks_as_its_rows_need(spark, data_dir, name):
     assert 0 < largest < 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("name", BUSY_ZOO_FEEDERS)
+def test_a_zoo_too_busy_for_one_task_is_shared_with_the_same_result(spark, busy_zoo_dir, name):
+    session, query = spark.newSession(), catalog.queries()[name]
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    whole = Counter(query(session, busy_zoo_dir).collect())
+    session.conf.set(TASK_ROWS_SETTING, str(TASK_ROWS))
+    last_before = max(rows_per_task_by_stage(spark))
+    shared = Counter(query(session, busy_zoo_dir).collect())
+    largest = max(most_rows_of_a_task(spark, stage) for stage in rows_per_task_by_stage(spark) if stage > last_before)
+    assert whole and shared == whole
+    assert 0 < largest < 3 * TASK_ROWS
+
+
 def test_rows_beside_a_cut_key_get_as_many_tasks_as_they_need(spark, configure):
     configure(TASK_ROWS_SETTING, 10_000)
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 7, id % 5000) AS k", "id AS seq")
