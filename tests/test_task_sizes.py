@@ -32,6 +32,7 @@ BUSY_ZOO_FEEDERS = [
     "fill_overflow_audit",
     "feed_from_opening_fills",
     "feed_once_per_food_id",
+    "feed_parcels",
 ]
 
 
